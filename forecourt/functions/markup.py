@@ -39,9 +39,16 @@ _TAG = re.compile(r"<(/?)(?!(?:script|style)[\s/>])([a-z][^\s/>]*)", re.IGNORECA
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
 
+def _resolve_entities(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:  # a character number of thousands of digits, which is as invalid as 0
+        return unescape(re.sub("&#[0-9]{100,}", "&#0", text))
+
+
 def _attribute(tag: str, name: str) -> str | None:
     found = (values for key, *values in _ATTRIBUTE.findall(tag)[1:] if key.lower() == name)
-    return next((unescape("".join(values)) for values in found), None)
+    return next((_resolve_entities("".join(values)) for values in found), None)
 
 
 class _Page:
@@ -49,7 +56,8 @@ class _Page:
 
     def __init__(self, html: str):
         parts = _MARKUP.split(html)
-        self.tags, self.pieces = parts[1::2], parts[2::2]
+        self.tags = parts[1::2]
+        self.pieces = [text and _resolve_entities(text).strip(WHITE_SPACE) for text in parts[2::2]]
         self.ends = ends = [len(self.tags)] * (len(self.tags) + 1)
         self.parents = parents = [-1] * len(self.tags)
         self._selected: dict[str, list[int]] = {}
@@ -119,8 +127,7 @@ class Text:
             if index == len(matches) or matches[index] >= end:
                 return None
             start, end = matches[index], page.ends[matches[index]]
-        pieces = [unescape(piece).strip(WHITE_SPACE) for piece in page.pieces[start:end] if piece]
-        return self.separator.join(filter(None, pieces))
+        return self.separator.join(filter(None, page.pieces[start:end]))
 
 
 class Attribute:

@@ -20,30 +20,33 @@ ATTRIBUTES = {
 _VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "boolean": "BOOLEAN"}
 
 # Values are read as variants, which keep their JSON type: read as strings, 12 and "12" would be alike.
-_SCHEMA = f"request struct<{', '.join(f'{name}: variant' for name in ATTRIBUTES)}>, corrupt string"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_SCHEMA = ", ".join([*(f"{name} variant" for name in ATTRIBUTES), "unreadable string"])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _wrapped(opening: str, payload: Column, closing: str) -> Column:
-    return F.concat(F.lit(opening), payload, F.lit(closing))
+def is_json_object(text: Column) -> Column:
+    """The text is exactly one strictly valid JSON object.
 
+    Spark's parser ignores whatever follows the first value. But a text that is valid both as the only
+    element of an array and as a member of an object has nothing after its first value.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<>>", _STRICT)
+    keys = F.json_object_keys(F.concat(F.lit('{"member":'), text, F.lit("}")))
+    return (F.array_size(elements) == 1) & F.get(elements, 0).isNotNull() & keys.isNotNull()
 
-def _judge(payload: Column, parsed: Column) -> Column:
-    # Spark's parser ignores whatever follows the first value. A payload that is valid both as the only
-    # member of an object and as the only element of an array is exactly one value.
-    is_one_value = F.json_array_length(_wrapped("[", payload, "]")).eqNullSafe(1)
-    is_malformed = parsed["request"].isNull() | parsed["corrupt"].isNotNull() | ~is_one_value
 
-    values, mistyped = {}, F.lit(False)
+def _judge(payload: Column, parsed: Column) -> Column:
+    # Of valid JSON, only a nested object with a repeated key is unreadable, and no attribute is an object.
+    values, mistyped = {}, parsed["unreadable"].isNotNull()
     for name, kind in ATTRIBUTES.items():
-        given = parsed["request"][name]
+        given = parsed[name]
         found = F.schema_of_variant(given)
         values[name] = F.when(found == _VARIANT_TYPES[kind], F.try_variant_get(given, "$", kind))
         mistyped |= (found != "VOID") & values[name].isNull()
 
     year, km = values["model_year"], values["mileage_km"]
     verdict = (
-        F.when(is_malformed, "malformed")
+        F.when(~is_json_object(payload), "malformed")
         .when(mistyped, "wrong_type")
         .when(year.isNull() | km.isNull(), "incomplete")
         .when(~is_plausible_year(year) | (km < 0), "out_of_range")
@@ -57,5 +60,5 @@ def read_request(payload: Column) -> Column:
 
     The verdict is the first that applies of malformed, wrong_type, incomplete and out_of_range, else ok.
     """
-    parsed = F.from_json(_wrapped('{"request":', payload, "}"), _SCHEMA, _STRICT)
+    parsed = F.from_json(payload, _SCHEMA, {"columnNameOfCorruptRecord": "unreadable"})
     return let(parsed, lambda each: _judge(payload, each))

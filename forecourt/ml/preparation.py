@@ -50,7 +50,7 @@ def _fit_numbers(train: DataFrame, inputs: dict[str, str]) -> SQLTransformer:
 
 def _fit_categories(train: DataFrame, names: list[str]) -> Transformer:
     """Index each column's most frequent values. The indexer never sees more than that many."""
-    counts = train.unpivot([], names, "name", "value").dropna().groupBy("name", "value").count()
+    counts = train.unpivot([], names, "name", "value").where("value <> ''").groupBy("name", "value").count()
     frequent = top_k(counts, ["name"], [-F.col("count"), "value"], MAX_CATEGORIES)
     indexer = StringIndexer(
         inputCols=names,
