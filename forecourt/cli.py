@@ -29,6 +29,8 @@ def _option_settings(annotation: object) -> dict | None:
         return _option_settings(next(each for each in arguments if each is not NoneType))
     if origin is Sequence:
         return {"type": _READERS[arguments[0]], "nargs": "*"}
+    if annotation is bool:
+        return {"action": "store_true"}
     if origin is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
     return {"type": _READERS[annotation]} if annotation in _READERS else None
@@ -47,8 +49,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY and (settings := _option_settings(parameter.annotation)):
-                option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, default=parameter.default, help="default: %(default)s", **settings)
+                if parameter.default is parameter.empty:
+                    settings["required"] = True
+                else:
+                    settings |= {"default": parameter.default, "help": "default: %(default)s"}
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
     return parser
 
 

@@ -11,31 +11,33 @@ NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 _SIGNED_NUMBER_ALONE = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
-def _first_match(text: Column, pattern: str) -> Column:
-    return F.regexp_substr(ascii_digits(text), F.lit(pattern)).cast("double")
+def _joined(text: Column, thousands: bool) -> Column:
+    return F.replace(text, F.lit(",")) if thousands else text
 
 
-def without_commas(text: Column) -> Column:
-    """Remove thousands commas, at which `read_price` and `read_mileage` stop."""
-    return F.replace(text, F.lit(","))
+def _first_match(text: Column, pattern: str, thousands: bool = False) -> Column:
+    return F.regexp_substr(ascii_digits(_joined(text, thousands)), F.lit(pattern)).cast("double")
 
 
-def read_price(text: Column) -> Column:
-    """The first unsigned number of a price text, in 10,000 yen; spaces within it are ignored."""
-    return _first_match(F.replace(text, F.lit(" ")), NUMBER)
+def read_price(text: Column, thousands: bool = False) -> Column:
+    """The first unsigned number of a price text, in 10,000 yen; spaces within it are ignored.
 
+    A comma ends the number, so '1,280' gives 1, unless `thousands` is set.
+    """
+    return _first_match(F.replace(text, F.lit(" ")), NUMBER, thousands)
 
-def read_price_range(text: Column) -> tuple[Column, Column]:
+
+def read_price_range(text: Column, thousands: bool = False) -> tuple[Column, Column]:
     """The first two ASCII numbers of a text like '12 ～ 15', as written; a single number is both."""
-    numbers = F.regexp_extract_all(text, F.lit(NUMBER), 0).cast("array<double>")
+    numbers = F.regexp_extract_all(_joined(text, thousands), F.lit(NUMBER), 0).cast("array<double>")
     first = F.get(numbers, 0)
     return first, F.coalesce(F.get(numbers, 1), first)
 
 
-def read_mileage(text: Column) -> Column:
-    """Kilometres from a text that starts with a number, such as '3.5万km' or '8000km'."""
+def read_mileage(text: Column, thousands: bool = False) -> Column:
+    """Kilometres from a text that starts with a number, such as '3.5万km' or '8000km'. Commas as in prices."""
     unit = F.when(text.contains(TEN_THOUSAND_KM), TEN_THOUSAND).otherwise(1)
-    return _first_match(text, f"^{NUMBER}") * unit
+    return _first_match(text, f"^{NUMBER}", thousands) * unit
 
 
 def read_lot_mileage(cell: Column) -> Column:

@@ -1,4 +1,6 @@
-"""Model years, Japanese eras and the month in which a car's inspection expires."""
+"""Model years, Japanese eras, the month in which an inspection expires, and times without a zone."""
+
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +52,11 @@ def month_end(yyyymm: Column) -> Column:
     return F.when(yyyymm.rlike(_MONTHS_1950_TO_2099), F.last_day(F.make_date(year, month, F.lit(1))))
 
 
+def local_time(time: datetime | None) -> Column:
+    """A constant local time. `lit` would give it the machine's time zone."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
 def month_start(time: Column) -> Column:
     """The first day of the month of a local time."""
     return F.trunc(time.cast("date"), "month")

@@ -31,9 +31,10 @@ def is_usable_car() -> Column:
     return is_plausible_price(F.col("total_price_yen")) & is_plausible_vehicle()
 
 
-def broken_rules(title: Column, price_yen: Column, model_year: Column, mileage_km: Column) -> Column:
-    """The names of all rules that normalised key fields break; an empty array for a valid record."""
-    rules = {
+def _listing_rules() -> list[Column]:
+    """For each rule on the normalised `KEY_FIELDS`, its name if the row breaks it, else null."""
+    title, price_yen, model_year, mileage_km = map(F.col, KEY_FIELDS)
+    is_broken = {
         "no_title": title.isNull(),
         "no_price": price_yen.isNull(),
         "price_out_of_range": ~is_plausible_price(price_yen),
@@ -42,12 +43,17 @@ def broken_rules(title: Column, price_yen: Column, model_year: Column, mileage_k
         "no_mileage": mileage_km.isNull(),
         "negative_mileage": mileage_km < 0,
     }
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    return [F.when(condition, name) for name, condition in is_broken.items()]
+
+
+def broken_rules() -> Column:
+    """The names of all rules that the row breaks."""
+    return F.array_compact(F.array(*_listing_rules()))
 
 
 def is_valid_listing() -> Column:
-    """The row's normalised key fields break no rule."""
-    return F.col("title").isNotNull() & is_plausible_price(F.col("price_yen")) & is_plausible_vehicle()
+    """The row breaks no rule."""
+    return F.coalesce(*_listing_rules()).isNull()
 
 
 def passes_r2_gate() -> Column:

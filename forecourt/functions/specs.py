@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import ascii_lower, strip
+from forecourt.functions.text import strip
 
 # How the sites say that a car has, or has not, been repaired after an accident.
 ACCIDENT_WORDS = ("あり", "有", "有り")
@@ -18,7 +18,7 @@ TRANSMISSION_WORDS = {"CVT": ("CVT",), "AT": ("AT", "オートマ"), "MT": ("MT"
 TRANSMISSIONS = ("AT", "MT", "CVT")
 
 # Decimals after the fourth cannot change a result that is rounded to whole cubic centimetres.
-_DISPLACEMENT = r"^([0-9]++(?:\.[0-9]{1,4})?)[0-9]*(cc|l)?\z"
+_DISPLACEMENT = r"^[0-9]++(?:\.[0-9]{1,4})?(?=[0-9]*(?:cc|l)?\z)"
 _DISPLACEMENT_CHARACTERS = frozenset("0123456789., clCL")
 
 
@@ -31,8 +31,9 @@ def accident_flag(text: Column) -> Column:
 def transmission_class(text: Column) -> Column:
     """CVT, AT or MT; any other text is kept, trimmed and in upper case."""
     text = F.upper(strip(text))
-    classes = [F.when(text.rlike("|".join(words)), name) for name, words in TRANSMISSION_WORDS.items()]
-    return F.coalesce(*classes, text)
+    for name, words in TRANSMISSION_WORDS.items():
+        text = F.regexp_replace(text, f"(?s)^.*(?:{'|'.join(words)}).*", name)
+    return text
 
 
 @cache
@@ -47,6 +48,6 @@ def displacement_cc(text: Column) -> Column:
     forms = F.from_json(F.lit(_compatibility_forms()), "map<string,string>")
     folded = F.transform(F.split(text, ""), lambda char: F.coalesce(F.try_element_at(forms, char), char))
     text = F.when(text.rlike(r"\P{ASCII}"), F.array_join(folded, "")).otherwise(text)
-    text = F.translate(ascii_lower(strip(text)), ", ", "")
-    number = F.regexp_extract(text, _DISPLACEMENT, 1).try_cast("decimal(18,4)")
+    text = F.translate(strip(text), "CL, ", "cl")
+    number = F.regexp_substr(text, F.lit(_DISPLACEMENT)).try_cast("decimal(18,4)")
     return F.round(number * F.when(text.endswith("l"), 1000).otherwise(1)).try_cast("int")

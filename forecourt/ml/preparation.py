@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.features import DEFAULT_AS_OF
 from forecourt.operators.ranking import top_k
+from forecourt.session import concurrently
 
 FEATURES = "features"
 MAX_CATEGORIES = 63  # rarer values of a column share one code with null and unseen values
@@ -69,7 +71,8 @@ class Preparation:
         self.attributes = list(attributes)
         self._categories = [name for name in attributes if name not in numeric]
         self._numbers = [f"{name}_input" for name in numeric]
-        self._stages = [_fit_numbers(train, numeric), _fit_categories(train, self._categories)]
+        fits = [partial(_fit_numbers, train, numeric), partial(_fit_categories, train, self._categories)]
+        self._stages = concurrently(train.sparkSession, fits)
         self._indexed = self._stages[1].transform(train)
 
     def for_trees(self) -> list[Transformer]:

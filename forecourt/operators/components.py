@@ -1,40 +1,60 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 from forecourt.sources.workspace import materialize
 
+NEIGHBOURHOOD_BITS = 16  # nodes whose numbers differ only in these low bits meet in the same task
+BATCHES_AT_ONCE = 200  # of 10,000 edges by default: the most that a task holds in memory
+
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _contract(batches: Iterator[pa.RecordBatch], pass_no: int) -> Iterator[pa.RecordBatch]:
+    """Give each `node` of the edges at hand a `root`: the node that draws the lowest `lot` in its part."""
+    multiplier = np.random.default_rng(pass_no).integers(2**63) | 1  # odd, so that no two lots are equal
+    while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+        lots, first_seen, places = np.unique(ends * multiplier, return_index=True, return_inverse=True)
+        (a, b), roots = np.split(places, 2), np.arange(len(lots))
+        while (roots[a] != roots[b]).any():
+            np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        nodes = ends[first_seen]
+        yield pa.record_batch({"node": nodes, "root": nodes[roots], "lot": lots[roots]})
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders; a node without one stays."""
-    joined = lookup(rows, leaders.toDF(column, "_leader"), [column])
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _parts(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Send each edge to the tasks of both its ends; the edges of a very busy node are split over several."""
+    homes = F.array_distinct(F.array(*(F.shiftright(end, NEIGHBOURHOOD_BITS) for end in "ab")))
+    gathered = edges.withColumn("home", F.explode(homes)).hint("rebalance", "home").sortWithinPartitions("home")
+    return gathered.drop("home").mapInArrow(partial(_contract, pass_no=pass_no), "node long, root long, lot long")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges `a`, `b`, each `node` that is linked to another and a label of its `component`.
+    """From edges between bigint nodes `a` and `b`: each `node` linked to another, and its `component`.
 
-    In each pass every node joins whichever of itself and its neighbours hashes lowest, and the graph
-    shrinks to those leaders. That removes a constant share of the nodes, so even a long chain takes
-    logarithmically many passes, and a finished component costs nothing more. Neighbours are only ever
-    aggregated, never listed, so a node may have any number of them.
+    In each pass, every task merges the parts of the graph that it sees into one root each. Roots that
+    claim the same node are the next pass's edges. That graph is smaller by a constant factor, so even a
+    long chain takes few passes; and if linked nodes mostly have close numbers, one pass does nearly all.
     """
-    edges = _simplified(edges)
-    passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        leader = F.expr(f"min_by(other, xxhash64({len(passes)}, other)) AS component")
-        leaders = materialize(neighbours.groupBy("node").agg(leader))
-        passes.append(leaders)
-        edges = _simplified(_follow(_follow(edges, "a", leaders), "b", leaders))
-
-    components = passes.pop() if passes else edges.toDF("node", "component")
+    edges, passes = edges.where("a <> b"), []
+    while not passes or not edges.isEmpty():
+        parts = materialize(_parts(edges, len(passes)))
+        leaders = parts.groupBy("node").agg(F.min_by("root", "lot").alias("leader"), F.count("*").alias("n_roots"))
+        passes.append(leaders.select("node", "leader"))
+        contested = lookup(parts, leaders.where("n_roots > 1"), ["node"], "inner")
+        edges = materialize(contested.selectExpr("root AS a", "leader AS b").where("a <> b").distinct())
+
+    components = passes.pop()
     for leaders in reversed(passes):
-        components = _follow(leaders, "component", components)
-    return components
+        followed = lookup(leaders, components.toDF("leader", "final"), ["leader"])
+        components = followed.selectExpr("node", "coalesce(final, leader) AS leader")
+    return components.toDF("node", "component")

@@ -2,11 +2,14 @@
 
 import re
 from collections.abc import Sequence
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import ascii_lower
 from forecourt.operators.ranking import keep_first
+from forecourt.session import small_table
 
 MAX_NAMES_IN_PATTERN = 1_000
 
@@ -17,30 +20,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution broadcasts the table if it turns out small, and otherwise splits the partitions of
     hot keys. It can split them only if both sides are shuffled for the join itself, which a plain join
     to an aggregate by the same keys avoids. The null-safe comparison makes sure that they are.
+
+    Materialise a table that is usually small: Spark then sees its size before it has shuffled the rows.
     """
     table = table.withColumnsRenamed({key: f"_sought_{key}" for key in keys})
     condition = F.expr(" AND ".join(f"`{key}` <=> `_sought_{key}`" for key in keys))
     return rows.join(table, condition, how).drop(*(f"_sought_{key}" for key in keys))
 
 
-def lookup_by_prefix(rows: DataFrame, text: Column, entries: DataFrame, ties: Sequence[str]) -> DataFrame:
-    """Add to each row the entry with the longest `prefix` that starts `text`, or nulls if none does.
+def lookup_by_prefix(
+    rows: DataFrame, text: str, entries: DataFrame, ties: Sequence[str], ignore_ascii_case: bool = False
+) -> DataFrame:
+    """Add to each row the entry with the longest `prefix` that starts its `text`, or nulls if none does.
 
     Among entries with the same prefix, the lowest in the `ties` columns wins. A short list of entries
     becomes one pattern and a broadcast, so the rows are not shuffled; a long one is joined.
     """
-    listed = entries.select("prefix").take(MAX_NAMES_IN_PATTERN + 1)
-    entries = keep_first(entries, ["prefix"], ties)
+    fold = ascii_lower if ignore_ascii_case else lambda value: value
+    entries = entries.withColumn("prefix", fold(F.col("prefix")))
+    listed = entries.take(MAX_NAMES_IN_PATTERN + 1)
     if len(listed) <= MAX_NAMES_IN_PATTERN:
-        longest_first = sorted({row.prefix for row in listed}, key=lambda name: (-len(name), name))
-        pattern = f"^(?:{'|'.join(map(re.escape, longest_first))})"
-        rows = rows.withColumn("prefix", F.regexp_extract(text, pattern, 0))
-        matched = F.broadcast(entries.withColumn("_matched", F.col("prefix")))
-        return rows.join(matched, "prefix", "left").drop("prefix").withColumnRenamed("_matched", "prefix")
+        best = {row.prefix: row for row in sorted(listed, key=itemgetter(*ties), reverse=True)}
+        longest_first = "|".join(map(re.escape, sorted(best, key=len, reverse=True)))
+        found = F.regexp_extract(text, f"^(?{'i' * ignore_ascii_case}:{longest_first})", 0)
+        table = F.broadcast(small_table(rows.sparkSession, best.values(), entries.schema))
+        return rows.join(table, fold(found) == F.col("prefix"), "left")
 
     lengths = sorted(row[0] for row in entries.select(F.length("prefix")).distinct().collect())
-    rows = rows.withColumn("_start", F.substring(text, 1, lengths[-1]))
+    rows = rows.withColumn("_start", fold(F.substring(text, 1, lengths[-1])))  # no entry reaches further
     prefixes = F.array(*(F.substring("_start", 1, length) for length in lengths))
     candidates = rows.select("_start").distinct().withColumn("prefix", F.explode(prefixes))
-    longest = keep_first(candidates.join(entries, "prefix"), ["_start"], [-F.length("prefix")])
+    longest = keep_first(candidates.join(entries, "prefix"), ["_start"], [-F.length("prefix"), *ties])
     return lookup(rows, longest, ["_start"]).drop("_start")

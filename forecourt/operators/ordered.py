@@ -8,7 +8,6 @@ Orders are ascending, over columns without nulls.
 """
 
 import json
-import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
@@ -17,37 +16,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from forecourt.operators.joins import lookup
+from forecourt.session import shuffle_partitions
+from forecourt.sources.workspace import materialize
 
+CUTS_PER_PARTITION = 16
 MAX_CUTS = 50_000
 
 Aggregate = Callable[[str], Column]
 
 
-def slice_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """For rows of large groups, a number that never falls along `order`; null in all other groups.
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_is_large` and `_slice`, which in large groups never falls along `order` and is otherwise null.
 
-    As in a range partitioning, the cuts are rows drawn at random, so slices are about equally large
-    whatever the distribution. A group that is drawn twice counts as large. Where the cuts fall decides
-    only which task gets a row: every row is processed, and no result depends on them.
+    As in a range partitioning, the cuts are rows drawn at random, so that a slice is a fraction of a
+    shuffle partition whatever the distribution. A group that is drawn twice counts as large. Where the
+    cuts fall decides only which task gets a row: every row is processed, and no result depends on them.
     """
-    n_rows = rows.count()
-    group = F.xxhash64(F.lit(0), *keys).alias("_group")
-    positions = rows.select(group, *order)
-    share = min(MAX_CUTS, math.isqrt(n_rows)) / max(n_rows, 1)
-    drawn = positions.sample(share, seed=0).orderBy(*positions.columns).take(2 * MAX_CUTS)
+    n_cuts = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
+    group = f"xxhash64({', '.join(['0', *keys])})"
+    positions = rows.selectExpr(f"{group} AS _group", *order)
+    share = n_cuts / max(rows.count(), n_cuts)
+    drawn = positions.sample(share, seed=0).orderBy(*positions.columns).take(2 * n_cuts)
 
     large = {each for each, times in Counter(row[0] for row in drawn).items() if times > 1}
     cuts = [row.asDict() for row in drawn if row[0] in large]
-    cut_array = F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(positions.schema))
-    position = F.struct(group, *order)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cut_array, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    halving_steps = ", ".join(str(2**power) for power in range(len(cuts).bit_length(), -1, -1))
-    cuts_passed = F.aggregate(F.expr(f"array({halving_steps})"), F.lit(0), advance)
-    hashed = ", ".join(["0", *(f"`{key}`" for key in keys)])
-    return F.when(F.expr(f"xxhash64({hashed}) IN ({', '.join(map(str, large or [0]))})"), cuts_passed)
+    is_large = f"{group} IN ({', '.join(map(str, sorted(large) or [0]))})"
+    sliced = rows.selectExpr(
+        "*",
+        f"{is_large} AS _is_large",
+        f"if({is_large}, 0, NULL) AS _slice",
+        f"struct({group} AS _group, {', '.join(order)}) AS _position",
+    )
+    # A binary search among the cuts, one projection per level so that it stays in generated code.
+    descend = F.expr("2 * _slice + if(get(_cuts, _slice) <= _position, 1, 0)")
+    for level in reversed(range(len(cuts).bit_length())):
+        level_cuts = json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)], default=str)
+        sliced = sliced.withColumn("_cuts", F.from_json(F.lit(level_cuts), ArrayType(positions.schema)))
+        sliced = sliced.withColumn("_slice", descend)
+    return sliced.drop("_position", "_cuts")
 
 
 def running(
@@ -61,10 +67,10 @@ def running(
 
     An aggregate must give the same when applied to its own partial results: `F.sum`, `F.min`, `F.max`.
     """
-    sliced = rows.withColumn("_slice", slice_numbers(rows, keys, order))
+    sliced = with_slices(rows, keys, order)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.where("_slice IS NOT NULL")
+        sliced.where("_is_large")
         .groupBy(*keys, "_slice")
         .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
         .withColumns({name: aggregate(name).over(earlier_slices) for name, aggregate in aggregates.items()})
@@ -73,7 +79,8 @@ def running(
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if include_row else -1)
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
+        sliced.drop("_is_large")
+        .unionByName(carried, allowMissingColumns=True)
         .withColumns({name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
         .where(F.col(order[0]).isNotNull())
         .drop("_slice")
@@ -93,7 +100,7 @@ def equal_tiles(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: i
                       (_row - 1) div (_size + 1),
                       (_row - 1 - _larger) div _size))"""
     )
-    numbered = lookup(number_rows(rows, keys, order, "_row"), sizes, keys)
+    numbered = lookup(number_rows(rows, keys, order, "_row"), materialize(sizes), keys)
     return numbered.select(*rows.columns, tile.alias(name))
 
 
@@ -130,7 +137,7 @@ def constant_periods(rows: DataFrame, key: str, time: str, row_id: str, value: s
     Gives `key`, `value`, the `row_id` of the run's first row, `previous_value`, `n_rows`, and the times
     `first_at` and `last_at` of the run and `next_at` of the row after it.
     """
-    sliced = rows.select(key, time, row_id, value, slice_numbers(rows, [key], [time, row_id]).alias("_slice"))
+    sliced = with_slices(rows.select(key, time, row_id, value), [key], [time, row_id])
     in_slice = f"OVER (PARTITION BY {key}, _slice ORDER BY {time}, {row_id})"
     pieces = (
         sliced.selectExpr(

@@ -1,11 +1,15 @@
-"""The first row or the first few rows of each group, thinned out before they are shuffled."""
+"""Ranking without a task that sees a whole group: first rows, top rows and fresh ids."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.session import shuffle_partitions
+
 TOP_K_SALTS = 256
+ID_LANES_PER_PARTITION = 8
 
 
 def keep_first(
@@ -16,8 +20,10 @@ def keep_first(
     This is an aggregation, not a window: each task sends one row per group, however large the group is.
     """
     others = F.expr(f"struct({', '.join(f'`{name}`' for name in rows.columns if name not in keys)})")
-    grouped = rows.groupBy(*keys).agg(F.min_by(others, F.struct(*order)).alias("_first"), *aggregates)
-    return grouped.selectExpr(*keys, "_first.*", *grouped.columns[len(keys) + 1 :])
+    first = F.min_by(others, F.struct(*order)).alias("_first")
+    # Spark sorts by the keys to aggregate structs; a leading hash spares it most comparisons of texts.
+    grouped = rows.groupBy(F.xxhash64(*keys), *keys).agg(first, *aggregates)
+    return grouped.selectExpr(*keys, "_first.*", *grouped.columns[len(keys) + 2 :])
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -31,3 +37,16 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         salted = salted.withColumn("rank", rank).where(F.col("rank") <= k)
     return salted.drop("_salt")
+
+
+def with_unused_ids(rows: DataFrame, name: str, identity: Sequence[str], used: Sequence[DataFrame]) -> DataFrame:
+    """Give each row its own id as `name`, above the highest value of that column in the `used` tables.
+
+    Rows are dealt into lanes by the columns that tell them apart, and of n lanes each counts through
+    every n-th number. That leaves a few gaps, but needs no global order and survives task retries.
+    """
+    highest = reduce(DataFrame.union, (table.select(name) for table in used)).agg(F.max(name)).first()[0] or 0
+    n_lanes = ID_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    lane = F.pmod(F.xxhash64(*identity), F.lit(n_lanes))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint") - 1
+    return rows.withColumn(name, highest + 1 + turn * n_lanes + lane)

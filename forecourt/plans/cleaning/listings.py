@@ -15,7 +15,7 @@ from forecourt.session import concurrently
 from forecourt.sources import files
 from forecourt.sources.parquet import write_table
 from forecourt.sources.schemas import RAW_FIELDS, SITE_FIELDS
-from forecourt.sources.tables import SITES, read_records, read_table
+from forecourt.sources.tables import read_records, read_table, site_rank
 from forecourt.sources.workspace import output_dir
 
 log = logging.getLogger(__name__)
@@ -30,11 +30,6 @@ DUPLICATE_KEY = ["title", "price_yen", "mileage_km"]
 LOT_FIELDS = list(SITE_FIELDS["auction"])
 
 
-def site_rank() -> Column:
-    """The row's site as a number: the lower, the more its records are preferred."""
-    return F.expr(f"array_position(array{SITES}, site)")
-
-
 def valid_listings(records: DataFrame, data_dir: str) -> DataFrame:
     """The valid records, normalised with the folder's makers and prefectures. Other columns pass through."""
     makers, prefectures = (read_table(records.sparkSession, data_dir, name) for name in ("makers", "prefectures"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.amounts import whole_units, whole_yen
 from forecourt.functions.dates import month_end, western_year
 from forecourt.functions.specs import accident_flag, displacement_cc, transmission_class
-from forecourt.functions.text import ascii_lower, strip_to_null, tidy
+from forecourt.functions.text import tidy
 from forecourt.operators.joins import lookup_by_prefix
 from forecourt.sources.parquet import write_table
 from forecourt.sources.tables import RETAIL_SITES, read_records, read_table
@@ -54,28 +54,34 @@ def with_title(records: DataFrame) -> DataFrame:
 
 
 def with_key_fields(records: DataFrame) -> DataFrame:
-    """Title, amounts and dates: all that validation and matching compare."""
-    return with_dates(with_amounts(with_title(records)))
+    """Title, amounts and dates: all that validation and matching compare.
+
+    The costly ones pass through a one-row generator. Spark would otherwise push each later filter on
+    them below this step, and normalise the text anew for every condition.
+    """
+    normalized = with_dates(with_amounts(with_title(records)))
+    return normalized.selectExpr("* EXCEPT (title, model_year)", "inline(array(struct(title, model_year)))")
 
 
 def with_maker(records: DataFrame, makers: DataFrame) -> DataFrame:
-    """The standard `maker`, by the longest spelling that starts a retail title or an auction's maker.
+    """The standard `maker`, by the longest spelling that starts an auction's maker or a retail title.
 
-    An auction's maker that is not in the list is kept as written.
+    Titles must be tidied already. An auction's maker that is not in the list is kept as written.
     """
-    stated = tidy(F.col("maker"))
-    searched = F.when(F.col("site") == "auction", stated).otherwise(tidy(F.col("title")))
-    spellings = makers.select(ascii_lower(F.col("spelling")).alias("prefix"), "spelling", F.expr("maker AS listed"))
-    found = lookup_by_prefix(records, ascii_lower(searched), spellings, ties=["spelling"])
-    return found.withColumn("maker", F.coalesce("listed", stated)).drop(*spellings.columns)
+    spellings = makers.selectExpr("spelling AS prefix", "spelling", "maker AS listed_maker")
+    searched = records.withColumn("maker", tidy(F.col("maker")))
+    searched = searched.withColumn("searched", F.expr("if(site = 'auction', maker, title)"))
+    found = lookup_by_prefix(searched, "searched", spellings, ties=["spelling"], ignore_ascii_case=True)
+    return found.withColumn("maker", F.coalesce("listed_maker", "maker")).drop("searched", *spellings.columns)
 
 
 def with_region(records: DataFrame, prefectures: DataFrame) -> DataFrame:
     """`prefecture` and `area_name` by the longest name that starts the seller's place, the rest as `city`."""
     names = prefectures.selectExpr("explode(array(prefecture, short_name)) AS prefix", "prefecture", "area_name")
-    place = tidy(F.col("region_text"))
-    found = lookup_by_prefix(records, place, names, ties=["prefecture"])
-    return found.withColumn("city", strip_to_null(F.substr(place, F.length("prefix") + 1))).drop("prefix")
+    placed = records.withColumn("place", tidy(F.col("region_text")))
+    found = lookup_by_prefix(placed, "place", names, ties=["prefecture"])
+    city = F.expr("nullif(trim(substr(place, length(prefix) + 1)), '')")
+    return found.withColumn("city", city).drop("place", "prefix")
 
 
 def merge_raw_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -115,5 +121,5 @@ def standardize_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's tidied title and standard maker."""
-    records = with_maker(read_records(spark, data_dir), read_table(spark, data_dir, "makers"))
-    return _per_record(with_title(records), "title", "maker")
+    records = with_maker(with_title(read_records(spark, data_dir)), read_table(spark, data_dir, "makers"))
+    return _per_record(records, "title", "maker")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_end, western_year
-from forecourt.functions.rules import KEY_FIELDS, MAX_MISSING_RATE, broken_rules
+from forecourt.functions.rules import KEY_FIELDS, MAX_MISSING_RATE, broken_rules, is_valid_listing
 from forecourt.functions.specs import TRANSMISSIONS, accident_flag, displacement_cc, transmission_class
 from forecourt.functions.text import strip
 from forecourt.plans.cleaning.normalize import RECORD_KEY, with_key_fields, with_region
@@ -15,9 +15,9 @@ from forecourt.sources.workspace import output_dir
 
 def quarantine_invalid(records: DataFrame, out_dir: str) -> DataFrame:
     """Set aside each raw record that breaks a rule, with its raw values and all its `reasons`."""
-    checked = with_key_fields(records.selectExpr("*", "struct(*) AS raw"))
-    checked = checked.select("raw.*", broken_rules(*map(F.col, KEY_FIELDS)).alias("reasons"))
-    return write_table(checked.where("size(reasons) > 0").distinct(), f"{out_dir}/quarantine/records")
+    invalid = with_key_fields(records.selectExpr("*", "struct(*) AS raw")).where(~is_valid_listing())
+    rejected = invalid.select("raw.*", broken_rules().alias("reasons")).distinct()
+    return write_table(rejected, f"{out_dir}/quarantine/records")
 
 
 def rejected_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

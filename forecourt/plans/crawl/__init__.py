@@ -2,7 +2,7 @@
 
 from forecourt.plans.crawl.fetch import fetch_planned_pages
 from forecourt.plans.crawl.incremental import ingest_landed_until, ingest_new_pages
-from forecourt.plans.crawl.ingest import ingest_auction_runs, ingest_market_runs, ingest_portal_runs
+from forecourt.plans.crawl.ingest import ingest_all_runs, ingest_auction_runs, ingest_market_runs, ingest_portal_runs
 from forecourt.plans.crawl.monitoring import (
     crawl_progress,
     label_usage,
@@ -35,6 +35,7 @@ __all__ = [
     "ingest_portal_runs",
     "ingest_market_runs",
     "ingest_auction_runs",
+    "ingest_all_runs",
     "ingest_landed_until",
     "ingest_new_pages",
     "scrape_logs",

@@ -1,10 +1,12 @@
 """Fetch the pages that the registered crawls plan."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import local_time
 from forecourt.operators.ordered import number_rows
 from forecourt.plans.crawl.runs import planned_pages
 from forecourt.sites.extract import PAGE_KEY
@@ -42,6 +44,8 @@ def fetch_planned_pages(
     n_turns = due.agg(F.max("turn")).first()[0] or 1
     for first in range(1, n_turns + 1, pages_per_batch):
         batch = due.where(F.col("turn").between(first, first + pages_per_batch - 1))
-        fetch_pages(batch, client or PoliteClient()).write.mode("append").parquet(path)
+        fetched = materialize(fetch_pages(batch, client or PoliteClient()))
+        # A batch lands at one moment, so that incremental ingestion sees pages in the order of `landed_at`.
+        fetched.withColumn("landed_at", local_time(datetime.now())).write.mode("append").parquet(path)
         log.info("fetched up to page %d of %d per site", min(first + pages_per_batch - 1, n_turns), n_turns)
     return read_parquet(spark, schema, path)

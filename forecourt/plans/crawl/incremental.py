@@ -27,25 +27,24 @@ RELEASED_PAGES = schema(
 DEFAULT_CUTOFFS = (datetime(2025, 12, 10), datetime(2025, 12, 20))
 
 
-def _released_pages(progress: Store) -> DataFrame:
-    return progress.read_or_empty("released", RELEASED_PAGES)
-
-
 def _decide(waiting: DataFrame, runs: DataFrame, released: DataFrame) -> DataFrame:
     """Add `is_released` and `ready_at` to waiting pages, and drop those that can never be released.
 
-    Pages of a run that is not registered yet keep waiting.
+    A run's first failed page stays, to turn away pages that land after it. Pages of a run that is not
+    registered yet keep waiting.
     """
     done = released.groupBy("run_id").agg(F.count("*").alias("n_done"), F.max("ready_at").alias("done_at"))
     extents = runs.select("run_id", "site", pages_planned().alias("pages_planned")).join(done, "run_id", "left")
-    is_wanted = F.expr("page_no BETWEEN 1 AND pages_planned") & (fetch_succeeded() | ~is_retail())
-    candidates = lookup(waiting, extents, ["run_id"]).where(F.col("site").isNull() | is_wanted)
-
-    # A run's pages are complete up to a page if that page's number equals the count of pages so far.
-    counted = materialize(candidates.withColumns({"n_waiting": F.lit(1), "latest_at": F.col("landed_at")}))
-    counted = running(counted, ["run_id"], ["page_no"], {"n_waiting": F.sum, "latest_at": F.max})
-    is_complete = F.expr("page_no = coalesce(n_done, 0) + n_waiting")
-    return counted.withColumns(
+    planned = lookup(waiting, extents, ["run_id"]).where("site IS NULL OR page_no BETWEEN 1 AND pages_planned")
+
+    failed_page = F.when(is_retail() & ~fetch_succeeded(), F.col("page_no"))
+    tallies = {"n_waiting": F.lit(1), "latest_at": F.col("landed_at"), "stop_page": failed_page}
+    so_far = {"n_waiting": F.sum, "latest_at": F.max, "stop_page": F.min}
+    tallied = running(materialize(planned.withColumns(tallies)), ["run_id"], ["page_no"], so_far)
+
+    # No lower page is missing if a page's number equals the count of its run's pages so far.
+    is_complete = F.expr("stop_page IS NULL AND page_no = coalesce(n_done, 0) + n_waiting")
+    return tallied.where("stop_page IS NULL OR stop_page = page_no").withColumns(
         {
             "is_released": F.when(is_retail(), is_complete).otherwise(F.col("site").isNotNull()),
             "ready_at": F.when(is_retail(), F.greatest("done_at", "latest_at")).otherwise(F.col("landed_at")),
@@ -64,6 +63,7 @@ def ingest_landed_until(
     """
     out_dir = output_dir(spark, out_dir)
     progress = Store.open(spark, f"{out_dir}/ingest_progress")
+    released_before = progress.read_or_empty("released", RELEASED_PAGES)
     pages = read_table(spark, data_dir, "landed_pages")
     if progress.version:
         pages = pages.where(f"landed_at > TIMESTAMP_NTZ '{progress.notes['last_landed_at']}'")
@@ -71,13 +71,13 @@ def ingest_landed_until(
         pages = pages.where(f"landed_at < TIMESTAMP_NTZ '{until}'")
     last_landed_at = pages.agg(F.max("landed_at")).first()[0]
     if last_landed_at is None:
-        return _released_pages(progress)
+        return released_before
 
     waiting = page_vehicles(spread(pages)).withColumnRenamed("site", "page_site")
     if progress.version:
         waiting = waiting.unionByName(progress.read("waiting", waiting.schema))
     runs = read_table(spark, data_dir, "crawl_runs")
-    decided = materialize(_decide(waiting, runs, _released_pages(progress)))
+    decided = materialize(_decide(waiting, runs, released_before))
 
     call_no = progress.version + 1
     released = decided.where("is_released").withColumns(
@@ -90,7 +90,7 @@ def ingest_landed_until(
         append={"released": released.select(*RELEASED_PAGES.names)},
         notes={"last_landed_at": str(last_landed_at)},
     )
-    return _released_pages(progress)
+    return progress.read("released", RELEASED_PAGES)
 
 
 def ingest_new_pages(

@@ -5,12 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.ordered import number_rows
 from forecourt.plans.crawl.runs import is_before_stop, run_extents, within_runs
+from forecourt.session import concurrently
 from forecourt.sites import auction
 from forecourt.sites.extract import PAGE_KEY, list_vehicles, once_per_page, page_records, page_vehicles, parse_pages
 from forecourt.sources.parquet import replace_rows, write_table
 from forecourt.sources.schemas import SITE_FIELDS
-from forecourt.sources.tables import SITES, read_table, spread
+from forecourt.sources.store import Store
+from forecourt.sources.tables import SITES, read_records, read_table, spread
 from forecourt.sources.workspace import materialize, output_dir
 
 log = logging.getLogger(__name__)
@@ -18,33 +21,39 @@ log = logging.getLogger(__name__)
 RAW_PARTITIONS = ("site", "fetch_date")
 
 
-def accepted_records(planned: DataFrame, sites: tuple[str, ...] = SITES) -> DataFrame:
+def accepted_records(planned: DataFrame, sites: tuple[str, ...] = SITES, thousands: bool = False) -> DataFrame:
     """The raw records on those of a run's pages that come before its stop."""
-    return page_records(planned.where(is_before_stop() & (F.col("n_records") > 0)), sites)
+    return page_records(planned.where(is_before_stop() & (F.col("n_records") > 0)), sites, thousands)
 
 
-def _save_records(planned: DataFrame, runs: DataFrame, site: str, out_dir: str) -> DataFrame:
-    """Put the runs' records into the raw folder in place of their earlier ones; return the site's."""
-    records = accepted_records(planned, (site,))
-    raw = replace_rows(records, f"{out_dir}/raw", RAW_PARTITIONS, owners=runs.select("run_id"))
-    fields = (f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in SITE_FIELDS[site].items())
-    return raw.where(F.col("site") == site).selectExpr(*PAGE_KEY, "pos", *fields)
+def _own_fields(site: str) -> list[str]:
+    return [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in SITE_FIELDS[site].items()]
 
 
-def _write_log(entries: DataFrame, path: str, what: str) -> None:
-    if n_entries := write_table(entries, path).count():
-        log.warning("%d %s; they are listed in %s", n_entries, what, path)
+def _save(site: str, runs: DataFrame, planned: DataFrame, problems: DataFrame, out_dir: str | None) -> DataFrame:
+    """Replace the runs' records in the raw folder, log the problems, and return the site's records."""
+    spark, out_dir = runs.sparkSession, output_dir(runs.sparkSession, out_dir)
+    records, log_path = accepted_records(planned, (site,)), f"{out_dir}/logs/{site}_problems"
+    raw, n_problems = concurrently(
+        spark,
+        [
+            lambda: replace_rows(records, f"{out_dir}/raw", RAW_PARTITIONS, owners=runs.select("run_id")),
+            lambda: write_table(problems, log_path).count(),
+        ],
+    )
+    if n_problems:
+        log.warning("reading stopped early at %d %s pages; they are listed in %s", n_problems, site, log_path)
+    return raw.where(F.col("site") == site).selectExpr(*PAGE_KEY, "pos", *_own_fields(site))
 
 
 def _ingest_retail_runs(spark: SparkSession, data_dir: str, out_dir: str | None, site: str) -> DataFrame:
-    out_dir, on_site = output_dir(spark, out_dir), F.col("site") == site
+    on_site = F.col("site") == site
     runs = read_table(spark, data_dir, "crawl_runs").where(on_site)
     pages = read_table(spark, data_dir, "landed_pages")
-    extents = materialize(run_extents(runs, pages))
-    stopped = extents.where("stop_page IS NOT NULL")
-    _write_log(stopped, f"{out_dir}/logs/stopped_{site}_runs", f"{site} runs stopped at a failed or missing page")
+    extents = run_extents(runs, pages)
+    stops = extents.selectExpr("run_id", "stop_page AS page_no", "stop_reason AS problem").dropna()
     planned = within_runs(page_vehicles(spread(pages.where(on_site)), [site]), extents)
-    return _save_records(planned, runs, site, out_dir)
+    return _save(site, runs, planned, stops, out_dir)
 
 
 def ingest_portal_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,17 +68,38 @@ def ingest_market_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def ingest_auction_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract and save one record per lot and fetch of each auction run, and log unreadable pages."""
-    out_dir, on_site = output_dir(spark, out_dir), F.col("site") == "auction"
+    on_site = F.col("site") == "auction"
     runs = read_table(spark, data_dir, "crawl_runs").where(on_site)
     pages = read_table(spark, data_dir, "landed_pages").where(on_site)
 
-    table = F.col("auction")
-    is_whole = F.forall(auction.row_pairs(table), auction.is_lot)
-    problem = F.when(table.isNull(), "no_data_table").when(~is_whole, "ended_by_bad_pair")
-    parsed = parse_pages(spread(pages), ["auction"]).withColumn("problem", problem)
+    # `n_pairs` against `n_records` tells a harmless closing row from a break in the middle of the table.
+    parsed = parse_pages(spread(pages), ["auction"])
+    parsed = parsed.withColumn("n_pairs", F.array_size(auction.row_pairs(F.col("auction"))))
     listed = once_per_page(list_vehicles(parsed, ["auction"]))
     planned = materialize(within_runs(listed, run_extents(runs, pages)))
 
-    problems = planned.where("problem IS NOT NULL").select(*PAGE_KEY, "url", "problem", "n_records")
-    _write_log(problems, f"{out_dir}/logs/auction_pages", "auction pages were unreadable or cut short")
-    return _save_records(planned, runs, "auction", out_dir)
+    problem = "CASE WHEN n_pairs IS NULL THEN 'no_data_table' WHEN n_records < n_pairs THEN 'bad_pair' END AS problem"
+    problems = planned.selectExpr(*PAGE_KEY, problem, "n_records", "n_pairs").dropna(subset=["problem"])
+    return _save("auction", runs, planned, problems, out_dir)
+
+
+def ingest_all_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, thousands: bool = False
+) -> DataFrame:
+    """Extract the runs of all three sites in one pass, and publish them as the tables that cleaning reads.
+
+    The record tables in `store` are replaced by this crawl's, so `clean_listings` and `store_new_crawl`
+    can take that store as their data folder. Each run is one file, and each site's records are numbered
+    in the order of run, page and position. `thousands` reads '1,280' as 1280 instead of 1.
+    """
+    runs, pages = (read_table(spark, data_dir, name) for name in ("crawl_runs", "landed_pages"))
+    planned = within_runs(page_vehicles(spread(pages)), run_extents(runs, pages))
+    records = materialize(accepted_records(planned, thousands=thousands))
+
+    def record_table(site: str) -> DataFrame:
+        numbered = number_rows(records.where(F.col("site") == site), ["site"], [*PAGE_KEY, "pos"], "record_id")
+        return numbered.selectExpr("record_id", "run_id AS file_id", "fetched_at AS scraped_at", *_own_fields(site))
+
+    store = Store.open(spark, f"{output_dir(spark, out_dir)}/store", start_from=data_dir)
+    store.publish(replace={f"{site}_records": record_table(site) for site in SITES})
+    return read_records(spark, store.folder)

@@ -11,6 +11,7 @@ from forecourt.functions.metrics import varies
 from forecourt.functions.splits import in_split, split_columns
 from forecourt.operators.joins import lookup
 from forecourt.sources.tables import read_table, read_usable_cars
+from forecourt.sources.workspace import materialize
 
 MODEL_KEY = ["maker", "model_name"]
 MAX_CORRELATION = 0.95
@@ -60,7 +61,7 @@ def depreciation_rates(spark: SparkSession, data_dir: str, *, as_of: date = DEFA
     train = with_features(read_usable_cars(spark, data_dir), as_of).where(in_split("train"))
     rate = F.when(varies(F.col("car_age")), 1 - F.exp(F.regr_slope("log_price", "car_age")))
     rates = train.dropna(subset=MODEL_KEY).groupBy(*MODEL_KEY).agg(F.count("*").alias("n"), rate.alias("rate"))
-    cars = lookup(read_table(spark, data_dir, "cars"), rates, MODEL_KEY)
+    cars = lookup(read_table(spark, data_dir, "cars"), materialize(rates), MODEL_KEY)
     return cars.selectExpr("car_id", "coalesce(n, 0) AS n_basis", "rate AS depreciation_rate")
 
 

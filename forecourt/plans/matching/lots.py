@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.ordered import running
-from forecourt.plans.cleaning.listings import read_lots, site_rank
+from forecourt.plans.cleaning.listings import read_lots
 from forecourt.plans.cleaning.normalize import with_key_fields, with_maker
-from forecourt.sources.tables import RETAIL_SITES, read_records, read_table
+from forecourt.sources.tables import RETAIL_SITES, read_records, read_table, site_rank
 from forecourt.sources.workspace import materialize
 
 MILEAGE_STEP_KM = 10_000

@@ -9,9 +9,8 @@ from forecourt.functions.text import folded_words
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup
 from forecourt.operators.similarity import jaccard_join
-from forecourt.plans.cleaning.listings import site_rank
 from forecourt.plans.cleaning.normalize import RECORD_KEY, with_key_fields, with_region
-from forecourt.sources.tables import RETAIL_SITES, read_records, read_table
+from forecourt.sources.tables import RETAIL_SITES, read_records, read_table, site_rank
 from forecourt.sources.workspace import materialize
 
 SAME_CAR_KEY = ["model_year", "mileage_km", "prefecture"]
@@ -67,6 +66,8 @@ def vehicle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     it through chains of any length.
     """
     records = _read_retail(spark, data_dir).select(*RECORD_KEY, *STEADY_FIELDS, *DRIFTING_FIELDS).distinct()
+    # Only records with equal steady fields can be linked, so they are numbered side by side.
+    records = records.hint("rebalance", *STEADY_FIELDS).sortWithinPartitions(*STEADY_FIELDS)
     records = materialize(records.withColumn("node", F.monotonically_increasing_id()))
     members = records.join(connected_components(_links(records)), "node", "left")
     members = materialize(members.selectExpr(*RECORD_KEY, "coalesce(component, node) AS cluster"))

@@ -15,7 +15,7 @@ from forecourt.plans.models.training import (
     forest_price_model,
     train_price_models,
 )
-from forecourt.plans.models.tuning import tune_by_grid_search, tune_by_random_search
+from forecourt.plans.models.tuning import cross_validate_models, tune_by_grid_search, tune_by_random_search
 
 __all__ = [
     "linear_baseline",
@@ -28,6 +28,7 @@ __all__ = [
     "boosted_price_model",
     "boosting_training_log",
     "feature_importance",
+    "cross_validate_models",
     "tune_by_grid_search",
     "tune_by_random_search",
     "validate_quote_requests",

@@ -10,8 +10,8 @@ from forecourt.functions.features import DEFAULT_AS_OF
 from forecourt.functions.splits import N_FOLDS, in_split
 from forecourt.ml.baseline import INPUTS, Baseline, baseline_inputs, baseline_rows
 from forecourt.ml.intervals import DEFAULT_COVERAGE
+from forecourt.operators.ranking import with_unused_ids
 from forecourt.operators.regression import INTERCEPT, LinearFit, fit_planes, least_squares
-from forecourt.plans.store.load import with_unused_ids
 from forecourt.session import small_table
 from forecourt.sources.schemas import BIGINT, DOUBLE, STRING, schema
 from forecourt.sources.store import Store

@@ -1,21 +1,22 @@
-"""Choose a model's settings by cross-validation on the train cars, then refit and save the best."""
+"""Cross-validation on the train cars: to compare kinds of model, and to choose, refit and save settings."""
 
 import math
 import random
 from collections.abc import Callable, Sequence
 from itertools import product
-from statistics import fmean
+from statistics import fmean, stdev
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.ml.estimators import DEFAULT_SEED, fit_model, make_estimator, save_model
+from forecourt.ml.estimators import DEFAULT_SEED, ESTIMATORS, fit_model, make_estimator, save_model
 from forecourt.ml.preparation import CAR_ATTRIBUTES, Preparation
 from forecourt.ml.validation import fold_errors
 from forecourt.plans.models.training import train_cars
 from forecourt.session import small_table
 from forecourt.sources import files
-from forecourt.sources.schemas import BIGINT, BOOLEAN, DOUBLE, DOUBLES, INT, schema
+from forecourt.sources.parquet import write_table
+from forecourt.sources.schemas import BIGINT, BOOLEAN, DOUBLE, DOUBLES, INT, STRING, schema
 from forecourt.sources.tables import read_usable_cars
 from forecourt.sources.workspace import output_dir
 
@@ -69,3 +70,22 @@ def tune_by_random_search(
     n_cars, verdicts = _search(cars, output_dir(spark, out_dir), "linear", candidates, seed, F.col)
     rows = [(index + 1, n_cars, *trials[index], *verdicts[index]) for index in range(n_trials)]
     return small_table(spark, rows, schema(trial_no=INT, n_cars=BIGINT, penalty=DOUBLE, l1_share=DOUBLE, **_VERDICT))
+
+
+def cross_validate_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    estimators: Sequence[str] = tuple(ESTIMATORS),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Each kind of price model's error in yen over five folds, and how much it varies from fold to fold.
+
+    That spread shows whether one model's lead over another on a single split is more than chance.
+    """
+    with train_cars(read_usable_cars(spark, data_dir)) as train:
+        errors = fold_errors(train, CAR_ATTRIBUTES, [make_estimator(kind, seed) for kind in estimators], F.exp)
+    rows = [(kind, each, fmean(each), stdev(each)) for kind, each in zip(estimators, errors)]
+    report = small_table(spark, rows, schema(estimator=STRING, fold_rmse=DOUBLES, mean_rmse=DOUBLE, std_rmse=DOUBLE))
+    return write_table(report, f"{output_dir(spark, out_dir)}/reports/cross_validation")

@@ -1,7 +1,7 @@
 """The store: keep cars, prices and predictions current and consistent, and export them."""
 
 from forecourt.plans.store.changes import apply_car_changes
-from forecourt.plans.store.exports import export_cars_csv, export_cars_sql, export_prices_by_month
+from forecourt.plans.store.exports import export_cars_csv, export_cars_sql, export_prices_by_month, export_store_sql
 from forecourt.plans.store.history import price_change_history, price_summary_per_car
 from forecourt.plans.store.load import store_new_crawl
 from forecourt.plans.store.upkeep import merge_duplicate_cars, store_integrity
@@ -16,4 +16,5 @@ __all__ = [
     "export_cars_csv",
     "export_prices_by_month",
     "export_cars_sql",
+    "export_store_sql",
 ]

@@ -1,18 +1,18 @@
 """Load cleaned listings into the store: upsert their cars and append their prices."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import local_time
 from forecourt.functions.text import tidy
 from forecourt.operators.joins import lookup
-from forecourt.operators.ordered import number_rows
-from forecourt.plans.cleaning.listings import most_complete, site_rank, valid_listings
+from forecourt.operators.ranking import with_unused_ids
+from forecourt.plans.cleaning.listings import most_complete, valid_listings
 from forecourt.sources.schemas import BIGINT, CAR_FIELDS, INT, LOCAL_TIME, STRING, TABLES, schema
 from forecourt.sources.store import Store
-from forecourt.sources.tables import RETAIL_SITES, read_records
+from forecourt.sources.tables import RETAIL_SITES, read_records, site_rank
 from forecourt.sources.workspace import materialize, output_dir
 
 VEHICLE_KEY = ["title", "model_year", "mileage_km"]
@@ -31,12 +31,6 @@ LOAD_REPORT = schema(
 )
 
 
-def with_unused_ids(rows: DataFrame, name: str, order: Sequence[str], used: Sequence[DataFrame]) -> DataFrame:
-    """Number `rows` as `name`, from above the highest value of that column in the `used` tables."""
-    highest = reduce(DataFrame.union, (table.select(name) for table in used)).agg(F.max(name)).first()[0]
-    return number_rows(rows, [], order, name).withColumn(name, F.col(name) + (highest or 0))
-
-
 def _match_vehicles(listings: DataFrame, cars: DataFrame, ties: Sequence[str]) -> DataFrame:
     """One row per vehicle: its latest listing, the stored car that it is, and what to do about it."""
     fields = [name for name in listings.columns if name in CAR_FIELDS and name not in VEHICLE_KEY]
@@ -59,8 +53,8 @@ def _match_vehicles(listings: DataFrame, cars: DataFrame, ties: Sequence[str]) -
 def _with_car_ids(vehicles: DataFrame, store: Store) -> DataFrame:
     """The id of a removed car lives on in its history, so new cars avoid those too."""
     used = [store.read_or_empty(name) for name in ("cars", "prices", "predictions")]
-    new = with_unused_ids(vehicles.where("outcome = 'insert'"), "car_id", VEHICLE_KEY, used)
-    return new.unionByName(vehicles.where("outcome <> 'insert'").withColumn("car_id", F.col("matched_car_id")))
+    numbered = with_unused_ids(vehicles, "car_id", ["matched_car_id", *VEHICLE_KEY], used)  # new ones first
+    return numbered.withColumn("car_id", F.coalesce("matched_car_id", "car_id"))
 
 
 def _upserted(cars: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -75,12 +69,10 @@ def _new_prices(listings: DataFrame, vehicles: DataFrame, prices: DataFrame) ->
     """The listings' asking prices that the history lacks. Only the load's period of it is searched."""
     observed = lookup(listings, vehicles.select(*VEHICLE_KEY, "car_id"), VEHICLE_KEY)
     observed = observed.withColumnRenamed("scraped_at", "observed_at").dropna(subset=["total_price_yen"])
-    first, last = (F.lit(time).cast(LOCAL_TIME) for time in listings.selectExpr(
-        "string(min(scraped_at))", "string(max(scraped_at))"
-    ).first())
+    first, last = map(local_time, listings.agg(F.min("scraped_at"), F.max("scraped_at")).first())
     known = prices.where(F.col("observed_at").between(first, last)).select(*OBSERVATION).distinct()
-    new = materialize(lookup(observed.select(*OBSERVATION), known, OBSERVATION, "left_anti"))
-    numbered = with_unused_ids(new, "price_id", ["observed_at", "car_id", "total_price_yen"], [prices])
+    new = lookup(observed.select(*OBSERVATION), known, OBSERVATION, "left_anti")
+    numbered = with_unused_ids(new, "price_id", OBSERVATION, [prices])
     return numbered.withColumn("recorded_at", F.localtimestamp()).select(*TABLES["prices"].names)
 
 
@@ -94,7 +86,7 @@ def load_listings(store: Store, listings: DataFrame, ties: Sequence[str]) -> tup
     report = "loads/{}-{}".format(*fingerprint)
     if not store.has(report):
         cars, prices = store.read_or_empty("cars"), store.read_or_empty("prices")
-        vehicles = materialize(_with_car_ids(materialize(_match_vehicles(listings, cars, ties)), store))
+        vehicles = materialize(_with_car_ids(_match_vehicles(listings, cars, ties), store))
         store = store.publish(
             replace={"cars": _upserted(cars, vehicles), report: vehicles.select(*LOAD_REPORT.names)},
             append={"prices": _new_prices(listings, vehicles, prices)},

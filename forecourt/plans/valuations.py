@@ -1,6 +1,7 @@
 """End to end: from landed pages through cleaning and training to a stored valuation of every listing."""
 
 import logging
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,14 @@ from forecourt.functions.splits import in_split, split_columns
 from forecourt.ml.estimators import DEFAULT_SEED, fit_model, make_estimator, predict_price, save_model, training_rows
 from forecourt.ml.preparation import LISTING_ATTRIBUTES, Preparation
 from forecourt.operators.joins import lookup
+from forecourt.operators.ranking import with_unused_ids
 from forecourt.plans.cleaning.listings import clean_records
 from forecourt.plans.cleaning.normalize import with_key_fields
 from forecourt.plans.crawl.ingest import RAW_PARTITIONS, accepted_records
 from forecourt.plans.crawl.monitoring import run_log
 from forecourt.plans.crawl.runs import run_extents, within_runs
-from forecourt.plans.store.load import VEHICLE_KEY, load_listings, with_unused_ids
+from forecourt.plans.store.load import VEHICLE_KEY, load_listings
+from forecourt.session import concurrently
 from forecourt.sites.extract import page_vehicles
 from forecourt.sources import files
 from forecourt.sources.parquet import read_parquet, write_table
@@ -52,10 +55,13 @@ class _Stages:
 
     def ingest(self) -> None:
         runs, pages = (read_table(self.spark, self.data_dir, name) for name in ("crawl_runs", "landed_pages"))
-        extents = materialize(run_extents(runs, pages))
+        extents = run_extents(runs, pages)
         planned = materialize(within_runs(page_vehicles(spread(pages)), extents))
-        write_table(accepted_records(planned), f"{self.out_dir}/raw", RAW_PARTITIONS)
-        write_table(run_log(extents, planned), f"{self.out_dir}/logs/runs")
+        writes = [
+            partial(write_table, accepted_records(planned), f"{self.out_dir}/raw", RAW_PARTITIONS),
+            partial(write_table, run_log(extents, planned), f"{self.out_dir}/logs/runs"),
+        ]
+        concurrently(self.spark, writes)
 
     def clean(self) -> None:
         clean_records(self.raw_records(), self.data_dir, self.out_dir, LISTING_KEY)

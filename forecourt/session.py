@@ -1,4 +1,4 @@
-"""A Spark session with the settings the jobs are tuned for, and two conveniences for working with it."""
+"""A Spark session with the settings the jobs are tuned for, and small helpers for working with it."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +31,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle is cut before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows, such as a model's coefficients, as a DataFrame that needs no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -4,5 +4,5 @@ Each site's module has the same three column functions:
 
 - `read_page(body, charset)`: the texts worth keeping from a page, small enough to shuffle;
 - `vehicles(page)`: from those, an array with one entry per vehicle;
-- `record_fields(vehicle)`: from an entry, the raw record's typed fields.
+- `record_fields(vehicle, thousands)`: from an entry, the raw record's typed fields.
 """

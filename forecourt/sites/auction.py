@@ -102,11 +102,11 @@ def vehicles(page: Column) -> Column:
     return F.coalesce(take_while(row_pairs(page), is_lot), F.array())
 
 
-def record_fields(pair: Column) -> dict[str, Column]:
+def record_fields(pair: Column, thousands: bool) -> dict[str, Column]:
     """The fields of a lot, taken from the cells where the usual layout has them."""
     cells = {field: F.get(pair["upper"], index) for field, index in UPPER_CELLS.items()}
     cells |= {field: F.get(pair["lower"], index) for field, index in LOWER_CELLS.items()}
-    low, high = read_price_range(cells.pop("price"))
+    low, high = read_price_range(cells.pop("price"), thousands)
     return {"mileage_km": read_lot_mileage(cells.pop("mileage")), "price_low": low, "price_high": high} | cells
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.charset import charset_of
+from forecourt.operators.copies import drop_copies
 from forecourt.sites import auction, market, portal
 from forecourt.sources.schemas import RAW_FIELDS
 from forecourt.sources.tables import RETAIL_SITES, SITES
@@ -42,7 +43,7 @@ def parse_pages(pages: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
 
 def once_per_page(pages: DataFrame) -> DataFrame:
     """Drop the extra copies of pages that were delivered more than once."""
-    return pages.dropDuplicates(PAGE_KEY)
+    return drop_copies(pages, PAGE_KEY)
 
 
 def list_vehicles(parsed: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
@@ -57,9 +58,12 @@ def page_vehicles(pages: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
     return once_per_page(list_vehicles(parse_pages(pages, sites), sites))
 
 
-def page_records(pages: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
-    """One raw record for each entry of the pages' `vehicles`, in the schema of the raw folder."""
-    by_site = {site: LAYOUTS[site].record_fields(F.col(f"vehicle.{site}")) for site in sites}
+def page_records(pages: DataFrame, sites: Sequence[str] = SITES, thousands: bool = False) -> DataFrame:
+    """One raw record for each entry of the pages' `vehicles`, in the schema of the raw folder.
+
+    With `thousands`, numbers are read across commas instead of ending at them.
+    """
+    by_site = {site: LAYOUTS[site].record_fields(F.col(f"vehicle.{site}"), thousands) for site in sites}
     on_site = {site: F.col("site") == site for site in sites}
 
     def field(name: str) -> Column:

@@ -17,4 +17,5 @@ def last_text(entries: Column, label: str) -> Column:
 
 def last_readable(entries: Column, label: str, read: Callable[[Column], Column]) -> Column:
     """The value of the last of the label's texts that `read` makes sense of."""
-    return F.try_element_at(F.array_compact(F.transform(_texts(entries, label), read)), F.lit(-1))
+    values = F.transform(_texts(entries, label), lambda text: read(text))
+    return F.try_element_at(F.array_compact(values), F.lit(-1))

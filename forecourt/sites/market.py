@@ -1,5 +1,7 @@
 """The retail marketplace: `article` cards with a block of amounts and a block of specifications."""
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,12 +81,13 @@ def number_texts(card: Column) -> dict[str, Column]:
     }
 
 
-def record_fields(card: Column) -> dict[str, Column]:
+def record_fields(card: Column, thousands: bool) -> dict[str, Column]:
     """Amounts, mileage and inspection month are parsed; the other fields stay as shown."""
-    amounts = {field: read_price(last_text(card["amounts"], label)) for field, label in AMOUNT_LABELS.items()}
-    shown = {field: last_text(card["specs"], label) for field, label in SPEC_LABELS.items()}
+    amounts, specs = card["amounts"], card["specs"]
+    prices = {field: read_price(last_text(amounts, label), thousands) for field, label in AMOUNT_LABELS.items()}
+    shown = {field: last_text(specs, label) for field, label in SPEC_LABELS.items()}
     parsed = {
-        "mileage_km": last_readable(card["specs"], SPEC_LABELS["mileage_km"], read_mileage),
+        "mileage_km": last_readable(specs, SPEC_LABELS["mileage_km"], partial(read_mileage, thousands=thousands)),
         "inspection": month_after_short_year(shown["inspection"]),
     }
-    return {"title": card["title"]} | amounts | shown | parsed
+    return {"title": card["title"]} | prices | shown | parsed

@@ -1,5 +1,7 @@
 """The retail portal: `div` cards with a title, two prices, labelled boxes and the seller's area."""
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,16 +68,16 @@ def number_texts(card: Column) -> dict[str, Column]:
     }
 
 
-def record_fields(card: Column) -> dict[str, Column]:
+def record_fields(card: Column, thousands: bool) -> dict[str, Column]:
     """Prices, year, mileage and inspection month are parsed; the other fields stay as shown."""
     specs = card["specs"]
     shown = {field: last_text(specs, label) for field, label in SPEC_LABELS.items()}
     return shown | {
         "title": card["title"],
         "model_year": last_readable(specs, SPEC_LABELS["model_year"], leading_year),
-        "mileage_km": last_readable(specs, SPEC_LABELS["mileage_km"], read_mileage),
+        "mileage_km": last_readable(specs, SPEC_LABELS["mileage_km"], partial(read_mileage, thousands=thousands)),
         "inspection": month_after_full_year(shown["inspection"]),
-        "total_price": read_price(card["total_text"]),
-        "base_price": read_price(card["base_text"]),
+        "total_price": read_price(card["total_text"], thousands),
+        "base_price": read_price(card["base_text"], thousands),
         "region_text": card["region_text"],
     }

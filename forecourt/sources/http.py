@@ -3,7 +3,7 @@
 import logging
 import socket
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import cache
 from http.client import HTTPException
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from forecourt.sources.schemas import TABLES
+from forecourt.sources.tables import SITES, site_rank
 
 log = logging.getLogger(__name__)
 
@@ -80,14 +81,17 @@ class PoliteClient:
 
 
 def fetch_pages(planned: DataFrame, client: PoliteClient) -> DataFrame:
-    """Fetch a batch of planned pages, in one task per site, as rows of `landed_pages`."""
+    """Fetch a batch of planned pages as rows of `landed_pages`, not yet landed. Each site gets one task."""
     schema = TABLES["landed_pages"]
-
-    def fetch_site(pages: pa.Table) -> pa.Table:
-        get, landed = client.session(), []
-        for page in pages.sort_by([("run_id", "ascending"), ("page_no", "ascending")]).to_pylist():
-            fetched_at, response = get(page["url"])
-            landed.append({**page, **response._asdict(), "fetched_at": fetched_at, "landed_at": datetime.now()})
-        return pa.Table.from_pylist(landed, to_arrow_schema(schema))
-
-    return planned.select("run_id", "page_no", "site", "url").groupBy("site").applyInArrow(fetch_site, schema)
+    arrow_schema = to_arrow_schema(schema)
+
+    def fetch_site(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        get = client.session()
+        for batch in batches:
+            for page in batch.to_pylist():
+                fetched_at, response = get(page["url"])
+                fetched = page | response._asdict() | {"fetched_at": fetched_at}
+                yield pa.RecordBatch.from_pylist([fetched], arrow_schema)
+
+    by_site = planned.select("run_id", "page_no", "site", "url").repartitionById(len(SITES), site_rank())
+    return by_site.sortWithinPartitions("run_id", "page_no").mapInArrow(fetch_site, schema)

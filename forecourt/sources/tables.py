@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.rules import is_plausible_price, is_usable_car
@@ -15,6 +15,11 @@ SITES = ("portal", "market", "auction")  # in the order in which their records a
 RETAIL_SITES = ("portal", "market")
 
 
+def site_rank() -> Column:
+    """The row's site as a number: the lower, the more its records are preferred."""
+    return F.expr(f"int(array_position(array{SITES}, site))")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
     return Store.open(spark, data_dir).read(name)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.copies import drop_copies
 from forecourt.plans.store.changes import changed_cars, is_known_change, net_changes, resolve_changes
 from forecourt.session import small_table
 from forecourt.sources.schemas import TABLES
@@ -51,7 +52,7 @@ def stream_car_changes(
             publish_copy(batch_id)
 
     changes = read_stream(spark, data_dir, "car_changes", files_per_batch)
-    unknown = changes.where(~is_known_change()).dropDuplicates(["change_id"])
+    unknown = drop_copies(changes.where(~is_known_change()), ["change_id"])
     writers = {
         "car_changes": net_changes(changes).writeStream.outputMode("update").foreachBatch(process),
         "unknown_car_changes": append_to(unknown, f"{out_dir}/quarantine/streamed_car_changes"),

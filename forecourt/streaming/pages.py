@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import hour_start
+from forecourt.operators.copies import drop_copies
 from forecourt.plans.crawl.ingest import RAW_PARTITIONS
 from forecourt.sites.extract import PAGE_KEY, fetch_succeeded, is_readable, once_per_page, page_records, page_vehicles
 from forecourt.sources.parquet import read_parquet
@@ -53,15 +54,12 @@ def stream_drop_repeats(
     """
     out_dir, fields = output_dir(spark, out_dir), SITE_FIELDS["auction"]
     # State compares keys byte by byte, so each NaN and each zero is given one spelling.
-    values = (f"nanvl({name} + 0D, double('NaN'))" if kind == DOUBLE else name for name, kind in fields.items())
-    records = read_stream(spark, data_dir, "auction_records", files_per_batch).selectExpr(
-        "*", "date(scraped_at) AS scrape_date", f"struct(date(scraped_at), {', '.join(values)}) AS lot"
-    )
-    if max_delay_days is None:
-        firsts = records.dropDuplicates(["lot"])
-    else:
-        timed = records.withColumn("event_time", F.col("scraped_at").cast("timestamp"))
-        firsts = timed.withWatermark("event_time", f"{max_delay_days + 1} days").dropDuplicatesWithinWatermark(["lot"])
+    texts = [name for name, kind in fields.items() if kind != DOUBLE]
+    numbers = {f"{name}_key": F.expr(f"nanvl({name} + 0D, double('NaN'))") for name in fields if name not in texts}
+    times = {"scrape_date": F.col("scraped_at").cast("date"), "event_time": F.col("scraped_at").cast("timestamp")}
+    records = read_stream(spark, data_dir, "auction_records", files_per_batch).withColumns(numbers | times)
+    horizon = None if max_delay_days is None else ("event_time", f"{max_delay_days + 1} days")
+    firsts = drop_copies(records, ["scrape_date", *texts, *numbers], horizon)
     lots, path = firsts.select("scrape_date", *fields), f"{out_dir}/daily_lots"
     run_streams(spark, {"daily_lots": append_to(lots, path)}, out_dir, every)
     return read_parquet(spark, lots.schema, path)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import local_time
 from forecourt.functions.rules import is_plausible_price
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordered import running
@@ -21,7 +22,7 @@ def _context(new: DataFrame, observations: DataFrame, steps: DataFrame) -> DataF
     gives the price then in force. Older observations, the bulk of the history, are not read.
     """
     cars = new.select("car_id").distinct()
-    is_recent = F.col("observed_at") >= F.lit(new.selectExpr("string(min(observed_at))").first()[0]).cast(LOCAL_TIME)
+    is_recent = F.col("observed_at") >= local_time(new.agg(F.min("observed_at")).first()[0])
     recent = lookup(observations.where(is_recent), cars, ["car_id"], "left_semi")
     in_force = (
         lookup(steps.where(~is_recent), cars, ["car_id"], "left_semi")

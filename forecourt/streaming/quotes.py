@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.features import DEFAULT_AS_OF
 from forecourt.ml.baseline import Baseline
+from forecourt.operators.copies import drop_copies
 from forecourt.plans.models.linear import BASELINE_FILE
 from forecourt.plans.models.quotes import with_verdicts
 from forecourt.sources import files
@@ -35,6 +36,6 @@ def stream_quotes(
 
     requests = read_stream(spark, data_dir, "quote_requests", files_per_batch)
     priced = Baseline.load(spark, model_path).predict(with_verdicts(requests))
-    answers = priced.select("request_id", "verdict", "predicted_yen").dropDuplicates(["request_id"])
+    answers = drop_copies(priced.select("request_id", "verdict", "predicted_yen"), ["request_id"])
     run_streams(spark, {"quotes": append_to(answers, path)}, out_dir, every)
     return read_parquet(spark, answers.schema, path)

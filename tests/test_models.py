@@ -3,7 +3,7 @@
 import json
 import math
 from pathlib import Path
-from statistics import fmean, pstdev
+from statistics import fmean, pstdev, stdev
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -94,6 +94,14 @@ def test_random_search(spark, sample_dir, out_dir):
     assert (linear.getRegParam(), linear.getElasticNetParam()) == (best.penalty, best.l1_share)
 
 
+def test_a_fold_is_scored_by_a_model_that_never_saw_it(spark, tiny_dir, tmp_path):
+    cars = [car | {"total_price_yen": 3000 if car["fold"] == 2 else 1000} for car in plain.usable_cars(tiny_dir)]
+    report = models.cross_validate_models(spark, write_tables(tmp_path, cars=cars), estimators=["linear", "forest"])
+    for row in report.collect():
+        assert row.fold_rmse[2] == pytest.approx(2000)
+        assert (row.mean_rmse, row.std_rmse) == pytest.approx((fmean(row.fold_rmse), stdev(row.fold_rmse)))
+
+
 def test_verdicts_on_requests(spark, data_dir, out_dir):
     requests = {row["request_id"]: row | plain.judged(row["payload"]) for row in read_rows(data_dir, "quote_requests")}
     result = models.validate_quote_requests(spark, data_dir, out_dir)

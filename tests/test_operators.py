@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forecourt.operators import joins, ordered
-from forecourt.operators.components import connected_components
+from forecourt.operators import components, joins, ordered
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.ranking import keep_first, top_k
 from forecourt.operators.regression import least_squares
@@ -38,7 +37,8 @@ def events(request, spark):
 
 def test_a_dominant_key_at_one_instant_is_cut_into_small_slices(spark):
     rows = spark.range(200_000).selectExpr("if(id % 2 = 0, -1, id) AS key", "0 AS time", "id")
-    sizes = rows.groupBy("key", ordered.slice_numbers(rows, ["key"], ["time", "id"])).count()
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        sizes = ordered.with_slices(rows, ["key"], ["time", "id"]).groupBy("key", "_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 5_000
 
 
@@ -126,18 +126,21 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark):
 def test_lookup_by_prefix(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_NAMES_IN_PATTERN", limit)
     entries = small_table(spark, [("a", 1), ("a b", 3), ("a b", 2), (".*", 4), ("🚗", 5)], schema(prefix=STRING, code=INT))
-    expected = {"a": 1, "a bc": 2, "a c": 1, "ba": None, ".*x": 4, "🚗🚗": 5, "": None, None: None}
+    expected = {"a": 1, "a bc": 2, "A B": 2, "Ａ": None, "a c": 1, "ba": None, ".*x": 4, "🚗🚗": 5, "": None, None: None}
     rows = small_table(spark, [(text,) for text in expected] * 2, schema(text=STRING))
-    found = joins.lookup_by_prefix(rows, F.col("text"), entries, ties=["code"])
+    found = joins.lookup_by_prefix(rows, "text", entries, ties=["code"], ignore_ascii_case=True)
     assert_same_rows(found.drop("prefix"), [{"text": text, "code": code} for text, code in expected.items()] * 2)
 
 
 @pytest.mark.parametrize("n_nodes", [0, 400])
-def test_connected_components_of_a_chain_a_star_and_a_random_graph(spark, n_nodes):
+def test_connected_components_of_a_chain_a_star_and_a_random_graph(spark, monkeypatch, n_nodes):
+    monkeypatch.setattr(components, "NEIGHBOURHOOD_BITS", 0)  # scatters the graph, as a large one would be
     draw = random.Random(7)
     edges = [(node, node + 1) for node in range(n_nodes)] + [(-1, -2 - node) for node in range(n_nodes)]
     edges += [tuple(draw.sample(range(1000, 2000), 2)) for _ in range(n_nodes)]
-    found = connected_components(small_table(spark, [*edges, *edges, (9999, 9999)], schema(a=BIGINT, b=BIGINT)))
+    table = small_table(spark, [*edges, *edges, (9999, 9999)], schema(a=BIGINT, b=BIGINT))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = components.connected_components(table)
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in groups) == sorted(map(sorted, components_of(edges)))
 

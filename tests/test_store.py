@@ -147,6 +147,23 @@ def test_the_sql_export_resumes_updates_and_deletes(spark, tiny_dir, tmp_path):
         assert_same_rows(jobs.export_cars_sql(spark, tiny_dir, url=url), cars)
 
 
+def test_an_insert_that_failed_after_committing_some_rows_is_completed(spark, tiny_dir, monkeypatch):
+    def half_then_all(table, rows, name, writer=SqlTable._writer):
+        monkeypatch.undo()
+        writer(table, rows.where("car_id % 2 = 0"), name).mode("append").save()
+        return writer(table, rows, name)
+
+    monkeypatch.setattr(SqlTable, "_writer", half_then_all)
+    assert_same_rows(jobs.export_cars_sql(spark, tiny_dir), read_rows(tiny_dir, "cars"))
+
+
+def test_the_whole_store_reaches_the_database(spark, tiny_dir):
+    url = embedded_database(spark)
+    sizes = dict(jobs.export_store_sql(spark, tiny_dir, url=url).collect())
+    assert sizes == {name: len(read_rows(tiny_dir, name)) for name in ("cars", "prices", "predictions")}
+    assert_same_rows(SqlTable(spark, url, "prices", TABLES["prices"]).read(), read_rows(tiny_dir, "prices"))
+
+
 def test_table_definitions_suit_each_database(spark):
     mysql, postgresql = (SqlTable(spark, f"jdbc:{name}://db.example/x", "cars", TABLES["cars"]) for name in ("mysql", "postgresql"))
     assert mysql.definition().startswith("CREATE TABLE cars (`car_id` BIGINT NOT NULL PRIMARY KEY, `site` LONGTEXT")

@@ -10,7 +10,8 @@ from pathlib import Path
 import pytest
 
 from forecourt import streaming
-from forecourt.sources.tables import read_table
+from forecourt.operators.copies import drop_copies
+from forecourt.sources.tables import read_stream, read_table
 from forecourt.streaming.runner import RevisedTable
 from tests.support import plain, plain_pages
 from tests.support.tables import assert_as_defined, assert_same_rows, pick, read_rows, write_rows, write_tables
@@ -92,6 +93,16 @@ def test_quotes(in_pieces, awkward_dir):
     assert_same_rows(in_pieces(streaming.stream_quotes, "quote_requests"), expected)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_one_task(spark, tmp_path):
+    rows = [{"request_id": max(number, 49_990)} for number in range(50_000)]
+    requests = read_stream(spark, write_tables(tmp_path, quote_requests=rows), "quote_requests", 1)
+    writer = drop_copies(requests, ["request_id"]).writeStream.format("noop").trigger(availableNow=True)
+    stream = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    stream.awaitTermination()
+    state = stream.lastProgress.stateOperators[0]
+    assert state.numRowsTotal == 10 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_bound_on_lateness_drops_only_what_is_too_late(spark, tiny_dir, tmp_path, out_dir):
     lot = read_rows(tiny_dir, "auction_records")[0]
     for piece, days in enumerate([[20, 20], [20, 19, 2]]):
