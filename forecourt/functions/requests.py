@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import let
-from forecourt.functions.rules import is_plausible_year
+from forecourt.functions.rules import is_plausible_vehicle
 
 # The keys that a request may carry, and the type that each value must have.
 ATTRIBUTES = {
@@ -32,33 +31,35 @@ def is_json_object(text: Column) -> Column:
     """
     elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<>>", _STRICT)
     keys = F.json_object_keys(F.concat(F.lit('{"member":'), text, F.lit("}")))
-    return (F.array_size(elements) == 1) & F.get(elements, 0).isNotNull() & keys.isNotNull()
+    return elements.eqNullSafe(F.expr("array(struct())")) & keys.isNotNull()
 
 
-def _judge(payload: Column, parsed: Column) -> Column:
-    # Of valid JSON, only a nested object with a repeated key is unreadable, and no attribute is an object.
-    values, mistyped = {}, parsed["unreadable"].isNotNull()
+def parse_request(payload: Column) -> Column:
+    """A struct with each of the `ATTRIBUTES` as a variant. Other keys are ignored; a key's last value counts."""
+    return F.from_json(payload, _SCHEMA, {"columnNameOfCorruptRecord": "unreadable"})
+
+
+def typed_attributes(parsed: str) -> dict[str, Column]:
+    """The `ATTRIBUTES` of the named column of parsed requests; null where absent or of another type."""
+    values = {}
     for name, kind in ATTRIBUTES.items():
-        given = parsed[name]
-        found = F.schema_of_variant(given)
-        values[name] = F.when(found == _VARIANT_TYPES[kind], F.try_variant_get(given, "$", kind))
-        mistyped |= (found != "VOID") & values[name].isNull()
+        has_type = f"schema_of_variant({parsed}.{name}) = '{_VARIANT_TYPES[kind]}'"
+        values[name] = F.expr(f"if({has_type}, try_variant_get({parsed}.{name}, '$', '{kind}'), NULL)")
+    return values
 
-    year, km = values["model_year"], values["mileage_km"]
-    verdict = (
+
+def verdict(payload: Column, parsed: str) -> Column:
+    """For a row with its `typed_attributes`: malformed, wrong_type, incomplete, out_of_range, or else ok."""
+    was_lost = [
+        f"{parsed}.{name} IS NOT NULL AND NOT is_variant_null({parsed}.{name}) AND {name} IS NULL"
+        for name in ATTRIBUTES
+    ]
+    # Of valid JSON, only a nested object with a repeated key is unreadable, and no attribute is an object.
+    is_mistyped = F.expr(" OR ".join([f"{parsed}.unreadable IS NOT NULL", *was_lost]))
+    return (
         F.when(~is_json_object(payload), "malformed")
-        .when(mistyped, "wrong_type")
-        .when(year.isNull() | km.isNull(), "incomplete")
-        .when(~is_plausible_year(year) | (km < 0), "out_of_range")
+        .when(is_mistyped, "wrong_type")
+        .when(F.expr("model_year IS NULL OR mileage_km IS NULL"), "incomplete")
+        .when(~is_plausible_vehicle(), "out_of_range")
         .otherwise("ok")
     )
-    return F.struct(verdict.alias("verdict"), *(value.alias(name) for name, value in values.items()))
-
-
-def read_request(payload: Column) -> Column:
-    """A struct of `verdict` and the `ATTRIBUTES`. Unknown keys are ignored, and null counts as absent.
-
-    The verdict is the first that applies of malformed, wrong_type, incomplete and out_of_range, else ok.
-    """
-    parsed = F.from_json(payload, _SCHEMA, {"columnNameOfCorruptRecord": "unreadable"})
-    return let(parsed, lambda each: _judge(payload, each))

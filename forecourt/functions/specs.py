@@ -17,8 +17,7 @@ NO_ACCIDENT_WORDS = ("なし", "無", "無し")
 TRANSMISSION_WORDS = {"CVT": ("CVT",), "AT": ("AT", "オートマ"), "MT": ("MT", "マニュアル")}
 TRANSMISSIONS = ("AT", "MT", "CVT")
 
-# Decimals after the fourth cannot change a result that is rounded to whole cubic centimetres.
-_DISPLACEMENT = r"^[0-9]++(?:\.[0-9]{1,4})?(?=[0-9]*(?:cc|l)?\z)"
+_DISPLACEMENT = r"^[0-9]+(?:\.[0-9]+)?(?:cc|l)?\z"
 _DISPLACEMENT_CHARACTERS = frozenset("0123456789., clCL")
 
 
@@ -31,9 +30,8 @@ def accident_flag(text: Column) -> Column:
 def transmission_class(text: Column) -> Column:
     """CVT, AT or MT; any other text is kept, trimmed and in upper case."""
     text = F.upper(strip(text))
-    for name, words in TRANSMISSION_WORDS.items():
-        text = F.regexp_replace(text, f"(?s)^.*(?:{'|'.join(words)}).*", name)
-    return text
+    classes = [F.when(text.contains(word), name) for name, words in TRANSMISSION_WORDS.items() for word in words]
+    return F.coalesce(*classes, text)
 
 
 @cache
@@ -48,6 +46,6 @@ def displacement_cc(text: Column) -> Column:
     forms = F.from_json(F.lit(_compatibility_forms()), "map<string,string>")
     folded = F.transform(F.split(text, ""), lambda char: F.coalesce(F.try_element_at(forms, char), char))
     text = F.when(text.rlike(r"\P{ASCII}"), F.array_join(folded, "")).otherwise(text)
-    text = F.translate(strip(text), "CL, ", "cl")
-    number = F.regexp_substr(text, F.lit(_DISPLACEMENT)).try_cast("decimal(18,4)")
-    return F.round(number * F.when(text.endswith("l"), 1000).otherwise(1)).try_cast("int")
+    written = F.regexp_substr(F.translate(strip(text), "CL, ", "cl"), F.lit(_DISPLACEMENT))
+    number = F.replace(F.replace(written, F.lit("cc")), F.lit("l"), F.lit("e3"))
+    return number.try_cast("decimal(10,0)").try_cast("int")  # a decimal, unlike a double, rounds exactly

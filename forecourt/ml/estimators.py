@@ -63,9 +63,8 @@ def training_rows(rows: DataFrame, price: str, *columns: str) -> Iterator[DataFr
 
 def fit_model(train: DataFrame, preparation: Preparation, estimator: Estimator) -> PipelineModel:
     """Fit an estimator, and return it behind the stages that prepare its features."""
-    stages = preparation.for_linear() if isinstance(estimator, LinearRegression) else preparation.for_trees()
-    prepared = PipelineModel(stages).transform(train).select(FEATURES, TARGET)
-    return PipelineModel([*stages, estimator.fit(prepared)])
+    preparing = preparation.for_algorithm(type(estimator))
+    return PipelineModel([*preparing.stages, estimator.fit(preparing.transform(train).select(FEATURES, TARGET))])
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +48,8 @@ def _fit_numbers(train: DataFrame, inputs: dict[str, str]) -> SQLTransformer:
     for (name, value), summary in zip(inputs.items(), summaries.first()):
         lowest, mean, highest = (f"{each or 0.0!r}D" for each in summary)
         columns.append(f"least(greatest(coalesce({value}, {mean}), {lowest}), {highest}) AS {name}_input")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)}, pow(model_year_input, 2) AS age_squared FROM __THIS__")
+    columns.append("pow(model_year_input, 2) AS age_squared")
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
 
 def _fit_categories(train: DataFrame, names: list[str]) -> Transformer:
@@ -75,15 +77,17 @@ class Preparation:
         self._stages = concurrently(train.sparkSession, fits)
         self._indexed = self._stages[1].transform(train)
 
-    def for_trees(self) -> list[Transformer]:
-        """Stages that give one feature per attribute, in order; trees split on categories directly."""
-        inputs = [f"{name}_input" for name in self.attributes]
-        return [*self._stages, VectorAssembler(inputCols=inputs, outputCol=FEATURES)]
+    def for_algorithm(self, algorithm: type[Estimator]) -> PipelineModel:
+        """The stages that add `features` in the form that suits the algorithm.
 
-    def for_linear(self) -> list[Transformer]:
-        """Stages that give one indicator per category, and the squared age to bend the depreciation."""
+        Trees split on categories directly, and get one feature per attribute, in order. A linear model gets
+        one indicator per category, and the squared age so that its depreciation can flatten out.
+        """
+        if algorithm is not LinearRegression:
+            inputs = [f"{name}_input" for name in self.attributes]
+            return PipelineModel([*self._stages, VectorAssembler(inputCols=inputs, outputCol=FEATURES)])
         indicators = [f"{name}_indicators" for name in self._categories]
         codes = [f"{name}_input" for name in self._categories]
         encoder = OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=False).fit(self._indexed)
         assembler = VectorAssembler(inputCols=[*self._numbers, "age_squared", *indicators], outputCol=FEATURES)
-        return [*self._stages, encoder, assembler]
+        return PipelineModel([*self._stages, encoder, assembler])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.metrics import rmse
 from forecourt.functions.splits import N_FOLDS
-from forecourt.ml.estimators import PREDICTION, TARGET, fit_model
-from forecourt.ml.preparation import Preparation
+from forecourt.ml.estimators import PREDICTION, TARGET
+from forecourt.ml.preparation import FEATURES, Preparation
 from forecourt.session import concurrently
 
 
@@ -27,12 +27,18 @@ def fold_errors(
     spark, folds = train.sparkSession, range(N_FOLDS)
     if train.select("fold").distinct().count() < N_FOLDS:
         raise ValueError(f"cross-validation needs cars in each of {N_FOLDS} folds")
-    fitted_on = [train.where(F.col("fold") != fold) for fold in folds]
-    preparations = concurrently(spark, [partial(Preparation, rows, attributes) for rows in fitted_on])
+    algorithms = {type(candidate) for candidate in candidates}
+
+    def prepare_without(fold: int) -> dict[type, DataFrame]:
+        preparation = Preparation(train.where(f"fold <> {fold}"), attributes)
+        return {algorithm: preparation.for_algorithm(algorithm).transform(train) for algorithm in algorithms}
+
+    prepared = concurrently(spark, [partial(prepare_without, fold) for fold in folds])
 
     def error(candidate: Estimator, fold: int) -> float:
-        model = fit_model(fitted_on[fold], preparations[fold], candidate.copy())
-        held_out = model.transform(train.where(F.col("fold") == fold))
+        rows = prepared[fold][type(candidate)]
+        model = candidate.copy().fit(rows.where(f"fold <> {fold}").select(FEATURES, TARGET))
+        held_out = model.transform(rows.where(f"fold = {fold}").select(FEATURES, TARGET))
         return held_out.agg(rmse(scale(TARGET), scale(PREDICTION))).first()[0]
 
     errors = concurrently(spark, [partial(error, candidate, fold) for candidate in candidates for fold in folds])

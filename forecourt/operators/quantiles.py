@@ -26,13 +26,14 @@ def exact_quantiles(
     )
     places = {name: f"((n_values - 1) * {quantile}D)" for name, quantile in quantiles.items()}
 
-    group = Window.partitionBy(*keys)
+    so_far = Window.partitionBy(*keys).orderBy("_bucket")
+    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     holds_a_place = (f"ceil({at}) >= _before AND floor({at}) < _before + _count" for at in places.values())
     buckets = (
         counts.groupBy(*keys, "_bucket")
         .agg(F.sum("_count").alias("_count"))
-        .withColumn("n_values", F.sum("_count").over(group))
-        .withColumn("_before", F.sum("_count").over(group.orderBy("_bucket")) - F.col("_count"))
+        .withColumn("n_values", F.sum("_count").over(whole_group))
+        .withColumn("_before", F.sum("_count").over(so_far) - F.col("_count"))
         .where(" OR ".join(holds_a_place))
         .drop("_count")
     )
@@ -44,6 +45,7 @@ def exact_quantiles(
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_value")
     return (
         lookup(counts, buckets, [*keys, "_bucket"], "inner")
+        .repartition(*keys)  # only a bucket or two per quantile are left, so one shuffle serves both steps
         .withColumn("_through", F.col("_before") + F.sum("_count").over(in_bucket))
         .groupBy(*keys, "n_values")
         .agg(*(F.expr(interpolated(at)).alias(name) for name, at in places.items()))

@@ -29,10 +29,10 @@ def keep_first(
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The `k` rows of each group that are lowest in `order`, numbered from 1 in `rank`.
 
-    `order` must tell all rows of a group apart. Salted parts of each group are ranked first, so the
-    final ranking sees at most `k` rows from each of them.
+    `order` must tell all rows of a group apart. Each task sends only its own `k` best of a group. These are
+    ranked per salt first, so that the final ranking sees at most `k` rows from each salt.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(TOP_K_SALTS)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % TOP_K_SALTS)
     for group in ([*keys, "_salt"], keys):
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         salted = salted.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -73,7 +73,8 @@ def fit_planes(rows: DataFrame, keys: Sequence[str], a: str, b: str, target: str
     }
     columns = {"a": a, "b": b, "y": target}
     moments |= {f"mean_{letter}": f"avg({name})" for letter, name in columns.items()}
-    moments |= {f"cov_{p}{q}": f"covar_pop({columns[p]}, {columns[q]})" for p, q in combinations_with_replacement("aby", 2)}
+    for first, second in combinations_with_replacement(columns, 2):
+        moments[f"cov_{first}{second}"] = f"covar_pop({columns[first]}, {columns[second]})"
 
     is_unique = f"inputs_vary AND abs(cov_ab) <= (1 - {SINGULAR_BELOW}) * sqrt(cov_aa * cov_bb)"
     return (

@@ -41,13 +41,17 @@ def valid_listings(records: DataFrame, data_dir: str) -> DataFrame:
     )
 
 
-def most_complete(listings: DataFrame, ties: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Of listings with equal title, price and mileage, the one with most fields; then by site and `ties`.
+def _preference(ties: Sequence[str]) -> Column:
+    """Lowest for the listing with most fields, then by site and by the `ties` columns."""
+    return F.struct(count_nulls(*LISTING_FIELDS), site_rank(), *ties).alias("preference")
+
+
+def most_complete(listings: DataFrame, ties: Sequence[str]) -> DataFrame:
+    """Of listings with equal title, price and mileage, the one with most fields.
 
     Copies of a row are such duplicates too, so they need no shuffle of their own.
     """
-    kept = keep_first(listings, DUPLICATE_KEY, [count_nulls(*LISTING_FIELDS), site_rank(), *ties], *aggregates)
-    return kept.select(*listings.columns, *kept.columns[len(listings.columns) :])
+    return keep_first(listings, DUPLICATE_KEY, [_preference(ties)]).selectExpr(*listings.columns)
 
 
 def clean_records(records: DataFrame, data_dir: str, out_dir: str, ties: Sequence[str]) -> DataFrame:
@@ -71,9 +75,10 @@ def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group of duplicate listings: its size, its sites and the record that cleaning keeps."""
-    listings = valid_listings(read_records(spark, data_dir), data_dir).distinct()
+    listings = valid_listings(read_records(spark, data_dir), data_dir)
+    records = listings.select(*DUPLICATE_KEY, "site", "record_id", _preference(["record_id"])).distinct()
     sizes = [F.count("*").alias("n_records"), F.sort_array(F.collect_set("site")).alias("sites")]
-    groups = most_complete(listings, ["record_id"], *sizes).where("n_records > 1")
+    groups = keep_first(records, DUPLICATE_KEY, ["preference"], *sizes).where("n_records > 1")
     return groups.selectExpr(
         *DUPLICATE_KEY,
         "n_records",
@@ -93,22 +98,12 @@ def read_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_refetched_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse auction records that repeat because the same result list was fetched again and again."""
-    per_file = (
-        read_table(spark, data_dir, "auction_records")
-        .distinct()
-        .groupBy(*LOT_FIELDS, "file_id")
-        .agg(
-            F.min("record_id").alias("record_id"),
-            F.count("*").alias("n_copies"),
-            F.min("scraped_at").alias("first_scraped_at"),
-            F.max("scraped_at").alias("last_scraped_at"),
-        )
-    )
-    lots = per_file.groupBy(*LOT_FIELDS).agg(
+    records = read_table(spark, data_dir, "auction_records").distinct()
+    lots = records.groupBy(*LOT_FIELDS).agg(
         F.min("record_id").alias("record_id"),
-        F.sum("n_copies").alias("n_copies"),
-        F.count("*").alias("n_files"),
-        F.min("first_scraped_at").alias("first_scraped_at"),
-        F.max("last_scraped_at").alias("last_scraped_at"),
+        F.count("*").alias("n_copies"),
+        F.count_distinct("file_id").alias("n_files"),
+        F.min("scraped_at").alias("first_scraped_at"),
+        F.max("scraped_at").alias("last_scraped_at"),
     )
     return lots.select("record_id", *LOT_FIELDS, "n_copies", "n_files", "first_scraped_at", "last_scraped_at")

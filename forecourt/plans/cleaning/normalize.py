@@ -86,7 +86,7 @@ def with_region(records: DataFrame, prefectures: DataFrame) -> DataFrame:
 
 def merge_raw_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unite the three sites' raw records, values unchanged, in one table by site and scrape date."""
-    records = read_records(spark, data_dir).dropDuplicates(RECORD_KEY)
+    records = read_records(spark, data_dir).dropDuplicates(["record_id", "site"])
     dated = records.withColumn("scrape_date", F.col("scraped_at").cast("date"))
     path = f"{output_dir(spark, out_dir)}/merged_records"
     return write_table(dated, path, ["site", "scrape_date"]).drop("scrape_date")

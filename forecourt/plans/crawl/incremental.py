@@ -14,7 +14,7 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.ordered import running
 from forecourt.plans.crawl.ingest import RAW_PARTITIONS
 from forecourt.plans.crawl.runs import is_retail, pages_planned
-from forecourt.sites.extract import PAGE_KEY, fetch_succeeded, page_records, page_vehicles
+from forecourt.sites.extract import fetch_succeeded, page_records, page_vehicles
 from forecourt.sources.parquet import write_table
 from forecourt.sources.schemas import BIGINT, INT, LOCAL_TIME, STRING, schema
 from forecourt.sources.store import Store
@@ -53,13 +53,19 @@ def _decide(waiting: DataFrame, runs: DataFrame, released: DataFrame) -> DataFra
 
 
 def ingest_landed_until(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, until: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    until: datetime | None = None,
+    call_no: int | None = None,
 ) -> DataFrame:
     """One call: ingest the pages landed since the last call and before `until`; return all released pages.
 
-    The call's records go to `raw_increments/call_no=N`. Progress is published after them, so a call that
-    stops midway is repeated under the same number and replaces its own records. A call that finds no
-    new pages writes nothing. Pages must become visible in the order of their `landed_at`.
+    The records go to `raw_increments/increment=N`. Progress is published after them, so a call that stops
+    midway is repeated under the same N and replaces its own records. A call that finds no new pages writes
+    nothing. Released pages are marked with `call_no`, by default N. Pages must become visible in the order
+    of their `landed_at`.
     """
     out_dir = output_dir(spark, out_dir)
     progress = Store.open(spark, f"{out_dir}/ingest_progress")
@@ -79,12 +85,12 @@ def ingest_landed_until(
     runs = read_table(spark, data_dir, "crawl_runs")
     decided = materialize(_decide(waiting, runs, released_before))
 
-    call_no = progress.version + 1
+    increment = progress.version + 1
     released = decided.where("is_released").withColumns(
-        {"call_no": F.lit(call_no), "n_records": F.expr("if(page_site = site, n_records, 0)")}
+        {"call_no": F.lit(call_no or increment), "n_records": F.expr("if(page_site = site, n_records, 0)")}
     )
     records = page_records(released.where("n_records > 0"))
-    write_table(records, f"{out_dir}/raw_increments/call_no={call_no}", RAW_PARTITIONS)
+    write_table(records, f"{out_dir}/raw_increments/increment={increment}", RAW_PARTITIONS)
     progress = progress.publish(
         replace={"waiting": decided.where("NOT is_released").select(*waiting.columns)},
         append={"released": released.select(*RELEASED_PAGES.names)},
@@ -102,6 +108,6 @@ def ingest_new_pages(
 ) -> DataFrame:
     """Catch up in steps, one call per cutoff and one for the rest, and say which call released each page."""
     out_dir = output_dir(spark, out_dir)
-    for cutoff in sorted(cutoffs):
-        ingest_landed_until(spark, data_dir, out_dir, until=cutoff)
-    return ingest_landed_until(spark, data_dir, out_dir)
+    for call_no, cutoff in enumerate(sorted(cutoffs), start=1):
+        ingest_landed_until(spark, data_dir, out_dir, until=cutoff, call_no=call_no)
+    return ingest_landed_until(spark, data_dir, out_dir, call_no=len(cutoffs) + 1)

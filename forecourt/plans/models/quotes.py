@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.requests import ATTRIBUTES, read_request
+from forecourt.functions.requests import ATTRIBUTES, parse_request, typed_attributes, verdict
 from forecourt.functions.splits import in_split
 from forecourt.ml.estimators import DEFAULT_SEED, PREDICTION, predict_log_price, save_model
 from forecourt.ml.intervals import DEFAULT_COVERAGE, calibrate, price_with_interval
@@ -18,10 +18,12 @@ from forecourt.sources.workspace import materialize, output_dir
 
 def with_verdicts(requests: DataFrame) -> DataFrame:
     """Add each request's `verdict` and, if that is ok, its vehicle's attributes in the types of a car."""
-    attributes = (f"if(judged.verdict = 'ok', judged.{name}, NULL) AS {name}" for name in ATTRIBUTES)
+    attributes = (f"if(verdict = 'ok', {name}, NULL) AS {name}" for name in ATTRIBUTES)
     return (
-        requests.withColumn("judged", read_request(F.col("payload")))
-        .selectExpr(*requests.columns, "judged.verdict", *attributes)
+        requests.withColumn("parsed", parse_request(F.col("payload")))
+        .withColumns(typed_attributes("parsed"))
+        .withColumn("verdict", verdict(F.col("payload"), "parsed"))
+        .selectExpr(*requests.columns, "verdict", *attributes)
         .withColumn("mileage_km", F.col("mileage_km").cast("bigint"))
     )
 

@@ -15,7 +15,7 @@ from forecourt.sources.store import Store
 from forecourt.sources.tables import RETAIL_SITES, read_records, site_rank
 from forecourt.sources.workspace import materialize, output_dir
 
-VEHICLE_KEY = ["title", "model_year", "mileage_km"]
+VEHICLE_KEY = ["mileage_km", "model_year", "title"]
 OBSERVATION = ["car_id", "site", "observed_at", "total_price_yen", "base_price_yen"]
 LOAD_REPORT = schema(
     title=STRING,

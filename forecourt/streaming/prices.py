@@ -7,9 +7,10 @@ from forecourt.functions.dates import local_time
 from forecourt.functions.rules import is_plausible_price
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordered import running
+from forecourt.sources.parquet import write_table
 from forecourt.sources.schemas import BIGINT, LOCAL_TIME, schema
 from forecourt.sources.tables import read_stream
-from forecourt.sources.workspace import materialize, output_dir
+from forecourt.sources.workspace import output_dir
 from forecourt.streaming.runner import FILES_PER_BATCH, RevisedTable, run_streams
 
 _OBSERVATION = {"car_id": BIGINT, "observed_at": LOCAL_TIME, "price_id": BIGINT, "new_price_yen": BIGINT}
@@ -72,7 +73,7 @@ def stream_price_changes(
         timeline = arrived.where(F.col("batch_id") == batch_id)
         if batch_id:
             context = _context(timeline, arrived.where(is_earlier), steps.revisions().where(is_earlier))
-            timeline = timeline.unionByName(materialize(context))
+            timeline = timeline.unionByName(write_table(context, f"{out_dir}/_price_context"))
         steps.revise(_revised_steps(timeline, batch_id), batch_id)
 
     prices = read_stream(spark, data_dir, "prices", files_per_batch)

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from forecourt.operators.ranking import keep_first
-from forecourt.session import small_table
+from forecourt.session import shuffle_partitions, small_table
 from forecourt.sources import files
 from forecourt.sources.parquet import read_parquet, write_table
 from forecourt.sources.schemas import BIGINT
 
 FILES_PER_BATCH = 1_000
+TASKS_PER_PARTITION_WRITER = 8
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,6 +59,10 @@ def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], ou
 
 def append_to(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """Append to a Parquet folder whose own log makes each batch visible exactly once."""
+    if partition_by:
+        # Each partition is written by a share of the tasks: not by one, and not in slivers by all of them.
+        n_writers = max(shuffle_partitions(rows.sparkSession) // TASKS_PER_PARTITION_WRITER, 1)
+        rows = rows.repartition(*partition_by, F.pmod(F.hash(*rows.columns), F.lit(n_writers)))
     return rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
 
 

@@ -99,7 +99,7 @@ def _crawls(draw):
         {
             "run_id": run_id,
             "site": site,
-            "base_url": draw.choice(["https://a.example/list.html", "https://a.example/x.html/y.html", "https://a.example/"]),
+            "base_url": "https://a.example/" + draw.choice(["list.html", "x.html/y.html", ""]),
             "page_count": draw.choice([-1, 0, 1]) if run_id % 7 == 3 else draw.choice([4, 6]),
             "started_at": draw.choice(TIMES),
         }
@@ -142,7 +142,11 @@ def _store(draw):
     # Models whose price formula is degenerate: one age, mileage in step with age, and one price.
     for index in range(36):
         model, step = divmod(index, 12)
-        shape = [(2020, step * 1000, 9000 + step), (2020 - step, step * 7001, 9000 + step**2), (2020 - step % 3, step, 7001)]
+        shape = [
+            (2020, step * 1000, 9000 + step),
+            (2020 - step, step * 7001, 9000 + step**2),
+            (2020 - step % 3, step, 7001),
+        ]
         fields = dict(zip(["model_year", "mileage_km", "total_price_yen"], shape[model]))
         cars.append({"car_id": 1000 + index, "updated_at": moment(), "maker": "ケイ", "model_name": f"型{model}"} | fields)
 
@@ -155,7 +159,8 @@ def _store(draw):
         {"prediction_id": prediction_id, "car_id": car_id(), "predicted_at": moment()}
         | {"estimator": draw.choice(["linear"] * 60 + ["forest"] * 30 + ["rare"]), "model_version": draw.choice([1, 2])}
         | {"predicted_yen": draw.choice([700_000, 800_000, 800_001, 1_300_000, -20])}
-        | {"lower_yen": draw.choice([700_000, 800_000, 900_000, None]), "upper_yen": draw.choice([600_000, 800_000, None])}
+        | {"lower_yen": draw.choice([700_000, 800_000, 900_000, None])}
+        | {"upper_yen": draw.choice([600_000, 800_000, None])}
         for prediction_id in draw.sample(range(5000), 700)
     ]
     changes = _with_copies(draw, [change(change_id) for change_id in range(600)])
@@ -177,7 +182,8 @@ def awkward_tables(seed):
         "model_year": [2020] * 6 + [2019, 1950, 2026, 12345, -7, None],
         "accident_history": ["あり", "有", "有り", f" なし{WIDE}", "無", "無し", "不明", "", None],
         "warranty": [f"保証  付{WIDE}", NBSP, None],
-        "displacement": ["1500cc", "1,500 CC", "１．５Ｌ", "0.6605l", "660.5", "660.49", "1.5", "2147483648", "EV", ".5l", "-1", "", None],
+        "displacement": ["1500cc", "1,500 CC", "１．５Ｌ", "0.6605l", "660.5", "660.49", "1.5"]
+        + ["2147483648", "EV", ".5l", "-1", "", None],
         "transmission": ["cvt", "AT(CVT)", "MTモード付AT", "オートマ", "AMT", "マニュアル", " dct ", "ＡＴ", " ", None],
     }
     auction = {

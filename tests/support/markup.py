@@ -32,7 +32,8 @@ def portal_card(title, total, specs, areas=("東山県", "本町"), inner="", op
 
 def market_card(title, blocks, inner="", classes="card exhibited-car"):
     def block(items):
-        listed = "".join(f'<li class="meta-item"><span class="label">{label}</span>{rest}</li>' for label, rest in items)
+        item = '<li class="meta-item"><span class="label">{}</span>{}</li>'
+        listed = "".join(item.format(label, rest) for label, rest in items)
         return f'<div class="meta-items"><ul>{listed}</ul><ul>{listed}</ul></div>'
 
     return (
@@ -71,7 +72,9 @@ def _portal_card(draw, depth=0):
         _some(draw, specs),
         areas=_some(draw, ["東山県", "", "本町"]),
         inner=_portal_card(draw, depth + 1) if depth < 2 and draw.random() < 0.15 else "",
-        opening=draw.choice(['<div class="cassette">', "<DIV CLASS=cassette>", "<div id='a>' class='x\tjs_listTableCassette'>"]),
+        opening=draw.choice(
+            ['<div class="cassette">', "<DIV CLASS=cassette>", "<div id='a>' class='x\tjs_listTableCassette'>"]
+        ),
     )
 
 
@@ -107,7 +110,8 @@ def _auction_tables(draw):
     table = auction_table(lots)
     swapped = html_table([row[::-1] for row in [UPPER_HEADER, LOWER_HEADER, *lots]])
     variants = [table] * 5 + [html_table([["menu", table]]), swapped, table + swapped, html_table([UPPER_HEADER[:6]])]
-    variants += [html_table([UPPER_HEADER]), html_table([["".join(UPPER_HEADER)], *lots]), f"<table>{UPPER_HEADER}</table>"]
+    variants += [html_table([UPPER_HEADER]), html_table([["".join(UPPER_HEADER)], *lots])]
+    variants.append(f"<table>{UPPER_HEADER}</table>")
     return html_table([UPPER_HEADER[:3]]) + draw.choice(variants)
 
 

@@ -62,7 +62,8 @@ def baseline_cars(folder, split):
 
 
 def baseline_inputs(car):
-    return [1, 2025 - car["model_year"], car["mileage_km"] / 1e4, car["displacement_cc"] / 1e3, car["accident_history"] is True]
+    had_accident = car["accident_history"] is True
+    return [1, 2025 - car["model_year"], car["mileage_km"] / 1e4, car["displacement_cc"] / 1e3, had_accident]
 
 
 def baseline_weights(cars):

@@ -76,7 +76,10 @@ def charset_of(page):
 
 def _portal_card(card):
     boxes = below(card, ".cassetteMain__specInfo", "dl.specList", ".specList__detailBox")
-    specs = [{"label": text_of(box, ".specList__title", separator=""), "text": text_of(box, ".specList__data")} for box in boxes]
+    specs = [
+        {"label": text_of(box, ".specList__title", separator=""), "text": text_of(box, ".specList__data")}
+        for box in boxes
+    ]
     return {
         "title": (text_of(card, ".cassetteMain__title", "a") or "").replace("\xa0", " ") or None,
         "total_text": text_of(card, ".totalPrice__content"),
@@ -89,7 +92,9 @@ def _portal_card(card):
 def _market_card(card):
     children = {child for body in below(card, "div.card-body") for child in body}
     lists = [below(block, "ul")[:1] for block in below(card, "div.meta-items") if block in children] + [[], []]
-    amounts, specs = ([item for ul in each for item in below(ul, "li.meta-item") if text_of(item, ".label")] for each in lists[:2])
+    amounts, specs = (
+        [item for ul in each for item in below(ul, "li.meta-item") if text_of(item, ".label")] for each in lists[:2]
+    )
 
     def amount(item):
         number = text_of(item, "strong", separator="")
@@ -132,6 +137,10 @@ def mileage_in(text):
     return float(numbers[0]) * (10_000 if "万km" in text else 1) if numbers else None
 
 
+def year_in(text):
+    return int(text[:4]) if re.match(r"\d{4}", text) else None
+
+
 def by_label(entries):
     return {entry["label"]: entry["text"] for entry in entries}
 
@@ -147,7 +156,7 @@ def _portal_record(card):
     plain = ["accident_history", "warranty", "maintenance", "displacement", "transmission"]
     return dict(zip(plain, map(texts.get, ["修復歴", "保証", "整備", "排気量", "ミッション"]))) | {
         "title": card["title"],
-        "model_year": _last_value(card["specs"], "年式", lambda text: int(text[:4]) if re.match(r"\d{4}", text) else None),
+        "model_year": _last_value(card["specs"], "年式", year_in),
         "mileage_km": _last_value(card["specs"], "走行距離", mileage_in),
         "inspection": next((f"{int(year):04}{int(month):02}" for year, month in months), None),
         "total_price": price_in(card["total_text"]),
@@ -181,10 +190,12 @@ def _lots(shown):
     def is_good(pair):
         return len(pair[0]) >= 8 and len(pair[1]) >= 5 and re.fullmatch(DECIMAL, pair[0][4])
 
-    for (maker, title, year, _, km, cartype, valuation, price, *_), lower in takewhile(is_good, zip(body[::2], body[1::2])):
+    for upper, lower in takewhile(is_good, zip(body[::2], body[1::2])):
+        maker, title, year, _, km, cartype, valuation, price, *_ = upper
         low, high, *_ = [*map(float, re.findall(DECIMAL, price, re.ASCII) * 2), None, None]
         values = [maker, title, lower[1], year, float(km) * 10_000, cartype, valuation, low, high, lower[4]]
-        yield dict(zip("maker title grade model_year mileage_km cartype valuation price_low price_high color".split(), values))
+        names = "maker title grade model_year mileage_km cartype valuation price_low price_high color"
+        yield dict(zip(names.split(), values))
 
 
 @cache

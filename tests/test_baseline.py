@@ -33,7 +33,8 @@ def test_cross_validation(spark, data_dir):
 
 def test_intervals(spark, data_dir, out_dir):
     weights = plain.baseline_weights(plain.baseline_cars(data_dir, "train"))
-    misses = [abs(car["log_price"] - weights @ plain.baseline_inputs(car)) for car in plain.baseline_cars(data_dir, "validation")]
+    validation = plain.baseline_cars(data_dir, "validation")
+    misses = [abs(car["log_price"] - weights @ plain.baseline_inputs(car)) for car in validation]
     factor, expected = math.exp(np.quantile(misses, 0.9)), []
     for car in plain.baseline_cars(data_dir, "test"):
         price = plain.baseline_price(weights, car)
@@ -53,15 +54,18 @@ def test_without_a_unique_fit_there_are_no_figures(spark, tiny_dir, tmp_path):
 def test_rescoring_appends_each_score_once(spark, data_dir, out_dir):
     weights = plain.baseline_weights(plain.baseline_cars(data_dir, "train"))
     stale = """SELECT * FROM cars
-               LEFT JOIN (SELECT car_id, max(predicted_at) AS last_predicted_at FROM predictions GROUP BY 1) USING (car_id)
+               LEFT JOIN (SELECT car_id, max(predicted_at) AS last_predicted_at FROM predictions GROUP BY 1)
+                   USING (car_id)
                WHERE (last_predicted_at >= updated_at) IS NOT TRUE"""
     expected = [
         pick(car, "car_id", "last_predicted_at")
-        | {"reason": "outdated" if car["last_predicted_at"] else "never_scored", "predicted_yen": plain.baseline_price(weights, car)}
+        | {"reason": "outdated" if car["last_predicted_at"] else "never_scored"}
+        | {"predicted_yen": plain.baseline_price(weights, car)}
         for car in query(data_dir, stale).to_pylist()
     ]
     assert_same_rows(models.rescore_stale_cars(spark, data_dir, out_dir), expected)
-    assert_same_rows(models.rescore_stale_cars(spark, data_dir, out_dir), [row for row in expected if not row["predicted_yen"]])
+    unscorable = [row for row in expected if not row["predicted_yen"]]
+    assert_same_rows(models.rescore_stale_cars(spark, data_dir, out_dir), unscorable)
 
     stored = rows_of(read_table(spark, f"{out_dir}/store", "predictions"))
     assert len({row["prediction_id"] for row in stored}) == len(stored)

@@ -25,7 +25,8 @@ def test_cleaning_replaces_its_result_and_quarantines_raw_values(spark, tiny_dir
     assert_as_defined(spark.read.parquet(f"{out_dir}/cleaned/listings"), awkward_dir, "clean_listings")
 
     raw = {(row["site"], row["record_id"]): row for row in defined(awkward_dir, "merge_raw_sources").to_pylist()}
-    rejected = [raw[row["site"], row["record_id"]] | row for row in defined(awkward_dir, "rejected_records").to_pylist()]
+    reasons = defined(awkward_dir, "rejected_records").to_pylist()
+    rejected = [raw[row["site"], row["record_id"]] | row for row in reasons]
     assert_same_rows(spark.read.parquet(f"{out_dir}/quarantine/records"), rejected)
     report = json.loads(Path(out_dir, "reports/cleaning.json").read_text())
     assert report == {"n_listings": listings.count(), "required": 500, "passed": False}

@@ -25,12 +25,14 @@ def test_feature_matrix_and_its_saved_recipe(spark, data_dir, out_dir):
     matrix = features.build_feature_matrix(spark, data_dir, out_dir)
     assert_same_rows(matrix, expected.to_dict("records"))
     assert json.loads(Path(out_dir, "features/matrix_recipe.json").read_text())["features"] == kept
-    assert_same_rows(with_saved_features(read_usable_cars(spark, data_dir), out_dir), matrix.select("car_id", "features"))
+    rebuilt = with_saved_features(read_usable_cars(spark, data_dir), out_dir)
+    assert_same_rows(rebuilt, matrix.select("car_id", "features"))
 
 
 def test_without_train_cars_nothing_is_filled_or_kept(spark, tmp_path, tiny_dir):
     car_id = next(row["car_id"] for row in defined(tiny_dir, "split_and_folds").to_pylist() if row["fold"] is None)
-    folder = write_tables(tmp_path, cars=[{"car_id": car_id, "total_price_yen": 5, "model_year": 2020, "mileage_km": 0}])
+    car = {"car_id": car_id, "total_price_yen": 5, "model_year": 2020, "mileage_km": 0}
+    folder = write_tables(tmp_path, cars=[car])
     assert features.build_feature_matrix(spark, folder).first().features == []
     assert features.fill_missing_values(spark, folder).collect() == [(car_id, 2020, 0, None, None, None, None, 0)]
 

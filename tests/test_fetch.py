@@ -26,10 +26,11 @@ def made_up_web(pause):
 def test_pages_land_spaced_per_site_and_are_not_fetched_twice(spark, tmp_path, out_dir):
     plans = [("portal", "https://p.example/a.html", 4), ("portal", "https://p.example/b.html", 3)]
     plans += [("market", "https://m.example/c", 3), ("auction", "https://gone.example/", 1)]
-    runs = [dict(zip(["run_id", "site", "base_url", "page_count"], (run_id, *plan))) for run_id, plan in enumerate(plans)]
+    runs = [dict(zip(["site", "base_url", "page_count"], plan), run_id=run_id) for run_id, plan in enumerate(plans)]
     options = {"pages_per_batch": 3, "client": made_up_web(pause=0.2)}
     first = crawl.fetch_planned_pages(spark, write_tables(tmp_path, crawl_runs=runs[:3]), out_dir, **options).collect()
-    pages = sorted(crawl.fetch_planned_pages(spark, write_tables(tmp_path, crawl_runs=runs), out_dir, **options).collect())
+    folder = write_tables(tmp_path, crawl_runs=runs)
+    pages = sorted(crawl.fetch_planned_pages(spark, folder, out_dir, **options).collect())
 
     assert pages[:-1] == sorted(first)
     assert [page.http_status for page in pages] == [200, 200, 404, 200, 200, 200, None, None]

@@ -35,7 +35,8 @@ def test_tree_models_price_test_cars_well_without_seeing_their_prices(spark, sam
     assert sorted((row["car_id"], row["actual_yen"]) for row in priced) == sorted(test_prices.items())
     assert plain.errors([row["actual_yen"] for row in priced], [row["predicted_yen"] for row in priced])["r2"] >= 0.7
 
-    cars = [car | {"total_price_yen": 5} if car["car_id"] in test_prices else car for car in read_rows(sample_dir, "cars")]
+    cars = read_rows(sample_dir, "cars")
+    cars = [car | {"total_price_yen": 5} if car["car_id"] in test_prices else car for car in cars]
     repriced = job(spark, write_tables(tmp_path, cars=reversed(cars)))
     assert_same_rows(repriced.drop("actual_yen"), [pick(row, "car_id", "predicted_yen") for row in priced])
 
@@ -51,7 +52,8 @@ def test_boosting_log_and_the_model_of_its_best_step(spark, sample_dir, out_dir)
 
     model = PipelineModel.load(f"{out_dir}/models/boosted_deep_best")
     validation = predict_log_price(model, read_usable_cars(spark, sample_dir).where("split_name = 'validation'"), "p")
-    assert validation.selectExpr("sqrt(avg(pow(ln(total_price_yen) - p, 2)))").first()[0] == pytest.approx(best.validation_rmse)
+    error = validation.selectExpr("sqrt(avg(pow(ln(total_price_yen) - p, 2)))").first()[0]
+    assert error == pytest.approx(best.validation_rmse)
 
 
 def test_boosting_on_noise_keeps_an_early_step(spark, awkward_dir, out_dir):
@@ -78,7 +80,8 @@ def check_search(trials, train, out_dir, kind):
 
 
 def test_grid_search(spark, sample_dir, out_dir):
-    train, trials = plain.usable_cars(sample_dir, "train"), models.tune_by_grid_search(spark, sample_dir, out_dir).collect()
+    train = plain.usable_cars(sample_dir, "train")
+    trials = models.tune_by_grid_search(spark, sample_dir, out_dir).collect()
     best, forest = check_search(trials, train, out_dir, "forest")
     assert sorted(trial[:2] for trial in trials) == [(3, 1), (3, 20), (8, 1), (8, 20)]
     assert best.mean_rmse < pstdev(car["total_price_yen"] for car in train)
@@ -86,7 +89,8 @@ def test_grid_search(spark, sample_dir, out_dir):
 
 
 def test_random_search(spark, sample_dir, out_dir):
-    train, trials = plain.usable_cars(sample_dir, "train"), models.tune_by_random_search(spark, sample_dir, out_dir).collect()
+    train = plain.usable_cars(sample_dir, "train")
+    trials = models.tune_by_random_search(spark, sample_dir, out_dir).collect()
     best, linear = check_search(trials, train, out_dir, "linear")
     assert len({trial.penalty for trial in trials}) == 6
     assert all(1e-4 <= trial.penalty <= 0.1 and 0 <= trial.l1_share <= 1 for trial in trials)
@@ -106,7 +110,8 @@ def test_verdicts_on_requests(spark, data_dir, out_dir):
     requests = {row["request_id"]: row | plain.judged(row["payload"]) for row in read_rows(data_dir, "quote_requests")}
     result = models.validate_quote_requests(spark, data_dir, out_dir)
     assert_same_rows(result, [pick(row, "request_id", "verdict", *plain.REQUEST_TYPES) for row in requests.values()])
-    invalid = [pick(row, "request_id", "requested_at", "payload", "verdict") for row in requests.values() if row["verdict"] != "ok"]
+    kept = ["request_id", "requested_at", "payload", "verdict"]
+    invalid = [pick(row, *kept) for row in requests.values() if row["verdict"] != "ok"]
     assert_same_rows(spark.read.parquet(f"{out_dir}/quarantine/quote_requests"), invalid)
 
 
@@ -115,12 +120,15 @@ def test_quotes_for_unseen_cars_and_for_odd_requests(spark, sample_dir, awkward_
     known, unseen = cars[:-500], cars[-500:]
     requests = [{"request_id": car["car_id"], "payload": json.dumps(pick(car, *plain.REQUEST_TYPES))} for car in unseen]
     folder = write_tables(tmp_path, cars=known, quote_requests=requests)
-    answers, prices = sorted(models.quote_prices(spark, folder, out_dir).collect()), [car["total_price_yen"] for car in unseen]
+    answers = sorted(models.quote_prices(spark, folder, out_dir).collect())
+    prices = [car["total_price_yen"] for car in unseen]
     assert plain.errors(prices, [answer.predicted_yen for answer in answers])["r2"] >= 0.7
-    assert 0.84 <= fmean(answer.lower_yen <= price <= answer.upper_yen for answer, price in zip(answers, prices)) <= 0.96
+    coverage = fmean(answer.lower_yen <= price <= answer.upper_yen for answer, price in zip(answers, prices))
+    assert 0.84 <= coverage <= 0.96
 
     answers = models.quote_prices(spark, awkward_dir, model_dir=f"{out_dir}/models/quotes").collect()
-    valid = {row["request_id"] for row in read_rows(awkward_dir, "quote_requests") if plain.judged(row["payload"])["verdict"] == "ok"}
+    requests = read_rows(awkward_dir, "quote_requests")
+    valid = {row["request_id"] for row in requests if plain.judged(row["payload"])["verdict"] == "ok"}
     assert sorted(answer.request_id for answer in answers) == sorted(valid)
     assert all(0 < answer.lower_yen <= answer.predicted_yen <= answer.upper_yen < math.inf for answer in answers)
 

@@ -27,11 +27,10 @@ def in_order():
 def events(request, spark):
     """Half of the rows have one key, a sixth the null key, and half of each share one time."""
     draw = random.Random(3)
-    rows = [
-        (draw.choice(["hot"] * 3 + [None, *(str(draw.randrange(200)) for _ in range(2))]), draw.choice([50, draw.randrange(99)]))
-        + (row_id, draw.choice([1] * 9 + [2]))
-        for row_id in draw.sample(range(10**6), request.param)
-    ]
+    rows = []
+    for row_id in draw.sample(range(10**6), request.param):
+        key = draw.choice(["hot"] * 3 + [None, *(str(draw.randrange(200)) for _ in range(2))])
+        rows.append((key, draw.choice([50, draw.randrange(99)]), row_id, draw.choice([1] * 9 + [2])))
     return small_table(spark, rows, schema(key=STRING, time=INT, id=BIGINT, value=BIGINT))
 
 
@@ -47,7 +46,8 @@ def test_running_aggregates(events, include_row):
     so_far = in_order().rowsBetween(Window.unboundedPreceding, 0 if include_row else -1)
     events = events.withColumn("lowest", F.col("id"))
     found = ordered.running(events, ["key"], ["time", "id"], {"value": F.sum, "lowest": F.min}, include_row)
-    assert_same_rows(found, events.withColumns({"value": F.sum("value").over(so_far), "lowest": F.min("id").over(so_far)}))
+    expected = events.withColumns({"value": F.sum("value").over(so_far), "lowest": F.min("id").over(so_far)})
+    assert_same_rows(found, expected)
 
 
 def test_numbering_without_keys(events):
@@ -80,7 +80,8 @@ def test_constant_periods(events):
         else:
             last["next_at"] = row.time
             times = {"first_at": row.time, "last_at": row.time, "next_at": None}
-            expected.append({"key": row.key, "value": row.value, "id": row.id, "previous_value": last["value"], "n_rows": 1} | times)
+            period = {"key": row.key, "value": row.value, "id": row.id, "previous_value": last["value"], "n_rows": 1}
+            expected.append(period | times)
     assert_same_rows(ordered.constant_periods(events, "key", "time", "id", "value"), expected)
 
 
@@ -125,7 +126,8 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark):
 @pytest.mark.parametrize("limit", [joins.MAX_NAMES_IN_PATTERN, 2], ids=["as a pattern", "as a join"])
 def test_lookup_by_prefix(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_NAMES_IN_PATTERN", limit)
-    entries = small_table(spark, [("a", 1), ("a b", 3), ("a b", 2), (".*", 4), ("🚗", 5)], schema(prefix=STRING, code=INT))
+    codes = [("a", 1), ("a b", 3), ("a b", 2), (".*", 4), ("🚗", 5)]
+    entries = small_table(spark, codes, schema(prefix=STRING, code=INT))
     expected = {"a": 1, "a bc": 2, "A B": 2, "Ａ": None, "a c": 1, "ba": None, ".*x": 4, "🚗🚗": 5, "": None, None: None}
     rows = small_table(spark, [(text,) for text in expected] * 2, schema(text=STRING))
     found = joins.lookup_by_prefix(rows, "text", entries, ties=["code"], ignore_ascii_case=True)
@@ -167,6 +169,7 @@ def test_least_squares_tells_unique_fits_from_the_rest(spark):
     shapes = {"free": lambda n: n % 7 * 1e6, "constant": lambda n: 0.1, "dependent": lambda n: 3 - 0.7 * n}
     rows = [(name, float(n), b(n), 2 + 0.5 * n - 1e-6 * b(n)) for name, b in shapes.items() for n in range(50)]
     rows += [("too few", 1.0, 2.0, 3.0), ("too few", 2.0, 7.0, 1.0)]
-    fits = least_squares(small_table(spark, rows, schema(name=STRING, a=DOUBLE, b=DOUBLE, y=DOUBLE)), ["a", "b"], "y", by="name")
+    table = small_table(spark, rows, schema(name=STRING, a=DOUBLE, b=DOUBLE, y=DOUBLE))
+    fits = least_squares(table, ["a", "b"], "y", by="name")
     assert fits.pop("free").weights == pytest.approx({"intercept": 2, "a": 0.5, "b": -1e-6})
     assert [fit.weights for fit in fits.values()] == [None] * 3

@@ -18,7 +18,8 @@ def test_price_quantiles_are_within_a_percent_of_their_rank(spark, data_dir):
         assert n_observations == len(prices) and quantiles == sorted(quantiles)
         for share, value in zip([0.1, 0.5, 0.9], quantiles):
             assert value in prices
-            assert fmean(price < value for price in prices) - 0.01 <= share <= fmean(price <= value for price in prices) + 0.01
+            assert fmean(price < value for price in prices) <= share + 0.01
+            assert fmean(price <= value for price in prices) >= share - 0.01
     assert not weeks
 
 

@@ -36,7 +36,8 @@ def crawled_vehicles(folder, scratch):
 def test_loading_a_crawl(spark, data_dir, tmp_path, out_dir):
     report = jobs.store_new_crawl(spark, data_dir, out_dir)
     cars = {car["car_id"]: car for car in read_rows(data_dir, "cars")}
-    old_prices, new_cars, new_prices = read_rows(data_dir, "prices"), stored(spark, out_dir, "cars"), stored(spark, out_dir, "prices")
+    old_prices = read_rows(data_dir, "prices")
+    new_cars, new_prices = stored(spark, out_dir, "cars"), stored(spark, out_dir, "prices")
     by_vehicle = {
         (" ".join((car["title"] or "").split()), car["model_year"], car["mileage_km"]): car["car_id"]
         for car in sorted(new_cars, key=lambda car: -car["car_id"])
@@ -56,7 +57,8 @@ def test_loading_a_crawl(spark, data_dir, tmp_path, out_dir):
             fresh = {name: latest[name] for name in CAR_FIELDS if latest.get(name) is not None}
             expected_cars[car_id] = match | fresh | {"car_id": car_id, "updated_at": latest["scraped_at"]}
         for row in listings:
-            added_prices.append(pick(row, "site", "total_price_yen", "base_price_yen") | {"car_id": car_id, "observed_at": row["scraped_at"]})
+            observation = {"car_id": car_id, "observed_at": row["scraped_at"]}
+            added_prices.append(observation | pick(row, "site", "total_price_yen", "base_price_yen"))
 
     assert_same_rows(report, outcomes)
     assert_same_rows(new_cars, expected_cars.values())
@@ -64,7 +66,8 @@ def test_loading_a_crawl(spark, data_dir, tmp_path, out_dir):
     old_ids = {row["price_id"] for row in old_prices}
     assert len({row["price_id"] for row in new_prices}) == len(new_prices)
     assert_same_rows([row for row in new_prices if row["price_id"] in old_ids], old_prices)
-    assert_same_rows([pick(row, *added_prices[0]) for row in new_prices if row["price_id"] not in old_ids], added_prices)
+    appended = [pick(row, *added_prices[0]) for row in new_prices if row["price_id"] not in old_ids]
+    assert_same_rows(appended, added_prices)
 
 
 def test_a_load_can_be_stopped_restarted_and_repeated(spark, tiny_dir, tmp_path, out_dir, monkeypatch):
@@ -90,13 +93,15 @@ def test_a_load_can_be_stopped_restarted_and_repeated(spark, tiny_dir, tmp_path,
 def test_changes_applied_twice_give_the_same_cars_and_unknown_ones_are_kept(spark, awkward_dir, out_dir):
     jobs.apply_car_changes(spark, awkward_dir, out_dir)
     assert_as_defined(jobs.apply_car_changes(spark, awkward_dir, out_dir), awkward_dir, "apply_car_changes")
-    unknown = {row["change_id"]: row for row in read_rows(awkward_dir, "car_changes") if row["change_kind"] in ("UPDATE", "relist")}
+    changes = read_rows(awkward_dir, "car_changes")
+    unknown = {row["change_id"]: row for row in changes if row["change_kind"] in ("UPDATE", "relist")}
     assert_same_rows(spark.read.parquet(f"{out_dir}/quarantine/car_changes"), unknown.values())
 
 
 def test_merging_moves_every_row_of_history(spark, awkward_dir, out_dir):
     moves = {row.car_id: row.kept_car_id for row in jobs.merge_duplicate_cars(spark, awkward_dir, out_dir).collect()}
-    assert_same_rows(stored(spark, out_dir, "cars"), [car for car in read_rows(awkward_dir, "cars") if car["car_id"] not in moves])
+    kept = [car for car in read_rows(awkward_dir, "cars") if car["car_id"] not in moves]
+    assert_same_rows(stored(spark, out_dir, "cars"), kept)
     for name in ("prices", "predictions"):
         moved = [row | {"car_id": moves.get(row["car_id"], row["car_id"])} for row in read_rows(awkward_dir, name)]
         assert moved != read_rows(awkward_dir, name)
@@ -165,7 +170,8 @@ def test_the_whole_store_reaches_the_database(spark, tiny_dir):
 
 
 def test_table_definitions_suit_each_database(spark):
-    mysql, postgresql = (SqlTable(spark, f"jdbc:{name}://db.example/x", "cars", TABLES["cars"]) for name in ("mysql", "postgresql"))
+    mysql = SqlTable(spark, "jdbc:mysql://db.example/x", "cars", TABLES["cars"])
+    postgresql = SqlTable(spark, "jdbc:postgresql://db.example/x", "cars", TABLES["cars"])
     assert mysql.definition().startswith("CREATE TABLE cars (`car_id` BIGINT NOT NULL PRIMARY KEY, `site` LONGTEXT")
     assert postgresql.definition().endswith('"color" TEXT, "updated_at" TIMESTAMP)')
     with pytest.raises(ValueError, match="plain table name"):

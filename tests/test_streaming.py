@@ -49,7 +49,11 @@ def in_pieces(spark, awkward_dir, tmp_path, out_dir, monkeypatch):
 
 @pytest.mark.parametrize(
     "name, table",
-    [("stream_drop_repeats", "auction_records"), ("stream_hourly_crawl_log", "landed_pages"), ("stream_price_changes", "prices")],
+    [
+        ("stream_drop_repeats", "auction_records"),
+        ("stream_hourly_crawl_log", "landed_pages"),
+        ("stream_price_changes", "prices"),
+    ],
 )
 def test_batching_does_not_matter(in_pieces, awkward_dir, name, table):
     assert_as_defined(in_pieces(getattr(streaming, name), table), awkward_dir, name)
@@ -58,7 +62,8 @@ def test_batching_does_not_matter(in_pieces, awkward_dir, name, table):
 def test_car_changes_keep_a_full_copy_and_a_quarantine(spark, in_pieces, awkward_dir, out_dir):
     assert_as_defined(in_pieces(streaming.stream_car_changes, "car_changes"), awkward_dir, "stream_car_changes")
     assert_as_defined(read_table(spark, f"{out_dir}/live_store", "cars"), awkward_dir, "apply_car_changes")
-    unknown = {row["change_id"]: row for row in read_rows(awkward_dir, "car_changes") if row["change_kind"] in ("UPDATE", "relist")}
+    changes = read_rows(awkward_dir, "car_changes")
+    unknown = {row["change_id"]: row for row in changes if row["change_kind"] in ("UPDATE", "relist")}
     assert_same_rows(spark.read.parquet(f"{out_dir}/quarantine/streamed_car_changes"), unknown.values())
 
 
@@ -79,7 +84,8 @@ def test_pages_in_one_batch(spark, sample_dir):
 def test_pages_in_pieces(spark, in_pieces, awkward_dir, out_dir):
     assert_same_rows(in_pieces(streaming.stream_ingest_pages, "landed_pages"), page_records(awkward_dir))
     failed = spark.read.parquet(f"{out_dir}/quarantine/failed_pages").select("run_id", "page_no")
-    assert sorted(failed.collect()) == sorted(key for key, page in plain_pages.landed(awkward_dir).items() if page["http_status"] != 200)
+    pages = plain_pages.landed(awkward_dir)
+    assert sorted(failed.collect()) == sorted(key for key, page in pages.items() if page["http_status"] != 200)
     assert Path(out_dir, "raw_stream/site=auction/fetch_date=2025-02-01").is_dir()
 
 
@@ -87,7 +93,7 @@ def test_quotes(in_pieces, awkward_dir):
     weights = plain.baseline_weights(plain.baseline_cars(awkward_dir, "train"))
     requests = {row["request_id"]: plain.judged(row["payload"]) for row in read_rows(awkward_dir, "quote_requests")}
     expected = [
-        {"request_id": request_id, "verdict": request["verdict"], "predicted_yen": plain.baseline_price(weights, request)}
+        pick(request, "verdict") | {"request_id": request_id, "predicted_yen": plain.baseline_price(weights, request)}
         for request_id, request in requests.items()
     ]
     assert_same_rows(in_pieces(streaming.stream_quotes, "quote_requests"), expected)
