@@ -7,19 +7,31 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
-from typing import get_args, get_origin
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from forecourt import streaming
 from forecourt.plans import cleaning, crawl, evaluation, features, matching, models, reports, store, valuations
 from forecourt.session import build_session
+from forecourt.sources import files
 from forecourt.sources.parquet import write_table
 
 _SUBJECTS = (crawl, cleaning, matching, features, models, evaluation, store, reports, valuations, streaming)
 JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(each, name) for each in _SUBJECTS for name in each.__all__}
 
-_READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+def iso_date(text: str) -> date:
+    """A date such as 2025-12-31."""
+    return date.fromisoformat(text)
+
+
+def iso_time(text: str) -> datetime:
+    """A local time such as 2025-12-31T08:00."""
+    return datetime.fromisoformat(text)
+
+
+_READERS = {str: str, int: int, float: float, date: iso_date, datetime: iso_time}
 
 
 def _option_settings(annotation: object) -> dict | None:
@@ -28,7 +40,9 @@ def _option_settings(annotation: object) -> dict | None:
     if origin is UnionType:
         return _option_settings(next(each for each in arguments if each is not NoneType))
     if origin is Sequence:
-        return {"type": _READERS[arguments[0]], "nargs": "*"}
+        return _option_settings(arguments[0]) | {"nargs": "*"}
+    if origin is Literal:
+        return {"choices": arguments}
     if annotation is bool:
         return {"action": "store_true"}
     if origin is Mapping:
@@ -59,14 +73,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, save its rows if there is an output folder, and print some."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     name, data_dir, out_dir, master, n_shown = (options.pop(key) for key in ("job", "data", "out", "master", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
 
+    spark = build_session(master)
+    if not files.exists(spark, data_dir):
+        parser.error(f"there is no data folder {data_dir}")
     if "out_dir" in inspect.signature(JOBS[name]).parameters:
         options["out_dir"] = out_dir
-    result = JOBS[name](build_session(master), data_dir, **options)
+    result = JOBS[name](spark, data_dir, **options)
     if out_dir:
         result = write_table(result, f"{out_dir}/results/{name}")
     result.show(n_shown, truncate=40)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Literal
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -17,8 +18,10 @@ PREDICTION = "predicted_log_price"
 DEFAULT_SEED = 17
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 2_000_000
 
+EstimatorKind = Literal["linear", "forest", "boosted", "boosted_deep"]
+
 _TREES = {"maxBins": MAX_CATEGORIES + 1}
-ESTIMATORS = {
+ESTIMATORS: dict[EstimatorKind, tuple[type[Estimator], dict]] = {
     "linear": (LinearRegression, {"solver": "normal", "regParam": 1e-4}),
     "forest": (
         RandomForestRegressor,
@@ -32,7 +35,7 @@ ESTIMATORS = {
 }
 
 
-def make_estimator(kind: str, seed: int = DEFAULT_SEED, **settings: object) -> Estimator:
+def make_estimator(kind: EstimatorKind, seed: int = DEFAULT_SEED, **settings: object) -> Estimator:
     """An unfitted estimator of one of the `ESTIMATORS`, with `settings` in place of its usual ones."""
     algorithm, usual = ESTIMATORS[kind]
     estimator = algorithm(featuresCol=FEATURES, labelCol=TARGET, predictionCol=PREDICTION, **usual | settings)

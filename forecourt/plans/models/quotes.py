@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.requests import ATTRIBUTES, parse_request, typed_attributes, verdict
 from forecourt.functions.splits import in_split
-from forecourt.ml.estimators import DEFAULT_SEED, PREDICTION, predict_log_price, save_model
+from forecourt.ml.estimators import DEFAULT_SEED, PREDICTION, EstimatorKind, predict_log_price, save_model
 from forecourt.ml.intervals import DEFAULT_COVERAGE, calibrate, price_with_interval
 from forecourt.ml.preparation import REQUEST_ATTRIBUTES
 from forecourt.plans.models.training import train_model
@@ -53,7 +53,7 @@ def quote_prices(
     out_dir: str | None = None,
     *,
     model_dir: str | None = None,
-    estimator: str = "linear",
+    estimator: EstimatorKind = "linear",
     coverage: float = DEFAULT_COVERAGE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from statistics import fmean, stdev
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.ml.estimators import DEFAULT_SEED, ESTIMATORS, fit_model, make_estimator, save_model
+from forecourt.ml.estimators import DEFAULT_SEED, ESTIMATORS, EstimatorKind, fit_model, make_estimator, save_model
 from forecourt.ml.preparation import CAR_ATTRIBUTES, Preparation
 from forecourt.ml.validation import fold_errors
 from forecourt.plans.models.training import train_cars
@@ -77,7 +77,7 @@ def cross_validate_models(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    estimators: Sequence[str] = tuple(ESTIMATORS),
+    estimators: Sequence[EstimatorKind] = tuple(ESTIMATORS),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Each kind of price model's error in yen over five folds, and how much it varies from fold to fold.

@@ -4,7 +4,7 @@ WITH feed AS (
     UNION ALL BY NAME
     SELECT DISTINCT *, 1 AS phase FROM car_changes WHERE change_kind IN ('insert', 'update', 'delete')),
 lives AS (
-    SELECT *, row_number() OVER in_order AS step, count(*) FILTER (change_kind <> 'update') OVER in_order AS life
+    SELECT *, row_number() OVER in_order AS step, sum((change_kind <> 'update')::INTEGER) OVER in_order AS life
     FROM feed WINDOW in_order AS (PARTITION BY car_id ORDER BY phase, changed_at, change_id)),
 last_life AS (SELECT * FROM lives QUALIFY life = max(life) OVER (PARTITION BY car_id))
 SELECT car_id,

@@ -1,6 +1,7 @@
 """Load cleaned listings into the store: upsert their cars and append their prices."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def _new_prices(listings: DataFrame, vehicles: DataFrame, prices: DataFrame) ->
     known = prices.where(F.col("observed_at").between(first, last)).select(*OBSERVATION).distinct()
     new = lookup(observed.select(*OBSERVATION), known, OBSERVATION, "left_anti")
     numbered = with_unused_ids(new, "price_id", OBSERVATION, [prices])
-    return numbered.withColumn("recorded_at", F.localtimestamp()).select(*TABLES["prices"].names)
+    return numbered.withColumn("recorded_at", local_time(datetime.now())).select(*TABLES["prices"].names)
 
 
 def load_listings(store: Store, listings: DataFrame, ties: Sequence[str]) -> tuple[Store, DataFrame]:

@@ -1,7 +1,7 @@
 -- Runs of equal consecutive prices per car.
 -- uses: plausible_prices
 WITH numbered AS (
-    SELECT *, count(*) FILTER (total_price_yen IS DISTINCT FROM price_before)
+    SELECT *, sum((total_price_yen IS DISTINCT FROM price_before)::INTEGER)
                   OVER (PARTITION BY car_id ORDER BY observed_at, price_id) AS period_no
     FROM plausible_prices)
 SELECT first(price_id ORDER BY observed_at, price_id) AS price_id, car_id, total_price_yen,

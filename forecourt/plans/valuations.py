@@ -1,6 +1,7 @@
 """End to end: from landed pages through cleaning and training to a stored valuation of every listing."""
 
 import logging
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -10,7 +11,15 @@ from pyspark.sql import functions as F
 from forecourt.functions import metrics
 from forecourt.functions.rules import KEY_FIELDS, MAX_MISSING_RATE, MIN_LISTINGS, MIN_R2
 from forecourt.functions.splits import in_split, split_columns
-from forecourt.ml.estimators import DEFAULT_SEED, fit_model, make_estimator, predict_price, save_model, training_rows
+from forecourt.ml.estimators import (
+    DEFAULT_SEED,
+    EstimatorKind,
+    fit_model,
+    make_estimator,
+    predict_price,
+    save_model,
+    training_rows,
+)
 from forecourt.ml.preparation import LISTING_ATTRIBUTES, Preparation
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import with_unused_ids
@@ -36,11 +45,15 @@ log = logging.getLogger(__name__)
 LISTING_KEY = ["run_id", "page_no", "pos"]
 
 
+@dataclass(frozen=True)
 class _Stages:
     """Each stage reads what earlier ones wrote to the output folder and can be repeated after a stop."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, estimator: str, seed: int):
-        self.spark, self.data_dir, self.out_dir, self.estimator, self.seed = spark, data_dir, out_dir, estimator, seed
+    spark: SparkSession
+    data_dir: str
+    out_dir: str
+    estimator: EstimatorKind
+    seed: int
 
     def written(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.out_dir}/{name}")
@@ -121,7 +134,7 @@ def pages_to_valuations(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    estimator: str = "forest",
+    estimator: EstimatorKind = "forest",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Ingest, clean, train, value, report and store, and return each listing with its valuation.

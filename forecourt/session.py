@@ -17,7 +17,6 @@ MAX_CONCURRENT_ACTIONS = 8
 # None of these changes a result: the jobs also run in any session that the caller brings.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

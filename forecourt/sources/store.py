@@ -55,12 +55,15 @@ class Store:
         if start_from is None:
             return cls(spark, folder, 0, folder, {}, {})
         start = cls.open(spark, start_from)
-        return cls(spark, folder, 0, start.origin, start.tables, {})
+        return cls(spark, folder, 0, start.origin, {name: start.paths(name) for name in start.tables}, {})
 
-    def paths(self, name: str) -> list[str]:
-        """The Parquet files or folders that make up a table."""
+    def _parts(self, name: str) -> list[str]:
         return self.tables.get(name) or [f"{self.origin}/{name}.parquet"]
 
+    def paths(self, name: str) -> list[str]:
+        """The Parquet folders of a table. The store lists its own by relative path, so it can be moved."""
+        return [part if ":/" in part else f"{self.folder}/{part}" for part in self._parts(name)]
+
     def has(self, name: str) -> bool:
         """The table was published or lies in the origin."""
         return name in self.tables or files.exists(self.spark, *self.paths(name))
@@ -82,13 +85,14 @@ class Store:
         """Write the next version, with all of the changes or none, and return it."""
         changed = {**(replace or {}), **(append or {})}
         version = self.version + 1
-        paths = {name: f"{self.folder}/{name}/v{version}-{uuid.uuid4().hex[:12]}" for name in changed}
-        concurrently(self.spark, [partial(rows.write.parquet, paths[name]) for name, rows in changed.items()])
+        parts = {name: f"{name}/v{version}-{uuid.uuid4().hex[:12]}" for name in changed}
+        writes = [partial(rows.write.parquet, f"{self.folder}/{parts[name]}") for name, rows in changed.items()]
+        concurrently(self.spark, writes)
 
-        kept = {name: self.paths(name) for name in append or {} if self.has(name)}
+        kept = {name: self._parts(name) for name in append or {} if self.has(name)}
         content = {
             "origin": self.origin,
-            "tables": {**self.tables, **{name: [*kept.get(name, []), path] for name, path in paths.items()}},
+            "tables": {**self.tables, **{name: [*kept.get(name, []), part] for name, part in parts.items()}},
             "notes": {**self.notes, **(notes or {})},
         }
         files.publish_json(self.spark, _version_path(self.folder, version), content)

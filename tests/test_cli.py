@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from forecourt import cli
 from tests.support.tables import write_tables
 
@@ -19,6 +21,22 @@ def test_every_job_is_listed_with_its_purpose():
     assert all(name in listing for name in cli.JOBS)
 
 
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        ("quote_prices --data . --estimator lineer", "invalid choice"),
+        ("numeric_features --data . --as-of 2025-13-01", "invalid iso_date"),
+        ("export_store_sql --data .", "required: --url"),
+        ("clean_listings --data /no/such/folder", "no data folder"),
+    ],
+)
+def test_mistakes_are_named_before_any_work(spark, monkeypatch, capsys, arguments, complaint):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    with pytest.raises(SystemExit):
+        cli.main(arguments.split())
+    assert complaint in capsys.readouterr().err
+
+
 def test_a_job_runs_and_its_rows_are_saved(spark, tmp_path, out_dir, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     folder = write_tables(tmp_path, cars=[{"car_id": 1, "model_year": 2020, "maker": "アオバ"}])

@@ -117,6 +117,15 @@ def test_versions_are_found_and_a_second_writer_is_refused(spark, tiny_dir, out_
         first.publish(notes={"last": 0})
 
 
+def test_a_store_can_be_moved_and_another_can_start_from_it(spark, tiny_dir, tmp_path):
+    first = Store.open(spark, tmp_path / "first", start_from=tiny_dir)
+    first.publish(append={"makers": first.read("makers")})
+    moved = (tmp_path / "first").rename(tmp_path / "moved here")
+    second = Store.open(spark, tmp_path / "second", start_from=moved).publish()
+    assert_same_rows(second.read("makers"), read_rows(tiny_dir, "makers") * 2)
+    assert_same_rows(second.read("cars"), read_rows(tiny_dir, "cars"))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_DIR_SETTING", "spark.not.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
