@@ -1,11 +1,12 @@
-"""Ordinary least squares from one pass of aggregates; only means and covariances leave the executors."""
+"""Least squares and correlations from one pass of aggregates; only a few sums leave the executors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -95,3 +96,27 @@ def fit_planes(rows: DataFrame, keys: Sequence[str], a: str, b: str, target: str
             "if(target_varies, (a_weight * cov_ay + b_weight * cov_by) / cov_yy, NULL) AS r2",
         )
     )
+
+
+def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = np.column_stack([np.ones(len(batch)), *(column.to_numpy() for column in batch.columns)])
+        products = (values.T @ values).ravel()
+        yield pa.record_batch({"cell": np.arange(len(products)), "total": products})
+
+
+def correlation_matrix(deviations: DataFrame) -> np.ndarray:
+    """Pearson's correlation between all columns; NaN, even with itself, for a column that is constant.
+
+    The columns are doubles without nulls from which a typical value of theirs, such as the median, has
+    been subtracted. That keeps the sums accurate, and makes a constant column exactly zero.
+    """
+    size = len(deviations.columns) + 1
+    sums = np.zeros((size, size))
+    cells = deviations.mapInArrow(_sum_products, "cell long, total double").groupBy("cell").sum("total")
+    for cell, total in cells.collect():
+        sums.flat[cell] = total
+    with np.errstate(invalid="ignore"):
+        scatter = sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:]) / sums[0, 0]
+        scale = np.sqrt(np.diag(scatter))
+        return scatter / np.outer(scale, scale)

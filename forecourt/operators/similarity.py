@@ -46,9 +46,9 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def jaccard_join(left: DataFrame, right: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """All pairs with equal `keys` whose `words` have a Jaccard similarity of at least `threshold`.
 
-    Both sides have the keys, an `id` and `words`, a sorted array of distinct words, and
-    are read more than once. Gives `left_id`, `right_id` and `similarity`. Rows with the same keys and
-    words are compared once, and only expanded to their ids when they have matched.
+    Both sides have the keys, an `id` and `words`, a sorted array of distinct words, and are read more than
+    once. Gives `left_id`, `right_id` and `similarity`. Rows with the same keys and words are compared once,
+    and only expanded to their ids when they have matched.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -71,7 +71,8 @@ def jaccard_join(left: DataFrame, right: DataFrame, keys: Sequence[str], thresho
     left_signed, right_signed = (side(signed, name, "_set", "words", "_most_shared") for name in ("left", "right"))
     shared = "size(array_intersect(left_words, right_words))"
     matches = (
-        left_signed.join(right_signed, ["_signature", *keys])
+        # Spark's size estimates ignore how many signatures a set has, so it must not decide to broadcast.
+        left_signed.join(right_signed.hint("merge"), ["_signature", *keys])
         .where(reaches_threshold("least(left_most_shared, right_most_shared)"))
         .where(reaches_threshold(shared))
         .selectExpr(

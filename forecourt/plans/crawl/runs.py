@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
+from forecourt.session import shuffle_partitions
 from forecourt.sites.extract import PAGE_KEY, fetch_succeeded
 from forecourt.sources.tables import RETAIL_SITES, read_table
 
@@ -32,7 +33,7 @@ def planned_pages(runs: DataFrame) -> DataFrame:
         runs.withColumn("last", pages_planned())
         .where("last > 0")
         .selectExpr("*", f"explode(sequence(1, last, {PAGES_PER_BLOCK})) AS first")
-        .hint("rebalance", "run_id", "first")
+        .repartition(shuffle_partitions(runs.sparkSession), "run_id", "first")  # stated, or they are merged again
     )
     pages = blocks.selectExpr("*", f"explode(sequence(first, least(last, first + {PAGES_PER_BLOCK - 1}))) AS n")
     url = """CASE WHEN site = 'portal' AND n > 1 THEN replace(base_url, '.html', n || '.html')

@@ -3,15 +3,14 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.features import DEFAULT_AS_OF, transmission_flags
-from forecourt.functions.metrics import varies
 from forecourt.functions.splits import in_split
 from forecourt.operators.quantiles import column_quantiles
+from forecourt.operators.regression import correlation_matrix
 from forecourt.plans.features.derive import MAX_CORRELATION, PRICE_FREE_FEATURES, with_features
 from forecourt.plans.features.encode import CODE_COLUMNS, CODE_LISTS, save_code_lists, with_codes
 from forecourt.sources import files
@@ -33,18 +32,14 @@ def _filled(names: Sequence[str], fills: Mapping[str, float]) -> Column:
 
 def select_features(train: DataFrame, fills: Mapping[str, float]) -> list[str]:
     """The candidates that vary and are not all but a copy of an earlier one that is kept."""
-    # A gap is filled with a value from the column's own range, so filling never makes a column vary.
-    does_vary = train.agg(*(varies(F.col(name)) for name in CANDIDATES)).first()
-    names = [name for name, flag in zip(CANDIDATES, does_vary) if flag]
-    if len(names) < 2:
-        return names
-    vectors = train.select(array_to_vector(_filled(names, fills)).alias("features"))
-    correlations = Correlation.corr(vectors, "features").first()[0].toArray()
+    # A gap takes the median, from which it deviates by nothing.
+    deviations = train.selectExpr(*(f"coalesce({name} - {fills[name]!r}D, 0) AS {name}" for name in CANDIDATES))
+    correlations = abs(correlation_matrix(deviations))
     kept: list[int] = []
-    for index in range(len(names)):
-        if all(abs(correlations[index, earlier]) <= MAX_CORRELATION for earlier in kept):
+    for index, row in enumerate(correlations):
+        if not np.isnan(row[index]) and (row[kept] <= MAX_CORRELATION).all():
             kept.append(index)
-    return [names[index] for index in kept]
+    return [CANDIDATES[index] for index in kept]
 
 
 def build_feature_matrix(

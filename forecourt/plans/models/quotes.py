@@ -1,5 +1,7 @@
 """Answer requests for a vehicle's price."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from forecourt.ml.estimators import DEFAULT_SEED, PREDICTION, EstimatorKind, pre
 from forecourt.ml.intervals import DEFAULT_COVERAGE, calibrate, price_with_interval
 from forecourt.ml.preparation import REQUEST_ATTRIBUTES
 from forecourt.plans.models.training import train_model
+from forecourt.session import concurrently
 from forecourt.sources import files
 from forecourt.sources.parquet import write_table
 from forecourt.sources.tables import read_table, read_usable_cars
@@ -63,12 +66,13 @@ def quote_prices(
     `models/quotes`; later calls can name that folder and need no cars.
     """
     out_dir = output_dir(spark, out_dir)
+    steps = [partial(validate_quote_requests, spark, data_dir, out_dir)]
     if model_dir is None:
         model_dir = f"{out_dir}/models/quotes"
-        save_quote_model(read_usable_cars(spark, data_dir), model_dir, estimator, coverage, seed)
+        steps.append(partial(save_quote_model, read_usable_cars(spark, data_dir), model_dir, estimator, coverage, seed))
+    requests = concurrently(spark, steps)[0].where("verdict = 'ok'")
+
     model = PipelineModel.load(f"{model_dir}/model")
     answer = price_with_interval(F.col(PREDICTION), files.read_json(spark, f"{model_dir}/interval.json")["margin"])
-
-    requests = validate_quote_requests(spark, data_dir, out_dir).where("verdict = 'ok'")
     answers = predict_log_price(model, requests).withColumns(answer).select("request_id", *answer)
     return write_table(answers, f"{out_dir}/quotes")

@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from forecourt.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.jobs import run_job
 from tests.support.tables import write_tables
 
 
@@ -43,7 +45,7 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
+@pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     """Each of the two data sets in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
@@ -52,3 +54,22 @@ def data_dir(request):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, sample_dir, awkward_dir, tmp_path_factory):
+    """The jobs of all selected tests of a module, running in the background."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    tests = [test for test in request.session.items if test.module is request.module and "run" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (job, data): pool.submit(run_job, spark, job, folders[data], str(tmp_path_factory.mktemp(job)))
+        for job, data in (test.callspec.params["run"] for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_jobs):
+    """The finished job that the test asked for with `runs`."""
+    return started_jobs[request.param].result()

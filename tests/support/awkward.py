@@ -151,7 +151,7 @@ def _store(draw):
         cars.append({"car_id": 1000 + index, "updated_at": moment(), "maker": "ケイ", "model_name": f"型{model}"} | fields)
 
     prices = [
-        {"price_id": price_id, "car_id": car_id(), "site": draw.choice(["portal", "market"])}
+        {"price_id": price_id, "car_id": car_id(), "site": draw.choice(["portal", "market", "", "a/b"])}
         | {"observed_at": moment(), "recorded_at": moment(), "total_price_yen": draw.choice(YEN + [800_000] * 12)}
         for price_id in draw.sample(range(-50, 5000), 1500)
     ]

@@ -79,7 +79,7 @@ def assert_same_rows(actual, expected):
 
 def assert_as_defined(result, folder, name):
     """The result has the columns, types and rows of the named SQL definition."""
-    found, wanted = result.toArrow(), defined(folder, name)
+    found, wanted = result.toArrow() if isinstance(result, DataFrame) else result, defined(folder, name)
 
     def layout(table):
         return [(each.name, getattr(each.type, "value_type", each.type)) for each in table.schema]

@@ -1,15 +1,14 @@
 """Every job that has a plain SQL definition returns exactly what the definition says."""
 
-import pytest
-
 from forecourt.cli import JOBS
 from forecourt.definitions import has_definition
+from tests.support.jobs import BOTH, runs
 from tests.support.tables import assert_as_defined
 
 DEFINITIONS = {name: name for name in JOBS if has_definition(name)}
 DEFINITIONS |= {"export_cars_csv": "exported_cars", "export_cars_sql": "exported_cars"}
 
 
-@pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_definition(spark, data_dir, job):
-    assert_as_defined(JOBS[job](spark, data_dir), data_dir, DEFINITIONS[job])
+@runs(*DEFINITIONS, on=BOTH)
+def test_job_matches_its_definition(run):
+    assert_as_defined(run.table, run.data_dir, DEFINITIONS[run.job])

@@ -12,46 +12,49 @@ from forecourt.ml.estimators import ESTIMATORS, predict_log_price, predict_price
 from forecourt.plans import models
 from forecourt.sources.tables import read_usable_cars
 from tests.support import plain
+from tests.support.jobs import runs
 from tests.support.tables import assert_same_rows, pick, read_rows, rows_of, write_tables
 
 
-def test_four_models_are_compared_and_their_saved_copies_agree(spark, sample_dir, out_dir):
-    comparison = rows_of(models.train_price_models(spark, sample_dir, out_dir))
+@runs("train_price_models")
+def test_four_models_are_compared_and_their_saved_copies_agree(spark, run):
+    comparison = rows_of(run.result)
     expected = []
     for kind in ESTIMATORS:
-        model = PipelineModel.load(f"{out_dir}/models/{kind}")
-        priced = predict_price(model, read_usable_cars(spark, sample_dir)).toArrow().to_pandas()
+        model = PipelineModel.load(f"{run.out_dir}/models/{kind}")
+        priced = predict_price(model, read_usable_cars(spark, run.data_dir)).toArrow().to_pandas()
         for split, cars in priced.groupby("split_name"):
             errors = plain.errors(cars.total_price_yen, cars.predicted_yen.to_numpy())
             expected.append({"estimator": kind, "split_name": split, "n_cars": len(cars), "passes_gate": True} | errors)
     assert_same_rows(comparison, expected)
-    assert_same_rows(json.loads(Path(out_dir, "logs/training.json").read_text())["results"], expected)
+    assert_same_rows(json.loads(Path(run.out_dir, "logs/training.json").read_text())["results"], expected)
 
 
-@pytest.mark.parametrize("job", [models.forest_price_model, models.boosted_price_model])
-def test_tree_models_price_test_cars_well_without_seeing_their_prices(spark, sample_dir, tmp_path, job):
-    test_prices = {car["car_id"]: car["total_price_yen"] for car in plain.usable_cars(sample_dir, "test")}
-    priced = rows_of(job(spark, sample_dir))
+@runs("forest_price_model", "boosted_price_model")
+def test_tree_models_price_test_cars_well_without_seeing_their_prices(spark, run, tmp_path):
+    test_prices = {car["car_id"]: car["total_price_yen"] for car in plain.usable_cars(run.data_dir, "test")}
+    priced = rows_of(run.table)
     assert sorted((row["car_id"], row["actual_yen"]) for row in priced) == sorted(test_prices.items())
     assert plain.errors([row["actual_yen"] for row in priced], [row["predicted_yen"] for row in priced])["r2"] >= 0.7
 
-    cars = read_rows(sample_dir, "cars")
+    cars = read_rows(run.data_dir, "cars")
     cars = [car | {"total_price_yen": 5} if car["car_id"] in test_prices else car for car in cars]
-    repriced = job(spark, write_tables(tmp_path, cars=reversed(cars)))
+    repriced = getattr(models, run.job)(spark, write_tables(tmp_path, cars=reversed(cars)))
     assert_same_rows(repriced.drop("actual_yen"), [pick(row, "car_id", "predicted_yen") for row in priced])
 
 
-def test_boosting_log_and_the_model_of_its_best_step(spark, sample_dir, out_dir):
-    steps = models.boosting_training_log(spark, sample_dir, out_dir).orderBy("round_no").collect()
-    targets = [car["log_price"] for car in plain.usable_cars(sample_dir, "validation")]
+@runs("boosting_training_log")
+def test_boosting_log_and_the_model_of_its_best_step(spark, run):
+    steps = run.result.orderBy("round_no").collect()
+    targets = [car["log_price"] for car in plain.usable_cars(run.data_dir, "validation")]
     best = min(steps, key=lambda step: step.validation_rmse)
     assert [step.round_no for step in steps] == list(range(1, 21))
     assert [step for step in steps if step.is_best] == [best]
     assert steps[-1].train_rmse < steps[0].train_rmse
     assert best.n_validation == len(targets) and best.validation_rmse < 0.6 * pstdev(targets)
 
-    model = PipelineModel.load(f"{out_dir}/models/boosted_deep_best")
-    validation = predict_log_price(model, read_usable_cars(spark, sample_dir).where("split_name = 'validation'"), "p")
+    model = PipelineModel.load(f"{run.out_dir}/models/boosted_deep_best")
+    validation = predict_log_price(model, read_usable_cars(spark, run.data_dir).where("split_name = 'validation'"), "p")
     error = validation.selectExpr("sqrt(avg(pow(ln(total_price_yen) - p, 2)))").first()[0]
     assert error == pytest.approx(best.validation_rmse)
 
@@ -61,8 +64,9 @@ def test_boosting_on_noise_keeps_an_early_step(spark, awkward_dir, out_dir):
     assert PipelineModel.load(f"{out_dir}/models/boosted_deep_best").stages[-1].getNumTrees == best.round_no < 4
 
 
-def test_age_and_displacement_matter_more_than_colour(spark, sample_dir):
-    ranking = models.feature_importance(spark, sample_dir).orderBy("importance_rank").collect()
+@runs("feature_importance")
+def test_age_and_displacement_matter_more_than_colour(run):
+    ranking = run.result.orderBy("importance_rank").collect()
     shares = {row.feature_name: row.importance for row in ranking}
     assert set(shares) == set(plain.REQUEST_TYPES) and sum(shares.values()) == pytest.approx(1)
     assert list(shares.values()) == sorted(shares.values(), reverse=True)
@@ -79,19 +83,21 @@ def check_search(trials, train, out_dir, kind):
     return best, PipelineModel.load(f"{out_dir}/models/{kind}_tuned").stages[-1]
 
 
-def test_grid_search(spark, sample_dir, out_dir):
-    train = plain.usable_cars(sample_dir, "train")
-    trials = models.tune_by_grid_search(spark, sample_dir, out_dir).collect()
-    best, forest = check_search(trials, train, out_dir, "forest")
+@runs("tune_by_grid_search")
+def test_grid_search(run):
+    train = plain.usable_cars(run.data_dir, "train")
+    trials = run.result.collect()
+    best, forest = check_search(trials, train, run.out_dir, "forest")
     assert sorted(trial[:2] for trial in trials) == [(3, 1), (3, 20), (8, 1), (8, 20)]
     assert best.mean_rmse < pstdev(car["total_price_yen"] for car in train)
     assert (forest.getMaxDepth(), forest.getMinInstancesPerNode()) == best[:2]
 
 
-def test_random_search(spark, sample_dir, out_dir):
-    train = plain.usable_cars(sample_dir, "train")
-    trials = models.tune_by_random_search(spark, sample_dir, out_dir).collect()
-    best, linear = check_search(trials, train, out_dir, "linear")
+@runs("tune_by_random_search")
+def test_random_search(run):
+    train = plain.usable_cars(run.data_dir, "train")
+    trials = run.result.collect()
+    best, linear = check_search(trials, train, run.out_dir, "linear")
     assert len({trial.penalty for trial in trials}) == 6
     assert all(1e-4 <= trial.penalty <= 0.1 and 0 <= trial.l1_share <= 1 for trial in trials)
     assert best.mean_rmse < 0.7 * pstdev(car["log_price"] for car in train)
