@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import Literal
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -29,7 +30,8 @@ REQUEST_ATTRIBUTES = (
     "color",
 )
 CAR_ATTRIBUTES = ("model_year", "mileage_km", "displacement_cc", "accident_history", "maker", "grade")
-LISTING_ATTRIBUTES = (*CAR_ATTRIBUTES, "site")
+LISTING_ATTRIBUTES = (*CAR_ATTRIBUTES, "site", "model_name")
+OptionalAttribute = Literal["model_name", "transmission", "prefecture", "color", "warranty", "site"]
 
 
 def _numeric_inputs(as_of: date) -> dict[str, str]:

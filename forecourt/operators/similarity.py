@@ -81,7 +81,7 @@ def jaccard_join(left: DataFrame, right: DataFrame, keys: Sequence[str], thresho
         .distinct()
     )
 
-    members = lookup(rows, sets.drop("_ordered"), set_key, "inner").select("_is_left", "_set", "id")
+    members = lookup(rows, sets.drop("_ordered"), set_key).select("_is_left", "_set", "id")
     with_left = matches.join(side(members, "left", "_set", "id"), "left_set")
     return with_left.join(side(members, "right", "_set", "id"), "right_set").select(
         "left_id", "right_id", "similarity"

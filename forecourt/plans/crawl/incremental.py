@@ -14,7 +14,8 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.ordered import running
 from forecourt.plans.crawl.ingest import RAW_PARTITIONS
 from forecourt.plans.crawl.runs import is_retail, pages_planned
-from forecourt.sites.extract import fetch_succeeded, page_records, page_vehicles
+from forecourt.session import concurrently
+from forecourt.sites.extract import PAGE_KEY, fetch_succeeded, page_records, page_vehicles
 from forecourt.sources.parquet import write_table
 from forecourt.sources.schemas import BIGINT, INT, LOCAL_TIME, STRING, schema
 from forecourt.sources.store import Store
@@ -28,7 +29,7 @@ DEFAULT_CUTOFFS = (datetime(2025, 12, 10), datetime(2025, 12, 20))
 
 
 def _decide(waiting: DataFrame, runs: DataFrame, released: DataFrame) -> DataFrame:
-    """Add `is_released` and `ready_at` to waiting pages, and drop those that can never be released.
+    """For each waiting page that can ever be released: its run's `site`, `is_released` and `ready_at`.
 
     A run's first failed page stays, to turn away pages that land after it. Pages of a run that is not
     registered yet keep waiting.
@@ -44,11 +45,11 @@ def _decide(waiting: DataFrame, runs: DataFrame, released: DataFrame) -> DataFra
 
     # No lower page is missing if a page's number equals the count of its run's pages so far.
     is_complete = F.expr("stop_page IS NULL AND page_no = coalesce(n_done, 0) + n_waiting")
-    return tallied.where("stop_page IS NULL OR stop_page = page_no").withColumns(
-        {
-            "is_released": F.when(is_retail(), is_complete).otherwise(F.col("site").isNotNull()),
-            "ready_at": F.when(is_retail(), F.greatest("done_at", "latest_at")).otherwise(F.col("landed_at")),
-        }
+    return tallied.where("stop_page IS NULL OR stop_page = page_no").select(
+        *PAGE_KEY,
+        "site",
+        F.when(is_retail(), is_complete).otherwise(F.col("site").isNotNull()).alias("is_released"),
+        F.when(is_retail(), F.greatest("done_at", "latest_at")).otherwise(F.col("landed_at")).alias("ready_at"),
     )
 
 
@@ -79,20 +80,31 @@ def ingest_landed_until(
     if last_landed_at is None:
         return released_before
 
-    waiting = page_vehicles(spread(pages)).withColumnRenamed("site", "page_site")
-    if progress.version:
-        waiting = waiting.unionByName(progress.read("waiting", waiting.schema))
+    # What to release follows from the pages' keys and status alone, so it is decided while they are parsed.
+    parsed = page_vehicles(spread(pages))
+    held_back = progress.read_or_empty("waiting", parsed.schema)
+    facts = [*PAGE_KEY, "http_status", "landed_at"]
+    arrivals = pages.select(*facts).distinct().unionByName(held_back.select(*facts))
     runs = read_table(spark, data_dir, "crawl_runs")
-    decided = materialize(_decide(waiting, runs, released_before))
+    waiting, decided = concurrently(
+        spark,
+        [
+            lambda: materialize(parsed.unionByName(held_back)),
+            lambda: materialize(_decide(arrivals, runs, released_before)),
+        ],
+    )
 
     increment = progress.version + 1
-    released = decided.where("is_released").withColumns(
-        {"call_no": F.lit(call_no or increment), "n_records": F.expr("if(page_site = site, n_records, 0)")}
+    released = (
+        waiting.withColumnRenamed("site", "page_site")
+        .join(decided.where("is_released"), PAGE_KEY)
+        .withColumn("call_no", F.lit(call_no or increment))
+        .withColumn("n_records", F.expr("if(page_site = site, n_records, 0)"))
     )
     records = page_records(released.where("n_records > 0"))
     write_table(records, f"{out_dir}/raw_increments/increment={increment}", RAW_PARTITIONS)
     progress = progress.publish(
-        replace={"waiting": decided.where("NOT is_released").select(*waiting.columns)},
+        replace={"waiting": waiting.join(decided.where("NOT is_released"), PAGE_KEY, "left_semi")},
         append={"released": released.select(*RELEASED_PAGES.names)},
         notes={"last_landed_at": str(last_landed_at)},
     )

@@ -71,9 +71,10 @@ def within_runs(pages: DataFrame, extents: DataFrame) -> DataFrame:
 
     A page that came from another site than its run's keeps its place in the run but yields no records.
     """
-    joined = lookup(pages.withColumnRenamed("site", "page_site"), extents, ["run_id"], "inner")
+    # An inner join would let Spark broadcast the pages, whose compressed files look far smaller than they are.
+    joined = lookup(pages.withColumnRenamed("site", "page_site"), extents, ["run_id"])
     n_records = F.when(F.col("page_site") == F.col("site"), F.col("n_records")).otherwise(0)
-    return joined.where("page_no BETWEEN 1 AND pages_planned").withColumn("n_records", n_records)
+    return joined.where("page_no BETWEEN 1 AND coalesce(pages_planned, 0)").withColumn("n_records", n_records)
 
 
 def is_before_stop() -> Column:

@@ -56,7 +56,7 @@ def _links(records: DataFrame) -> DataFrame:
     keyed = linkable.selectExpr("node", *STEADY_FIELDS, f"inline(array({ways}))").where("is_known")
     key = STEADY_FIELDS + DRIFTING_FIELDS
     hubs = keyed.groupBy(*key).agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    return lookup(keyed, hubs, key, "inner").selectExpr("node AS a", "hub AS b")
+    return lookup(keyed, hubs, key).selectExpr("node AS a", "coalesce(hub, node) AS b")
 
 
 def vehicle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Train price models on the train cars, save them, and see how they do on the others."""
 
 import logging
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -20,7 +22,7 @@ from forecourt.ml.estimators import (
     save_model,
     training_rows,
 )
-from forecourt.ml.preparation import CAR_ATTRIBUTES, REQUEST_ATTRIBUTES, Preparation
+from forecourt.ml.preparation import CAR_ATTRIBUTES, REQUEST_ATTRIBUTES, OptionalAttribute, Preparation
 from forecourt.session import concurrently, small_table
 from forecourt.sources import files
 from forecourt.sources.parquet import write_table
@@ -36,7 +38,7 @@ BOOSTING_LOG = schema(
 IMPORTANCES = schema(feature_name=STRING, importance=DOUBLE, importance_rank=INT)
 
 
-def train_cars(cars: DataFrame, attributes: tuple[str, ...] = CAR_ATTRIBUTES):
+def train_cars(cars: DataFrame, attributes: tuple[str, ...] = CAR_ATTRIBUTES) -> AbstractContextManager[DataFrame]:
     """The train split of the usable cars, cached for the `with` block that fits on it."""
     return training_rows(cars.where(in_split("train")), "total_price_yen", "car_id", "fold", *attributes)
 
@@ -48,12 +50,21 @@ def train_model(cars: DataFrame, kind: str, seed: int, attributes: tuple[str, ..
 
 
 def train_price_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    also_learn_from: Sequence[OptionalAttribute] = (),
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train and save a linear, a forest and two boosted models, and compare them on every split, in yen."""
+    """Train and save a linear, a forest and two boosted models, and compare them on every split, in yen.
+
+    They learn from year, mileage, displacement, accident history, maker and grade, and `also_learn_from`.
+    """
     out_dir, cars = output_dir(spark, out_dir), read_usable_cars(spark, data_dir)
-    with train_cars(cars) as train:
-        preparation = Preparation(train, CAR_ATTRIBUTES)
+    attributes = (*CAR_ATTRIBUTES, *dict.fromkeys(also_learn_from))
+    with train_cars(cars, attributes) as train:
+        preparation = Preparation(train, attributes)
 
         def fit_and_save(kind: str) -> PipelineModel:
             model = fit_model(train, preparation, make_estimator(kind, seed))
@@ -77,7 +88,7 @@ def train_price_models(
 
     training_log = {
         "seed": seed,
-        "attributes": CAR_ATTRIBUTES,
+        "attributes": attributes,
         "settings": {kind: {"algorithm": each.__name__, **usual} for kind, (each, usual) in ESTIMATORS.items()},
         "results": [row.asDict() for row in comparison.collect()],  # one per model and split
     }

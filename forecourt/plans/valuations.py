@@ -64,7 +64,10 @@ class _Stages:
 
     def listings(self) -> DataFrame:
         """Listings are split by vehicle, so a car that was repriced is never both learned and tested."""
-        return self.written("cleaned/listings").withColumns(split_columns(F.concat_ws("|", *VEHICLE_KEY)))
+        split = split_columns(F.concat_ws("|", *VEHICLE_KEY))
+        # A title starts with the model's name, on the retail sites mostly after one word for the maker.
+        model_name = F.expr("get(split(title, ' '), int(site <> 'auction' AND maker IS NOT NULL))")
+        return self.written("cleaned/listings").withColumns(split | {"model_name": model_name})
 
     def ingest(self) -> None:
         runs, pages = (read_table(self.spark, self.data_dir, name) for name in ("crawl_runs", "landed_pages"))

@@ -4,6 +4,7 @@ import logging
 import socket
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cache
 from http.client import HTTPException
@@ -34,11 +35,13 @@ class Response(NamedTuple):
     page_bytes: bytes | None = None
 
 
+@dataclass(frozen=True)
 class PoliteClient:
     """Waits before every request, so that the spacing also holds across batches and task retries."""
 
-    def __init__(self, pause: float = PAUSE_SECONDS, timeout: float = TIMEOUT_SECONDS):
-        self.pause, self.timeout = pause, timeout
+    pause: float = PAUSE_SECONDS
+    timeout: float = TIMEOUT_SECONDS
+    headers: dict[str, str] = field(default_factory=REQUEST_HEADERS.copy)
 
     def can_reach(self, scheme: str, host: str | None) -> bool:
         """The address is a web address whose host name resolves."""
@@ -49,7 +52,7 @@ class PoliteClient:
 
     def send(self, url: str) -> Response:
         """One GET request. An error status is an answer like any other."""
-        request = Request(quote(url, safe="%/:=&?~#+!$,;'@()*[]"), headers=REQUEST_HEADERS)
+        request = Request(quote(url, safe="%/:=&?~#+!$,;'@()*[]"), headers=self.headers)
         try:
             answer = urlopen(request, timeout=self.timeout)
         except HTTPError as error:

@@ -141,7 +141,8 @@ def test_quotes_for_unseen_cars_and_for_odd_requests(spark, sample_dir, awkward_
 
 def test_columns_without_any_value_do_not_stop_training(spark, tiny_dir, tmp_path):
     cars = [pick(car, "car_id", "model_year", "mileage_km", "total_price_yen") for car in read_rows(tiny_dir, "cars")]
-    comparison = models.train_price_models(spark, write_tables(tmp_path, cars=cars)).where("split_name = 'train'")
+    folder = write_tables(tmp_path, cars=cars)
+    comparison = models.train_price_models(spark, folder, also_learn_from=["color"]).where("split_name = 'train'")
     assert [row.r2 > 0 for row in comparison.collect()] == [True] * 4
 
 
