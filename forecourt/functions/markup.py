@@ -14,6 +14,7 @@ page. Comments, scripts and styles hold neither text nor elements. No input rais
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from functools import cache
 from html import unescape
 from itertools import accumulate, chain
 
@@ -176,7 +177,11 @@ def select_html(body: Column, charset: Column, shape: Shape) -> Column:
     """Decode each page body and read `shape` from it. A null body is an empty page."""
 
     def read_pages(bodies: pa.Array, charsets: pa.Array) -> pa.Array:
-        texts = ((raw.as_py() or b"").decode(name.as_py(), "replace") for raw, name in zip(bodies, charsets))
-        return pa.array([shape.read(page, -1, len(page.tags)) for page in map(_Page, texts)], shape.type)
+        @cache  # a list that is polled comes back unchanged many times within a batch
+        def read_page(raw: bytes | None, encoding: str):
+            page = _Page((raw or b"").decode(encoding, "replace"))
+            return shape.read(page, -1, len(page.tags))
+
+        return pa.array(list(map(read_page, bodies.to_pylist(), charsets.to_pylist())), shape.type)
 
     return F.arrow_udf(read_pages, from_arrow_type(shape.type))(body, charset)

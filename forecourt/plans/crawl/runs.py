@@ -42,28 +42,36 @@ def planned_pages(runs: DataFrame) -> DataFrame:
     return pages.selectExpr("run_id", "int(n) AS page_no", "site", url)
 
 
-def unfetched_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
-    """The planned pages that did not land with status 200, each with its `reason` and `http_status`."""
-    landed = pages.select(*PAGE_KEY, "http_status", F.lit(True).alias("has_landed")).distinct()
-    reason = (
-        F.when(F.col("has_landed").isNull(), "missing")
-        .when(F.col("http_status").isNull(), "no_response")
-        .otherwise("http_error")
-    )
-    unfetched = planned_pages(runs).join(landed, PAGE_KEY, "left").where(~fetch_succeeded())
-    return unfetched.select(*PAGE_KEY, "site", "url", reason.alias("reason"), "http_status")
-
-
-def run_stops(unfetched: DataFrame) -> DataFrame:
-    """For each retail run that stopped early: its `stop_page` and the `stop_reason`."""
-    stop = [F.min("page_no").alias("stop_page"), F.min_by("reason", "page_no").alias("stop_reason")]
-    return unfetched.where(is_retail()).groupBy("run_id").agg(*stop)
+def _outcomes(pages: DataFrame) -> DataFrame:
+    """The status and `outcome` of each landed row: ok, no_response or http_error."""
+    outcome = F.when(fetch_succeeded(), "ok").when(F.col("http_status").isNull(), "no_response")
+    return pages.select(*PAGE_KEY, "http_status", outcome.otherwise("http_error").alias("outcome"))
 
 
 def run_extents(runs: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each run with its `site`, `pages_planned` and, if it stopped early, `stop_page` and `stop_reason`."""
-    stops = run_stops(unfetched_pages(runs, pages))
-    return runs.select("run_id", "site", pages_planned().alias("pages_planned")).join(stops, "run_id", "left")
+    """Each run with its `site`, `pages_planned` and, if it stopped early, `stop_page` and `stop_reason`.
+
+    A run can only stop at page 1, at a landed page or right after one, so its plan is never spelled out.
+    """
+    landed_or_next = "stack(2, bigint(page_no), outcome, page_no + 1L, NULL) AS (page_no, outcome)"
+    first_bad_pages = (
+        _outcomes(pages.where("page_no >= 1"))
+        .selectExpr("run_id", landed_or_next)
+        .unionByName(runs.selectExpr("run_id", "1L AS page_no"), allowMissingColumns=True)
+        .groupBy(*PAGE_KEY)
+        .agg(F.coalesce(F.max("outcome"), F.lit("missing")).alias("outcome"))
+        .where("outcome <> 'ok'")
+        .groupBy("run_id")
+        .agg(F.min("page_no").alias("page_no"), F.min_by("outcome", "page_no").alias("outcome"))
+    )
+    has_stopped = is_retail() & (F.col("page_no") <= pages_planned())
+    return runs.join(first_bad_pages, "run_id", "left").select(
+        "run_id",
+        "site",
+        pages_planned().alias("pages_planned"),
+        F.when(has_stopped, F.col("page_no")).cast("int").alias("stop_page"),
+        F.when(has_stopped, F.col("outcome")).alias("stop_reason"),
+    )
 
 
 def within_runs(pages: DataFrame, extents: DataFrame) -> DataFrame:
@@ -90,6 +98,9 @@ def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned pages that failed or never landed; `stops_run` marks those that hold up a retail run."""
     runs, pages = (read_table(spark, data_dir, name) for name in ("crawl_runs", "landed_pages"))
-    unfetched = unfetched_pages(runs, pages)
-    marked = lookup(unfetched, run_stops(unfetched), ["run_id"])
-    return marked.select(*unfetched.columns, F.expr("page_no <=> stop_page AS stops_run"))
+    planned = planned_pages(runs).join(_outcomes(pages).distinct(), PAGE_KEY, "left")
+    unfetched = planned.fillna("missing", ["outcome"]).where("outcome <> 'ok'")
+    marked = lookup(unfetched, run_extents(runs, pages).select("run_id", "stop_page"), ["run_id"])
+    return marked.selectExpr(
+        *PAGE_KEY, "site", "url", "outcome AS reason", "http_status", "page_no <=> stop_page AS stops_run"
+    )

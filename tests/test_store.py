@@ -2,7 +2,7 @@
 
 import csv
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -171,6 +171,20 @@ def test_an_insert_that_failed_after_committing_some_rows_is_completed(spark, ti
     assert_same_rows(jobs.export_cars_sql(spark, tiny_dir), read_rows(tiny_dir, "cars"))
 
 
+def test_the_database_holds_local_times_unshifted_whatever_the_machine_zone(spark, tmp_path):
+    cars = [dict.fromkeys(TABLES["cars"].names) | {"car_id": 1, "updated_at": datetime(2025, 3, 9, 20, 0, 0, 7)}]
+    url, zones = embedded_database(spark), spark._jvm.java.util.TimeZone
+    usual_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        assert_same_rows(jobs.export_cars_sql(spark, write_tables(tmp_path, cars=cars), url=url), cars)
+        as_text = 'SELECT CAST("updated_at" AS VARCHAR(40)) AS stored FROM cars'
+        stored_time = spark.read.format("jdbc").options(url=url, query=as_text).load().first()[0]
+    finally:
+        zones.setDefault(usual_zone)
+    assert stored_time == "2025-03-09 20:00:00.000007"
+
+
 def test_the_whole_store_reaches_the_database(spark, tiny_dir):
     url = embedded_database(spark)
     sizes = dict(jobs.export_store_sql(spark, tiny_dir, url=url).collect())
