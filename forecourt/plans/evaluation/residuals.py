@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.metrics import mae
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordered import equal_tiles
 from forecourt.operators.ranking import top_k
@@ -11,8 +12,8 @@ from forecourt.sources.workspace import materialize
 
 
 def residual_histogram(spark: SparkSession, data_dir: str, *, bin_width_yen: int = 100_000) -> DataFrame:
-    """The distribution of each estimator's residuals, with no tail cut off."""
-    bin_start = F.expr(f"residual_yen - pmod(residual_yen, {bin_width_yen}) AS bin_start_yen")
+    """The distribution of each estimator's residuals, with no tail cut off; beyond 64 bits the bin is null."""
+    bin_start = F.expr(f"try_subtract(residual_yen, pmod(residual_yen, {bin_width_yen})) AS bin_start_yen")
     counted = F.count("*").alias("n_predictions")
     bins = materialize(scored_predictions(spark, data_dir).groupBy("estimator", bin_start).agg(counted))
     totals = bins.groupBy("estimator").agg(F.sum("n_predictions").alias("total"))
@@ -21,14 +22,15 @@ def residual_histogram(spark: SparkSession, data_dir: str, *, bin_width_yen: int
 
 def residuals_by_price_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each estimator's error by tenth of the actual prices: does it overprice cheap cars or dear ones?"""
-    scored = scored_predictions(spark, data_dir).select("estimator", "actual_yen", "prediction_id", "residual_yen")
+    scored = scored_predictions(spark, data_dir).select("estimator", "actual_yen", "prediction_id", "predicted_yen")
+    actual, predicted = F.col("actual_yen"), F.col("predicted_yen")
     tiled = equal_tiles(materialize(scored), ["estimator"], ["actual_yen", "prediction_id"], 10, "decile")
     return tiled.groupBy("estimator", "decile").agg(
         F.count("*").alias("n_predictions"),
         F.min("actual_yen").alias("min_actual_yen"),
         F.max("actual_yen").alias("max_actual_yen"),
-        F.avg("residual_yen").alias("mean_residual_yen"),
-        F.avg(F.abs("residual_yen")).alias("mae"),
+        F.avg(actual.cast("double") - predicted).alias("mean_residual_yen"),
+        mae(actual, predicted),
     )
 
 

@@ -21,7 +21,7 @@ def _with_actuals(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     prices = read_plausible_prices(spark, data_dir)
     prices = prices.selectExpr("car_id", "observed_at", "price_id", "total_price_yen AS actual_yen")
     paired = as_of_join(predictions, prices, "car_id", "predicted_at", ["observed_at", "price_id"])
-    return paired.withColumn("residual_yen", F.col("actual_yen") - F.col("predicted_yen"))
+    return paired.withColumn("residual_yen", F.try_subtract("actual_yen", "predicted_yen"))
 
 
 def scored_predictions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

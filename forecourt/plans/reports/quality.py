@@ -1,5 +1,7 @@
 """Is the cars table fit for use? Pass-or-fail gates, and a profile of every column."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -12,6 +14,8 @@ from forecourt.sources.schemas import CAR_FIELDS
 from forecourt.sources.tables import read_table
 from forecourt.sources.workspace import output_dir
 
+log = logging.getLogger(__name__)
+
 NUMERIC_FIELDS = [name for name, kind in CAR_FIELDS.items() if isinstance(kind, NumericType)]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -43,7 +47,10 @@ def check_cars(cars: DataFrame) -> DataFrame:
 def quality_gates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the stored cars for volume, completeness, plausibility and duplicates, and write the verdicts."""
     verdicts = check_cars(read_table(spark, data_dir, "cars"))
-    return write_table(verdicts, f"{output_dir(spark, out_dir)}/reports/quality_gates")
+    verdicts = write_table(verdicts, f"{output_dir(spark, out_dir)}/reports/quality_gates")
+    if failed := [row.check_name for row in verdicts.collect() if not row.passed]:
+        log.warning("gates not passed: %s", ", ".join(failed))
+    return verdicts
 
 
 def _summary(name: str) -> str:

@@ -146,10 +146,13 @@ def pages_to_valuations(
     that finished.
     """
     stages = _Stages(spark, data_dir, output_dir(spark, out_dir), estimator, seed)
+    source = {"data_dir": files.qualified(spark, str(data_dir))}
     for stage in (stages.ingest, stages.clean, stages.train, stages.value, stages.report, stages.store):
         marker = f"{stages.out_dir}/_finished/{stage.__name__}.json"
         if not files.exists(spark, marker):
             log.info("stage %s", stage.__name__)
             stage()
-            files.publish_json(spark, marker, {"data_dir": str(data_dir)})
+            files.publish_json(spark, marker, source)
+        elif files.read_json(spark, marker) != source:
+            raise ValueError(f"{stages.out_dir} holds the results of another data folder")
     return stages.written("valuations").drop("scraped_at")

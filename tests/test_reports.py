@@ -1,11 +1,11 @@
-"""The approximate reports stay within their stated error."""
+"""The approximate reports stay within their stated error, and no value is too absurd to report on."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from statistics import fmean
 
-from forecourt.plans import reports
-from tests.support.tables import defined, final_plan, read_rows
+from forecourt.plans import evaluation, reports
+from tests.support.tables import defined, final_plan, read_rows, write_tables
 
 
 def test_price_quantiles_are_within_a_percent_of_their_rank(spark, data_dir):
@@ -38,3 +38,12 @@ def test_cars_on_offer_are_within_five_percent(spark, data_dir):
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     plan = final_plan(reports.price_rollup_by_maker_year(spark, tiny_dir))
     assert "PushedFilters: [IsNotNull(total_price_yen)" in plan and "title" not in plan
+
+
+def test_a_residual_beyond_64_bits_fails_no_report(spark, tmp_path):
+    day = datetime(2025, 1, 1)
+    price = {"price_id": 1, "car_id": 1, "observed_at": day, "total_price_yen": 5}
+    prediction = {"prediction_id": 1, "car_id": 1, "estimator": "x", "predicted_at": day, "predicted_yen": -(2**63)}
+    folder = write_tables(tmp_path, prices=[price], predictions=[prediction])
+    assert evaluation.residual_histogram(spark, folder).collect() == [("x", None, 1, 1.0)]
+    assert evaluation.residuals_by_price_decile(spark, folder).first().mae == 2.0**63
