@@ -38,10 +38,23 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
+def _finish_replacement(spark: SparkSession, schema: StructType, path: str, partition_by: Sequence[str]) -> None:
+    """Put staged partitions in place, unless none are pending. Safe to repeat."""
+    journal = f"{path}_staged/pending.json"
+    if files.exists(spark, journal) and (pending := files.read_json(spark, journal)):
+        staged = read_parquet(spark, schema, f"{path}_staged/rows")
+        for emptied in pending["emptied"]:
+            write_table(staged.drop(*partition_by).where(F.lit(False)), f"{path}/{emptied}")
+        replace_partitions(staged, path, partition_by)
+        files.write_json(spark, journal, None)
+
+
 def replace_rows(rows: DataFrame, path: str, partition_by: Sequence[str], owners: DataFrame) -> DataFrame:
     """Put `rows` in place of all stored rows that match a row of `owners`, and return the whole table.
 
     Only partitions that gain or lose rows are rewritten. Their values must be plain words or dates.
+    Swapping partitions is not atomic, and they also hold other owners' rows. So their new content is staged
+    beside the table first, and a swap that was cut short is finished by the next call.
     """
     spark = rows.sparkSession
     if not files.exists(spark, path):
@@ -52,10 +65,11 @@ def replace_rows(rows: DataFrame, path: str, partition_by: Sequence[str], owners
     def folders_of(table: DataFrame) -> set[str]:
         return {row[0] for row in table.select(folder).distinct().collect()}
 
+    _finish_replacement(spark, rows.schema, path, partition_by)
     rows, stored = materialize(rows), read_parquet(spark, rows.schema, path)
     touched = folders_of(rows.unionByName(lookup(stored, owners, owners.columns, "left_semi")))
     others = lookup(stored.where(folder.isin(list(touched))), owners, owners.columns, "left_anti")
-    merged = rows.unionByName(materialize(others))
-    for emptied in touched - folders_of(merged):
-        write_table(merged.drop(*partition_by).where(F.lit(False)), f"{path}/{emptied}")
-    return replace_partitions(merged, path, partition_by)
+    staged = write_table(rows.unionByName(others), f"{path}_staged/rows")
+    files.write_json(spark, f"{path}_staged/pending.json", {"emptied": sorted(touched - folders_of(staged))})
+    _finish_replacement(spark, rows.schema, path, partition_by)
+    return read_parquet(spark, rows.schema, path)

@@ -73,7 +73,7 @@ def stream_price_changes(
         timeline = arrived.where(F.col("batch_id") == batch_id)
         if batch_id:
             context = _context(timeline, arrived.where(is_earlier), steps.revisions().where(is_earlier))
-            timeline = timeline.unionByName(write_table(context, f"{out_dir}/_price_context"))
+            timeline = timeline.unionByName(write_table(context, f"{out_dir}/price_context"))
         steps.revise(_revised_steps(timeline, batch_id), batch_id)
 
     prices = read_stream(spark, data_dir, "prices", files_per_batch)
