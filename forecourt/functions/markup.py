@@ -16,6 +16,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from functools import cache
 from html import unescape
+from html.entities import html5
 from itertools import accumulate, chain
 
 import pyarrow as pa
@@ -36,29 +37,53 @@ _MARKUP = re.compile(
             | [/!?][^>]*+>? ))""",
     re.DOTALL | re.VERBOSE,
 )
-_TAG = re.compile(r"<(/?)(?!(?:script|style)[\s/>])([a-z][^\s/>]*)", re.IGNORECASE)
+_TAG = re.compile(r"</?(?!(?:script|style)[\s/>])([a-z][^\s/>]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_REFERENCE = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
 
 
-def _resolve_entities(text: str) -> str:
+def split_markup(html: str) -> list[str]:
+    """Texts and markup in turn, starting and ending with a text. A comment, script or style is one item."""
+    return _MARKUP.split(html)
+
+
+def tag_name(markup: str) -> str | None:
+    """The lower-case name of a whole start or end tag; None for any other markup."""
+    match = _TAG.match(markup)
+    return match[1].lower() if match and markup.endswith(">") else None
+
+
+def closes_itself(tag: str) -> bool:
+    """The tag ends in a slash that is not part of an unquoted value, as it is in `<a href=/cars/>`."""
+    return tag.endswith("/>") and max(match.end() for match in _ATTRIBUTE.finditer(tag)) < len(tag) - 1
+
+
+def resolve_entities(text: str) -> str:
+    """The text with its character references replaced by their characters."""
     try:
         return unescape(text)
     except ValueError:  # a character number of thousands of digits, which is as invalid as 0
         return unescape(re.sub("&#[0-9]{100,}", "&#0", text))
 
 
-def _attribute(tag: str, name: str) -> str | None:
-    found = (values for key, *values in _ATTRIBUTE.findall(tag)[1:] if key.lower() == name)
-    return next((_resolve_entities("".join(values)) for values in found), None)
+def _resolve_in_value(reference: re.Match) -> str:
+    """In a value, a name that runs on into letters, digits or `=` is plain text, as in `?a=1&copy=2`."""
+    return html5.get(reference[1], reference[0]) if reference[1] else resolve_entities(reference[0])
+
+
+def attributes(tag: str) -> dict[str, str]:
+    """The values of a start tag by lower-case name. Of a repeated name the first counts."""
+    pairs = reversed(_ATTRIBUTE.findall(tag)[1:])
+    return {name.lower(): _REFERENCE.sub(_resolve_in_value, "".join(values)) for name, *values in pairs}
 
 
 class _Page:
     """A page as flat lists. An element is the position of its start tag; -1 is the page itself."""
 
     def __init__(self, html: str):
-        parts = _MARKUP.split(html)
+        parts = split_markup(html)
         self.tags = parts[1::2]
-        self.pieces = [text and _resolve_entities(text).strip(WHITE_SPACE) for text in parts[2::2]]
+        self.pieces = [text and resolve_entities(text).strip(WHITE_SPACE) for text in parts[2::2]]
         self.ends = ends = [len(self.tags)] * (len(self.tags) + 1)
         self.parents = parents = [-1] * len(self.tags)
         self._selected: dict[str, list[int]] = {}
@@ -67,11 +92,11 @@ class _Page:
         self._starts: list[tuple[set[str], list[int]]] = []
         roles, open_by_name = {}, defaultdict(list)
         for tag in set(self.tags):
-            if tag.endswith(">") and (match := _TAG.match(tag)):
-                name, places = match[2].lower(), None if match[1] else []
-                roles[tag] = (open_by_name[name], places, name in VOID_TAGS or tag.endswith("/>"))
+            if name := tag_name(tag):
+                places = None if tag.startswith("</") else []
+                roles[tag] = (open_by_name[name], places, name in VOID_TAGS or closes_itself(tag))
                 if places is not None:
-                    classes = (_attribute(tag, "class") or "").split()
+                    classes = attributes(tag).get("class", "").split()
                     self._starts.append(({name, *(f".{each}" for each in classes)}, places))
 
         innermost = -1
@@ -140,7 +165,7 @@ class Attribute:
         self.name = name
 
     def read(self, page: _Page, start: int, end: int) -> str | None:
-        return _attribute(page.tags[start], self.name)
+        return attributes(page.tags[start]).get(self.name)
 
 
 class Fields:
