@@ -18,7 +18,8 @@ from forecourt.sources import files
 from forecourt.sources.parquet import write_table
 
 _SUBJECTS = (crawl, cleaning, matching, features, models, evaluation, store, reports, valuations, streaming)
-JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(each, name) for each in _SUBJECTS for name in each.__all__}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+JOBS: Jobs = {name: getattr(each, name) for each in _SUBJECTS for name in each.__all__}
 
 
 def iso_date(text: str) -> date:
@@ -50,11 +51,11 @@ def _option_settings(annotation: object) -> dict | None:
     return {"type": _READERS[annotation]} if annotation in _READERS else None
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, program: str = "forecourt") -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="forecourt", description="Used-car market data jobs on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", required=True, help="folder with the input tables, or a store")
@@ -71,9 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "forecourt") -> None:
     """Run the job that the arguments name, save its rows if there is an output folder, and print some."""
-    parser = build_parser()
+    parser = build_parser(jobs, program)
     options = vars(parser.parse_args(arguments))
     name, data_dir, out_dir, master, n_shown = (options.pop(key) for key in ("job", "data", "out", "master", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -82,9 +83,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(master)
     if not files.exists(spark, data_dir):
         parser.error(f"there is no data folder {data_dir}")
-    if "out_dir" in inspect.signature(JOBS[name]).parameters:
+    if "out_dir" in inspect.signature(jobs[name]).parameters:
         options["out_dir"] = out_dir
-    result = JOBS[name](spark, data_dir, **options)
+    result = jobs[name](spark, data_dir, **options)
     if out_dir:
         result = write_table(result, f"{out_dir}/results/{name}")
     result.show(n_shown, truncate=40)
