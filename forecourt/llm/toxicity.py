@@ -11,11 +11,10 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from forecourt.sources.workspace import materialize
 
 N_FOLDS = 5
 TOKEN_COST = 0.1
+STEM_LENGTH = 5  # a word without log-odds of its own takes those of its first letters
 FLAT_PRIOR = 0.5  # pseudo-counts of every token, shared between the classes by their size
 INFORMATIVE_PRIOR = 0.001  # further pseudo-counts per document that holds the token
 MIN_G_STATISTIC = 10.83  # p < 0.001; a token with less evidence has log-odds 0
@@ -66,9 +66,16 @@ def _tokens(text: str) -> list[str]:
     return " ".join(_TOKEN.findall(text)).casefold().split()
 
 
+def _tokens_and_stems(text: str) -> list[str]:
+    tokens = _tokens(text)
+    return list(dict.fromkeys(tokens + [f"{token[:STEM_LENGTH]}-" for token in tokens]))
+
+
 def _scan(text: str, log_odds: Mapping[str, float]) -> tuple[int, list[tuple[int, int, float]]]:
-    """The number of tokens, and the maximal segments with their places in characters."""
-    scores = np.fromiter(map(log_odds.get, _tokens(text), repeat(0.0)), float) - TOKEN_COST
+    """The number of tokens, and the maximal segments with their places in characters. A stutter counts once."""
+    steps, find = pairwise(["", *_tokens(text)]), log_odds.get
+    own = [0 if token == last else find(token) or find(f"{token[:STEM_LENGTH]}-", 0) for last, token in steps]
+    scores = np.array(own, float) - TOKEN_COST
     segments = maximal_segments(scores)
     spans = np.fromiter(map(re.Match.span, _TOKEN.finditer(text)), (int, 2), segments[-1][1] if segments else 0)
     return len(scores), [(spans[first, 0], spans[end - 1, 1], score) for first, end, score in segments]
@@ -173,7 +180,7 @@ def fit_toxicity(
     on scans of each fold with the log-odds of the others. Without toxic examples, it finds nothing toxic.
     """
     least_shingle = text_function(lambda: lambda text: min(shingle_set(text.encode(), 3)[:1], default=0), "long")
-    distinct_tokens = text_function(lambda: lambda text: list(dict.fromkeys(_tokens(text))), "array<string>")
+    distinct_tokens = text_function(lambda: _tokens_and_stems, "array<string>")
     sample = labelled_sample(docs, labels, label, max_training_rows).withColumn("family", least_shingle("text"))
     originals = keep_first(sample, ["family", "label"], ["doc_id"])
     fold = F.pmod("family", F.lit(N_FOLDS)).alias("fold")
@@ -183,7 +190,7 @@ def fit_toxicity(
     scan_unseen = text_function(lambda: lambda row: _scan(row["text"], held_out[row["fold"]]), _SCAN)
     scans = materialize(examples.select("label", scan_unseen(F.struct("text", "fold")).alias("scan")))
     extremes = _fit_extremes(scans.where("label = 0"))
-    rated: pa.Table = scans.select(_evidence(extremes.passages(F.col("scan"))).alias("evidence"), "label").toArrow()
+    rated = scans.select(_evidence(extremes.passages(F.col("scan"))).alias("evidence"), "label").toArrow()
     rated = rated.sort_by([("evidence", "ascending"), ("label", "ascending")])
     return ToxicityModel(log_odds, extremes, *_fit_curve(*(column.to_numpy() for column in rated.columns)))
 
