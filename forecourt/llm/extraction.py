@@ -21,7 +21,8 @@ from forecourt.llm.frames import plain_text, with_fields
 from forecourt.sources.workspace import enable_checkpoints, materialize
 
 PAGES_AT_ONCE = 64
-NODES_PER_PARTITION = 25_000
+NODES_PER_PARTITION = 20_000
+BOOSTING = {"stepSize": 0.4, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.5"}
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit_extractor(
-    labelled_pages: DataFrame, *, html: str = "html", n_trees: int = 12, depth: int = 7, seed: int = 0
+    labelled_pages: DataFrame, *, html: str = "html", n_trees: int = 16, depth: int = 7, seed: int = 0
 ) -> BoostedTrees:
     """Learn from all nodes of pages whose main text is marked by the attribute `data-main="1"`.
 
@@ -106,7 +107,7 @@ def fit_extractor(
     lot = F.xxhash64("features", "label")
     arranged = nodes.repartition(-(-n_nodes // NODES_PER_PARTITION), lot).sortWithinPartitions(lot)
     enable_checkpoints(nodes.sparkSession)
-    boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=seed)
+    boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, seed=seed, **BOOSTING)
     return BoostedTrees.of(boosting.fit(arranged.withColumn("features", array_to_vector("features"))))
 
 

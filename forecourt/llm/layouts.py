@@ -22,7 +22,8 @@ class _Layout:
 
     def __init__(self, words: list[str], seed: int):
         self.words, self.random = words if len(words) >= len(_FILLER) else _FILLER, random.Random(seed)
-        self.uses_tags, self.uses_names = self.random.choices([(1, 1), (0, 1), (0, 0)], [5, 3, 2])[0]
+        self.uses_tags, self.uses_names = self.random.choices([(1, 1), (1, 0), (0, 1), (0, 0)], [4, 1, 3, 2])[0]
+        self.in_article = False
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -41,7 +42,8 @@ class _Layout:
         """An element that shows its purpose in the manner of this page."""
         name = tag if tag and self.uses_tags and self.chance(0.9) else self.random.choice(["div"] * 4 + ["section"])
         is_named = mark and self.uses_names and (name != tag or self.chance(0.4))
-        words = [self.random.choice(WORD_MARKS[mark].split())] if is_named else []
+        is_telling = self.in_article or self.chance(0.85)  # otherwise the name is one that no list holds
+        words = [self.random.choice(WORD_MARKS[mark].split())] if is_named and is_telling else []
         if words and self.chance(0.15):
             words.append(self.random.choice(WORD_MARKS[Mark.MAIN_WORD].split()))
         return f'<{name} class="{"-".join(words)}"{label}>{inner}</{name}>'
@@ -108,6 +110,7 @@ class _Layout:
         return self.random.choice(kinds)()
 
     def article(self) -> str:
+        self.in_article = True
         pattern = self.random.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br><br>"])
         intruders = (self.notice, self.sidebar, self.form) if self.uses_names else (self.form, self.menu)
 
@@ -116,6 +119,8 @@ class _Layout:
             return pattern.format(self.paragraph()) + extras
 
         body = self.several(block, 1, 2) if self.uses_names and self.chance(0.3) else self.several(block, 3, 10)
+        if self.chance(0.06):
+            body += self.several(lambda: pattern.format(self.paragraph()), 20, 120)
         if self.chance(0.15):
             body = self.box(body) + self.several(lambda: self.box(self.heading() + self.several(block, 1, 3)), 1, 3)
         if self.chance(0.3):
@@ -124,9 +129,20 @@ class _Layout:
         if self.chance(0.15):
             title = self.box(title, Mark.HEADER_WORD, "header")
         closing = self.some(self.menu, self.footer, self.comments, probability=0.15 * self.uses_names)
+        self.in_article = False
+        if self.chance(0.06):  # a plain inline element is no node, so these blocks lie beside the frame
+            return f"<span{_MAIN}>{title}{body}{closing}</span>"
         return self.box(title + body + closing, Mark.MAIN_WORD, "article", _MAIN)
 
+    def fragment(self) -> str:
+        """A page that is all text, or all frame."""
+        pattern = self.random.choice(["<p>{}</p>", "<div>{}</div>", "{} "])
+        text = f"<span{_MAIN}>{self.several(lambda: pattern.format(self.paragraph()), 1, 2)}</span>"
+        return self.random.choice([text, f"<body>{text}</body>", self.article(), self.menu() + self.some(self.form)])
+
     def page(self) -> str:
+        if self.chance(0.1):
+            return self.fragment()
         middle = self.some(self.menu, self.sidebar, probability=0.15) + self.article()
         middle += self.some(self.comments, self.sidebar, self.form, self.notice, probability=0.25)
         if self.chance(0.4):
