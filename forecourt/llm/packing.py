@@ -12,11 +12,11 @@ from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.llm.frames import unused_name
 from forecourt.sources.workspace import materialize
 
 Bin = list[int]  # the lengths of its pieces
@@ -121,8 +121,8 @@ def improve_by_swaps(bins: list[Bin], capacity: int) -> list[Bin]:
     return [lengths for lengths in bins if lengths]
 
 
-def _places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and offset of every piece. Pieces of equal length are interchangeable."""
+def _places(lengths: np.ndarray, rows: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bin and offset of every piece. Pieces of equal length fill their places in the order of `rows`."""
     if lengths.max() > capacity:
         raise ValueError(f"a piece of {lengths.max()} tokens does not fit into a sequence of {capacity}")
     bins = improve_by_swaps(best_fit_decreasing(lengths.tolist(), capacity), capacity)
@@ -132,7 +132,7 @@ def _places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]
         for length, offset in zip(held, accumulate(held, initial=0))
     )
     places = np.empty((len(lengths), 3), np.int64)
-    places[np.argsort(lengths, kind="stable")] = slots
+    places[np.lexsort((rows, lengths))] = slots
     return places[:, 1], places[:, 2]
 
 
@@ -145,18 +145,17 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, shard_size: int = 81
     packings are told apart by the order of the input.
     """
     pieces = pieces.drop("sequence_id", "offset").where(F.col("length") > 0)
-    row = unused_name(pieces, "row")
-    numbered = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
+    numbered = materialize(pieces.select(F.struct("*"), F.monotonically_increasing_id()).toDF("piece", "row"))
     n_shards = -(-numbered.count() // shard_size) or 1
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        order = np.argsort(shard[row].to_numpy())
-        bins, offsets = (each[np.argsort(order)] for each in _places(shard["length"].to_numpy()[order], capacity))
-        placed = shard.drop_columns(row).append_column("sequence_id", pa.array(bins * n_shards + key[0].as_py()))
-        return placed.append_column("offset", pa.array(offsets))
+        lengths, rows = pc.struct_field(shard["piece"], "length").to_numpy(), shard["row"].to_numpy()
+        bins, offsets = _places(lengths, rows, capacity)
+        return pa.table({"piece": shard["piece"], "sequence_id": bins * n_shards + key[0].as_py(), "offset": offsets})
 
-    schema = StructType([*numbered.drop(row).schema, *StructType.fromDDL("sequence_id long, offset long")])
-    return numbered.groupBy(F.pmod(F.xxhash64(row), F.lit(n_shards))).applyInArrow(pack_shard, schema)
+    schema = StructType([numbered.schema["piece"], *StructType.fromDDL("sequence_id long, offset long")])
+    placed = numbered.groupBy(F.pmod(F.xxhash64("row"), F.lit(n_shards))).applyInArrow(pack_shard, schema)
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

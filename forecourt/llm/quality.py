@@ -94,7 +94,7 @@ def _train(bags: list[np.ndarray], labels: np.ndarray, n_steps: int, seed: int)
     centre = np.mean([bag.mean(axis=0, dtype=float) for bag in bags], axis=0)
     means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step in range(1, n_steps + 1):
-        drawn = random.integers(len(bags), size=BAGS_PER_STEP)
+        drawn = random.integers(len(bags), size=min(BAGS_PER_STEP, len(bags)))
         batch = [bags[number] for number in drawn]
         slopes = gradients(weights, np.concatenate(batch) - centre, np.array(list(map(len, batch))), labels[drawn])
         rate = LEARNING_RATE * (1 - (step - 1) / n_steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
@@ -127,7 +127,8 @@ def fit_quality(
 
     Executors describe the passages, and the network is fitted to their descriptions in this process. The sample
     holds at most `max_training_rows` whole documents with `max_training_passages` passages in all, 35 MB by
-    default. Blank texts teach nothing; without any example, every text scores 0.5.
+    default, and none that would fill a tenth of it alone. Blank texts teach nothing; without any example, every
+    other text scores 0.5.
     """
 
     def prepare():
@@ -139,7 +140,7 @@ def fit_quality(
     described = sample.select("doc_id", "label", n_passages.alias("n"), text_function(prepare, "binary")("text"))
     in_turn = Window.orderBy(F.xxhash64("doc_id"), "doc_id")  # over the bounded sample only
     counted = described.toDF("doc_id", "label", "n", "bag").withColumn("n", F.sum("n").over(in_turn))
-    examples = sorted((row for row in counted.where(F.col("n") <= max_training_passages).collect() if row.bag))
+    examples = sorted(row for row in counted.where(F.col("n") <= max_training_passages).collect() if row.bag)
     bags = [np.frombuffer(row.bag, np.float16).reshape(-1, N_FEATURES) for row in examples]
     return QualityModel(_train(bags, np.array([row.label for row in examples]), n_steps, seed))
 

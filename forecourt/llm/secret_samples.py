@@ -32,7 +32,7 @@ def _one_of(seed: Column, purpose: str, choices: list[Column]) -> Column:
 
 
 def _identifier(words: Column) -> Column:
-    """The words joined in one of the usual styles, sometimes with a number, a version or a date."""
+    """The words joined in one of the usual styles, at times with a number, version, date or filler."""
     capitalised = F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
     styles = [
         *(F.array_join(words, separator) for separator in ("", "_", "-", "/")),
@@ -42,7 +42,8 @@ def _identifier(words: Column) -> Column:
     ]
     number = _draw(words, "number", 100).cast("string")
     day = F.date_add(F.lit("2000-01-01").cast("date"), _draw(words, "day", 11_000)).cast("string")
-    endings = [number, F.concat(F.lit("_v"), number), F.concat(F.lit("-"), day), *[F.lit("")] * 9]
+    filler = F.repeat(_one_of(words, "filler", [F.lit(character) for character in "xXA0-_"]), 8)
+    endings = [number, F.concat(F.lit("_v"), number), F.concat(F.lit("-"), day), filler, *[F.lit("")] * 9]
     return F.concat(_one_of(words, "style", styles), _one_of(words, "ending", endings))
 
 
