@@ -1,7 +1,10 @@
 """Turning documents into pieces of token ids that each fit into one training sequence."""
 
 import json
+import os
+import string
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -15,35 +18,55 @@ from forecourt.llm.frames import plain_text
 from forecourt.llm.vocabularies import broadcast_vocabulary
 
 PIECE_COLUMNS = "piece int, start long, length long, ids binary"
-WORDS_PER_CALL = 512
+WORDS_PER_CALL = 256
 DOCUMENTS_AT_ONCE = 256
 
-# By byte value: the character that ends in this byte is certainly no white space.
-_ENDS_NO_SPACE = ~np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+_SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+# By pair of byte values: no token reaches from the first to the second, whatever stands around them.
+_SEPARATES = np.zeros((256, 256), bool)
+_SEPARATES[np.ix_(np.setdiff1d(range(256), _SPACE_ENDINGS), list(b" \n"))] = True
+_SEPARATES[np.ix_(list(string.ascii_letters.encode()), list((string.punctuation + string.digits).encode()))] = True
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)])
 
 
-def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the white space before it, and the number of each text's first word."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text starts, with the end last."""
+    _, offsets, data = texts.cast(pa.large_string()).buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    octets = np.frombuffer(data or b"", np.uint8)[: bounds[-1]]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _texts_between(octets: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(octets)])
+
+
+def _split_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the white space before it, and the number of each text's first word."""
+    octets, bounds = _bytes_of(texts)
     is_cut = np.zeros(len(octets) + 1, bool)
-    is_cut[1:-1] = ((octets[1:] == ord(" ")) | (octets[1:] == ord("\n"))) & _ENDS_NO_SPACE[octets[:-1]]
+    is_cut[1:-1] = _SEPARATES[octets[:-1], octets[1:]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
-    return words, np.searchsorted(cuts, bounds)
+    return _texts_between(octets, cuts), np.searchsorted(cuts, bounds)
+
+
+def _run_together(words: pa.Array) -> list[str]:
+    """The words in longer texts, joined only where that changes no token. Fewer calls encode them faster."""
+    octets, bounds = _bytes_of(words)
+    is_cut = np.ones(len(bounds), bool)
+    is_cut[1:-1] = ~_SEPARATES[octets[bounds[1:-1] - 1], octets[bounds[1:-1]]]
+    is_cut[::WORDS_PER_CALL] = True
+    return _texts_between(octets, bounds[is_cut]).to_pylist()
 
 
 class _WordEncoder:
     """Encodes each distinct word of a batch once. No byte-level token reaches over the end of a word."""
 
     def __init__(self, definition: str, end_id: int):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
@@ -53,15 +76,15 @@ class _WordEncoder:
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        calls = (words[start : start + WORDS_PER_CALL].to_pylist() for start in range(0, len(words), WORDS_PER_CALL))
-        encoded = (self.tokenizer.encode(each, is_pretokenized=True, add_special_tokens=False).ids for each in calls)
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = (encode([text])[0].ids for text in _run_together(words))
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         firsts = np.searchsorted(_offsets(self.token_bytes[ids]), _offsets(pc.binary_length(words).to_numpy()))
         return pa.LargeListArray.from_arrays(firsts, ids)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For every `DOCUMENTS_AT_ONCE` texts: all their ids, each text closed by the end id, and their counts."""
-        words, first_words = _split_before_spaces(texts)
+        words, first_words = _split_into_words(texts)
         words = words.dictionary_encode()
         ids_by_word = self._encode_words(words.dictionary)
         for first in range(0, len(texts), DOCUMENTS_AT_ONCE):
