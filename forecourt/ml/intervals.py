@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.quantiles import column_quantiles
+from forecourt.sources.workspace import materialize
 
 DEFAULT_COVERAGE = 0.9
 
 
 def calibrate(held_out: DataFrame, log_price: Column, predicted: Column, coverage: float) -> float | None:
     """The margin on the log scale within which that share of held-out prices lies; None without any."""
-    errors = held_out.select(F.abs(log_price - predicted).alias("error"))
+    errors = materialize(held_out.select(F.abs(log_price - predicted).alias("error")))
     return column_quantiles(errors, ["error"], coverage).get("error")
 
 

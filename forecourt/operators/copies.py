@@ -6,6 +6,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.operators.joins import broadcast_if_few, lookup
+from forecourt.sources.workspace import materialize
 
 
 def _thin(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
@@ -27,3 +31,17 @@ def drop_copies(rows: DataFrame, keys: Sequence[str], within_watermark_of: tuple
         if within_watermark_of:
             return rows.withWatermark(*within_watermark_of).dropDuplicatesWithinWatermark(list(keys))
     return rows.dropDuplicates(list(keys))
+
+
+def drop_copies_in_place(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per value of `keys` of a Parquet scan whose rows are too large to shuffle.
+
+    The keys alone tell which are repeated and where their first row lies. Unless very many are, that list is
+    broadcast and no row moves.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index"))
+    placed = scan.withColumn("_place", place)
+    counted = placed.groupBy(*keys).agg(F.min("_place").alias("_first"), F.count("*").alias("_n_rows"))
+    repeated = materialize(counted.where("_n_rows > 1").drop("_n_rows"))
+    marked = lookup(placed, broadcast_if_few(repeated), keys)
+    return marked.where("_first IS NULL OR _first = _place").select(*scan.columns)

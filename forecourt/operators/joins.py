@@ -12,6 +12,12 @@ from forecourt.operators.ranking import keep_first
 from forecourt.session import small_table
 
 MAX_NAMES_IN_PATTERN = 1_000
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a table of keys for broadcast if a count shows that it is small. The count must be cheap."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

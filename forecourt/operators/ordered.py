@@ -20,11 +20,23 @@ from forecourt.session import shuffle_partitions
 from forecourt.sources.workspace import materialize
 
 CUTS_PER_PARTITION = 16
-MAX_CUTS = 50_000
+MAX_CUTS = 32_000
 
 Aggregate = Callable[[str], Column]
 
 
+def _draw(rows: DataFrame, n_rows: int) -> DataFrame:
+    """About `n_rows` rows at random, in one pass and without counting them first.
+
+    The rows with the lowest lots win. Of the first i rows of a partition, only those whose lot is below
+    quota / i stand a chance, so that a task passes on few rows however many it reads.
+    """
+    quota = 4 * n_rows / max(rows.rdd.getNumPartitions(), 1) + 8
+    number = F.monotonically_increasing_id() % 2**33 + 1
+    hopeful = rows.withColumn("_lot", F.rand(0)).where(F.col("_lot") * number < quota)
+    return hopeful.orderBy("_lot").limit(n_rows).drop("_lot")
+
+
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `_is_large` and `_slice`, which in large groups never falls along `order` and is otherwise null.
 
@@ -35,8 +47,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     n_cuts = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
     group = f"xxhash64({', '.join(['0', *keys])})"
     positions = rows.selectExpr(f"{group} AS _group", *order)
-    share = n_cuts / max(rows.count(), n_cuts)
-    drawn = positions.sample(share, seed=0).orderBy(*positions.columns).take(2 * n_cuts)
+    drawn = _draw(positions, n_cuts).orderBy(*positions.columns).take(n_cuts)
 
     large = {each for each, times in Counter(row[0] for row in drawn).items() if times > 1}
     cuts = [row.asDict() for row in drawn if row[0] in large]

@@ -1,27 +1,35 @@
 """Exact quantiles per group, without gathering a group's values in one task as `percentile` does."""
 
+import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 
 BUCKETS_PER_DOUBLING = 256
+COARSE_BUCKETS_PER_DOUBLING = 16
+BUCKETS_PER_REFINEMENT = 4096
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], weight: Column | None = None
 ) -> DataFrame:
     """Per group with a non-null value: `n_values` and the named quantiles, linearly interpolated.
 
     Values are counted, and the counts summed into narrow buckets on a log scale. The running total of
-    the buckets shows which one or two hold a quantile, and only their distinct values are sorted.
+    the buckets shows which one or two hold a quantile, and only their distinct values are sorted. That
+    suits whole amounts: a bucket spans 0.3 percent of a price. For continuous values, use `column_quantiles`.
+    A row stands for `weight` values, by default one.
     """
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast("double").alias("_value"))
-        .agg(F.count("*").alias("_count"))
+        .agg((F.count("*") if weight is None else F.sum(weight)).alias("_count"))
         .selectExpr("*", f"floor(sign(_value) * log2(1 + abs(_value)) * {BUCKETS_PER_DOUBLING}) AS _bucket")
     )
     places = {name: f"((n_values - 1) * {quantile}D)" for name, quantile in quantiles.items()}
@@ -57,9 +65,52 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, co
     return exact_quantiles(rows, keys, value, {name: 0.5}).withColumnRenamed("n_values", count)
 
 
+@dataclass(frozen=True)
+class _Range:
+    """The values from `low` to `high` hold the quantile at the fractional `place` among themselves."""
+
+    low: float
+    high: float
+    place: float
+
+    def bucket(self, value: Column) -> Column:
+        scale = 0.5 if math.isinf(self.high - self.low) else 1.0
+        share = (value * scale - self.low * scale) / (self.high * scale - self.low * scale)
+        return F.when(value.between(self.low, self.high), F.floor(share * BUCKETS_PER_REFINEMENT))
+
+
+def _narrowed(buckets: Sequence[Row], place: float) -> _Range | float:
+    """The quantile if the buckets' counts and extremes settle it, or else the one bucket that holds it."""
+    starts = list(accumulate((bucket.n for bucket in buckets), initial=0))
+    first, second = (bisect_right(starts, rank) - 1 for rank in (math.floor(place), math.ceil(place)))
+    if first != second:
+        return buckets[first].high + (buckets[second].low - buckets[first].high) * (place - math.floor(place))
+    low, high = buckets[first].low, buckets[first].high
+    return low if low == high else _Range(low, high, place - starts[first])
+
+
 def column_quantiles(rows: DataFrame, columns: Sequence[str], quantile: float) -> dict[str, float]:
-    """The exact quantile of each of a few numeric columns; a column without values is left out."""
-    numbers = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns))
-    values = numbers.unpivot([], list(columns), "name", "value")
-    found = exact_quantiles(values, ["name"], "value", {"quantile": quantile})
-    return {row.name: row.quantile for row in found.collect()}
+    """The exact quantile of the finite values of each of a few columns; a column without any is left out.
+
+    Nothing is sorted. Each pass counts the values in a fixed number of buckets, first on a log scale and then
+    within the bucket that holds the quantile. Two passes do for thousands of rows, and four for a trillion.
+    """
+
+    def bucket(name: str, within: _Range | None) -> Column:
+        value = F.col(name).cast("double")
+        magnitude = F.coalesce(F.floor((F.log2(F.abs(value)) + 1100) * COARSE_BUCKETS_PER_DOUBLING), F.lit(0))
+        coarse = F.when(F.abs(value) < math.inf, F.signum(value).cast("long") * magnitude)
+        number = within.bucket(value) if within else coarse
+        return F.struct(F.lit(name).alias("name"), number.alias("number"), value.alias("value"))
+
+    sought, found = dict.fromkeys(columns), {}
+    while sought:
+        placed = rows.select(F.inline(F.array(*(bucket(*each) for each in sought.items())))).dropna(subset="number")
+        extremes = F.min("value").alias("low"), F.max("value").alias("high")
+        counted = sorted(placed.groupBy("name", "number").agg(F.count("*").alias("n"), *extremes).collect())
+        for name, within in sought.items():
+            if buckets := [each for each in counted if each.name == name]:
+                place = within.place if within else (sum(each.n for each in buckets) - 1) * quantile
+                found[name] = _narrowed(buckets, place)
+        sought = {name: each for name, each in found.items() if isinstance(each, _Range)}
+    return found

@@ -19,6 +19,7 @@ from forecourt.sources.workspace import materialize
 
 N_COMMON_WORDS = 256  # all other words count as equally rare
 MAX_WORDS_FOR_PAIRS = 40  # larger sets would have too many pairs, and sign with single words
+MAX_SETS_PER_LANE = 2_000
 
 
 def _rare_first(sets: DataFrame) -> DataFrame:
@@ -43,6 +44,20 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return sets.selectExpr("*", f"inline({signatures})").drop("_ordered")
 
 
+def _in_lanes(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_lane`. Where many left sets share keys and signature, each takes one lane and the right sets visit all.
+
+    Such a block is small in bytes but quadratic in comparisons, so adaptive execution would not split it.
+    """
+    block = ["_signature", *keys]
+    sizes = signed.where("_is_left").groupBy(*block).agg(F.ceil(F.count("*") / MAX_SETS_PER_LANE).alias("_n_lanes"))
+    crowded = materialize(sizes.where("_n_lanes > 1"))
+    if crowded.isEmpty():
+        return signed.withColumn("_lane", F.lit(0))
+    lanes = F.expr("explode(if(_is_left, array(pmod(xxhash64(_set), _n_lanes)), sequence(0, _n_lanes - 1)))")
+    return lookup(signed, crowded, block).fillna(1, ["_n_lanes"]).withColumn("_lane", lanes).drop("_n_lanes")
+
+
 def jaccard_join(left: DataFrame, right: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """All pairs with equal `keys` whose `words` have a Jaccard similarity of at least `threshold`.
 
@@ -67,12 +82,12 @@ def jaccard_join(left: DataFrame, right: DataFrame, keys: Sequence[str], thresho
         either = f"size(left_words) + size(right_words) - {shared}"
         return f"{shared} * {exact.denominator}L >= ({either}) * {exact.numerator}L"
 
-    signed = _signatures(sets, exact)
+    signed = _in_lanes(_signatures(sets, exact), keys)
     left_signed, right_signed = (side(signed, name, "_set", "words", "_most_shared") for name in ("left", "right"))
     shared = "size(array_intersect(left_words, right_words))"
     matches = (
         # Spark's size estimates ignore how many signatures a set has, so it must not decide to broadcast.
-        left_signed.join(right_signed.hint("merge"), ["_signature", *keys])
+        left_signed.join(right_signed.hint("merge"), ["_signature", "_lane", *keys])
         .where(reaches_threshold("least(left_most_shared, right_most_shared)"))
         .where(reaches_threshold(shared))
         .selectExpr(

@@ -71,21 +71,16 @@ def feature_correlations(spark: SparkSession, data_dir: str, *, as_of: date = DE
     pairs = list(combinations(features, 2))
     cars = with_features(read_usable_cars(spark, data_dir), as_of)
     cars = cars.selectExpr(*(f"double({name}) AS {name}" for name in features))
-    stacked = ", ".join(f"{number}L, {a}, {b}" for number, (a, b) in enumerate(pairs))
-    values = cars.selectExpr(f"stack({len(pairs)}, {stacked}) AS (id, a, b)").dropna()
-
-    a, b = F.col("a"), F.col("b")
-    correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    moments = (
+        f"struct(regr_count({a}, {b}) AS n, regr_sxy({a}, {b}) AS ab, regr_sxx({a}, {b}) * regr_syy({a}, {b}) AS aabb)"
+        for a, b in pairs
+    )
     firsts, seconds = zip(*pairs)
-    return (
-        values.unionByName(spark.range(len(pairs)), allowMissingColumns=True)  # a pair without cars stays
-        .groupBy("id")
-        .agg(F.count(a).alias("n_cars"), F.when(varies(a) & varies(b), correlation).alias("correlation"))
-        .selectExpr(
-            f"array{firsts}[id] AS feature_a",
-            f"array{seconds}[id] AS feature_b",
-            "n_cars",
-            "correlation",
-            f"coalesce(abs(correlation) > {MAX_CORRELATION}, false) AS is_redundant",
-        )
+    by_pair = cars.selectExpr(f"array({', '.join(moments)}) AS moments").selectExpr("posexplode(moments) AS (id, pair)")
+    correlations = by_pair.selectExpr(
+        f"array{firsts}[id] AS feature_a",
+        f"array{seconds}[id] AS feature_b",
+        "pair.n AS n_cars",
+        "try_divide(pair.ab, sqrt(pair.aabb)) AS correlation",
     )
+    return correlations.selectExpr("*", f"coalesce(abs(correlation) > {MAX_CORRELATION}, false) AS is_redundant")

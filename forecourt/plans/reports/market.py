@@ -9,7 +9,7 @@ from forecourt.functions.arrays import string_array
 from forecourt.functions.features import DEFAULT_AS_OF, car_age, mileage_band
 from forecourt.functions.rules import is_plausible_price
 from forecourt.functions.specs import TRANSMISSIONS
-from forecourt.operators.quantiles import column_quantiles, exact_median
+from forecourt.operators.quantiles import exact_median, exact_quantiles
 from forecourt.plans.cleaning.listings import read_lots
 from forecourt.sources.tables import read_table, read_usable_cars
 from forecourt.sources.workspace import materialize
@@ -19,10 +19,15 @@ MILEAGE_LABELS = ("0-30k", "30-60k", "60-100k", "100k+")
 
 def price_by_prefecture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supply and price level of every prefecture, and its median against the country's: a price map."""
-    cars = read_usable_cars(spark, data_dir)
-    means = cars.groupBy("prefecture").agg(F.avg("total_price_yen").alias("mean_price_yen"))
-    local = exact_median(cars, ["prefecture"], "total_price_yen", "median_price_yen", "n_cars")
-    national = column_quantiles(cars, ["total_price_yen"], 0.5).get("total_price_yen")
+    counts = materialize(read_usable_cars(spark, data_dir).groupBy("prefecture", "total_price_yen").count())
+
+    def medians(*keys: str) -> DataFrame:
+        marked = counts.withColumn("country", F.lit(0))
+        return exact_quantiles(marked, keys, "total_price_yen", {"median_price_yen": 0.5}, F.col("count"))
+
+    mean = F.expr("sum(double(total_price_yen) * count) / sum(count) AS mean_price_yen")
+    means, local = counts.groupBy("prefecture").agg(mean), medians("prefecture").withColumnRenamed("n_values", "n_cars")
+    national = medians("country").agg(F.max("median_price_yen")).first()[0]
     report = read_table(spark, data_dir, "prefectures").join(local.join(means, "prefecture"), "prefecture", "left")
     return report.fillna(0, ["n_cars"]).select(
         "prefecture",

@@ -4,6 +4,7 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,7 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
 _scratch_folder = cache(files.make_temporary_folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and continue from that table.
 
     This cuts the lineage as a checkpoint does. In addition, later steps read only the columns they need,
@@ -58,5 +59,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_scratch_folder(spark, shared_dir(spark))}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forecourt.operators import components, joins, ordered
-from forecourt.operators.quantiles import exact_quantiles
+from forecourt.operators.quantiles import column_quantiles, exact_quantiles
 from forecourt.operators.ranking import keep_first, top_k
 from forecourt.operators.regression import least_squares
 from forecourt.operators.similarity import jaccard_join
@@ -110,6 +110,20 @@ def test_exact_quantiles(spark):
     assert_same_rows(exact_quantiles(table, ["key"], "value", wanted), expected)
 
 
+@pytest.mark.parametrize("quantile", [0.0, 0.5, 0.9, 1.0])
+def test_column_quantiles_are_exact_however_closely_the_values_lie(spark, quantile):
+    draw = np.random.default_rng(5)
+    columns = {
+        "crowded": 0.25 + draw.integers(10**5, size=20_000) * 2.0**-54,
+        "wide": draw.normal(size=20_000) * 10.0 ** draw.integers(-300, 300, 20_000),
+        "tied": draw.integers(-1, 2, 20_000).astype(float),
+    }
+    rows = [(*row, None) for row in zip(*columns.values())] + [(None, np.nan, np.inf, None)]
+    table = small_table(spark, rows, schema(crowded=DOUBLE, wide=DOUBLE, tied=DOUBLE, empty=DOUBLE))
+    expected = {name: np.quantile(values, quantile) for name, values in columns.items()}
+    assert column_quantiles(table, table.columns, quantile) == pytest.approx(expected, rel=1e-15, abs=0)
+
+
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 10 > 0, 0, id) AS key", "xxhash64(id) AS load")
     as_if_large = {
@@ -147,8 +161,9 @@ def test_connected_components_of_a_chain_a_star_and_a_random_graph(spark, monkey
     assert sorted(nodes for _, nodes in groups) == sorted(map(sorted, components_of(edges)))
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
-def test_jaccard_join_finds_every_pair(spark, threshold):
+@pytest.mark.parametrize("threshold, sets_per_lane", [(0.3, 2000), (0.7, 2000), (0.7, 3), (1.0, 2000)])
+def test_jaccard_join_finds_every_pair(spark, monkeypatch, threshold, sets_per_lane):
+    monkeypatch.setattr("forecourt.operators.similarity.MAX_SETS_PER_LANE", sets_per_lane)
     draw = random.Random(9)
 
     def words():
