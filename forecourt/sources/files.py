@@ -2,9 +2,10 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +31,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def last_in_sequence(is_there: Callable[[int], bool]) -> int:
+    """The last of some files that are numbered from 1 without gaps, or 0. Doubling steps need no listing."""
+    last, step = 0, 1
+    while step:
+        if is_there(last + step):
+            last, step = last + step, step * 2
+        else:
+            step //= 2
+    return last
+
+
+def listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """`path`, `length` and `modified_ms` of the data files in some files and folders, none of which is opened."""
+    found = spark.read.format("binaryFile").load(paths)
+    return found.selectExpr("path", "length", "unix_millis(modificationTime) AS modified_ms")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON document."""
     file_system, location = _locate(spark, path)

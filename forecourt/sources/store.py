@@ -3,10 +3,13 @@
 A version is one small JSON document that names the folders of each table. Nothing is overwritten, so a
 job that stops midway leaves the last version as it was, and an append costs only its own rows. A store
 has one writer at a time.
+
+A table may have a companion `<name>_revisions`, whose latest row per key replaces the table's row with that
+key or, if not `is_present`, removes it. The key is the table's first column.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -17,24 +20,14 @@ from pyspark.sql.types import StructType
 from forecourt.session import concurrently, small_table
 from forecourt.sources import files
 from forecourt.sources.parquet import read_parquet
-from forecourt.sources.schemas import TABLES
+from forecourt.sources.revisions import latest_revisions
+from forecourt.sources.schemas import BIGINT, BOOLEAN, TABLES
 
 
 def _version_path(folder: str, version: int) -> str:
     return f"{folder}/_versions/{version:08d}.json"
 
 
-def _latest_version(spark: SparkSession, folder: str) -> int:
-    """Versions count from 1 without gaps, so doubling steps find the last one without a listing."""
-    latest, step = 0, 1
-    while step:
-        if files.exists(spark, _version_path(folder, latest + step)):
-            latest, step = latest + step, step * 2
-        else:
-            step //= 2
-    return latest
-
-
 @dataclass(frozen=True)
 class Store:
     """One version of a folder of tables. A table never published is `<name>.parquet` in `origin`."""
@@ -50,13 +43,18 @@ class Store:
     def open(cls, spark: SparkSession, folder: str, start_from: str | None = None) -> "Store":
         """The latest version in `folder`. Before the first, it shows the tables of `start_from`."""
         folder = files.qualified(spark, str(folder))
-        if version := _latest_version(spark, folder):
-            return cls(spark, folder, version, **files.read_json(spark, _version_path(folder, version)))
+        if version := files.last_in_sequence(lambda number: files.exists(spark, _version_path(folder, number))):
+            return cls.at_version(spark, folder, version)
         if start_from is None:
             return cls(spark, folder, 0, folder, {}, {})
         start = cls.open(spark, start_from)
         return cls(spark, folder, 0, start.origin, {name: start.paths(name) for name in start.tables}, {})
 
+    @classmethod
+    def at_version(cls, spark: SparkSession, folder: str, version: int) -> "Store":
+        """A published version; they count from 1."""
+        return cls(spark, folder, version, **files.read_json(spark, _version_path(folder, version)))
+
     def _parts(self, name: str) -> list[str]:
         return self.tables.get(name) or [f"{self.origin}/{name}.parquet"]
 
@@ -70,7 +68,13 @@ class Store:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table as of this version; `schema` is needed for one that is not declared."""
-        return read_parquet(self.spark, schema or TABLES[name], *self.paths(name))
+        rows = read_parquet(self.spark, schema or TABLES[name], *self.paths(name))
+        if f"{name}_revisions" not in self.tables:
+            return rows
+        key, marked = rows.columns[0], StructType([*rows.schema]).add("is_present", BOOLEAN).add("batch_id", BIGINT)
+        revisions = read_parquet(self.spark, marked, *self.paths(f"{name}_revisions"))
+        revised = latest_revisions(revisions, [key]).where("is_present").select(*rows.columns)
+        return rows.join(revisions.select(key), key, "left_anti").union(revised)
 
     def read_or_empty(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Like `read`, but without rows if there is no such table yet."""
@@ -84,16 +88,21 @@ class Store:
     ) -> "Store":
         """Write the next version, with all of the changes or none, and return it."""
         changed = {**(replace or {}), **(append or {})}
-        version = self.version + 1
-        parts = {name: f"{name}/v{version}-{uuid.uuid4().hex[:12]}" for name in changed}
+        parts = {name: f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}" for name in changed}
         writes = [partial(rows.write.parquet, f"{self.folder}/{parts[name]}") for name, rows in changed.items()]
         concurrently(self.spark, writes)
 
         kept = {name: self._parts(name) for name in append or {} if self.has(name)}
-        content = {
-            "origin": self.origin,
-            "tables": {**self.tables, **{name: [*kept.get(name, []), part] for name, part in parts.items()}},
-            "notes": {**self.notes, **(notes or {})},
+        outdated = {f"{name}_revisions": None for name in replace or {}}
+        return self.link(outdated | {name: [*kept.get(name, []), part] for name, part in parts.items()}, notes)
+
+    def link(self, tables: Mapping[str, Sequence[str] | None], notes: Mapping[str, Any] | None = None) -> "Store":
+        """Publish the next version, in which tables consist of folders that are there already; None unlists one."""
+        listed = {
+            name: [part.removeprefix(f"{self.folder}/") for part in parts]
+            for name, parts in {**self.tables, **tables}.items()
+            if parts
         }
-        files.publish_json(self.spark, _version_path(self.folder, version), content)
-        return Store(self.spark, self.folder, version, **content)
+        content = {"origin": self.origin, "tables": listed, "notes": {**self.notes, **(notes or {})}}
+        files.publish_json(self.spark, _version_path(self.folder, self.version + 1), content)
+        return Store(self.spark, self.folder, self.version + 1, **content)

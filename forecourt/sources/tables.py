@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from forecourt.functions.rules import is_plausible_price, is_usable_car
 from forecourt.functions.splits import split_columns
 from forecourt.sources import files
-from forecourt.sources.schemas import RAW_FIELDS, SITE_FIELDS, TABLES
+from forecourt.sources.parquet import read_parquet
+from forecourt.sources.schemas import PAGE_RECORD, RAW_FIELDS, SITE_FIELDS, TABLES
 from forecourt.sources.store import Store
 
 SITES = ("portal", "market", "auction")  # in the order in which their records are preferred
 RETAIL_SITES = ("portal", "market")
+RAW_FOLDERS = "raw_folders"
 
 
 def site_rank() -> Column:
@@ -26,10 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """A table as a stream of its files, those that arrive later included."""
-    path = f"{data_dir}/{name}.parquet"
+    """A table as a stream of its files, those that arrive later included. In a store, that is its origin's."""
+    store = Store.open(spark, data_dir)
+    if name in store.tables:
+        raise ValueError(f"{name} is published in versions; follow it with `follow_table`")
+    path = f"{store.origin}/{name}.parquet"
     if files.is_file(spark, path):
-        path = f"{data_dir}/{{{name}.parquet}}"  # a file stream watches a folder or a pattern
+        path = f"{store.origin}/{{{name}.parquet}}"  # a file stream watches a folder or a pattern
     return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
@@ -43,15 +48,37 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else rows
 
 
+def link_raw_folder(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> None:
+    """Make `out_dir` a data folder with the tables of `data_dir`, but with the records in its subfolder `name`."""
+    store = Store.open(spark, out_dir, start_from=data_dir)
+    if name not in (linked := store.tables.get(RAW_FOLDERS, [])):
+        store.link({f"{site}_records": None for site in SITES} | {RAW_FOLDERS: [*linked, name]})
+
+
+def _numbered_by_place(records: DataFrame) -> DataFrame:
+    """Ids rise with run, page and position. A place too large to fit into one number gets a negative hash."""
+    record_id = """if(shiftright(run_id, 35) = 0 AND page_no < 32768 AND pos < 8192,
+                      shiftleft(run_id, 28) + shiftleft(page_no, 13) + pos,
+                      xxhash64(run_id, page_no, pos) | shiftleft(1L, 63)) AS record_id"""
+    return records.selectExpr("site", record_id, "run_id AS file_id", "fetched_at AS scraped_at", *RAW_FIELDS)
+
+
 def read_records(spark: SparkSession, data_dir: str, sites: tuple[str, ...] = SITES) -> DataFrame:
-    """The raw records of the sites in one schema. Rows that were delivered twice are still there twice."""
+    """The raw records of the sites in one schema. Rows that were delivered twice are still there twice.
+
+    They come from the three record tables or, in the output folder of an ingestion, from its raw folders.
+    """
+    store = Store.open(spark, data_dir)
+    if RAW_FOLDERS in store.tables and f"{sites[0]}_records" not in store.tables:
+        ingested = reduce(DataFrame.union, (read_parquet(spark, PAGE_RECORD, raw) for raw in store.paths(RAW_FOLDERS)))
+        return _numbered_by_place(ingested.where(F.col("site").isin(*sites)))
 
     def widened(site: str) -> DataFrame:
         fields = [
             f"CAST({name if name in SITE_FIELDS[site] else 'NULL'} AS {kind.simpleString()}) AS {name}"
             for name, kind in RAW_FIELDS.items()
         ]
-        records = read_table(spark, data_dir, f"{site}_records")
+        records = store.read(f"{site}_records")
         return records.selectExpr(f"'{site}' AS site", "record_id", "file_id", "scraped_at", *fields)
 
     return reduce(DataFrame.unionByName, map(widened, sites))

@@ -1,26 +1,20 @@
 """The cars table, kept current from changes that arrive out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.operators.copies import drop_copies
-from forecourt.plans.store.changes import changed_cars, is_known_change, net_changes, resolve_changes
-from forecourt.session import small_table
-from forecourt.sources.schemas import TABLES
+from forecourt.operators.joins import broadcast_if_few
+from forecourt.plans.store.changes import is_known_change, net_changes, resolve_changes
+from forecourt.sources.parquet import write_table
+from forecourt.sources.revisions import RevisedTable
+from forecourt.sources.schemas import BOOLEAN, TABLES
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_stream, read_table
 from forecourt.sources.workspace import output_dir
-from forecourt.streaming.runner import FILES_PER_BATCH, RevisedTable, append_to, run_streams
+from forecourt.streaming.runner import FILES_PER_BATCH, append_to, run_streams
 
-
-def _net_changes(spark: SparkSession, out_dir: str) -> RevisedTable:
-    schema = net_changes(small_table(spark, [], TABLES["car_changes"])).schema
-    return RevisedTable(spark, f"{out_dir}/net_car_changes", schema, ["car_id"])
-
-
-def current_cars(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """All cars, with all columns, as of the stream's last batch; it can be read while the stream runs."""
-    return changed_cars(read_table(spark, data_dir, "cars"), _net_changes(spark, out_dir).current())
+_REVISED_CAR = StructType([*TABLES["cars"]]).add("is_present", BOOLEAN)
 
 
 def stream_car_changes(
@@ -28,28 +22,27 @@ def stream_car_changes(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    batches_per_copy: int = 100,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Apply inserts, updates and deletes as they arrive, and return the state of every car they name.
 
-    State is one row of net changes per car, whatever the number and order of its changes, and a batch
-    writes only the cars it touches. The full table is published in `live_store` once the stream has
-    caught up, and after every `batches_per_copy` batches.
+    State is one row of net changes per car, whatever the number and order of its changes. A batch writes only
+    the cars that it touches, and publishes them as revisions in `live_store`. Any job that takes that store as
+    its data folder sees all cars, with all columns, as of the last batch.
     """
     out_dir = output_dir(spark, out_dir)
-    net = _net_changes(spark, out_dir)
-
-    def publish_copy(batch_id: int | None) -> None:
-        store = Store.open(spark, f"{out_dir}/live_store", start_from=data_dir)
-        if not store.version or store.notes["batch_id"] != batch_id:
-            store.publish(replace={"cars": current_cars(spark, data_dir, out_dir)}, notes={"batch_id": batch_id})
+    live = Store.open(spark, f"{out_dir}/live_store", start_from=data_dir)
+    if not live.version:
+        live.publish(replace={"cars": live.read("cars")} if "cars_revisions" in live.tables else None)
+    revised = RevisedTable(spark, f"{live.folder}/cars_revisions", _REVISED_CAR, ["car_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        net.revise(batch, batch_id)
-        if (batch_id + 1) % batches_per_copy == 0:
-            publish_copy(batch_id)
+        net = write_table(batch, f"{out_dir}/_batches/net_car_changes")
+        touched = broadcast_if_few(net.select("car_id"))
+        cars = read_table(net.sparkSession, data_dir, "cars").join(touched, "car_id", "left_semi")
+        revised.revise(resolve_changes(cars, net, "right"), batch_id)
+        Store.open(spark, live.folder).link({"cars_revisions": revised.folders(batch_id + 1)})
 
     changes = read_stream(spark, data_dir, "car_changes", files_per_batch)
     unknown = drop_copies(changes.where(~is_known_change()), ["change_id"])
@@ -58,6 +51,4 @@ def stream_car_changes(
         "unknown_car_changes": append_to(unknown, f"{out_dir}/quarantine/streamed_car_changes"),
     }
     run_streams(spark, writers, out_dir, every)
-    publish_copy(net.revisions().agg(F.max("batch_id")).first()[0])
-    named = resolve_changes(read_table(spark, data_dir, "cars"), net.current(), "right")
-    return named.select("car_id", "is_present", "title", "mileage_km", "total_price_yen", "updated_at")
+    return revised.current().select("car_id", "is_present", "title", "mileage_km", "total_price_yen", "updated_at")

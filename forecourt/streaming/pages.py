@@ -8,10 +8,11 @@ from forecourt.operators.copies import drop_copies
 from forecourt.plans.crawl.ingest import RAW_PARTITIONS
 from forecourt.sites.extract import PAGE_KEY, fetch_succeeded, is_readable, once_per_page, page_records, page_vehicles
 from forecourt.sources.parquet import read_parquet
+from forecourt.sources.revisions import RevisedTable
 from forecourt.sources.schemas import DOUBLE, PAGE_RECORD, SITE_FIELDS
-from forecourt.sources.tables import read_stream, read_table, spread
+from forecourt.sources.tables import link_raw_folder, read_stream, read_table, spread
 from forecourt.sources.workspace import output_dir
-from forecourt.streaming.runner import FILES_PER_BATCH, RevisedTable, append_to, run_streams
+from forecourt.streaming.runner import FILES_PER_BATCH, append_to, run_streams
 
 
 def stream_ingest_pages(
@@ -32,6 +33,7 @@ def stream_ingest_pages(
         "page_records": append_to(page_records(page_vehicles(readable)), f"{out_dir}/raw_stream", RAW_PARTITIONS),
         "failed_pages": append_to(once_per_page(pages.where(~fetch_succeeded())), f"{out_dir}/quarantine/failed_pages"),
     }
+    link_raw_folder(spark, data_dir, out_dir, "raw_stream")
     run_streams(spark, writers, out_dir, every)
     records = read_parquet(spark, PAGE_RECORD, f"{out_dir}/raw_stream")
     raw_price = "if(site = 'auction', price_low, total_price) AS raw_price"

@@ -1,55 +1,121 @@
-"""Price cuts and rises, detected as observations arrive and corrected when late ones come."""
+"""Price cuts and rises, detected as observations arrive and corrected when late ones come.
+
+A batch costs what it changes. An observation that is on time needs only its car's last one. A late one needs
+its own car's observations from that moment on, and files that end before its day are skipped.
+"""
+
+from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import local_time
 from forecourt.functions.rules import is_plausible_price
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import broadcast_if_few, lookup
 from forecourt.operators.ordered import running
+from forecourt.session import concurrently
 from forecourt.sources.parquet import write_table
-from forecourt.sources.schemas import BIGINT, LOCAL_TIME, schema
-from forecourt.sources.tables import read_stream
+from forecourt.sources.revisions import RevisedTable, latest_revisions
+from forecourt.sources.schemas import BIGINT, DATE, LOCAL_TIME, schema
 from forecourt.sources.workspace import output_dir
-from forecourt.streaming.runner import FILES_PER_BATCH, RevisedTable, run_streams
+from forecourt.streaming.runner import FILES_PER_BATCH, follow_table, run_streams
 
 _OBSERVATION = {"car_id": BIGINT, "observed_at": LOCAL_TIME, "price_id": BIGINT, "new_price_yen": BIGINT}
+_SAME_CAR = ["car_id"]
 
 
-def _context(new: DataFrame, observations: DataFrame, steps: DataFrame) -> DataFrame:
-    """The earlier arrivals that the new observations can come right after or right before.
+def _last_per_car(observations: DataFrame) -> DataFrame:
+    last = F.max(F.struct("observed_at", "price_id", "new_price_yen")).alias("last")
+    return observations.groupBy("car_id").agg(last).select("car_id", "last.*")
 
-    These are their cars' observations from the earliest new one on, and the last step before that, which
-    gives the price then in force. Older observations, the bulk of the history, are not read.
-    """
-    cars = new.select("car_id").distinct()
-    is_recent = F.col("observed_at") >= local_time(new.agg(F.min("observed_at")).first()[0])
-    recent = lookup(observations.where(is_recent), cars, ["car_id"], "left_semi")
-    in_force = (
-        lookup(steps.where(~is_recent), cars, ["car_id"], "left_semi")
-        .groupBy("car_id")
-        .agg(F.expr("max(struct(observed_at, price_id, new_price_yen, batch_id)) AS last"))
-    )
-    return recent.unionByName(in_force.select("car_id", "last.*"))
-
-
-def _revised_steps(timeline: DataFrame, batch_id: int) -> DataFrame:
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("observed_on", F.col("observed_at").cast("date"))
+
+
+def _revised_steps(timeline: DataFrame) -> DataFrame:
     """New observations at a new price, and old ones whose predecessor is new, with the price before them."""
-    linked = timeline.withColumn("before", F.struct("observed_at", "price_id", "new_price_yen", "batch_id"))
-    linked = running(linked, ["car_id"], ["observed_at", "price_id"], {"before": F.max}, include_row=False)
-    is_step = "before.new_price_yen IS DISTINCT FROM new_price_yen"
-    revised = linked.where(f"if(batch_id = {batch_id}, {is_step}, before.batch_id = {batch_id})")
+    linked = timeline.withColumn("before", F.struct("observed_at", "price_id", "new_price_yen", "is_new"))
+    linked = running(linked, _SAME_CAR, ["observed_at", "price_id"], {"before": F.max}, include_row=False)
+    revised = linked.where("if(is_new, before.new_price_yen IS DISTINCT FROM new_price_yen, before.is_new)")
     return revised.selectExpr(*_OBSERVATION, "before.new_price_yen AS old_price_yen")
 
 
-def _steps(spark: SparkSession, out_dir: str) -> RevisedTable:
-    """Each car's first price and every change. A step to the same price is a change that was withdrawn."""
-    return RevisedTable(spark, f"{out_dir}/price_steps", schema(**_OBSERVATION, old_price_yen=BIGINT), ["price_id"])
+@dataclass(frozen=True)
+class _History:
+    """All `observations`, the `last` of each car, and the `steps`: each car's first price and every change.
+
+    A step to the same price is a change that was withdrawn.
+    """
+
+    observations: RevisedTable
+    last: RevisedTable
+    steps: RevisedTable
+    scratch: str
+
+    @classmethod
+    def kept_in(cls, spark: SparkSession, out_dir: str) -> "_History":
+        def by_day(name: str, **columns) -> RevisedTable:
+            columns = schema(**_OBSERVATION, observed_on=DATE, **columns)
+            return RevisedTable(spark, f"{out_dir}/{name}", columns, ["price_id"], sort_by="observed_on")
+
+        last = RevisedTable(spark, f"{out_dir}/last_prices", schema(**_OBSERVATION), _SAME_CAR)
+        steps = by_day("price_steps", old_price_yen=BIGINT)
+        return cls(by_day("price_observations"), last, steps, f"{out_dir}/_batches")
+
+    def _overtaken(self, late: DataFrame, batch_id: int) -> list[DataFrame]:
+        """The observations of each late car from its `since` on, led by a stand-in for the price before them."""
+        earliest = late.agg(F.min("since")).first()[0]
+        if earliest is None:
+            return []
+        late = broadcast_if_few(late)
+
+        def since(table: RevisedTable) -> DataFrame:
+            recent = table.revisions(batch_id).where(F.col("observed_on") >= earliest.date())
+            return lookup(recent, late, _SAME_CAR, "inner").where("observed_at >= since")
+
+        later = since(self.observations).select(*_OBSERVATION)
+        firsts = later.groupBy("car_id").agg(F.min(F.struct("observed_at", "price_id", "new_price_yen")).alias("first"))
+        steps = latest_revisions(since(self.steps), ["price_id"]).select("price_id", "old_price_yen", "batch_id")
+        # The price before an observation is that of its step or, if it is no step, its own.
+        before = firsts.select("car_id", "first.*").join(steps, "price_id", "left").withColumns(
+            {
+                "observed_at": local_time(datetime.min),
+                "new_price_yen": F.expr("if(batch_id IS NULL, new_price_yen, old_price_yen)"),
+            }
+        )
+        return [later, before.dropna(subset="new_price_yen").select(*_OBSERVATION)]
+
+    def _context(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier arrivals that the new observations can come right after or right before."""
+        starts = new.groupBy("car_id").agg(F.min("observed_at").alias("since"))
+        last = _last_per_car(self.last.revisions(batch_id).join(starts, "car_id", "left_semi"))
+        cars = write_table(last.join(starts, "car_id"), f"{self.scratch}/priced_cars")
+        on_time = cars.where("since > observed_at").select(*_OBSERVATION)
+        overtaken = self._overtaken(cars.where("since <= observed_at").select("car_id", "since"), batch_id)
+        return write_table(reduce(DataFrame.union, overtaken, on_time), f"{self.scratch}/price_context")
+
+    def add(self, prices: DataFrame, batch_id: int) -> None:
+        """Take in a batch of the prices table. Only earlier batches are consulted, so it can be run again."""
+        prices = prices.where(is_plausible_price(F.col("total_price_yen")))
+        new = prices.withColumnRenamed("total_price_yen", "new_price_yen").select(*_OBSERVATION)
+        new = write_table(new, f"{self.scratch}/prices")
+        timeline = new.withColumn("is_new", F.lit(True))
+        if batch_id:
+            timeline = timeline.union(self._context(new, batch_id).withColumn("is_new", F.lit(False)))
+        writes = [
+            lambda: self.observations.revise(_dated(new), batch_id),
+            lambda: self.last.revise(_last_per_car(timeline), batch_id),
+            lambda: self.steps.revise(_dated(_revised_steps(timeline)), batch_id),
+        ]
+        concurrently(new.sparkSession, writes)
 
 
 def current_price_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table of changes as of the stream's last batch; it can be read while the stream runs."""
-    changes = _steps(spark, out_dir).current().where("old_price_yen <> new_price_yen")
+    changes = _History.kept_in(spark, out_dir).steps.current().where("old_price_yen <> new_price_yen")
     is_cut = "new_price_yen < old_price_yen AS is_cut"
     return changes.selectExpr("price_id", "car_id", "observed_at", "old_price_yen", "new_price_yen", is_cut)
 
@@ -62,22 +128,11 @@ def stream_price_changes(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the table of price changes current. A late observation may add, alter or withdraw changes."""
-    out_dir = output_dir(spark, out_dir)
-    steps = _steps(spark, out_dir)
-    observations = RevisedTable(spark, f"{out_dir}/price_observations", schema(**_OBSERVATION), ["price_id"])
+    """Keep the table of price changes current. A late observation may add, alter or withdraw changes.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        observations.revise(batch, batch_id)
-        arrived, is_earlier = observations.revisions(), F.col("batch_id") < batch_id
-        timeline = arrived.where(F.col("batch_id") == batch_id)
-        if batch_id:
-            context = _context(timeline, arrived.where(is_earlier), steps.revisions().where(is_earlier))
-            timeline = timeline.unionByName(write_table(context, f"{out_dir}/price_context"))
-        steps.revise(_revised_steps(timeline, batch_id), batch_id)
-
-    prices = read_stream(spark, data_dir, "prices", files_per_batch)
-    prices = prices.where(is_plausible_price(F.col("total_price_yen")))
-    prices = prices.withColumnRenamed("total_price_yen", "new_price_yen").select(*_OBSERVATION)
-    run_streams(spark, {"price_changes": prices.writeStream.foreachBatch(process)}, out_dir, every)
+    The data folder may be a store, whose prices are then followed as they are published.
+    """
+    out_dir = output_dir(spark, out_dir)
+    writer = follow_table(spark, data_dir, "prices", files_per_batch, _History.kept_in(spark, out_dir).add)
+    run_streams(spark, {"price_changes": writer}, out_dir, every)
     return current_price_changes(spark, out_dir)

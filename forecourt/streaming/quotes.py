@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.functions.features import DEFAULT_AS_OF
 from forecourt.ml.baseline import Baseline
 from forecourt.operators.copies import drop_copies
-from forecourt.plans.models.linear import BASELINE_FILE
 from forecourt.plans.models.quotes import with_verdicts
 from forecourt.sources import files
 from forecourt.sources.parquet import read_parquet
@@ -27,10 +26,10 @@ def stream_quotes(
 ) -> DataFrame:
     """Answer each quote request once with its verdict and the saved baseline's price.
 
-    The baseline is fitted only if the output folder has none, so a restart answers with the same model.
+    The stream fits and saves a baseline of its own when it first starts, so a restart answers with the same model.
     """
     out_dir = output_dir(spark, out_dir)
-    model_path, path = f"{out_dir}/{BASELINE_FILE}", f"{out_dir}/streamed_quotes"
+    model_path, path = f"{out_dir}/models/streamed_quotes.json", f"{out_dir}/streamed_quotes"
     if not files.exists(spark, model_path):
         Baseline.train(read_usable_cars(spark, data_dir), as_of).save(spark, model_path)
 

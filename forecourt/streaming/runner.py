@@ -1,19 +1,18 @@
-"""Running streams, and the two exactly-once sinks they write to."""
+"""Running streams, following tables, and appending to a folder exactly once."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField, StructType
 
-from forecourt.operators.ranking import keep_first
 from forecourt.session import shuffle_partitions, small_table
 from forecourt.sources import files
-from forecourt.sources.parquet import read_parquet, write_table
-from forecourt.sources.schemas import BIGINT
+from forecourt.sources.parquet import read_parquet
+from forecourt.sources.schemas import TABLES
+from forecourt.sources.store import Store
+from forecourt.sources.tables import RAW_FOLDERS, read_stream
 
 FILES_PER_BATCH = 1_000
 TASKS_PER_PARTITION_WRITER = 8
@@ -66,30 +65,32 @@ def append_to(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
 
 
-@dataclass(frozen=True)
-class RevisedTable:
-    """A table whose rows change. Each batch saves only the rows it revises, and the latest revision counts.
+def follow_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int, process: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Hand the rows that a table gains to `process`, batch by batch.
 
-    A batch therefore costs what it changes, not the size of the table, and a batch that is run again
-    replaces its own folder.
+    In a plain folder these are its new files. In a store, the stream is of the store's versions, and a batch
+    is the folders that they append, so rows that were written but never published are never seen.
     """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: Sequence[str]
-
-    def revise(self, rows: DataFrame, batch_id: int) -> None:
-        """Save a batch's revisions, at most one per key."""
-        write_table(rows, f"{self.path}/batch_id={batch_id}")
-
-    def revisions(self) -> DataFrame:
-        """All revisions so far, each with its `batch_id`."""
-        schema = StructType([*self.schema, StructField("batch_id", BIGINT)])
-        if files.exists(self.spark, self.path):
-            return read_parquet(self.spark, schema, self.path)
-        return small_table(self.spark, [], schema)
-
-    def current(self) -> DataFrame:
-        """The latest revision of each key."""
-        return keep_first(self.revisions(), self.keys, [-F.col("batch_id")]).select(*self.schema.names)
+    store = Store.open(spark, data_dir)
+    if store.tables.keys() <= {RAW_FOLDERS}:
+        return read_stream(spark, data_dir, name, files_per_batch).writeStream.foreachBatch(process)
+
+    def process_versions(versions: DataFrame, batch_id: int) -> None:
+        gained = []
+        for (version,) in versions.collect():
+            now = Store.at_version(spark, store.folder, version).paths(name)
+            before = Store.at_version(spark, store.folder, version - 1) if version > 1 else None
+            known = before.paths(name) if before and before.has(name) else []
+            if now[: len(known)] != known:
+                raise ValueError(f"version {version} rewrote {name}; start the stream again in a new output folder")
+            gained += (path for path in now[len(known) :] if files.exists(spark, path))
+        rows = read_parquet(spark, TABLES[name], *gained) if gained else small_table(spark, [], TABLES[name])
+        process(rows, batch_id)
+
+    documents = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(
+        f"{store.folder}/_versions", wholetext=True, pathGlobFilter="*.json"
+    )
+    versions = documents.select(F.substring_index("_metadata.file_name", ".", 1).cast("int"))
+    return versions.writeStream.foreachBatch(process_versions)

@@ -4,6 +4,8 @@ The single-batch results are held against their SQL definitions elsewhere.
 """
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -11,8 +13,8 @@ import pytest
 
 from forecourt import streaming
 from forecourt.operators.copies import drop_copies
+from forecourt.sources.revisions import RevisedTable
 from forecourt.sources.tables import read_stream, read_table
-from forecourt.streaming.runner import RevisedTable
 from tests.support import plain, plain_pages
 from tests.support.tables import assert_as_defined, assert_same_rows, pick, read_rows, write_rows, write_tables
 
@@ -26,7 +28,7 @@ def in_pieces(spark, awkward_dir, tmp_path, out_dir, monkeypatch):
 
     def revise_and_fail(table, rows, batch_id, revise=RevisedTable.revise):
         revise(table, rows, batch_id)
-        if batch_id == 1 and not table.path.endswith("observations"):
+        if batch_id == 1 and not table.path.endswith(("observations", "last_prices")):
             raise InterruptedError("stopped for the test")
 
     def run(job, table):
@@ -116,3 +118,57 @@ def test_a_bound_on_lateness_drops_only_what_is_too_late(spark, tiny_dir, tmp_pa
         write_rows(tmp_path / f"auction_records.parquet/{piece}.parquet", "auction_records", rows)
         lots = streaming.stream_drop_repeats(spark, str(tmp_path), out_dir, max_delay_days=3)
     assert sorted(row.scrape_date.day for row in lots.collect()) == [19, 20]
+
+
+def test_a_running_stream_shows_every_batch_to_readers_of_its_store(spark, tmp_path, out_dir):
+    day = datetime(2025, 12, 1)
+    folder = write_tables(tmp_path / "data", cars=[{"car_id": n, "title": "old", "updated_at": day} for n in (1, 2)])
+
+    def change(number, car_id, kind):
+        row = {"change_id": number, "car_id": car_id, "change_kind": kind, "changed_at": day, "title": "new"}
+        write_rows(tmp_path / "draft.parquet", "car_changes", [row])
+        Path(folder, "car_changes.parquet").mkdir(exist_ok=True)
+        (tmp_path / "draft.parquet").rename(f"{folder}/car_changes.parquet/{number}.parquet")
+
+    def cars_as_of(version):
+        deadline = time.monotonic() + 120
+        while not Path(out_dir, f"live_store/_versions/{version:08d}.json").exists():
+            assert time.monotonic() < deadline and not stream.done()
+            time.sleep(0.1)
+        return dict(read_table(spark, f"{out_dir}/live_store", "cars").select("car_id", "title").collect())
+
+    change(1, 1, "update")
+    with ThreadPoolExecutor(1) as pool:
+        stream = pool.submit(streaming.stream_car_changes, spark, folder, out_dir, every="100 milliseconds")
+        try:
+            assert cars_as_of(2) == {1: "new", 2: "old"}
+            change(2, 2, "delete")
+            assert cars_as_of(3) == {1: "new"}
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+            for query in spark.streams.active:
+                query.stop()
+    assert stream.result().count() == 2
+
+
+def test_a_revised_table_is_read_from_few_folders_however_many_batches_it_had(spark, out_dir):
+    table = RevisedTable(spark, out_dir, spark.sql("SELECT 0 AS key, 0 AS value").schema, ["key"])
+    for batch_id in range(21):
+        table.revise(spark.sql(f"SELECT {batch_id % 7} AS key, {batch_id} AS value"), batch_id)
+    assert sorted(table.current().collect()) == [(key, 14 + key) for key in range(7)]
+    assert len(table.folders()) == 3 and len(table.folders(before_batch=4**10 - 1)) == 30
+
+
+def test_one_late_price_brings_back_only_its_own_cars_later_prices(spark, tmp_path, out_dir):
+    def price(car_id, day, yen):
+        return {"price_id": 100 * car_id + day, "car_id": car_id, "observed_at": datetime(2025, 3, day)} | yen
+
+    usual = {"total_price_yen": 500}
+    history = [price(car_id, day, usual) for car_id in range(100) for day in range(2, 30, 2)]
+    arrivals = [price(car_id, 30, usual) for car_id in range(1, 100)] + [price(0, 23, {"total_price_yen": 400})]
+    for number, rows in enumerate([history, arrivals]):
+        write_rows(tmp_path / f"prices.parquet/{number}.parquet", "prices", rows)
+        changes = streaming.stream_price_changes(spark, str(tmp_path), out_dir)
+    assert sorted(changes.select("price_id", "old_price_yen").collect()) == [(23, 500), (24, 400)]
+    assert spark.read.parquet(f"{out_dir}/_batches/price_context").count() == 99 + 3 + 1
