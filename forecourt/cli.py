@@ -45,7 +45,7 @@ def _option_settings(annotation: object) -> dict | None:
     if origin is Literal:
         return {"choices": arguments}
     if annotation is bool:
-        return {"action": "store_true"}
+        return {"action": argparse.BooleanOptionalAction}
     if origin is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
     return {"type": _READERS[annotation]} if annotation in _READERS else None

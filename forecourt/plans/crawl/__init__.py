@@ -19,12 +19,14 @@ from forecourt.plans.crawl.pages import (
     market_card_texts,
     portal_card_texts,
 )
+from forecourt.plans.crawl.recovery import recover_failed_pages
 from forecourt.plans.crawl.runs import page_manifest, pages_to_refetch
 
 __all__ = [
     "page_manifest",
     "fetch_planned_pages",
     "pages_to_refetch",
+    "recover_failed_pages",
     "decode_pages",
     "generic_page_fields",
     "portal_card_texts",

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import local_time
 from forecourt.operators.ordered import number_rows
+from forecourt.operators.ranking import keep_first
 from forecourt.plans.crawl.runs import planned_pages
+from forecourt.session import small_table
 from forecourt.sites.extract import PAGE_KEY
 from forecourt.sources import files
 from forecourt.sources.http import PoliteClient, fetch_pages
@@ -19,33 +21,56 @@ from forecourt.sources.workspace import materialize, output_dir
 
 log = logging.getLogger(__name__)
 
+# No answer, a timeout, a request to slow down or a fault of the server: all worth another try.
+_MAY_PASS = "http_status IS NULL OR http_status IN (408, 429) OR http_status >= 500"
+
+
+def _saved(spark: SparkSession, path: str) -> DataFrame:
+    schema = TABLES["landed_pages"]
+    return read_parquet(spark, schema, path) if files.exists(spark, path) else small_table(spark, [], schema)
+
+
+def land_pages(wanted: DataFrame, folder: str, client: PoliteClient, pages_per_batch: int = 500) -> DataFrame:
+    """Request once each wanted page that has not landed in `folder`, and return the last answer for every page.
+
+    Final answers are appended to `landed_pages.parquet`, and failures that may pass to `logs/failed_fetches`.
+    Politeness allows one request at a time per site, so the sites run side by side and each works through its
+    pages in batches. A batch is saved before the next begins: a lost executor or a restart repeats at most one.
+    """
+    spark, landed, failed = wanted.sparkSession, f"{folder}/landed_pages.parquet", f"{folder}/logs/failed_fetches"
+    due = materialize(wanted.join(_saved(spark, landed), PAGE_KEY, "left_anti"))
+    due = number_rows(due, ["site"], PAGE_KEY, "turn").withColumn("batch", F.ceil(F.col("turn") / pages_per_batch))
+    due = materialize(due.hint("rebalance", "batch"), ["batch"])
+
+    n_batches = due.agg(F.max("batch")).first()[0] or 0
+    for batch in range(1, n_batches + 1):
+        fetched = materialize(fetch_pages(due.where(F.col("batch") == batch), client))
+        fetched = fetched.withColumn("landed_at", local_time(datetime.now()))
+        fetched.where(_MAY_PASS).write.mode("append").parquet(failed)
+        fetched.where(f"NOT ({_MAY_PASS})").write.mode("append").parquet(landed)
+        log.info("fetched batch %d of %d", batch, n_batches)
+    unanswered = _saved(spark, failed).join(_saved(spark, landed), PAGE_KEY, "left_anti")
+    latest_first = local_time(datetime.now()) - F.col("fetched_at")
+    return _saved(spark, landed).unionByName(keep_first(unanswered, PAGE_KEY, [latest_first]))
+
 
 def fetch_planned_pages(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
+    n_attempts: int = 1,
     pages_per_batch: int = 500,
     client: PoliteClient | None = None,
 ) -> DataFrame:
     """Fetch every planned page, three seconds apart per site, and land it in `landed_pages.parquet`.
 
-    Politeness allows one request at a time per site, so the sites run side by side and each works
-    through its pages in batches. A batch is saved before the next begins: a lost executor or a restart
-    repeats at most one, and pages that have landed are not fetched again. A page without an answer
-    within 30 seconds lands with a null status. Run this job without speculative execution.
+    A page without a whole answer within 30 seconds has a null status. Such a page, and one that the site is
+    too busy for, does not land: it is requested up to `n_attempts` times, and again by every later call.
+    Pages that have landed are never fetched again. Returns one row per page. Run this job without
+    speculative execution.
     """
-    path, schema = f"{output_dir(spark, out_dir)}/landed_pages.parquet", TABLES["landed_pages"]
-    due = planned_pages(read_table(spark, data_dir, "crawl_runs"))
-    if files.exists(spark, path):
-        due = due.join(read_parquet(spark, schema, path), PAGE_KEY, "left_anti")
-    due = materialize(number_rows(materialize(due), ["site"], PAGE_KEY, "turn"))
-
-    n_turns = due.agg(F.max("turn")).first()[0] or 1
-    for first in range(1, n_turns + 1, pages_per_batch):
-        batch = due.where(F.col("turn").between(first, first + pages_per_batch - 1))
-        fetched = materialize(fetch_pages(batch, client or PoliteClient()))
-        # A batch lands at one moment, so that incremental ingestion sees pages in the order of `landed_at`.
-        fetched.withColumn("landed_at", local_time(datetime.now())).write.mode("append").parquet(path)
-        log.info("fetched up to page %d of %d per site", min(first + pages_per_batch - 1, n_turns), n_turns)
-    return read_parquet(spark, schema, path)
+    planned, out_dir = planned_pages(read_table(spark, data_dir, "crawl_runs")), output_dir(spark, out_dir)
+    for _ in range(max(n_attempts, 1)):
+        pages = land_pages(planned, out_dir, client or PoliteClient(), pages_per_batch)
+    return pages

@@ -6,25 +6,30 @@ predecessor is late waits, already parsed, for a later call.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import local_time
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordered import running
 from forecourt.plans.crawl.ingest import RAW_PARTITIONS
 from forecourt.plans.crawl.runs import is_retail, pages_planned
 from forecourt.session import concurrently
 from forecourt.sites.extract import PAGE_KEY, fetch_succeeded, page_records, page_vehicles
-from forecourt.sources.parquet import write_table
-from forecourt.sources.schemas import BIGINT, INT, LOCAL_TIME, STRING, schema
+from forecourt.sources import files
+from forecourt.sources.parquet import read_parquet, write_table
+from forecourt.sources.schemas import BIGINT, INT, LOCAL_TIME, STRING, TABLES, schema
 from forecourt.sources.store import Store
-from forecourt.sources.tables import read_table, spread
+from forecourt.sources.tables import link_raw_folder, read_table, spread
 from forecourt.sources.workspace import materialize, output_dir
 
 RELEASED_PAGES = schema(
     run_id=BIGINT, page_no=INT, site=STRING, ready_at=LOCAL_TIME, call_no=INT, n_records=BIGINT
 )
+SEEN_PAGES = schema(run_id=BIGINT, page_no=INT, http_status=INT, fetched_at=LOCAL_TIME, landed_at=LOCAL_TIME)
+READ_FILES = schema(path=STRING, length=BIGINT, modified_ms=BIGINT, read_until=LOCAL_TIME)
 DEFAULT_CUTOFFS = (datetime(2025, 12, 10), datetime(2025, 12, 20))
 
 
@@ -53,6 +58,28 @@ def _decide(waiting: DataFrame, runs: DataFrame, released: DataFrame) -> DataFra
     )
 
 
+def ingest_progress(spark: SparkSession, out_dir: str) -> Store:
+    """The tables `seen`, `waiting`, `released` and `read_files`. Version N goes with the records of increment N."""
+    return Store.open(spark, f"{out_dir}/ingest_progress")
+
+
+def _unread(progress: Store, data_dir: str, until: datetime) -> tuple[list[DataFrame], DataFrame]:
+    """The pages landed before `until` that no call has read, and `read_files` as it is once they have been.
+
+    Progress is kept per file, so a page that appears late counts whatever time it carries. A file that was
+    rewritten is read again.
+    """
+    spark, file_key = progress.spark, READ_FILES.names[:-1]
+    listed = files.listing(spark, Store.open(spark, data_dir).paths("landed_pages"))
+    marks = materialize(listed.join(progress.read_or_empty("read_files", READ_FILES), file_key, "left"))
+    start = F.coalesce("read_until", local_time(datetime.min))
+    due = marks.where(start < local_time(until)).groupBy(start).agg(F.collect_list("path")).collect()
+    landed_at = F.col("landed_at")
+    scans = [(read_parquet(spark, TABLES["landed_pages"], *paths), local_time(since)) for since, paths in due]
+    unread = [scan.where((landed_at >= since) & (landed_at < local_time(until))) for scan, since in scans]
+    return unread, marks.withColumn("read_until", F.greatest("read_until", local_time(until)))
+
+
 def ingest_landed_until(
     spark: SparkSession,
     data_dir: str,
@@ -61,30 +88,30 @@ def ingest_landed_until(
     until: datetime | None = None,
     call_no: int | None = None,
 ) -> DataFrame:
-    """One call: ingest the pages landed since the last call and before `until`; return all released pages.
+    """One call: ingest the pages that are new and landed before `until`; return all released pages.
 
     The records go to `raw_increments/increment=N`. Progress is published after them, so a call that stops
     midway is repeated under the same N and replaces its own records. A call that finds no new pages writes
-    nothing. Released pages are marked with `call_no`, by default N. Pages must become visible in the order
-    of their `landed_at`.
+    nothing. Released pages are marked with `call_no`, by default N. Pages may become visible in any order,
+    and one that is delivered again counts once.
     """
-    out_dir = output_dir(spark, out_dir)
-    progress = Store.open(spark, f"{out_dir}/ingest_progress")
+    out_dir, until = output_dir(spark, out_dir), until or datetime.max
+    progress = ingest_progress(spark, out_dir)
     released_before = progress.read_or_empty("released", RELEASED_PAGES)
-    pages = read_table(spark, data_dir, "landed_pages")
-    if progress.version:
-        pages = pages.where(f"landed_at > TIMESTAMP_NTZ '{progress.notes['last_landed_at']}'")
-    if until is not None:
-        pages = pages.where(f"landed_at < TIMESTAMP_NTZ '{until}'")
-    last_landed_at = pages.agg(F.max("landed_at")).first()[0]
-    if last_landed_at is None:
+    unread, read_files = _unread(progress, data_dir, until)
+    if not unread:
+        return released_before
+    pages = reduce(DataFrame.union, unread)
+    in_these_runs = F.col("run_id").between(*pages.agg(F.min("run_id"), F.max("run_id")).first())
+    seen = progress.read_or_empty("seen", SEEN_PAGES).where(in_these_runs)
+    new = materialize(pages.select(*SEEN_PAGES.names).dropDuplicates(PAGE_KEY).join(seen, PAGE_KEY, "left_anti"))
+    if new.isEmpty():
         return released_before
 
     # What to release follows from the pages' keys and status alone, so it is decided while they are parsed.
-    parsed = page_vehicles(spread(pages))
+    parsed = page_vehicles(spread(pages)).join(new, PAGE_KEY, "left_semi")
     held_back = progress.read_or_empty("waiting", parsed.schema)
-    facts = [*PAGE_KEY, "http_status", "landed_at"]
-    arrivals = pages.select(*facts).distinct().unionByName(held_back.select(*facts))
+    arrivals = new.unionByName(held_back.select(*SEEN_PAGES.names))
     runs = read_table(spark, data_dir, "crawl_runs")
     waiting, decided = concurrently(
         spark,
@@ -103,10 +130,12 @@ def ingest_landed_until(
     )
     records = page_records(released.where("n_records > 0"))
     write_table(records, f"{out_dir}/raw_increments/increment={increment}", RAW_PARTITIONS)
+    link_raw_folder(spark, data_dir, out_dir, "raw_increments")
+    still_waiting = waiting.join(decided.where("NOT is_released"), PAGE_KEY, "left_semi")
     progress = progress.publish(
-        replace={"waiting": waiting.join(decided.where("NOT is_released"), PAGE_KEY, "left_semi")},
-        append={"released": released.select(*RELEASED_PAGES.names)},
-        notes={"last_landed_at": str(last_landed_at)},
+        replace={"waiting": still_waiting, "read_files": read_files},
+        append={"released": released.select(*RELEASED_PAGES.names), "seen": new},
+        notes={"call_no": call_no or increment, "until": until.isoformat()},
     )
     return progress.read("released", RELEASED_PAGES)
 
@@ -120,6 +149,6 @@ def ingest_new_pages(
 ) -> DataFrame:
     """Catch up in steps, one call per cutoff and one for the rest, and say which call released each page."""
     out_dir = output_dir(spark, out_dir)
-    for call_no, cutoff in enumerate(sorted(cutoffs), start=1):
-        ingest_landed_until(spark, data_dir, out_dir, until=cutoff, call_no=call_no)
-    return ingest_landed_until(spark, data_dir, out_dir, call_no=len(cutoffs) + 1)
+    for call_no, cutoff in enumerate([*sorted(cutoffs), None], start=1):
+        released = ingest_landed_until(spark, data_dir, out_dir, until=cutoff, call_no=call_no)
+    return released

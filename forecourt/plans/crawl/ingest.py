@@ -1,4 +1,7 @@
-"""Turn the landed pages of registered crawls into raw records."""
+"""Turn the landed pages of registered crawls into raw records.
+
+The output folder of an ingestion is itself a data folder, from which any cleaning job reads those records.
+"""
 
 import logging
 
@@ -6,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.ordered import number_rows
-from forecourt.plans.crawl.runs import is_before_stop, run_extents, within_runs
+from forecourt.plans.crawl.runs import is_before_stop, parse_runs
 from forecourt.session import concurrently
-from forecourt.sites import auction
-from forecourt.sites.extract import PAGE_KEY, list_vehicles, once_per_page, page_records, page_vehicles, parse_pages
-from forecourt.sources.parquet import replace_rows, write_table
+from forecourt.sites.extract import PAGE_KEY, USUAL_MAX_LOTS, page_records
+from forecourt.sources.parquet import replace_rows
 from forecourt.sources.schemas import SITE_FIELDS
 from forecourt.sources.store import Store
-from forecourt.sources.tables import SITES, read_records, read_table, spread
+from forecourt.sources.tables import SITES, link_raw_folder, read_records, read_table
 from forecourt.sources.workspace import materialize, output_dir
 
 log = logging.getLogger(__name__)
@@ -30,30 +32,30 @@ def _own_fields(site: str) -> list[str]:
     return [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in SITE_FIELDS[site].items()]
 
 
-def _save(site: str, runs: DataFrame, planned: DataFrame, problems: DataFrame, out_dir: str | None) -> DataFrame:
-    """Replace the runs' records in the raw folder, log the problems, and return the site's records."""
+def _save(
+    site: str, runs: DataFrame, planned: DataFrame, problems: DataFrame, data_dir: str, out_dir: str | None
+) -> DataFrame:
+    """Replace the runs' records in the raw folder and their lines in the log, and return their records."""
     spark, out_dir = runs.sparkSession, output_dir(runs.sparkSession, out_dir)
-    records, log_path = accepted_records(planned, (site,)), f"{out_dir}/logs/{site}_problems"
-    raw, n_problems = concurrently(
+    owners, log_path = runs.select("run_id"), f"{out_dir}/logs/{site}_problems"
+    records, n_problems = concurrently(
         spark,
         [
-            lambda: replace_rows(records, f"{out_dir}/raw", RAW_PARTITIONS, owners=runs.select("run_id")),
-            lambda: write_table(problems, log_path).count(),
+            lambda: replace_rows(accepted_records(planned, (site,)), f"{out_dir}/raw", RAW_PARTITIONS, owners),
+            lambda: replace_rows(problems, log_path, ["problem"], owners).count(),
         ],
     )
+    link_raw_folder(spark, data_dir, out_dir, "raw")
     if n_problems:
         log.warning("reading stopped early at %d %s pages; they are listed in %s", n_problems, site, log_path)
-    return raw.where(F.col("site") == site).selectExpr(*PAGE_KEY, "pos", *_own_fields(site))
+    return records.selectExpr(*PAGE_KEY, "pos", *_own_fields(site))
 
 
 def _ingest_retail_runs(spark: SparkSession, data_dir: str, out_dir: str | None, site: str) -> DataFrame:
-    on_site = F.col("site") == site
-    runs = read_table(spark, data_dir, "crawl_runs").where(on_site)
-    pages = read_table(spark, data_dir, "landed_pages")
-    extents = run_extents(runs, pages)
+    runs = read_table(spark, data_dir, "crawl_runs").where(F.col("site") == site)
+    extents, planned = parse_runs(runs, read_table(spark, data_dir, "landed_pages"), [site])
     stops = extents.selectExpr("run_id", "stop_page AS page_no", "stop_reason AS problem").dropna()
-    planned = within_runs(page_vehicles(spread(pages.where(on_site)), [site]), extents)
-    return _save(site, runs, planned, stops, out_dir)
+    return _save(site, runs, planned, stops, data_dir, out_dir)
 
 
 def ingest_portal_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,34 +68,39 @@ def ingest_market_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _ingest_retail_runs(spark, data_dir, out_dir, "market")
 
 
-def ingest_auction_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extract and save one record per lot and fetch of each auction run, and log unreadable pages."""
-    on_site = F.col("site") == "auction"
-    runs = read_table(spark, data_dir, "crawl_runs").where(on_site)
-    pages = read_table(spark, data_dir, "landed_pages").where(on_site)
-
-    # `n_pairs` against `n_records` tells a harmless closing row from a break in the middle of the table.
-    parsed = parse_pages(spread(pages), ["auction"])
-    parsed = parsed.withColumn("n_pairs", F.array_size(auction.row_pairs(F.col("auction"))))
-    listed = once_per_page(list_vehicles(parsed, ["auction"]))
-    planned = materialize(within_runs(listed, run_extents(runs, pages)))
+def ingest_auction_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_lots_per_page: int | None = USUAL_MAX_LOTS
+) -> DataFrame:
+    """Extract and save one record per lot and fetch of each auction run.
 
-    problem = "CASE WHEN n_pairs IS NULL THEN 'no_data_table' WHEN n_records < n_pairs THEN 'bad_pair' END AS problem"
+    The log names each page that has no table, ends at a bad pair of rows, or has more than `max_lots_per_page`.
+    """
+    runs = read_table(spark, data_dir, "crawl_runs").where(F.col("site") == "auction")
+    _, planned = parse_runs(runs, read_table(spark, data_dir, "landed_pages"), ["auction"], max_lots_per_page)
+    planned = materialize(planned.where("page_site = site"))
+    problem = """CASE WHEN n_pairs IS NULL THEN 'no_data_table'
+                      WHEN n_records < n_lots THEN 'too_many_lots'
+                      WHEN n_lots < n_pairs THEN 'bad_pair' END AS problem"""
     problems = planned.selectExpr(*PAGE_KEY, problem, "n_records", "n_pairs").dropna(subset=["problem"])
-    return _save("auction", runs, planned, problems, out_dir)
+    return _save("auction", runs, planned, problems, data_dir, out_dir)
 
 
 def ingest_all_runs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, thousands: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    thousands: bool = True,
+    max_lots_per_page: int | None = None,
 ) -> DataFrame:
     """Extract the runs of all three sites in one pass, and publish them as the tables that cleaning reads.
 
     The record tables in `store` are replaced by this crawl's, so `clean_listings` and `store_new_crawl`
     can take that store as their data folder. Each run is one file, and each site's records are numbered
-    in the order of run, page and position. `thousands` reads '1,280' as 1280 instead of 1.
+    in the order of run, page and position. Every lot is read, and '1,280' is 1280; without `thousands` it is 1.
     """
     runs, pages = (read_table(spark, data_dir, name) for name in ("crawl_runs", "landed_pages"))
-    planned = within_runs(page_vehicles(spread(pages)), run_extents(runs, pages))
+    _, planned = parse_runs(runs, pages, max_lots=max_lots_per_page)
     records = materialize(accepted_records(planned, thousands=thousands))
 
     def record_table(site: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """What a crawl run plans to fetch, and how far it got.
 
 A retail run walks pages 1 to `page_count` - 1 and stops at the first that fails. An auction run fetches
-one address `page_count` times and never stops. None of this needs the page bodies.
+one address `page_count` times and never stops. That is all settled before a page body is read.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import MAX_BROADCAST_KEYS, lookup
 from forecourt.session import shuffle_partitions
-from forecourt.sites.extract import PAGE_KEY, fetch_succeeded
-from forecourt.sources.tables import RETAIL_SITES, read_table
+from forecourt.sites.extract import PAGE_KEY, USUAL_MAX_LOTS, fetch_succeeded, page_vehicles
+from forecourt.sources.tables import RETAIL_SITES, SITES, read_table, spread
+from forecourt.sources.workspace import materialize
 
 PAGES_PER_BLOCK = 10_000
 
@@ -90,6 +93,35 @@ def is_before_stop() -> Column:
     return F.expr("stop_page IS NULL OR page_no < stop_page")
 
 
+def _wanted_by_runs(pages: DataFrame, extents: DataFrame) -> DataFrame:
+    """Without moving a body: skip files of other runs, drop unplanned pages, and empty those behind a stop.
+
+    With too many runs to broadcast, only their range of ids is used, and `within_runs` does the rest.
+    """
+    n_runs, lowest, highest = extents.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    pages = pages.where(F.col("run_id").between(lowest, highest))
+    if n_runs > MAX_BROADCAST_KEYS:
+        return spread(pages)
+    placed = pages.join(F.broadcast(extents.select("run_id", "pages_planned", "stop_page")), "run_id")
+    planned = placed.where("page_no BETWEEN 1 AND pages_planned")
+    wanted = planned.withColumn("page_bytes", F.when(is_before_stop(), F.col("page_bytes")))
+    return spread(wanted.select(*pages.columns), sized_like=pages)
+
+
+def parse_runs(
+    runs: DataFrame, pages: DataFrame, sites: Sequence[str] = SITES, max_lots: int | None = USUAL_MAX_LOTS
+) -> tuple[DataFrame, DataFrame]:
+    """The runs' extents, and their planned pages with the vehicles of those before the stop. No other is parsed."""
+    extents = materialize(run_extents(runs, pages))
+    return extents, within_runs(page_vehicles(_wanted_by_runs(pages, extents), sites, max_lots), extents)
+
+
+def unfetched_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """The planned pages that failed or never landed, with their address, status and `outcome`."""
+    planned = planned_pages(runs).join(_outcomes(pages).distinct(), PAGE_KEY, "left")
+    return planned.fillna("missing", ["outcome"]).where("outcome <> 'ok'")
+
+
 def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch that the registered crawls plan, with its address."""
     return planned_pages(read_table(spark, data_dir, "crawl_runs"))
@@ -98,9 +130,7 @@ def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned pages that failed or never landed; `stops_run` marks those that hold up a retail run."""
     runs, pages = (read_table(spark, data_dir, name) for name in ("crawl_runs", "landed_pages"))
-    planned = planned_pages(runs).join(_outcomes(pages).distinct(), PAGE_KEY, "left")
-    unfetched = planned.fillna("missing", ["outcome"]).where("outcome <> 'ok'")
-    marked = lookup(unfetched, run_extents(runs, pages).select("run_id", "stop_page"), ["run_id"])
+    marked = lookup(unfetched_pages(runs, pages), run_extents(runs, pages).select("run_id", "stop_page"), ["run_id"])
     return marked.selectExpr(
         *PAGE_KEY, "site", "url", "outcome AS reason", "http_status", "page_no <=> stop_page AS stops_run"
     )

@@ -21,7 +21,6 @@ MIN_TABLE_SCORE = 7
 
 # The usual layout: how many rows lie between header and lots, and which cell holds which field.
 ROWS_AFTER_HEADER = 7
-MAX_LOTS_PER_PAGE = 100
 UPPER_CELLS = {"maker": 0, "title": 1, "model_year": 2, "mileage": 4, "cartype": 5, "valuation": 6, "price": 7}
 LOWER_CELLS = {"grade": 1, "color": 4}
 UPPER_WIDTH, MIN_LOWER_WIDTH = 8, 5
@@ -80,7 +79,7 @@ def _pairs(uppers: Column, lowers: Column) -> Column:
 def row_pairs(page: Column) -> Column:
     """The `upper` and `lower` row of each place where the usual layout has a lot."""
     rows = page["rows"]
-    body = F.slice(rows, header_row_no(rows) + ROWS_AFTER_HEADER + 1, 2 * MAX_LOTS_PER_PAGE)
+    body = F.slice(rows, header_row_no(rows) + ROWS_AFTER_HEADER + 1, F.array_size(rows))
 
     def every_other(among: Column, first: int) -> Column:
         return F.filter(among, lambda _, index: index % 2 == first)

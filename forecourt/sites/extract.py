@@ -18,6 +18,7 @@ from forecourt.sources.tables import RETAIL_SITES, SITES
 LAYOUTS = {"portal": portal, "market": market, "auction": auction}
 PAGE_KEY = ["run_id", "page_no"]
 HTTP_OK = 200
+USUAL_MAX_LOTS = 100  # per auction page
 
 
 def fetch_succeeded() -> Column:
@@ -46,16 +47,23 @@ def once_per_page(pages: DataFrame) -> DataFrame:
     return drop_copies(pages, PAGE_KEY)
 
 
-def list_vehicles(parsed: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
-    """Replace the site columns by `vehicles`, with one entry per record, and their number `n_records`."""
-    listed = parsed.withColumns({site: LAYOUTS[site].vehicles(F.col(site)) for site in sites})
-    listed = listed.withColumn("vehicles", F.arrays_zip(*sites)).drop(*sites)
-    return listed.withColumn("n_records", F.array_size("vehicles").cast("bigint"))
-
+def page_vehicles(pages: DataFrame, sites: Sequence[str] = SITES, max_lots: int | None = USUAL_MAX_LOTS) -> DataFrame:
+    """Each landed page once, with `vehicles`, one entry per record, and their number `n_records` in place of its body.
 
-def page_vehicles(pages: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
-    """Each landed page once, with `vehicles` and `n_records` in place of its body."""
-    return once_per_page(list_vehicles(parse_pages(pages, sites), sites))
+    An auction page gives its first `max_lots` lots, or all if that is None. It also has `n_pairs`, the places for
+    lots in its table (null without one), and `n_lots`, how many of these can be read.
+    """
+    parsed = parse_pages(pages, sites)
+    vehicles = {site: LAYOUTS[site].vehicles(F.col(site)) for site in sites}
+    if "auction" in sites:
+        lots = F.col("auction")
+        listed = parsed.withColumns(vehicles | {"n_pairs": F.array_size(auction.row_pairs(lots))})
+        taken = lots if max_lots is None else F.slice(lots, 1, max_lots)
+        listed = listed.withColumns({"n_lots": F.array_size(lots), "auction": taken})
+    else:
+        listed = parsed.withColumns(vehicles)
+    listed = listed.withColumn("vehicles", F.arrays_zip(*sites)).drop(*sites)
+    return once_per_page(listed.withColumn("n_records", F.array_size("vehicles").cast("bigint")))
 
 
 def page_records(pages: DataFrame, sites: Sequence[str] = SITES, thousands: bool = False) -> DataFrame:

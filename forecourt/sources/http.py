@@ -3,10 +3,9 @@
 import logging
 import socket
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cache
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib.error import HTTPError
@@ -24,6 +23,7 @@ log = logging.getLogger(__name__)
 
 PAUSE_SECONDS = 3.0
 TIMEOUT_SECONDS = 30.0
+BYTES_PER_READ = 1 << 16
 REQUEST_HEADERS = {"User-Agent": "forecourt/0.1", "Accept-Language": "ja"}
 
 
@@ -51,36 +51,37 @@ class PoliteClient:
             return False
 
     def send(self, url: str) -> Response:
-        """One GET request. An error status is an answer like any other."""
+        """One GET request. An error status is an answer like any other; a body that takes too long is none."""
+        deadline = time.monotonic() + self.timeout
         request = Request(quote(url, safe="%/:=&?~#+!$,;'@()*[]"), headers=self.headers)
         try:
             answer = urlopen(request, timeout=self.timeout)
         except HTTPError as error:
             answer = error
         with answer:
-            return Response(answer.status, answer.headers.get("Content-Type"), answer.read())
+            body = bytearray()
+            while received := answer.read1(BYTES_PER_READ):
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"the answer took more than {self.timeout} seconds")
+                body += received
+            return Response(answer.status, answer.headers.get("Content-Type"), bytes(body))
 
     def wait(self) -> None:
         """Let the pause pass."""
         time.sleep(self.pause)
 
-    def session(self) -> Callable[[str], tuple[datetime, Response]]:
-        """A function from an address to the time of its request and the response. It never raises."""
-        can_reach = cache(self.can_reach)
-
-        def get(url: str) -> tuple[datetime, Response]:
-            requested_at = datetime.now()
-            try:
-                address = urlsplit(url)
-                if can_reach(address.scheme, address.hostname):  # otherwise no site is bothered
-                    self.wait()
-                    requested_at = datetime.now()
-                    return requested_at, self.send(url)
-            except (OSError, ValueError, HTTPException) as error:
-                log.warning("no response from %s: %s", url, error)
-            return requested_at, Response()
-
-        return get
+    def get(self, url: str) -> tuple[datetime, Response]:
+        """The time of the request and its response. This never raises, and one failure says nothing of the next."""
+        requested_at = datetime.now()
+        try:
+            address = urlsplit(url)
+            if self.can_reach(address.scheme, address.hostname):  # otherwise no site is bothered
+                self.wait()
+                requested_at = datetime.now()
+                return requested_at, self.send(url)
+        except (OSError, ValueError, HTTPException) as error:
+            log.warning("no response from %s: %s", url, error)
+        return requested_at, Response()
 
 
 def fetch_pages(planned: DataFrame, client: PoliteClient) -> DataFrame:
@@ -89,10 +90,9 @@ def fetch_pages(planned: DataFrame, client: PoliteClient) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def fetch_site(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = client.session()
         for batch in batches:
             for page in batch.to_pylist():
-                fetched_at, response = get(page["url"])
+                fetched_at, response = client.get(page["url"])
                 fetched = page | response._asdict() | {"fetched_at": fetched_at}
                 yield pa.RecordBatch.from_pylist([fetched], arrow_schema)
 

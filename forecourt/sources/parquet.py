@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import broadcast_if_few, lookup
 from forecourt.sources import files
 from forecourt.sources.workspace import materialize
 
@@ -50,26 +50,35 @@ def _finish_replacement(spark: SparkSession, schema: StructType, path: str, part
 
 
 def replace_rows(rows: DataFrame, path: str, partition_by: Sequence[str], owners: DataFrame) -> DataFrame:
-    """Put `rows` in place of all stored rows that match a row of `owners`, and return the whole table.
+    """Put `rows` in place of all stored rows that match a row of `owners`, and return them as saved.
 
-    Only partitions that gain or lose rows are rewritten. Their values must be plain words or dates.
-    Swapping partitions is not atomic, and they also hold other owners' rows. So their new content is staged
-    beside the table first, and a swap that was cut short is finished by the next call.
+    An index beside the table lists the partitions that each owner has written to, whose values must be plain
+    words or dates. The rows of new owners are simply appended. Only partitions that hold rows to replace are
+    read and rewritten. Swapping those is not atomic, and they also hold other owners' rows. So their remaining
+    content is staged first, and a swap that was cut short is finished by the next call.
     """
-    spark = rows.sparkSession
+    spark, index_path = rows.sparkSession, f"{path}_index"
     if not files.exists(spark, path):
         return write_table(rows, path, partition_by)
 
-    folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name)) for name in partition_by))
+    folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name)) for name in partition_by)).alias("folder")
 
-    def folders_of(table: DataFrame) -> set[str]:
-        return {row[0] for row in table.select(folder).distinct().collect()}
+    def entries(table: DataFrame) -> DataFrame:
+        return table.select(*owners.columns, folder).distinct()
+
+    def folders_in(listed: DataFrame) -> set[str]:
+        return {row.folder for row in listed.select("folder").distinct().collect()}
 
     _finish_replacement(spark, rows.schema, path, partition_by)
-    rows, stored = materialize(rows), read_parquet(spark, rows.schema, path)
-    touched = folders_of(rows.unionByName(lookup(stored, owners, owners.columns, "left_semi")))
-    others = lookup(stored.where(folder.isin(list(touched))), owners, owners.columns, "left_anti")
-    staged = write_table(rows.unionByName(others), f"{path}_staged/rows")
-    files.write_json(spark, f"{path}_staged/pending.json", {"emptied": sorted(touched - folders_of(staged))})
-    _finish_replacement(spark, rows.schema, path, partition_by)
-    return read_parquet(spark, rows.schema, path)
+    stored, rows, owners = read_parquet(spark, rows.schema, path), materialize(rows), broadcast_if_few(owners)
+    if not files.exists(spark, f"{index_path}/_complete.json"):
+        write_table(entries(stored), index_path)
+        files.write_json(spark, f"{index_path}/_complete.json", True)
+    if held := folders_in(lookup(spark.read.parquet(index_path), owners, owners.columns, "left_semi")):
+        others = lookup(stored.where(folder.isin(list(held))), owners, owners.columns, "left_anti")
+        staged = write_table(others, f"{path}_staged/rows")
+        files.write_json(spark, f"{path}_staged/pending.json", {"emptied": sorted(held - folders_in(entries(staged)))})
+        _finish_replacement(spark, rows.schema, path, partition_by)
+    entries(rows).write.mode("append").parquet(index_path)
+    _writer(rows, partition_by, "static").mode("append").parquet(path)
+    return rows

@@ -1,13 +1,20 @@
 """Fetching, against a made-up web that answers from memory: no request leaves the process."""
 
 import io
+import time
+from datetime import datetime
 from email.message import Message
 from itertools import pairwise
+from pathlib import Path
 from urllib.error import HTTPError
 
+import pytest
+
 from forecourt.plans import crawl
 from forecourt.sources import http
-from tests.support.tables import write_tables
+from tests.support import plain_pages
+from tests.support.markup import portal_card
+from tests.support.tables import assert_same_rows, defined, pick, read_rows, write_tables
 
 
 def made_up_web(pause):
@@ -32,7 +39,7 @@ def test_pages_land_spaced_per_site_and_are_not_fetched_twice(spark, tmp_path, o
     folder = write_tables(tmp_path, crawl_runs=runs)
     pages = sorted(crawl.fetch_planned_pages(spark, folder, out_dir, **options).collect())
 
-    assert pages[:-1] == sorted(first)
+    assert pages[:-2] == sorted(first)[:-1] and pages[-2].fetched_at > max(page.fetched_at for page in first)
     assert [page.http_status for page in pages] == [200, 200, 404, 200, 200, 200, None, None]
     assert all(page.page_bytes == page.url.encode() for page in pages if page.http_status)
     times = [page.fetched_at for page in pages if page.site == "portal"]
@@ -52,5 +59,82 @@ def test_an_error_status_lands_with_its_body(monkeypatch):
 
 
 def test_only_web_addresses_are_opened():
-    get = http.PoliteClient().session()
+    get = http.PoliteClient().get
     assert [get(url)[1] for url in ("file:///etc/hostname", "no address", "http://[")] == [http.Response()] * 3
+
+
+def failing_once(folder):
+    """The first lookup of a name fails, and so does the first request for each address. Files keep count."""
+    card = portal_card("car", "100万円", []).encode()
+
+    def is_first(name):
+        mark = Path(folder, name)
+        return not mark.exists() and not mark.touch()
+
+    class FailingOnce(http.PoliteClient):
+        def can_reach(self, scheme, host):
+            return not is_first(host)
+
+        def send(self, url):
+            if not is_first(url.rpartition("/")[2]):
+                return http.Response(200, "text/html", card)
+            if "2" in url:
+                return http.Response(503)
+            raise ConnectionResetError
+
+    return FailingOnce(pause=0.05)
+
+
+def one_run(folder, **tables):
+    run = {"run_id": 1, "site": "portal", "base_url": "https://p.example/a.html", "page_count": 4}
+    return write_tables(folder / "data", crawl_runs=[run | {"started_at": datetime(2025, 12, 1)}], **tables)
+
+
+def test_failures_that_pass_end_in_one_good_row_per_page(spark, tmp_path, out_dir):
+    pages = crawl.fetch_planned_pages(spark, one_run(tmp_path), out_dir, n_attempts=3, client=failing_once(tmp_path))
+    for table in (pages, spark.read.parquet(f"{out_dir}/landed_pages.parquet")):
+        assert sorted(table.select("page_no", "http_status").collect()) == [(1, 200), (2, 200), (3, 200)]
+    assert spark.read.parquet(f"{out_dir}/logs/failed_fetches").count() == 4
+
+
+def test_a_body_that_trickles_in_times_out(monkeypatch):
+    class Trickle(io.BytesIO):
+        def read1(self, size):
+            time.sleep(0.01)
+            return b"x"
+
+    monkeypatch.setattr(http, "urlopen", lambda request, timeout: Trickle())
+    with pytest.raises(TimeoutError):
+        http.PoliteClient(timeout=0.05).send("https://p.example/")
+
+
+def test_recovery_from_the_web_asks_only_for_what_is_still_due(spark, tmp_path, out_dir):
+    folder, web = one_run(tmp_path, landed_pages=[]), {"source": "web", "client": failing_once(tmp_path)}
+    reports = [crawl.recover_failed_pages(spark, folder, out_dir, **web).collect() for _ in range(4)]
+    assert [[row[2:] for row in report] for report in reports] == [
+        [(3, 0, 1, 0, 0)],
+        [(3, 2, 1, 0, 0)],
+        [(1, 1, None, 3, 3)],
+        [],
+    ]
+    assert [spark.read.parquet(f"{out_dir}/{name}").count() for name in ("repaired_pages", "raw")] == [3, 3]
+    assert spark.read.parquet(f"{out_dir}/scrape_logs").select("n_records").collect() == [(3,)]
+
+
+def test_recovery_from_the_archive(spark, data_dir, tmp_path):
+    landed, latest = dict(plain_pages.landed(data_dir)), {}
+    for page in sorted(landed.values(), key=lambda page: (page["fetched_at"], page["run_id"], page["page_no"])):
+        if page["http_status"] == 200:
+            latest[page["url"]] = page
+    due = defined(data_dir, "pages_to_refetch").to_pylist()
+    for page in (page for page in due if page["url"] in latest):
+        landed[page["run_id"], page["page_no"]] = latest[page["url"]] | pick(page, "run_id", "page_no", "site")
+    repaired = write_tables(tmp_path, crawl_runs=read_rows(data_dir, "crawl_runs"), landed_pages=landed.values())
+
+    expected = []
+    for before, after in zip(plain_pages.runs(data_dir), plain_pages.runs(repaired)):
+        had, has = (sum(len(page["records"]) for page in run["accepted"]) for run in (before, after))
+        if answered := [page["url"] in latest for page in due if page["run_id"] == after["run_id"]]:
+            counts = {"n_requested": len(answered), "n_recovered": sum(answered), "n_records": has}
+            expected.append(pick(after, "run_id", "site", "stop_page") | counts | {"n_gained": has - had})
+    assert_same_rows(crawl.recover_failed_pages(spark, data_dir), expected)
