@@ -16,10 +16,12 @@ ATTRIBUTES = {
     "prefecture": "string",
     "color": "string",
 }
-_VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "boolean": "BOOLEAN"}
 
-# Values are read as variants, which keep their JSON type: read as strings, 12 and "12" would be alike.
-_SCHEMA = ", ".join([*(f"{name} variant" for name in ATTRIBUTES), "unreadable string"])
+# Values are read as their JSON text, in which 12 and "12" would be alike. So every string, keys included, is
+# first given a leading mark that no other value can start with.
+_MARK = "s"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_SCHEMA = ", ".join(f"{_MARK}{name} string" for name in ATTRIBUTES)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -35,27 +37,24 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_request(payload: Column) -> Column:
-    """A struct with each of the `ATTRIBUTES` as a variant. Other keys are ignored; a key's last value counts."""
-    return F.from_json(payload, _SCHEMA, {"columnNameOfCorruptRecord": "unreadable"})
+    """A struct with the marked text of each of the `ATTRIBUTES`. Other keys are ignored; a key's last value counts."""
+    marked = F.from_json(F.regexp_replace(payload, _JSON_STRING, f'"{_MARK}$1"'), _SCHEMA)
+    return marked.cast(f"struct<{', '.join(f'{name}: string' for name in ATTRIBUTES)}>")
 
 
 def typed_attributes(parsed: str) -> dict[str, Column]:
     """The `ATTRIBUTES` of the named column of parsed requests; null where absent or of another type."""
-    values = {}
-    for name, kind in ATTRIBUTES.items():
-        has_type = f"schema_of_variant({parsed}.{name}) = '{_VARIANT_TYPES[kind]}'"
-        values[name] = F.expr(f"if({has_type}, try_variant_get({parsed}.{name}, '$', '{kind}'), NULL)")
-    return values
+    readers = {
+        "string": lambda text: F.when(text.startswith(_MARK), F.substr(text, F.lit(len(_MARK) + 1))),
+        "int": lambda text: F.when(text.rlike("^-?[0-9]+$"), text.try_cast("int")),
+        "boolean": lambda text: F.when(text.isin("true", "false"), text == "true"),
+    }
+    return {name: readers[kind](F.col(parsed)[name]) for name, kind in ATTRIBUTES.items()}
 
 
 def verdict(payload: Column, parsed: str) -> Column:
     """For a row with its `typed_attributes`: malformed, wrong_type, incomplete, out_of_range, or else ok."""
-    was_lost = [
-        f"{parsed}.{name} IS NOT NULL AND NOT is_variant_null({parsed}.{name}) AND {name} IS NULL"
-        for name in ATTRIBUTES
-    ]
-    # Of valid JSON, only a nested object with a repeated key is unreadable, and no attribute is an object.
-    is_mistyped = F.expr(" OR ".join([f"{parsed}.unreadable IS NOT NULL", *was_lost]))
+    is_mistyped = F.expr(" OR ".join(f"{parsed}.{name} IS NOT NULL AND {name} IS NULL" for name in ATTRIBUTES))
     return (
         F.when(~is_json_object(payload), "malformed")
         .when(is_mistyped, "wrong_type")

@@ -5,24 +5,25 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Literal
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.ml.preparation import FEATURES, MAX_CATEGORIES, Preparation
+from forecourt.ml.preparation import FEATURES, Preparation
 from forecourt.sources.workspace import enable_checkpoints
 
 TARGET = "log_price"
 PREDICTION = "predicted_log_price"
 DEFAULT_SEED = 17
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 2_000_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5_000, 2_000_000
+MAX_LOG_PRICE = 300.0  # keeps a price, its interval and its squared error finite and above zero
 
 EstimatorKind = Literal["linear", "forest", "boosted", "boosted_deep"]
 
-_TREES = {"maxBins": MAX_CATEGORIES + 1}
+_TREES = {"maxBins": 64}
 ESTIMATORS: dict[EstimatorKind, tuple[type[Estimator], dict]] = {
-    "linear": (LinearRegression, {"solver": "normal", "regParam": 1e-4}),
+    "linear": (LinearRegression, {"regParam": 1e-4}),
     "forest": (
         RandomForestRegressor,
         _TREES | {"numTrees": 16, "maxDepth": 8, "minInstancesPerNode": 3, "featureSubsetStrategy": "0.6"},
@@ -43,20 +44,19 @@ def make_estimator(kind: EstimatorKind, seed: int = DEFAULT_SEED, **settings: ob
 
 
 @contextmanager
-def training_rows(rows: DataFrame, price: str, *columns: str) -> Iterator[DataFrame]:
+def training_rows(rows: DataFrame, log_price: Column, *columns: str) -> Iterator[DataFrame]:
     """The `columns` and the target, cached while the block runs.
 
     Fitting passes over the rows many times and samples them by position. They are therefore laid out
-    evenly and in an order that depends on their content alone, which makes a seeded fit repeatable, also
-    when a lost partition is computed again.
+    evenly and in an order that depends on their content alone, which makes a seeded fit repeatable on any
+    cluster, also when a lost partition is computed again. Both the number and the size of tasks grow with the data.
     """
     spark, n_rows = rows.sparkSession, rows.count()
     if not n_rows:
         raise ValueError("there are no rows to learn from")
     enable_checkpoints(spark)
-    n_tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    n_tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), n_tasks)
-    rows = rows.select(*columns, F.ln(price).alias(TARGET))
+    n_tasks = math.ceil(max(math.sqrt(n_rows / MIN_ROWS_PER_TASK), n_rows / MAX_ROWS_PER_TASK))
+    rows = rows.select(*columns, log_price.alias(TARGET))
     cached = rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*rows.columns).cache()
     try:
         yield cached
@@ -64,10 +64,18 @@ def training_rows(rows: DataFrame, price: str, *columns: str) -> Iterator[DataFr
         cached.unpersist()
 
 
+def fit_prepared(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit on rows that have their features. Trees get as many bins as the feature with most categories needs."""
+    if estimator.hasParam("maxBins"):
+        nominal = rows.schema[FEATURES].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
+        estimator = estimator.copy().setMaxBins(max([estimator.getMaxBins(), *(len(each["vals"]) for each in nominal)]))
+    return estimator.copy().fit(rows.select(FEATURES, TARGET))
+
+
 def fit_model(train: DataFrame, preparation: Preparation, estimator: Estimator) -> PipelineModel:
     """Fit an estimator, and return it behind the stages that prepare its features."""
     preparing = preparation.for_algorithm(type(estimator))
-    return PipelineModel([*preparing.stages, estimator.fit(preparing.transform(train).select(FEATURES, TARGET))])
+    return PipelineModel([*preparing.stages, fit_prepared(estimator, preparing.transform(train))])
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -77,7 +85,8 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def predict_log_price(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
     """The rows with the model's log price as `name`, and without its working columns."""
-    return model.transform(rows).selectExpr(*rows.columns, f"{PREDICTION} AS {name}")
+    finite = f"least(greatest({PREDICTION}, {-MAX_LOG_PRICE}D), {MAX_LOG_PRICE}D)"
+    return model.transform(rows).selectExpr(*rows.columns, f"{finite} AS {name}")
 
 
 def predict_price(model: PipelineModel, rows: DataFrame, name: str = "predicted_yen") -> DataFrame:

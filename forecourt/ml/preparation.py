@@ -9,14 +9,12 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forecourt.functions.features import DEFAULT_AS_OF
-from forecourt.operators.ranking import top_k
 from forecourt.session import concurrently
 
 FEATURES = "features"
-MAX_CATEGORIES = 63  # rarer values of a column share one code with null and unseen values
+MAX_CATEGORIES = 1_000_000  # in all columns together; a model with more is refused, never cut down
 
 # The attributes that a quote request can carry, and those that a stored car or a listing has.
 REQUEST_ATTRIBUTES = (
@@ -44,27 +42,27 @@ def _numeric_inputs(as_of: date) -> dict[str, str]:
 
 
 def _fit_numbers(train: DataFrame, inputs: dict[str, str]) -> SQLTransformer:
-    """Fill gaps with the train mean and clamp to the train range, so no input is extrapolated from."""
-    summaries = train.selectExpr(*(f"array(min({x}), round(avg({x}), 6), max({x}))" for x in inputs.values()))
-    columns = []
-    for (name, value), summary in zip(inputs.items(), summaries.first()):
-        lowest, mean, highest = (f"{each or 0.0!r}D" for each in summary)
-        columns.append(f"least(greatest(coalesce({value}, {mean}), {lowest}), {highest}) AS {name}_input")
-    columns.append("pow(model_year_input, 2) AS age_squared")
+    """Fill gaps with the train mean. A stated value is used as it is, also outside the train range."""
+    means = train.selectExpr(*(f"round(avg({value}), 6)" for value in inputs.values())).first()
+    columns = [f"coalesce({inputs[name]}, {mean or 0.0!r}D) AS {name}_input" for name, mean in zip(inputs, means)]
+    columns.append("asinh(model_year_input / 10) AS damped_age")
     return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
 
 def _fit_categories(train: DataFrame, names: list[str]) -> Transformer:
-    """Index each column's most frequent values. The indexer never sees more than that many."""
-    counts = train.unpivot([], names, "name", "value").where("value <> ''").groupBy("name", "value").count()
-    frequent = top_k(counts, ["name"], [-F.col("count"), "value"], MAX_CATEGORIES)
+    """Give every value of each column a code of its own. Null, empty and unseen values share one more."""
+    values = train.unpivot([], names, "name", "value").where("value <> ''").distinct()
+    listed = values.limit(MAX_CATEGORIES + 1).toArrow()
+    if len(listed) > MAX_CATEGORIES:
+        raise ValueError(f"{', '.join(names)} hold more than {MAX_CATEGORIES} different values, too many for a model")
+    values = train.sparkSession.createDataFrame(listed)
     indexer = StringIndexer(
         inputCols=names,
         outputCols=[f"{name}_input" for name in names],
         stringOrderType="alphabetAsc",
         handleInvalid="keep",
     )
-    return indexer.fit(frequent.selectExpr(*(f"if(name = '{name}', value, NULL) AS {name}" for name in names)))
+    return indexer.fit(values.selectExpr(*(f"if(name = '{name}', value, NULL) AS {name}" for name in names)))
 
 
 class Preparation:
@@ -83,7 +81,7 @@ class Preparation:
         """The stages that add `features` in the form that suits the algorithm.
 
         Trees split on categories directly, and get one feature per attribute, in order. A linear model gets
-        one indicator per category, and the squared age so that its depreciation can flatten out.
+        one indicator per category, and a damped age so that its depreciation can flatten out.
         """
         if algorithm is not LinearRegression:
             inputs = [f"{name}_input" for name in self.attributes]
@@ -91,5 +89,5 @@ class Preparation:
         indicators = [f"{name}_indicators" for name in self._categories]
         codes = [f"{name}_input" for name in self._categories]
         encoder = OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=False).fit(self._indexed)
-        assembler = VectorAssembler(inputCols=[*self._numbers, "age_squared", *indicators], outputCol=FEATURES)
+        assembler = VectorAssembler(inputCols=[*self._numbers, "damped_age", *indicators], outputCol=FEATURES)
         return PipelineModel([*self._stages, encoder, assembler])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.metrics import rmse
 from forecourt.functions.splits import N_FOLDS
-from forecourt.ml.estimators import PREDICTION, TARGET
+from forecourt.ml.estimators import PREDICTION, TARGET, fit_prepared
 from forecourt.ml.preparation import FEATURES, Preparation
 from forecourt.session import concurrently
 
@@ -37,7 +37,7 @@ def fold_errors(
 
     def error(candidate: Estimator, fold: int) -> float:
         rows = prepared[fold][type(candidate)]
-        model = candidate.copy().fit(rows.where(f"fold <> {fold}").select(FEATURES, TARGET))
+        model = fit_prepared(candidate, rows.where(f"fold <> {fold}"))
         held_out = model.transform(rows.where(f"fold = {fold}").select(FEATURES, TARGET))
         return held_out.agg(rmse(scale(TARGET), scale(PREDICTION))).first()[0]
 

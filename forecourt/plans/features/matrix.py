@@ -15,10 +15,12 @@ from forecourt.plans.features.derive import MAX_CORRELATION, PRICE_FREE_FEATURES
 from forecourt.plans.features.encode import CODE_COLUMNS, CODE_LISTS, save_code_lists, with_codes
 from forecourt.sources import files
 from forecourt.sources.parquet import read_parquet, write_table
+from forecourt.sources.schemas import BIGINT, DOUBLE, DOUBLES, STRING, schema
 from forecourt.sources.tables import read_table, read_usable_cars
 from forecourt.sources.workspace import materialize, output_dir
 
 CANDIDATES = [*PRICE_FREE_FEATURES, *CODE_COLUMNS, "is_at", "is_mt", "is_cvt"]
+MATRIX = schema(car_id=BIGINT, split_name=STRING, features=DOUBLES, log_price=DOUBLE)
 
 
 def _with_candidates(cars: DataFrame, code_lists: DataFrame, as_of: date) -> DataFrame:
@@ -64,10 +66,22 @@ def build_feature_matrix(
     return write_table(matrix, f"{folder}/matrix", ["split_name"])
 
 
-def with_saved_features(cars: DataFrame, out_dir: str) -> DataFrame:
-    """`car_id` and `features` of any cars, by the recipe that `build_feature_matrix` saved in `out_dir`."""
+def read_feature_matrix(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The matrix that `build_feature_matrix` saved in `out_dir`."""
+    return read_parquet(spark, MATRIX, f"{out_dir}/features/matrix")
+
+
+def with_saved_features(cars: DataFrame, out_dir: str, *columns: str) -> DataFrame:
+    """`car_id`, further `columns` and `features` of any cars, by the recipe that is saved in `out_dir`."""
     spark, folder = cars.sparkSession, f"{out_dir}/features"
     recipe = files.read_json(spark, f"{folder}/matrix_recipe.json")
     code_lists = read_parquet(spark, CODE_LISTS, f"{folder}/matrix_codes")
     cars = _with_candidates(cars, code_lists, date.fromisoformat(recipe["as_of"]))
-    return cars.select("car_id", _filled(recipe["features"], recipe["fill_values"]).alias("features"))
+    return cars.select("car_id", *columns, _filled(recipe["features"], recipe["fill_values"]).alias("features"))
+
+
+def copy_recipe(spark: SparkSession, from_dir: str, to_dir: str) -> None:
+    """Copy the recipe and its codes, so that a model keeps them when the matrix is built again."""
+    codes, recipe = "features/matrix_codes", "features/matrix_recipe.json"
+    write_table(read_parquet(spark, CODE_LISTS, f"{from_dir}/{codes}"), f"{to_dir}/{codes}")
+    files.write_json(spark, f"{to_dir}/{recipe}", files.read_json(spark, f"{from_dir}/{recipe}"))

@@ -7,6 +7,7 @@ from forecourt.plans.models.linear import (
     prediction_intervals,
     rescore_stale_cars,
 )
+from forecourt.plans.models.matrix_model import train_on_feature_matrix
 from forecourt.plans.models.quotes import quote_prices, validate_quote_requests
 from forecourt.plans.models.training import (
     boosted_price_model,
@@ -24,6 +25,7 @@ __all__ = [
     "prediction_intervals",
     "rescore_stale_cars",
     "train_price_models",
+    "train_on_feature_matrix",
     "forest_price_model",
     "boosted_price_model",
     "boosting_training_log",

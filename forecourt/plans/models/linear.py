@@ -18,15 +18,13 @@ from forecourt.sources.store import Store
 from forecourt.sources.tables import read_usable_cars, usable_cars
 from forecourt.sources.workspace import materialize, output_dir
 
-BASELINE_FILE = "models/baseline.json"
-
 
 def linear_baseline(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Fit and save the baseline, and report its coefficients: null if the train cars do not determine them."""
     model = Baseline.train(read_usable_cars(spark, data_dir), as_of)
-    model.save(spark, f"{output_dir(spark, out_dir)}/{BASELINE_FILE}")
+    model.save(spark, f"{output_dir(spark, out_dir)}/models/baseline.json")
     terms = [(term, (model.fit.weights or {}).get(term), model.fit.n_rows) for term in (INTERCEPT, *INPUTS)]
     return small_table(spark, terms, schema(term=STRING, coefficient=DOUBLE, n_cars=BIGINT))
 
@@ -68,7 +66,7 @@ def prediction_intervals(
     """Give each test car its baseline price, with an interval that is calibrated on the validation cars."""
     cars = read_usable_cars(spark, data_dir).dropna(subset=["displacement_cc"])
     model = Baseline.train(cars, as_of).calibrated(cars, coverage)
-    model.save(spark, f"{output_dir(spark, out_dir)}/{BASELINE_FILE}")
+    model.save(spark, f"{output_dir(spark, out_dir)}/models/baseline_with_margin.json")
     priced = model.predict(cars.where(in_split("test")))
     return priced.selectExpr("car_id", "total_price_yen AS actual_yen", "predicted_yen", "lower_yen", "upper_yen")
 
@@ -88,8 +86,9 @@ def rescore_stale_cars(
     out_dir = output_dir(spark, out_dir)
     store = Store.open(spark, f"{out_dir}/store", start_from=data_dir)
     cars, predictions = store.read("cars"), store.read_or_empty("predictions")
-    Baseline.train(usable_cars(cars), as_of).save(spark, f"{out_dir}/{BASELINE_FILE}")
-    model = Baseline.load(spark, f"{out_dir}/{BASELINE_FILE}")
+    model_path = f"{out_dir}/models/rescoring.json"
+    Baseline.train(usable_cars(cars), as_of).save(spark, model_path)
+    model = Baseline.load(spark, model_path)
 
     latest = predictions.groupBy("car_id").agg(F.max("predicted_at").alias("last_predicted_at"))
     stale = cars.join(latest, "car_id", "left").where("last_predicted_at IS NULL OR last_predicted_at < updated_at")

@@ -1,7 +1,7 @@
 """Train price models on the train cars, save them, and see how they do on the others."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
 
@@ -40,13 +40,30 @@ IMPORTANCES = schema(feature_name=STRING, importance=DOUBLE, importance_rank=INT
 
 def train_cars(cars: DataFrame, attributes: tuple[str, ...] = CAR_ATTRIBUTES) -> AbstractContextManager[DataFrame]:
     """The train split of the usable cars, cached for the `with` block that fits on it."""
-    return training_rows(cars.where(in_split("train")), "total_price_yen", "car_id", "fold", *attributes)
+    return training_rows(cars.where(in_split("train")), F.ln("total_price_yen"), "car_id", "fold", *attributes)
 
 
-def train_model(cars: DataFrame, kind: str, seed: int, attributes: tuple[str, ...]) -> PipelineModel:
+def train_model(cars: DataFrame, kind: str, seed: int, attributes: tuple[str, ...], **settings) -> PipelineModel:
     """Fit one kind of model on the train split of the usable cars."""
     with train_cars(cars, attributes) as train:
-        return fit_model(train, Preparation(train, attributes), make_estimator(kind, seed))
+        return fit_model(train, Preparation(train, attributes), make_estimator(kind, seed, **settings))
+
+
+def chosen_settings(spark: SparkSession, kind: str, given: Mapping | None, tuned_dir: str | None) -> dict:
+    """The usual settings of a kind of model, overruled by those that tuning saved in `tuned_dir`, then by `given`."""
+    report = f"{tuned_dir}/reports/{kind}_best_settings.json"
+    if tuned_dir and not files.exists(spark, f"{tuned_dir}/reports"):
+        raise ValueError(f"{tuned_dir} is not the output folder of a tuning job")
+    tuned = files.read_json(spark, report)["settings"] if tuned_dir and files.exists(spark, report) else {}
+    return {**ESTIMATORS[kind][1], **tuned, **(given or {})}
+
+
+def split_errors(priced: DataFrame, actual: str, *keys: str) -> DataFrame:
+    """Per split and further keys, the errors of `predicted_yen` against the `actual` price."""
+    measures = (metrics.rmse, metrics.mae, metrics.r2, metrics.mape)
+    errors = (measure(F.col(actual), F.col("predicted_yen")) for measure in measures)
+    by_split = priced.groupBy(*keys, "split_name").agg(F.count("*").alias("n_cars"), *errors)
+    return by_split.withColumn("passes_gate", passes_r2_gate())
 
 
 def train_price_models(
@@ -55,19 +72,26 @@ def train_price_models(
     out_dir: str | None = None,
     *,
     also_learn_from: Sequence[OptionalAttribute] = (),
+    settings: Mapping[str, Mapping] | None = None,
+    tuned_dir: str | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train and save a linear, a forest and two boosted models, and compare them on every split, in yen.
 
     They learn from year, mileage, displacement, accident history, maker and grade, and `also_learn_from`.
+    `settings` holds Spark ML parameters by kind, such as {"forest": {"numTrees": 200}}. `tuned_dir` names the
+    output folder of tuning jobs whose best settings to use.
     """
     out_dir, cars = output_dir(spark, out_dir), read_usable_cars(spark, data_dir)
     attributes = (*CAR_ATTRIBUTES, *dict.fromkeys(also_learn_from))
+    if unknown := set(settings or {}) - set(ESTIMATORS):
+        raise ValueError(f"there is no model of kind {', '.join(sorted(unknown))}")
+    chosen = {kind: chosen_settings(spark, kind, (settings or {}).get(kind), tuned_dir) for kind in ESTIMATORS}
     with train_cars(cars, attributes) as train:
         preparation = Preparation(train, attributes)
 
         def fit_and_save(kind: str) -> PipelineModel:
-            model = fit_model(train, preparation, make_estimator(kind, seed))
+            model = fit_model(train, preparation, make_estimator(kind, seed, **chosen[kind]))
             save_model(model, f"{out_dir}/models/{kind}")
             log.info("trained and saved the %s model", kind)
             return model
@@ -76,45 +100,51 @@ def train_price_models(
 
     for kind, model in zip(ESTIMATORS, models):
         cars = predict_price(model, cars, kind)
-    actual, predicted = F.col("total_price_yen"), F.col("predicted_yen")
-    errors = (measure(actual, predicted) for measure in (metrics.rmse, metrics.mae, metrics.r2, metrics.mape))
-    comparison = (
-        cars.unpivot(["split_name", "total_price_yen"], list(ESTIMATORS), "estimator", "predicted_yen")
-        .groupBy("estimator", "split_name")
-        .agg(F.count("*").alias("n_cars"), *errors)
-        .withColumn("passes_gate", passes_r2_gate())
-    )
+    priced = cars.unpivot(["split_name", "total_price_yen"], list(ESTIMATORS), "estimator", "predicted_yen")
+    comparison = split_errors(priced, "total_price_yen", "estimator")
     comparison = write_table(comparison, f"{out_dir}/reports/model_comparison")
 
     training_log = {
         "seed": seed,
         "attributes": attributes,
-        "settings": {kind: {"algorithm": each.__name__, **usual} for kind, (each, usual) in ESTIMATORS.items()},
+        "settings": {kind: {"algorithm": each.__name__, **chosen[kind]} for kind, (each, _) in ESTIMATORS.items()},
         "results": [row.asDict() for row in comparison.collect()],  # one per model and split
     }
     files.write_json(spark, f"{out_dir}/logs/training.json", training_log)
     return comparison
 
 
-def _predict_test_cars(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str, seed: int) -> DataFrame:
-    path, cars = f"{output_dir(spark, out_dir)}/models/{kind}", read_usable_cars(spark, data_dir)
-    save_model(train_model(cars, kind, seed, CAR_ATTRIBUTES), path)
+def _predict_test_cars(cars: DataFrame, out_dir: str | None, kind: str, seed: int, settings: dict) -> DataFrame:
+    path = f"{output_dir(cars.sparkSession, out_dir)}/models/{kind}"
+    save_model(train_model(cars, kind, seed, CAR_ATTRIBUTES, **settings), path)
     priced = predict_price(PipelineModel.load(path), cars.where(in_split("test")))
     return priced.selectExpr("car_id", "total_price_yen AS actual_yen", "predicted_yen")
 
 
 def forest_price_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    settings: Mapping[str, object] | None = None,
+    tuned_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train and save a random forest, and price the test cars with the saved copy."""
-    return _predict_test_cars(spark, data_dir, out_dir, "forest", seed)
+    """Train and save a random forest, with any Spark ML `settings`, and price the test cars with the saved copy."""
+    settings = chosen_settings(spark, "forest", settings, tuned_dir)
+    return _predict_test_cars(read_usable_cars(spark, data_dir), out_dir, "forest", seed, settings)
 
 
 def boosted_price_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    settings: Mapping[str, object] | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train and save gradient-boosted trees, and price the test cars with the saved copy."""
-    return _predict_test_cars(spark, data_dir, out_dir, "boosted", seed)
+    """Train and save boosted trees, with any Spark ML `settings`, and price the test cars with the saved copy."""
+    return _predict_test_cars(read_usable_cars(spark, data_dir), out_dir, "boosted", seed, dict(settings or {}))
 
 
 def _error_curve(model: PipelineModel, rows: DataFrame, n_trees: int) -> tuple[int, list[float | None]]:

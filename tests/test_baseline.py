@@ -41,7 +41,9 @@ def test_intervals(spark, data_dir, out_dir):
         bounds = {"predicted_yen": price, "lower_yen": price / factor, "upper_yen": price * factor}
         expected.append({"car_id": car["car_id"], "actual_yen": car["total_price_yen"]} | bounds)
     assert_same_rows(models.prediction_intervals(spark, data_dir, out_dir), expected)
-    assert math.isclose(Baseline.load(spark, f"{out_dir}/models/baseline.json").margin, math.log(factor))
+    for other_job in (models.linear_baseline, models.rescore_stale_cars):
+        other_job(spark, data_dir, out_dir)
+    assert math.isclose(Baseline.load(spark, f"{out_dir}/models/baseline_with_margin.json").margin, math.log(factor))
 
 
 def test_without_a_unique_fit_there_are_no_figures(spark, tiny_dir, tmp_path):

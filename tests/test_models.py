@@ -2,6 +2,8 @@
 
 import json
 import math
+import subprocess
+import sys
 from pathlib import Path
 from statistics import fmean, pstdev, stdev
 
@@ -10,7 +12,9 @@ from pyspark.ml import PipelineModel
 
 from forecourt.ml.estimators import ESTIMATORS, predict_log_price, predict_price
 from forecourt.plans import models
-from forecourt.sources.tables import read_usable_cars
+from forecourt.plans.features.matrix import read_feature_matrix
+from forecourt.plans.models.matrix_model import value_cars
+from forecourt.sources.tables import read_table, read_usable_cars
 from tests.support import plain
 from tests.support.jobs import runs
 from tests.support.tables import assert_same_rows, pick, read_rows, rows_of, write_tables
@@ -84,7 +88,7 @@ def check_search(trials, train, out_dir, kind):
 
 
 @runs("tune_by_grid_search")
-def test_grid_search(run):
+def test_grid_search(spark, run, tiny_dir, out_dir):
     train = plain.usable_cars(run.data_dir, "train")
     trials = run.result.collect()
     best, forest = check_search(trials, train, run.out_dir, "forest")
@@ -92,6 +96,11 @@ def test_grid_search(run):
     assert best.mean_rmse < pstdev(car["total_price_yen"] for car in train)
     assert (forest.getMaxDepth(), forest.getMinInstancesPerNode()) == best[:2]
 
+    quick = {"forest": {"numTrees": 3}, "boosted": {"maxIter": 1}, "boosted_deep": {"maxIter": 1}}
+    models.train_price_models(spark, tiny_dir, out_dir, settings=quick, tuned_dir=run.out_dir)
+    forest = PipelineModel.load(f"{out_dir}/models/forest").stages[-1]
+    assert (forest.getMaxDepth(), forest.getMinInstancesPerNode(), forest.getNumTrees) == (*best[:2], 3)
+
 
 @runs("tune_by_random_search")
 def test_random_search(run):
@@ -149,3 +158,62 @@ def test_columns_without_any_value_do_not_stop_training(spark, tiny_dir, tmp_pat
 def test_training_without_cars_says_so(spark, tmp_path):
     with pytest.raises(ValueError, match="no rows to learn from"):
         models.forest_price_model(spark, write_tables(tmp_path, cars=[]))
+
+
+def plain_cars(n_cars, price, **fields):
+    def car(n):
+        own = {"car_id": n, "model_year": 2020, "mileage_km": 0} | {name: value(n) for name, value in fields.items()}
+        return own | {"total_price_yen": round(price(own))}
+
+    return list(map(car, range(n_cars)))
+
+
+def test_hundreds_of_categories_stay_apart(spark, tmp_path):
+    cars = plain_cars(10_000, lambda car: 1000 * (1 + int(car["grade"])), grade=lambda n: str(n % 500))
+    one_deep_tree = {"maxIter": 1, "maxDepth": 20}
+    priced = models.boosted_price_model(spark, write_tables(tmp_path, cars=cars), settings=one_deep_tree).collect()
+    assert [row.predicted_yen for row in priced] == pytest.approx([row.actual_yen for row in priced])
+
+
+def test_a_quote_uses_the_stated_mileage_beyond_the_trained_range(spark, tmp_path):
+    cars = plain_cars(300, lambda car: 1e7 * math.exp(-car["mileage_km"] / 1e5), mileage_km=lambda n: 100 * n)
+    mileages = [10_000, 300_000, 2**31 - 1]
+    requests = [{"request_id": km, "payload": json.dumps({"model_year": 2020, "mileage_km": km})} for km in mileages]
+    folder = write_tables(tmp_path, cars=cars, quote_requests=requests)
+    near, far, absurd = sorted(models.quote_prices(spark, folder).collect())
+    assert far.predicted_yen / near.predicted_yen == pytest.approx(math.exp(-2.9), rel=0.01)
+    assert 0 < absurd.lower_yen <= absurd.upper_yen < 1
+
+
+def test_only_the_last_value_of_a_repeated_key_is_judged(spark, tmp_path):
+    makers = ['{"a":1,"a":2},"maker":"x"', '"x","maker":{"a":1,"a":2}']
+    makers += ['7,"m\\u0061ker":"s\\"\\\\"', '"x","maker":null']
+    payloads = [f'{{"maker":{maker},"model_year":2020,"mileage_km":1}}' for maker in makers]
+    folder = write_tables(tmp_path, quote_requests=[{"request_id": n, "payload": x} for n, x in enumerate(payloads)])
+    judged = [row[1:3] for row in sorted(models.validate_quote_requests(spark, folder).collect())]
+    assert judged == [("ok", "x"), ("wrong_type", None), ("ok", 's"\\'), ("ok", None)]
+
+
+@runs("train_on_feature_matrix")
+def test_a_model_on_the_saved_matrix_values_known_unpriced_and_new_cars(spark, run, tmp_path):
+    valued = rows_of(run.table)
+    in_matrix = [pick(row, "car_id", "split_name", "features") for row in valued if row["actual_yen"]]
+    assert_same_rows(read_feature_matrix(spark, run.out_dir).drop("log_price"), in_matrix)
+    assert {row["split_name"] for row in valued if not row["actual_yen"]} == {"unpriced"}
+    test = [row for row in valued if row["split_name"] == "test"]
+    r2 = plain.errors([row["actual_yen"] for row in test], [row["predicted_yen"] for row in test])["r2"]
+    logged = json.loads(Path(run.out_dir, "logs/matrix_training.json").read_text())["results"]
+    assert r2 >= 0.7 and [row["r2"] for row in logged if row["split_name"] == "test"] == [pytest.approx(r2)]
+
+    folder = write_tables(tmp_path, cars=[{"car_id": 1, "model_year": 2021, "mileage_km": 9000, "maker": "unheard of"}])
+    new_car = value_cars(read_table(spark, folder, "cars"), f"{run.out_dir}/models/feature_matrix").first()
+    assert 100_000 < new_car.predicted_yen < 10_000_000
+
+
+def test_a_seeded_forest_is_the_same_on_a_single_core(spark, sample_dir, out_dir):
+    folder, settings = str(Path(sample_dir).with_name("sf0.1")), {"numTrees": 3, "maxDepth": 4}
+    options = ["--data", folder, "--out", out_dir, "--master", "local[1]", "--settings", json.dumps(settings)]
+    command = [sys.executable, "-m", "forecourt", "forest_price_model", *options]
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1], stdout=subprocess.DEVNULL):
+        on_all_cores = rows_of(models.forest_price_model(spark, folder, settings=settings))
+    assert_same_rows(spark.read.parquet(f"{out_dir}/results/forest_price_model"), on_all_cores)
