@@ -1,6 +1,7 @@
 """Cleaning: normalise, validate and deduplicate raw records into one table of listings."""
 
 from forecourt.plans.cleaning.listings import clean_listings, drop_refetched_lots, duplicate_groups
+from forecourt.plans.cleaning.model_names import resolve_model_names
 from forecourt.plans.cleaning.normalize import (
     merge_raw_sources,
     normalize_amounts,
@@ -18,6 +19,7 @@ __all__ = [
     "normalize_specs",
     "standardize_regions",
     "normalize_names",
+    "resolve_model_names",
     "unparsed_values",
     "rejected_records",
     "missing_rates",

@@ -13,11 +13,11 @@ from forecourt.sources.tables import read_records, read_table
 from forecourt.sources.workspace import output_dir
 
 
-def quarantine_invalid(records: DataFrame, out_dir: str) -> DataFrame:
+def quarantine_invalid(records: DataFrame, out_dir: str, name: str = "records") -> DataFrame:
     """Set aside each raw record that breaks a rule, with its raw values and all its `reasons`."""
     invalid = with_key_fields(records.selectExpr("*", "struct(*) AS raw")).where(~is_valid_listing())
     rejected = invalid.select("raw.*", broken_rules().alias("reasons")).distinct()
-    return write_table(rejected, f"{out_dir}/quarantine/records")
+    return write_table(rejected, f"{out_dir}/quarantine/{name}")
 
 
 def rejected_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from forecourt.functions.text import tidy
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import with_unused_ids
 from forecourt.plans.cleaning.listings import most_complete, valid_listings
+from forecourt.plans.cleaning.model_names import known_models, with_model_names
 from forecourt.sources.schemas import BIGINT, CAR_FIELDS, INT, LOCAL_TIME, STRING, TABLES, schema
 from forecourt.sources.store import Store
-from forecourt.sources.tables import RETAIL_SITES, read_records, site_rank
+from forecourt.sources.tables import RETAIL_SITES, read_records, read_table, site_rank
 from forecourt.sources.workspace import materialize, output_dir
 
 VEHICLE_KEY = ["mileage_km", "model_year", "title"]
@@ -77,7 +79,25 @@ def _new_prices(listings: DataFrame, vehicles: DataFrame, prices: DataFrame) ->
     return numbered.withColumn("recorded_at", local_time(datetime.now())).select(*TABLES["prices"].names)
 
 
-def load_listings(store: Store, listings: DataFrame, ties: Sequence[str]) -> tuple[Store, DataFrame]:
+class Load(NamedTuple):
+    """What becomes of each vehicle, the whole cars table afterwards, and the prices to append."""
+
+    vehicles: DataFrame
+    cars: DataFrame
+    prices: DataFrame
+
+
+def plan_load(store: Store, listings: DataFrame, makers: DataFrame, ties: Sequence[str]) -> Load:
+    """Work out a load without publishing it. Unless the listings have a `model_name`, new cars get one by title."""
+    cars, prices = store.read_or_empty("cars"), store.read_or_empty("prices")
+    vehicles = named = materialize(_with_car_ids(_match_vehicles(listings, cars, ties), store))
+    if "model_name" not in listings.columns:
+        new = with_model_names(vehicles.where("outcome = 'insert'"), known_models(cars), makers, fill_maker=False)
+        named = new.unionByName(vehicles.where("outcome <> 'insert'"), allowMissingColumns=True)
+    return Load(vehicles.select(*LOAD_REPORT.names), _upserted(cars, named), _new_prices(listings, vehicles, prices))
+
+
+def load_listings(store: Store, listings: DataFrame, makers: DataFrame, ties: Sequence[str]) -> tuple[Store, DataFrame]:
     """Publish cars and prices together; return the new version and what became of each vehicle.
 
     `listings` is read several times. Its report is published with the tables under the listings'
@@ -86,12 +106,8 @@ def load_listings(store: Store, listings: DataFrame, ties: Sequence[str]) -> tup
     fingerprint = listings.selectExpr("count(*)", "hex(coalesce(bit_xor(xxhash64(struct(*))), 0))").first()
     report = "loads/{}-{}".format(*fingerprint)
     if not store.has(report):
-        cars, prices = store.read_or_empty("cars"), store.read_or_empty("prices")
-        vehicles = materialize(_with_car_ids(_match_vehicles(listings, cars, ties), store))
-        store = store.publish(
-            replace={"cars": _upserted(cars, vehicles), report: vehicles.select(*LOAD_REPORT.names)},
-            append={"prices": _new_prices(listings, vehicles, prices)},
-        )
+        load = plan_load(store, listings, makers, ties)
+        store = store.publish(replace={"cars": load.cars, report: load.vehicles}, append={"prices": load.prices})
     return store, store.read(report, LOAD_REPORT)
 
 
@@ -104,5 +120,6 @@ def store_new_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     listings = valid_listings(read_records(spark, data_dir, RETAIL_SITES), data_dir)
     store = Store.open(spark, f"{output_dir(spark, out_dir)}/store", start_from=data_dir)
-    _, report = load_listings(store, materialize(most_complete(listings, ["record_id"])), ["record_id"])
+    listings, makers = materialize(most_complete(listings, ["record_id"])), read_table(spark, data_dir, "makers")
+    _, report = load_listings(store, listings, makers, ["record_id"])
     return report.drop("car_id")

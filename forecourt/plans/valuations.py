@@ -24,18 +24,18 @@ from forecourt.ml.preparation import LISTING_ATTRIBUTES, Preparation
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import with_unused_ids
 from forecourt.plans.cleaning.listings import clean_records
+from forecourt.plans.cleaning.model_names import known_models, with_model_names
 from forecourt.plans.cleaning.normalize import with_key_fields
 from forecourt.plans.crawl.ingest import RAW_PARTITIONS, accepted_records
 from forecourt.plans.crawl.monitoring import run_log
-from forecourt.plans.crawl.runs import run_extents, within_runs
+from forecourt.plans.crawl.runs import parse_runs
 from forecourt.plans.store.load import VEHICLE_KEY, load_listings
 from forecourt.session import concurrently
-from forecourt.sites.extract import page_vehicles
 from forecourt.sources import files
 from forecourt.sources.parquet import read_parquet, write_table
 from forecourt.sources.schemas import PAGE_RECORD, TABLES
 from forecourt.sources.store import Store
-from forecourt.sources.tables import read_table, spread
+from forecourt.sources.tables import read_table
 from forecourt.sources.workspace import materialize, output_dir
 
 __all__ = ["pages_to_valuations"]
@@ -43,6 +43,7 @@ __all__ = ["pages_to_valuations"]
 log = logging.getLogger(__name__)
 
 LISTING_KEY = ["run_id", "page_no", "pos"]
+INPUT_TABLES = ("crawl_runs", "landed_pages", "makers", "prefectures")
 
 
 @dataclass(frozen=True)
@@ -64,15 +65,15 @@ class _Stages:
 
     def listings(self) -> DataFrame:
         """Listings are split by vehicle, so a car that was repriced is never both learned and tested."""
-        split = split_columns(F.concat_ws("|", *VEHICLE_KEY))
-        # A title starts with the model's name, on the retail sites mostly after one word for the maker.
-        model_name = F.expr("get(split(title, ' '), int(site <> 'auction' AND maker IS NOT NULL))")
-        return self.written("cleaned/listings").withColumns(split | {"model_name": model_name})
+        return self.written("cleaned/named_listings").withColumns(split_columns(F.concat_ws("|", *VEHICLE_KEY)))
+
+    def makers(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "makers")
 
     def ingest(self) -> None:
         runs, pages = (read_table(self.spark, self.data_dir, name) for name in ("crawl_runs", "landed_pages"))
-        extents = run_extents(runs, pages)
-        planned = materialize(within_runs(page_vehicles(spread(pages)), extents))
+        extents, planned = parse_runs(runs, pages)
+        planned = materialize(planned)
         writes = [
             partial(write_table, accepted_records(planned), f"{self.out_dir}/raw", RAW_PARTITIONS),
             partial(write_table, run_log(extents, planned), f"{self.out_dir}/logs/runs"),
@@ -80,11 +81,15 @@ class _Stages:
         concurrently(self.spark, writes)
 
     def clean(self) -> None:
-        clean_records(self.raw_records(), self.data_dir, self.out_dir, LISTING_KEY)
+        """An auction's title is the bare name of a model, so the lots tell which names to look for in retail."""
+        listings = clean_records(self.raw_records(), self.data_dir, self.out_dir, LISTING_KEY)
+        known = known_models(listings.where("site = 'auction'").withColumnRenamed("title", "model_name"))
+        named = with_model_names(listings, known, self.makers(), fill_maker=False)
+        write_table(named.drop("is_known"), f"{self.out_dir}/cleaned/named_listings")
 
     def train(self) -> None:
         listings = self.listings().where(in_split("train"))
-        with training_rows(listings, "price_yen", *LISTING_KEY, *LISTING_ATTRIBUTES) as train:
+        with training_rows(listings, F.ln("price_yen"), *LISTING_KEY, *LISTING_ATTRIBUTES) as train:
             preparation = Preparation(train, LISTING_ATTRIBUTES)
             model = fit_model(train, preparation, make_estimator(self.estimator, self.seed))
         save_model(model, f"{self.out_dir}/models/listings")
@@ -113,25 +118,34 @@ class _Stages:
 
     def store(self) -> None:
         store = Store.open(self.spark, f"{self.out_dir}/store")
-        store, vehicles = load_listings(store, self.written("cleaned/listings"), LISTING_KEY)
-        if store.notes.get("holds_valuations"):
+        store, vehicles = load_listings(store, self.written("cleaned/named_listings"), self.makers(), LISTING_KEY)
+        stored_models, model = store.notes.get("valued_by", []), [self.estimator, self.seed]
+        if model in stored_models:
             return
         earlier = store.read_or_empty("predictions")
         numbered = with_unused_ids(self.written("valuations"), "prediction_id", LISTING_KEY, [earlier])
         predictions = lookup(numbered, vehicles.select(*VEHICLE_KEY, "car_id"), VEHICLE_KEY).withColumns(
             {
                 "estimator": F.lit(self.estimator),
-                "model_version": F.lit(1),
+                "model_version": F.lit(1 + sum(kind == self.estimator for kind, _ in stored_models)),
                 "predicted_at": F.col("scraped_at"),
-                "predicted_yen": F.round("predicted_yen").cast("bigint"),
+                "predicted_yen": F.round("predicted_yen").try_cast("bigint"),
             }
         )
         store.publish(
-            append={"predictions": predictions.to(TABLES["predictions"]), "scrape_logs": self.written("logs/runs")},
-            notes={"holds_valuations": True},
+            replace={"scrape_logs": self.written("logs/runs")},
+            append={"predictions": predictions.to(TABLES["predictions"])},
+            notes={"valued_by": [*stored_models, model]},
         )
 
 
+def _input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and times of the files that the job reads."""
+    data = Store.open(spark, data_dir)
+    paths = [path for name in INPUT_TABLES if data.has(name) for path in data.paths(name)]
+    return files.listing(spark, paths).selectExpr("hex(bit_xor(xxhash64(*)))").first()[0] if paths else ""
+
+
 def pages_to_valuations(
     spark: SparkSession,
     data_dir: str,
@@ -142,17 +156,21 @@ def pages_to_valuations(
 ) -> DataFrame:
     """Ingest, clean, train, value, report and store, and return each listing with its valuation.
 
-    An output folder belongs to one set of pages. Called on it again, the job resumes after the last stage
-    that finished.
+    An output folder belongs to one set of input files, and refuses others. Called on it again, the job resumes
+    after the last stage that finished. With another estimator or seed it trains again, and the store keeps the
+    valuations of both models.
     """
     stages = _Stages(spark, data_dir, output_dir(spark, out_dir), estimator, seed)
-    source = {"data_dir": files.qualified(spark, str(data_dir))}
-    for stage in (stages.ingest, stages.clean, stages.train, stages.value, stages.report, stages.store):
-        marker = f"{stages.out_dir}/_finished/{stage.__name__}.json"
-        if not files.exists(spark, marker):
+    source = {"input": _input_fingerprint(spark, data_dir)}
+    model = source | {"estimator": estimator, "seed": seed}
+    preparing, valuing = (stages.ingest, stages.clean), (stages.train, stages.value, stages.report, stages.store)
+    for stage, wanted in (dict.fromkeys(preparing, source) | dict.fromkeys(valuing, model)).items():
+        progress = Store.open(spark, f"{stages.out_dir}/_progress")
+        if progress.notes.get("input", source["input"]) != source["input"]:
+            raise ValueError(f"{stages.out_dir} holds the results of another data folder, or of other files in it")
+        if progress.notes.get(stage.__name__) != wanted:
             log.info("stage %s", stage.__name__)
+            progress = progress.publish(notes=source | {stage.__name__: None})
             stage()
-            files.publish_json(spark, marker, source)
-        elif files.read_json(spark, marker) != source:
-            raise ValueError(f"{stages.out_dir} holds the results of another data folder")
+            progress.publish(notes={stage.__name__: wanted})
     return stages.written("valuations").drop("scraped_at")

@@ -1,19 +1,25 @@
 """The store's versions, the jobs that publish them, and the exports."""
 
 import csv
+import hashlib
 from collections import defaultdict
 from datetime import date, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
+from forecourt import streaming
+from forecourt.plans import crawl
 from forecourt.plans import store as jobs
+from forecourt.plans.store import increments
 from forecourt.plans.store.exports import embedded_database, export_price_months
 from forecourt.sources import files, workspace
 from forecourt.sources.jdbc import SqlTable
 from forecourt.sources.schemas import CAR_FIELDS, TABLES
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_table
+from tests.support import plain_pages
 from tests.support.tables import assert_as_defined, assert_same_rows, defined, pick, read_rows, rows_of, write_tables
 
 VEHICLE = ("title", "model_year", "mileage_km")
@@ -24,24 +30,31 @@ def stored(spark, out_dir, name):
     return rows_of(read_table(spark, f"{out_dir}/store", name))
 
 
-def crawled_vehicles(folder, scratch):
-    """The cleaned retail listings of each vehicle, the latest last."""
-    write_tables(scratch, auction_records=[], **{name: read_rows(folder, name) for name in CRAWL_TABLES})
+def crawled_vehicles(folder, scratch, **records):
+    """The cleaned retail listings of each vehicle, the latest last, each with its resolved `names`."""
+    write_tables(scratch, **{name: read_rows(folder, name) for name in (*CRAWL_TABLES, "cars")} | records)
+    write_tables(scratch, auction_records=[])
+    names = {(row["site"], row["record_id"]): row for row in defined(scratch, "resolve_model_names").to_pylist()}
     vehicles, listings = defaultdict(list), defined(scratch, "clean_listings").to_pylist()
     for row in sorted(listings, key=lambda row: (row["scraped_at"], row["site"], row["record_id"])):
+        row["names"] = pick(names[row["site"], row["record_id"]], "maker", "model_name")
         vehicles[tuple(pick(row, *VEHICLE).values())].append(row)
     return vehicles
 
 
+def ids_by_vehicle(cars):
+    return {
+        (" ".join((car["title"] or "").split()), car["model_year"], car["mileage_km"]): car["car_id"]
+        for car in sorted(cars, key=lambda car: -car["car_id"])
+    }
+
+
 def test_loading_a_crawl(spark, data_dir, tmp_path, out_dir):
     report = jobs.store_new_crawl(spark, data_dir, out_dir)
     cars = {car["car_id"]: car for car in read_rows(data_dir, "cars")}
     old_prices = read_rows(data_dir, "prices")
     new_cars, new_prices = stored(spark, out_dir, "cars"), stored(spark, out_dir, "prices")
-    by_vehicle = {
-        (" ".join((car["title"] or "").split()), car["model_year"], car["mileage_km"]): car["car_id"]
-        for car in sorted(new_cars, key=lambda car: -car["car_id"])
-    }
+    by_vehicle = ids_by_vehicle(new_cars)
 
     outcomes, expected_cars, added_prices = [], dict(cars), []
     for vehicle, listings in crawled_vehicles(data_dir, tmp_path / "retail").items():
@@ -55,6 +68,7 @@ def test_loading_a_crawl(spark, data_dir, tmp_path, out_dir):
         )
         if outcome != "skip":
             fresh = {name: latest[name] for name in CAR_FIELDS if latest.get(name) is not None}
+            fresh |= pick(latest["names"], "model_name") if outcome == "insert" else {}
             expected_cars[car_id] = match | fresh | {"car_id": car_id, "updated_at": latest["scraped_at"]}
         for row in listings:
             observation = {"car_id": car_id, "observed_at": row["scraped_at"]}
@@ -90,6 +104,51 @@ def test_a_load_can_be_stopped_restarted_and_repeated(spark, tiny_dir, tmp_path,
     assert_same_rows(stored(spark, out_dir, "prices"), prices)
 
 
+def records_by_call(folder):
+    """The retail records that each of the three calls releases, numbered in the order of their places."""
+    calls = [{"portal_records": [], "market_records": []} for _ in range(3)]
+    for run in sorted((run for run in plain_pages.runs(folder) if run["site"] != "auction"), key=itemgetter("run_id")):
+        for index, page in enumerate(run["accepted"]):
+            ready_at = max(earlier["landed_at"] for earlier in run["accepted"][: index + 1])
+            table = calls[sum(ready_at >= datetime(2025, 12, day) for day in (10, 20))][f"{run['site']}_records"]
+            for row in page["records"]:
+                table.append(row | {"scraped_at": page["fetched_at"], "record_id": len(table)})
+    return calls
+
+
+def test_new_pages_reach_the_store_and_its_stream_across_a_stop(spark, data_dir, tmp_path, out_dir, monkeypatch):
+    load, loads = increments.plan_load, iter([True, False])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(increments, "plan_load", lambda *args: load(*args) if next(loads) else 1 / 0)
+        jobs.new_pages_to_store(spark, data_dir, out_dir)
+    streaming.stream_price_changes(spark, f"{out_dir}/store", out_dir)
+    report = rows_of(jobs.new_pages_to_store(spark, data_dir, out_dir))
+
+    given, expected = {car["car_id"]: car for car in read_rows(data_dir, "cars")}, {}
+    by_vehicle, shown = ids_by_vehicle(given.values()), ("maker", "model_name", "total_price_yen", "updated_at")
+    for call_no, records in enumerate(records_by_call(data_dir), start=1):
+        for vehicle, (*earlier, latest) in crawled_vehicles(data_dir, tmp_path / str(call_no), **records).items():
+            first = {"stored_car_id": by_vehicle.get(vehicle), "first_call_no": call_no, "n_new_prices": 0}
+            first |= pick(latest, *VEHICLE) | pick(given.get(first["stored_car_id"], dict.fromkeys(shown)), *shown)
+            row = expected.setdefault(vehicle, first)
+            row["n_new_prices"] += len(earlier) + 1
+            if latest["scraped_at"] > (row["updated_at"] or datetime.min):
+                row |= {name: value for name, value in latest["names"].items() if value is not None}
+                row |= {"total_price_yen": latest["total_price_yen"], "updated_at": latest["scraped_at"]}
+    assert_same_rows(report, expected.values())
+
+    lines = {line["run_id"]: line for line in rows_of(Store.open(spark, data_dir).read_or_empty("scrape_logs"))}
+    lines |= {line["run_id"]: line for line in rows_of(crawl.scrape_logs(spark, data_dir))}
+    assert_same_rows(stored(spark, out_dir, "scrape_logs"), lines.values())
+    final_prices = write_tables(tmp_path / "final", prices=stored(spark, out_dir, "prices"))
+    changes = streaming.stream_price_changes(spark, f"{out_dir}/store", out_dir)
+    assert_as_defined(changes, final_prices, "stream_price_changes")
+
+    written = sorted(Path(out_dir).rglob("*"))
+    assert_same_rows(jobs.new_pages_to_store(spark, data_dir, out_dir), report)
+    assert sorted(Path(out_dir).rglob("*")) == written
+
+
 def test_changes_applied_twice_give_the_same_cars_and_unknown_ones_are_kept(spark, awkward_dir, out_dir):
     jobs.apply_car_changes(spark, awkward_dir, out_dir)
     assert_as_defined(jobs.apply_car_changes(spark, awkward_dir, out_dir), awkward_dir, "apply_car_changes")
@@ -153,6 +212,14 @@ def test_refreshing_a_month_leaves_the_others(spark, tiny_dir, out_dir):
     assert_same_rows(exported.drop("month_start"), prices.where("month(observed_at) < 10 OR price_id % 2 = 0"))
 
 
+@pytest.mark.parametrize("since", [None, date(2025, 9, 1)])
+def test_a_refreshed_month_keeps_no_site_or_row_that_it_has_lost(spark, tiny_dir, out_dir, since):
+    prices = read_table(spark, tiny_dir, "prices").where("month(observed_at) > 8")
+    export_price_months(prices, out_dir)
+    corrected = prices.where("month(observed_at) = 9").replace("market", "portal", "site")
+    assert_same_rows(export_price_months(corrected, out_dir, since).drop("month_start"), corrected)
+
+
 def test_the_sql_export_resumes_updates_and_deletes(spark, tiny_dir, tmp_path):
     url, cars = embedded_database(spark), read_rows(tiny_dir, "cars")
     outdated = [cars[0] | {"title": ""}, cars[1] | {"car_id": -1}, *cars[2:50]]
@@ -185,10 +252,23 @@ def test_the_database_holds_local_times_unshifted_whatever_the_machine_zone(spar
     assert stored_time == "2025-03-09 20:00:00.000007"
 
 
+def as_text(value):
+    if isinstance(value, datetime):
+        return value.isoformat(" ", "microseconds")
+    return str(value).lower() if isinstance(value, bool) else value
+
+
 def test_the_whole_store_reaches_the_database(spark, tiny_dir):
     url = embedded_database(spark)
-    sizes = dict(jobs.export_store_sql(spark, tiny_dir, url=url).collect())
-    assert sizes == {name: len(read_rows(tiny_dir, name)) for name in ("cars", "prices", "predictions")}
+    expected = []
+    for name in ("cars", "prices", "predictions", "scrape_logs"):
+        rows, key = read_rows(tiny_dir, name), TABLES[name].names[0]
+        for column in TABLES[name].names:
+            texts = [f"{row[key]}:{as_text(row[column])}" for row in rows if row[column] is not None]
+            checksum = sum(int(hashlib.md5(text.encode()).hexdigest()[:8], 16) for text in texts)
+            expected.append((name, column, len(rows), len(rows) - len(texts), checksum))
+    for _ in range(2):
+        assert jobs.export_store_sql(spark, tiny_dir, url=url).collect() == expected
     assert_same_rows(SqlTable(spark, url, "prices", TABLES["prices"]).read(), read_rows(tiny_dir, "prices"))
 
 
