@@ -137,7 +137,7 @@ class Trees:
         self.roots.append(root := self._add_node(len(self.parents)))
         self._open, self._n_open = [_Open("", root, "", False, False, False)], Counter({"": 1})
         self._run, self._gap = None, ""
-        parts = split_markup(html.removeprefix("﻿"))
+        parts = split_markup(html.removeprefix("\ufeff"))
         for text, markup in zip(parts[::2], [*parts[1::2], ""]):
             if text:
                 self._add_text(text)

@@ -10,11 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from forecourt.operators.components import connected_components
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import broadcast_if_few, lookup
 from forecourt.sources.workspace import materialize
 
 TEXTS_AT_ONCE = 256  # held as Python objects; the rest of a batch stays in Arrow's compact form
-MAX_BROADCAST_IDS = 1_000_000
 
 
 def plain_text(name: str) -> Column:
@@ -47,21 +46,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*others, fields)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A variant of `name` that no column of `rows` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The rows whose id is (`left_semi`) or is not (`left_anti`) in a one-column table that is cheap to count.
 
-    Up to `MAX_BROADCAST_IDS` ids are broadcast, so that the rows stay where they are; more are joined.
+    Few ids are broadcast, so that the rows stay where they are; more are joined by a shuffle.
     """
-    sought = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-    return rows.join(sought, ids.columns, how)
+    return rows.join(broadcast_if_few(ids), ids.columns, how)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

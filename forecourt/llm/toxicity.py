@@ -32,7 +32,7 @@ INFORMATIVE_PRIOR = 0.001  # further pseudo-counts per document that holds the t
 MIN_G_STATISTIC = 10.83  # p < 0.001; a token with less evidence has log-odds 0
 MAX_EXPECTED = 0.1  # a passage is significant if clean text of that length is expected to hold fewer as strong
 
-_UNSPACED = "぀-ヿ㐀-鿿"  # kana and ideographs, of which each is a token
+_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"  # kana and ideographs, of which each is a token
 _TOKEN = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 _SCAN = "n_tokens long, segments array<struct<start: long, end: long, score: double>>"
 

@@ -9,7 +9,7 @@ from forecourt.session import small_table
 LONG_TEXT = "Plain words, one after another; and then some more. " * 12_000
 
 # Made up for the tests: nothing, blanks, signs, control characters, one endless word and a very long text.
-ODD_TEXTS = [None, "", " \t\r\n", "12 + 34 = 46", "\0\x1c﻿ ", "😀 İß ǅ é", "x" * 70_000, LONG_TEXT]
+ODD_TEXTS = [None, "", " \t\r\n", "12 + 34 = 46", "\0\x1c\ufeff\u2028", "😀 İß ǅ é", "x" * 70_000, LONG_TEXT]
 
 # Names that the operators use for their results and their working columns.
 CLASHING_NAMES = "id a b n row _row doc set label fold family vector block shingle digest component a.b".split()

@@ -19,7 +19,8 @@ from tests.llm.support import assert_rows_pass_through, by_id, documents, table
 from tests.support.tables import read_rows
 
 RANKS = vocabulary_path(jobs.ENCODING_VOCABULARY)
-PARTS = [*" \n\t\r 　\x85\x1c'.、。1", "  ", "'s", "'ll", "a", "The", "é", "é", "車", "の", "😀", "<|endoftext|>"]
+PARTS = [*" \n\t\r\u00a0\u3000\x85\x1c'.、。1", "  ", "'s", "'ll", "a", "The"]
+PARTS += ["é", "e\u0301", "車", "の", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -62,12 +63,13 @@ def test_decoding_gives_raw_bytes_and_null_for_what_is_no_token(spark, plain_ids
 def test_odd_rows(spark, plain_ids):
     added = ("n_tokens", "ids", "decoded")
     for row in assert_rows_pass_through(lambda docs: encode_texts(docs, RANKS, round_trip=True), spark, *added):
-        assert (row.ids, 4 * row.n_tokens, row.decoded) == (plain_ids(row.text), len(row.ids), (row.text or "").encode())
+        assert (row.ids, row.decoded) == (plain_ids(row.text), (row.text or "").encode())
+        assert 4 * row.n_tokens == len(row.ids)
 
 
 def test_malformed_bytes_are_encoded_as_replacement_characters(spark):
     malformed = spark.sql("SELECT CAST(X'61FF' AS string) AS text")
-    assert encode_texts(malformed, RANKS, round_trip=True).select("decoded").first()[0] == "a�".encode()
+    assert encode_texts(malformed, RANKS, round_trip=True).select("decoded").first()[0] == "a\ufffd".encode()
 
 
 def test_a_corpus(spark, sample_dir, plain_ids):

@@ -29,7 +29,7 @@ STORY = [
     "Forecasters expect no steady rain before autumn, and the council will meet next week to discuss further limits.",
 ]
 PARAGRAPHS = "".join(f"<p>{paragraph}</p>\n" for paragraph in STORY)
-LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "Contact")) + "</ul>"
+LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "Help")) + "</ul>"
 NOTICE = "We use cookies to improve your visit. By going on, you agree to our use of them."
 OPINION = "I have lived by this river for forty years, and I have never seen anything like it. Something must be done."
 LEGAL = "&copy; 2025 The Example Courier. All rights reserved."
@@ -94,7 +94,8 @@ def test_the_story_is_found_in_layouts_of_every_style(spark, model):
 
 
 def test_references_white_space_inline_tags_and_hidden_parts(spark, model):
-    inner = "<p> A&amp;B\n\t caf&eacute; <b>un</b>broken<br>&lt;p&gt;<!-- c --> <i hidden>no</i><a href=/x/>end</a>.</p>"
+    inner = "<p> A&amp;B\n\t caf&eacute; <b>un</b>broken<br>&lt;p&gt;<!-- c --> "
+    inner += "<i hidden>no</i><a href=/x/>end</a>.</p>"
     page = f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1>{inner}{PARAGRAPHS}</article>"
     expected = " ".join([TITLE, "A&B café unbroken <p> end.", *STORY])
     assert extract_main_text(pages_of(spark, [page]), model).first().text == expected

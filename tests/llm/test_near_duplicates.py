@@ -62,7 +62,7 @@ def crowded_texts():
 def test_the_threshold_is_exact_and_words_are_as_defined(spark):
     words = WORDS[:104]
     texts = [" ".join(words), " ".join(words[:79]), " ".join(WORDS[200:304]), " ".join(WORDS[200:278])]
-    texts += ["One  TWO\x0bthree", "one two three\n", "one two", "É", "é", "a b", "a b", "x " * 5, "x " * 50]
+    texts += ["One  TWO\x0bthree", "one two three\n", "one two", "É", "é", "a\u00a0b", "a b", "x " * 5, "x " * 50]
     found = grouped(documents(spark, texts))
     assert found == brute_force(enumerate(texts))
     assert [row.component_id for row in found] == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9, 10, 11, 11]
@@ -83,7 +83,8 @@ def test_the_forest_proposes_sparse_pairs_and_only_a_few_per_crowded_document(sp
     texts += [f"{originals[0]} {word}" for word in WORDS[:1000]]
     sets = [shingle_set(text.encode(), 5) for text in texts]
     sketches = [(n, len(each), forest.signature(each).tolist()) for n, each in enumerate(sets)]
-    pairs = forest.candidates(table(spark, sketches, "id long, n long, signature array<long>"), Fraction(3, 4)).collect()
+    sketches = table(spark, sketches, "id long, n long, signature array<long>")
+    pairs = forest.candidates(sketches, Fraction(3, 4)).collect()
     assert {(n, n + 199) for n in range(1, 200)} <= {tuple(sorted(pair)) for pair in pairs}
     assert set(range(399, 1399)) <= {a for a, b in pairs if a == b}
     assert len(pairs) < 6 * len(texts) and max(Counter(a for a, _ in pairs).values()) < 20
@@ -91,14 +92,16 @@ def test_the_forest_proposes_sparse_pairs_and_only_a_few_per_crowded_document(sp
 
 def test_odd_rows(spark):
     texts = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS, start=-20), (2**62, ODD_TEXTS[-1] + "the end")]
-    docs = with_clashes(table(spark, [*texts, texts[0], texts[11], (None, "no id")], "doc_id long, text string"), "kept")
+    rows = [*texts, texts[0], texts[11], (None, "no id")]
+    docs = with_clashes(table(spark, rows, "doc_id long, text string"), "kept")
     groups = group_near_duplicates(docs)
     expected = brute_force(texts)
     assert sorted(groups.drop("n_rows").collect()) == expected
 
     remaining = drop_near_duplicates(docs, groups)
     assert remaining.columns == docs.columns
-    assert Counter(row.doc_id for row in remaining.collect()) == Counter([None, *(row[0] for row in expected if row[3])])
+    kept = [doc_id for doc_id, *_, is_kept in expected if is_kept]
+    assert Counter(row.doc_id for row in remaining.collect()) == Counter([None, *kept])
 
 
 def test_an_empty_table(spark):

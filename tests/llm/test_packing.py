@@ -62,7 +62,8 @@ def test_swaps_empty_bins_that_best_fit_needs():
 
 def test_word_by_word_encoding_gives_the_ids_of_whole_texts(spark):
     draw = random.Random(1)
-    parts = [*" \n\t\r 　 \x85\x1c", "  ", "'s", "'", "a", "the", "à", "Å", "車", "😀", "1", ".", "<|endoftext|>"]
+    parts = [*" \n\t\r\u00a0\u3000\u2003\x85\x1c", "  ", "'s", "'", "a", "the"]
+    parts += ["à", "Å", "車", "😀", "1", ".", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(2000)]
     assert cut_into_pieces(documents(spark, texts), VOCABULARY, capacity=16).collect() == list(
         plain_pieces(enumerate(texts), 16)

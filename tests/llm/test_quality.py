@@ -62,7 +62,8 @@ def test_odd_rows(spark, model):
 
 
 def test_learning_from_odd_rows_or_none(spark):
-    docs, labels = odd_documents(spark), table(spark, [(n, 1) for n in (*range(8), 3, None)], "doc_id long, quality int")
+    docs = odd_documents(spark)
+    labels = table(spark, [(n, 1) for n in (*range(8), 3, None)], "doc_id long, quality int")
     scores = [by_id(score_quality(docs, fit_quality(docs, each)))[3].score for each in (labels, labels.limit(0))]
     assert scores[0] > 0.9 and scores[1] == 0.5
 

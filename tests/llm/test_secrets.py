@@ -41,7 +41,8 @@ def plain_spans(text):
 
 def tangled_texts():
     draw = random.Random(1)
-    parts = ["token", "Api_Key", "ſecret", "PASSWD", "=", " : ", '"', "AKIA", "Z9" * 8, "a1" * 6, "😀", "﻿", " ", "\n"]
+    parts = ["token", "Api_Key", "ſecret", "PASSWD", "=", " : ", '"', "AKIA", "Z9" * 8, "a1" * 6]
+    parts += ["😀", "\ufeff", " ", "\n"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
     return [*texts, "token=token : abcdefg", "é " * 50_000 + "secret=abcdef " * 20_000]
 
@@ -68,7 +69,8 @@ def test_the_ratio_is_the_sum_over_a_tokens_transitions(spark):
 
 
 def test_transitions_are_learned_from_labelled_samples(spark):
-    samples = [("ab", True)] * 10_000 + [("ab", False), ("ac", False)] * 10_000 + [(None, True), ("ad", None), ("", True)]
+    samples = [("ab", True)] * 10_000 + [("ab", False), ("ac", False)] * 10_000
+    samples += [(None, True), ("ad", None), ("", True)]
     model = fit_secret_model(table(spark, samples, "token string, is_secret boolean"))
     assert model.log_ratios[128 * ord("a") + ord("b")] == pytest.approx(math.log(2), abs=0.01)
 
