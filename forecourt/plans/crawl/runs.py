@@ -113,6 +113,8 @@ def parse_runs(
 ) -> tuple[DataFrame, DataFrame]:
     """The runs' extents, and their planned pages with the vehicles of those before the stop. No other is parsed."""
     extents = materialize(run_extents(runs, pages))
+    if set(sites) != set(SITES):
+        pages = pages.where(F.col("site").isin(*sites))
     return extents, within_runs(page_vehicles(_wanted_by_runs(pages, extents), sites, max_lots), extents)
 
 

@@ -14,6 +14,7 @@ def test_keyword_parameters_become_typed_options():
     assert (grid.max_depths, grid.min_leaf_sizes, grid.seed) == ([2, 4], (1, 20), 1)
     assert parse("build_feature_matrix --data in --as-of 2030-01-02".split()).as_of == date(2030, 1, 2)
     assert parse(["export_cars_sql", "--data", "in", "--properties", '{"ssl": "true"}']).properties == {"ssl": "true"}
+    assert parse("ingest_all_runs --data in --no-thousands".split()).thousands is False
 
 
 def test_every_job_is_listed_with_its_purpose():
@@ -26,7 +27,8 @@ def test_every_job_is_listed_with_its_purpose():
     [
         ("quote_prices --data . --estimator lineer", "invalid choice"),
         ("numeric_features --data . --as-of 2025-13-01", "invalid iso_date"),
-        ("export_store_sql --data .", "required: --url"),
+        ("export_store_sql --url jdbc:derby:x", "required: --data"),
+        ("train_price_models --data . --settings {forest}", "argument --settings"),
         ("clean_listings --data /no/such/folder", "no data folder"),
     ],
 )
