@@ -40,6 +40,7 @@ __all__ = [
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +48,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """Spread a small table over all cores and, unless the session has its own limit, keep Arrow batches small.
+
+    Spark's usual 10,000 rows are tens of megabytes of text, of which every worker would hold several copies.
+    """
+    if not texts.sparkSession.conf.get(BATCH_BYTES_SETTING, None):
+        texts.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return spread(texts)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """The checksum of the document's id leaves that remainder; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
@@ -67,7 +78,7 @@ def toxicity_scores(
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, 5)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     model = fit_toxicity(docs, labels, max_training_rows=max_training_rows)
-    return _verdicts(score_toxicity(spread(docs), model), held_out, threshold, "passages")
+    return _verdicts(score_toxicity(for_python(docs), model), held_out, threshold, "passages")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +86,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The profiles are learned from the `lang` of all documents but a quarter, which is held out.
     """
-    docs, held_out = spread(read_corpus_table(spark, data_dir, "documents")), _in_fold(2, 4)
+    docs, held_out = for_python(read_corpus_table(spark, data_dir, "documents")), _in_fold(2, 4)
     identified = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
 
@@ -84,7 +95,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, capacity: int = 2048
 ) -> DataFrame:
     """Plan training sequences: the place of every piece of every document, with a checksum of its ids."""
-    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    docs = for_python(read_corpus_table(spark, data_dir, "documents"))
     pieces = cut_into_pieces(docs, vocabulary_path(PACKING_VOCABULARY, tokenizer_dir), capacity=capacity)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=capacity)
 
@@ -99,12 +110,12 @@ def quality_scores(
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, 4)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     model = fit_quality(docs, labels, max_training_rows=max_training_rows)
-    return _verdicts(score_quality(spread(docs), model), held_out, threshold)
+    return _verdicts(score_quality(for_python(docs), model), held_out, threshold)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str, *, threshold: float = 0.75) -> DataFrame:
     """Group documents that share most of their five-word shingles, and mark the first of each group as kept."""
-    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    docs = for_python(read_corpus_table(spark, data_dir, "documents"))
     return group_near_duplicates(docs, threshold=threshold).drop("n_rows")
 
 
@@ -115,7 +126,7 @@ def main_texts(spark: SparkSession, data_dir: str, *, n_training_pages: int = 10
     """
     pages = read_corpus_table(spark, data_dir, "pages")
     model = fit_extractor(staged_pages(pages, n_pages=n_training_pages))
-    extracted = extract_main_text(spread(pages), model)
+    extracted = extract_main_text(for_python(pages), model)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -162,7 +173,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its token count with digests of the ids and the decoded bytes."""
-    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    docs = for_python(read_corpus_table(spark, data_dir, "documents"))
     encoded = encode_texts(docs, vocabulary_path(ENCODING_VOCABULARY, tokenizer_dir), round_trip=True)
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
     return encoded.select("doc_id", "n_tokens", *digests)

@@ -12,10 +12,8 @@ from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forecourt.sources.workspace import materialize
 
@@ -140,7 +138,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, shard_size: int = 81
     """Give every piece a `sequence_id` and its `offset` there; the pieces of a sequence are gapless from 0.
 
     Only the column `length` is read, and no length may exceed `capacity`. A task holds about `shard_size`
-    pieces. Repeated rows are separate pieces; rows whose length is null or not positive hold nothing and are
+    lengths. Repeated rows are separate pieces; rows whose length is null or not positive hold nothing and are
     left out; an empty table stays empty. Input columns named like the added ones are replaced. Equally good
     packings are told apart by the order of the input.
     """
@@ -149,13 +147,12 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, shard_size: int = 81
     n_shards = -(-numbered.count() // shard_size) or 1
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        lengths, rows = pc.struct_field(shard["piece"], "length").to_numpy(), shard["row"].to_numpy()
-        bins, offsets = _places(lengths, rows, capacity)
-        return pa.table({"piece": shard["piece"], "sequence_id": bins * n_shards + key[0].as_py(), "offset": offsets})
+        bins, offsets = _places(shard["length"].to_numpy(), shard["row"].to_numpy(), capacity)
+        return pa.table({"row": shard["row"], "sequence_id": bins * n_shards + key[0].as_py(), "offset": offsets})
 
-    schema = StructType([numbered.schema["piece"], *StructType.fromDDL("sequence_id long, offset long")])
-    placed = numbered.groupBy(F.pmod(F.xxhash64("row"), F.lit(n_shards))).applyInArrow(pack_shard, schema)
-    return placed.select("piece.*", "sequence_id", "offset")
+    shards = numbered.select("row", "piece.length").groupBy(F.pmod(F.xxhash64("row"), F.lit(n_shards)))
+    places = shards.applyInArrow(pack_shard, "row long, sequence_id long, offset long")
+    return numbered.join(places.hint("shuffle_hash"), "row").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from forecourt.llm.frames import plain_text
+from forecourt.llm.frames import TEXTS_AT_ONCE, plain_text
 from forecourt.llm.vocabularies import broadcast_vocabulary
 
 PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 WORDS_PER_CALL = 256
-DOCUMENTS_AT_ONCE = 256
+BYTES_AT_ONCE = 32 << 20  # of text: the more, the rarer a word that is new
 
 _SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 # By pair of byte values: no token reaches from the first to the second, whatever stands around them.
@@ -34,13 +34,14 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
 
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts, with the end last."""
-    _, offsets, data = texts.cast(pa.large_string()).buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    texts = texts.cast(pa.string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def _texts_between(octets: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(octets)])
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(octets))
 
 
 def _split_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -63,7 +64,7 @@ def _run_together(words: pa.Array) -> list[str]:
 
 
 class _WordEncoder:
-    """Encodes each distinct word of a batch once. No byte-level token reaches over the end of a word."""
+    """Encodes each distinct word of many texts once. No byte-level token reaches over the end of a word."""
 
     def __init__(self, definition: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
@@ -82,18 +83,30 @@ class _WordEncoder:
         firsts = np.searchsorted(_offsets(self.token_bytes[ids]), _offsets(pc.binary_length(words).to_numpy()))
         return pa.LargeListArray.from_arrays(firsts, ids)
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For every `DOCUMENTS_AT_ONCE` texts: all their ids, each text closed by the end id, and their counts."""
-        words, first_words = _split_into_words(texts)
-        words = words.dictionary_encode()
-        ids_by_word = self._encode_words(words.dictionary)
-        for first in range(0, len(texts), DOCUMENTS_AT_ONCE):
-            bounds = first_words[first : first + DOCUMENTS_AT_ONCE + 1]
-            encoded = ids_by_word.take(words.indices[bounds[0] : bounds[-1]])
-            ends = encoded.offsets.to_numpy()[bounds - bounds[0]]
+    def encode(self, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each array of texts: all their ids in a row, each text closed by the end id, and their counts."""
+        words, first_words = zip(*map(_split_into_words, parts))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        ids_by_word, start = self._encode_words(words.dictionary), 0
+        for bounds in first_words:
+            encoded = ids_by_word.take(words.indices[start : start + bounds[-1]])
+            ends, start = encoded.offsets.to_numpy()[bounds], start + bounds[-1]
             yield np.insert(encoded.flatten().to_numpy(), ends[1:], self.end_id).astype("<u4"), np.diff(ends) + 1
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Lists of small batches with about `BYTES_AT_ONCE` in all."""
+    parts, n_bytes = [], 0
+    for batch in batches:
+        parts += (batch.slice(start, TEXTS_AT_ONCE) for start in range(0, len(batch), TEXTS_AT_ONCE))
+        n_bytes += batch.nbytes
+        if n_bytes >= BYTES_AT_ONCE:
+            yield parts
+            parts, n_bytes = [], 0
+    if parts:
+        yield parts
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
     n_pieces = -(-counts // capacity)
     owners = np.repeat(np.arange(len(counts)), n_pieces)
@@ -128,10 +141,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int = 204
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for parts in _gathered(batches):
             encoder = encoder or _WordEncoder(definition.value, end_id)
-            for part, (ids, counts) in enumerate(encoder.encode(batch["text"])):
-                yield _cut(batch["doc_id"][part * DOCUMENTS_AT_ONCE :], ids, counts, capacity)
+            for part, (ids, counts) in zip(parts, encoder.encode([part["text"] for part in parts]), strict=True):
+                yield _cut(part["doc_id"], ids, counts, capacity)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", plain_text("text")).toDF("doc_id", "text")
     return texts.mapInArrow(cut_batches, StructType([texts.schema["doc_id"], *StructType.fromDDL(PIECE_COLUMNS)]))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.jobs import PACKING_VOCABULARY, read_corpus_table
+from forecourt.llm.jobs import PACKING_VOCABULARY, for_python, read_corpus_table
 from forecourt.llm.language import fit_language_profiles, identify_languages
 from forecourt.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from forecourt.llm.packing import pack_pieces
@@ -19,7 +19,6 @@ from forecourt.llm.secret_samples import labelled_tokens
 from forecourt.llm.secrets import find_secrets, fit_secret_model, redacted
 from forecourt.llm.toxicity import fit_toxicity, score_toxicity
 from forecourt.llm.vocabularies import vocabulary_path
-from forecourt.sources.tables import spread
 from forecourt.sources.workspace import materialize
 
 MIN_LANGUAGE_SCORE = 0.2
@@ -39,17 +38,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     A document's own `lang` plays no part in that and stays as it is. Repeated rows share their fate. If the
     corpus names no language at all, only the documents without a letter go.
     """
-    profiles = fit_language_profiles(spread(read_corpus_table(spark, data_dir, "documents")))
+    profiles = fit_language_profiles(for_python(read_corpus_table(spark, data_dir, "documents")))
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = identify_languages(_wrapped(spread(docs)), profiles)
+    identified = identify_languages(_wrapped(for_python(docs)), profiles)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not. Null and empty texts stay; repeated rows share their fate."""
     model = fit_toxicity(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
-    scored = score_toxicity(_wrapped(spread(docs)), model)
+    scored = score_toxicity(_wrapped(for_python(docs)), model)
     return scored.where((F.col("score") < MAX_TOXICITY) | (F.size("passages") == 0)).select("doc.*")
 
 
@@ -58,7 +57,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
     Documents that are null or blank, or have no id, are nobody's duplicates and stay.
     """
-    return drop_near_duplicates(docs, group_near_duplicates(spread(docs)))
+    return drop_near_duplicates(docs, group_near_duplicates(for_python(docs)))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Returns per piece `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id`, `offset` and the `ids`
     themselves. The vocabulary is taken from the folder that TOKENIZER_DIR names.
     """
-    packed = pack_pieces(cut_into_pieces(spread(docs), vocabulary_path(PACKING_VOCABULARY)))
+    packed = pack_pieces(cut_into_pieces(for_python(docs), vocabulary_path(PACKING_VOCABULARY)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
