@@ -100,4 +100,4 @@ def new_pages_to_store(
     )
     shown = ["maker", "model_name", "total_price_yen", "updated_at"]
     report = vehicles.join(store.read_or_empty("cars").select("car_id", *shown), "car_id", "left")
-    return report.select(*VEHICLE_KEY, "stored_car_id", "first_call_no", *shown, "n_new_prices")
+    return report.select("title", "model_year", "mileage_km", "stored_car_id", "first_call_no", *shown, "n_new_prices")
