@@ -1,67 +1,23 @@
 """The main text of web pages, by gradient-boosted trees over DOM nodes and hierarchical decoding.
 
-Spark ML learns for every node whether its subtree holds main text. The trees are then applied where the pages
-are scanned, so neither pages nor nodes are shuffled. Decoding picks the likeliest set of nodes in which no
+The trees learn from a bounded sample whether a node's subtree holds main text. They are then applied where the
+pages are scanned, so neither pages nor nodes are shuffled. Decoding picks the likeliest set of nodes in which no
 node is kept without its ancestors.
 """
 
-import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.boosting import BoostedTrees, fit_boosted_trees
 from forecourt.llm.dom import Trees, node_features
 from forecourt.llm.frames import plain_text, with_fields
-from forecourt.sources.workspace import enable_checkpoints, materialize
 
 PAGES_AT_ONCE = 64
-NODES_PER_PARTITION = 20_000
-BOOSTING = {"stepSize": 0.4, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.5"}
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """The nodes of all trees in parallel arrays. Both children of a leaf are the leaf itself."""
-
-    roots: np.ndarray
-    features: np.ndarray
-    thresholds: np.ndarray
-    children: np.ndarray
-    values: np.ndarray
-    depth: int
-
-    @classmethod
-    def of(cls, model: GBTClassificationModel) -> "BoostedTrees":
-        """Read a fitted model with continuous features from its description, which lists nodes in preorder."""
-        roots, nodes = [], []
-
-        def read_node(lines: Iterator[tuple[str, str, str]], weight: float) -> int:
-            number, (feature, threshold, prediction) = len(nodes), next(lines)
-            nodes.append(None)
-            if prediction:
-                nodes[number] = 0, 0.0, (number, number), 2 * weight * float(prediction)
-            else:
-                nodes[number] = int(feature), float(threshold), (read_node(lines, weight), read_node(lines, weight)), 0
-            return number
-
-        for tree, weight in zip(model.trees, model.treeWeights):
-            lines = re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", tree.toDebugString)
-            roots.append(read_node(iter(lines), weight))
-        return cls(np.array(roots), *map(np.array, zip(*nodes)), model.getMaxDepth())
-
-    def log_odds(self, rows: np.ndarray) -> np.ndarray:
-        """The model's log-odds for each row of features."""
-        places, firsts = np.tile(self.roots, (len(rows), 1)), np.arange(len(rows))[:, None] * rows.shape[1]
-        for _ in range(self.depth):
-            goes_right = rows.take(firsts + self.features[places]) > self.thresholds[places]
-            places = self.children.take(2 * places + goes_right)
-        return self.values[places].sum(axis=1)
 
 
 def consistent_choice(parents: Sequence[int], log_odds: Sequence[float]) -> list[bool]:
@@ -92,23 +48,26 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit_extractor(
-    labelled_pages: DataFrame, *, html: str = "html", n_trees: int = 16, depth: int = 7, seed: int = 0
+    labelled_pages: DataFrame,
+    *,
+    html: str = "html",
+    max_training_nodes: int = 150_000,
+    n_trees: int = 50,
+    depth: int = 6,
+    seed: int = 0,
 ) -> BoostedTrees:
-    """Learn from all nodes of pages whose main text is marked by the attribute `data-main="1"`.
+    """Learn from pages whose main text is marked by `data-main="1"`; `layouts.staged_pages` makes such pages.
 
-    `layouts.staged_pages` makes such pages from any corpus. The same pages and seed give the same model on
-    any cluster. An empty table is refused.
+    Executors describe the nodes, and the trees are fitted in this process to at most `max_training_nodes` of them,
+    about 45 MB by default, drawn by a hash. The same pages and seed give the same model on any cluster.
+    An empty table is refused.
     """
     nodes = labelled_pages.select(plain_text(html)).mapInArrow(_labelled_nodes, "features array<float>, label double")
-    nodes = materialize(nodes)
-    n_nodes = nodes.count()
-    if not n_nodes:
+    sample = nodes.withColumn("lot", F.xxhash64("features", "label")).orderBy("lot").limit(max_training_nodes).toArrow()
+    if not len(sample):
         raise ValueError("there are no pages to learn from")
-    lot = F.xxhash64("features", "label")
-    arranged = nodes.repartition(-(-n_nodes // NODES_PER_PARTITION), lot).sortWithinPartitions(lot)
-    enable_checkpoints(nodes.sparkSession)
-    boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, seed=seed, **BOOSTING)
-    return BoostedTrees.of(boosting.fit(arranged.withColumn("features", array_to_vector("features"))))
+    rows = pc.list_flatten(sample["features"]).to_numpy().reshape(len(sample), -1)
+    return fit_boosted_trees(rows, sample["label"].to_numpy(), n_trees, depth, seed)
 
 
 def _main_texts(trees: Trees, model: BoostedTrees) -> list[str]:

@@ -9,12 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
 
 from forecourt.llm import jobs
+from forecourt.llm.boosting import fit_boosted_trees
 from forecourt.llm.dom import Trees
-from forecourt.llm.extraction import BoostedTrees, consistent_choice, extract_main_text, fit_extractor
+from forecourt.llm.extraction import consistent_choice, extract_main_text, fit_extractor
 from forecourt.llm.layouts import staged_pages
 from tests.llm.support import by_id, table, with_clashes
 from tests.support.tables import read_rows
@@ -73,13 +72,18 @@ def test_decoding_finds_the_best_choice_without_contradictions(nodes):
     assert chosen in allowed and np.dot(chosen, odds) == max(np.dot(kept, odds) for kept in allowed)
 
 
-def test_the_exported_trees_predict_as_spark_does(spark):
-    rows = np.random.default_rng(1).normal(size=(300, 3)).astype(np.float32) * [1, 1e-6, 1e9]
-    examples = [(row, float(row[0] * row[1] > 0 or row[2] > 1e9)) for row in rows.tolist()]
-    examples = table(spark, examples, "x array<double>, label double").withColumn("features", array_to_vector("x"))
-    fitted = GBTClassifier(maxIter=3, maxDepth=4).fit(examples)
-    expected = [row.probability[1] for row in fitted.transform(examples).collect()]
-    assert 1 / (1 + np.exp(-BoostedTrees.of(fitted).log_odds(rows))) == pytest.approx(expected)
+def test_boosted_trees_learn_an_interaction_and_predict_as_a_plain_walk_does():
+    rows = np.random.default_rng(1).normal(size=(4000, 4)).astype(np.float32) * [1, 1e-6, 1e9, 0]
+    labels = (rows[:, 0] * rows[:, 1] > 0) | (rows[:, 2] > 1e9)
+    model = fit_boosted_trees(rows[:3000], labels[:3000], n_trees=40, depth=4, seed=0)
+    assert ((model.log_odds(rows[3000:]) > 0) == labels[3000:]).mean() > 0.95
+
+    def walk(row, tree, node=1):
+        while node < 16:
+            node = 2 * node + (row[model.features[tree, node]] > model.thresholds[tree, node])
+        return model.leaves[tree, node - 16]
+
+    assert model.log_odds(rows[:50]) == pytest.approx([sum(walk(row, tree) for tree in range(40)) for row in rows[:50]])
 
 
 def test_open_paragraphs_and_items_end_where_the_next_begins():
