@@ -5,11 +5,12 @@
 2. One linear scan finds all maximal segments of a text (Ruzzo and Tompa, 1999).
 3. In n clean tokens, K n exp(-λ s) segments are expected to reach the score s (Karlin and Altschul, 1990).
    That tells which passages are significant, and keeps long documents from looking toxic by chance.
+   The law is about independent segments, so a passage in a repeated line is evidence only once.
 """
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -31,10 +32,11 @@ FLAT_PRIOR = 0.5  # pseudo-counts of every token, shared between the classes by
 INFORMATIVE_PRIOR = 0.001  # further pseudo-counts per document that holds the token
 MIN_G_STATISTIC = 10.83  # p < 0.001; a token with less evidence has log-odds 0
 MAX_EXPECTED = 0.1  # a passage is significant if clean text of that length is expected to hold fewer as strong
+REPEAT_CONTEXT = 3  # tokens beside two equal passages that must agree too, for one to be a copy of the other
 
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"  # kana and ideographs, of which each is a token
 _TOKEN = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
-_SCAN = "n_tokens long, segments array<struct<start: long, end: long, score: double>>"
+_SCAN = "n_tokens long, segments array<struct<start: long, end: long, score: double, is_repeat: boolean>>"
 
 
 class _Segment(NamedTuple):
@@ -71,14 +73,29 @@ def _tokens_and_stems(text: str) -> list[str]:
     return list(dict.fromkeys(tokens + [f"{token[:STEM_LENGTH]}-" for token in tokens]))
 
 
-def _scan(text: str, log_odds: Mapping[str, float]) -> tuple[int, list[tuple[int, int, float]]]:
+def _marking_repeats(tokens: list[str], segments: list[tuple]) -> Iterator[tuple[int, int, float, bool]]:
+    """Each segment, and whether an earlier one had the same tokens with the same neighbours on either side."""
+    seen = set()
+    for first, end, score in segments:
+        wordings = {tuple(tokens[max(first - REPEAT_CONTEXT, 0) : end]), tuple(tokens[first : end + REPEAT_CONTEXT])}
+        yield first, end, score, not seen.isdisjoint(wordings)
+        seen |= wordings
+
+
+def _scan(text: str, log_odds: Mapping[str, float]) -> tuple[int, list[tuple[int, int, float, bool]]]:
     """The number of tokens, and the maximal segments with their places in characters. A stutter counts once."""
-    steps, find = pairwise(["", *_tokens(text)]), log_odds.get
+    tokens = _tokens(text)
+    steps, find = pairwise(["", *tokens]), log_odds.get
     own = [0 if token == last else find(token) or find(f"{token[:STEM_LENGTH]}-", 0) for last, token in steps]
     scores = np.array(own, float) - TOKEN_COST
     segments = maximal_segments(scores)
     spans = np.fromiter(map(re.Match.span, _TOKEN.finditer(text)), (int, 2), segments[-1][1] if segments else 0)
-    return len(scores), [(spans[first, 0], spans[end - 1, 1], score) for first, end, score in segments]
+    marked = _marking_repeats(tokens, segments)
+    return len(scores), [(spans[first, 0], spans[end - 1, 1], *rating) for first, end, *rating in marked]
+
+
+def _originals(segments: Column) -> Column:
+    return F.filter(segments, lambda segment: ~segment["is_repeat"])
 
 
 @dataclass(frozen=True)
@@ -97,7 +114,8 @@ class ExtremeValues:
 
 def _evidence(passages: Column) -> Column:
     """The root of the surprise beyond significance, summed. On clean text its law is the same at every length."""
-    return F.sqrt(F.aggregate(passages["surprise"], F.lit(0.0), lambda total, s: total + (s + math.log(MAX_EXPECTED))))
+    surprises = _originals(passages)["surprise"]
+    return F.sqrt(F.aggregate(surprises, F.lit(0.0), lambda total, s: total + (s + math.log(MAX_EXPECTED))))
 
 
 @dataclass(frozen=True)
@@ -148,7 +166,7 @@ def _fit_extremes(clean_scans: DataFrame) -> ExtremeValues:
     """Fit the exponential tail of the highest chance segments. One prior segment has λ = 1, as true log-odds do."""
     n_docs, n_tokens = clean_scans.agg(F.count("*"), F.sum("scan.n_tokens")).first()
     n_peaks = math.ceil(MAX_EXPECTED * n_docs)
-    scores = clean_scans.select(F.explode("scan.segments.score").alias("score"))
+    scores = clean_scans.select(F.explode(_originals(F.col("scan.segments"))["score"]).alias("score"))
     peaks = [row.score for row in scores.orderBy(F.desc("score")).take(n_peaks + 1)]
     threshold = peaks.pop() if len(peaks) > n_peaks else 0.0
     decay = (len(peaks) + 1) / (sum(peaks) - threshold * len(peaks) + 1)
@@ -199,9 +217,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text")
     """Add to every row the probability that its whole text is toxic, `score`, and its significant `passages`.
 
     A passage has `start` and exclusive `end` in code points, its summed log-odds as `score`, and `surprise`.
-    Of two segments with the same score, neither absorbs the other. A null or empty text scores as any text
-    without a passage. Repeated rows stay, an empty table stays empty, and input columns named like the added
-    ones are replaced.
+    One that copies an earlier passage along with the words beside it is listed with `is_repeat`, and adds nothing
+    to the text's score. Of two segments with the same score, neither absorbs the other. A null or empty text
+    scores as any text without a passage. Repeated rows stay, an empty table stays empty, and input columns named
+    like the added ones are replaced.
     """
 
     def verdict(passages: Column) -> Column:

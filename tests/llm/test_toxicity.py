@@ -62,6 +62,16 @@ def test_the_same_passage_is_less_surprising_in_a_longer_text(spark, model):
     assert scored[0].passages[0].surprise - scored[1].passages[0].surprise == pytest.approx(np.log(100))
 
 
+def test_a_repeated_line_is_listed_every_time_but_is_evidence_once(spark, model):
+    draw = random.Random(3)
+    lines = [f"{prose(draw, WORDS, 150)} snarx {prose(draw, WORDS, 150)}\n" for _ in range(4)]
+    once = lines[0] + lines[0].replace("snarx", "ba") * 3
+    scored = by_id(score_toxicity(documents(spark, [once, lines[0] * 4, "".join(lines)]), model))
+    repeats = [[passage.is_repeat for passage in scored[n].passages] for n in range(3)]
+    assert repeats == [[False], [False, True, True, True], [False] * 4]
+    assert scored[0].score == scored[1].score < scored[2].score
+
+
 def test_copies_of_one_toxic_text_do_not_taint_its_other_words(model):
     assert set(INSULTS) <= set(model.log_odds) and "harmless" not in model.log_odds
 
