@@ -13,6 +13,7 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import with_unused_ids
 from forecourt.plans.cleaning.listings import most_complete, valid_listings
 from forecourt.plans.cleaning.model_names import known_models, with_model_names
+from forecourt.session import concurrently
 from forecourt.sources.schemas import BIGINT, CAR_FIELDS, INT, LOCAL_TIME, STRING, TABLES, schema
 from forecourt.sources.store import Store
 from forecourt.sources.tables import RETAIL_SITES, read_records, read_table, site_rank
@@ -60,6 +61,13 @@ def _with_car_ids(vehicles: DataFrame, store: Store) -> DataFrame:
     return numbered.withColumn("car_id", F.coalesce("matched_car_id", "car_id"))
 
 
+def _named(vehicles: DataFrame, cars: DataFrame, makers: DataFrame) -> DataFrame:
+    if "model_name" in vehicles.columns:
+        return vehicles
+    new = with_model_names(vehicles.where("outcome = 'insert'"), known_models(cars), makers, fill_maker=False)
+    return new.unionByName(vehicles.where("outcome <> 'insert'"), allowMissingColumns=True)
+
+
 def _upserted(cars: DataFrame, vehicles: DataFrame) -> DataFrame:
     fields = [name for name in CAR_FIELDS if name in vehicles.columns]
     fresh = vehicles.where("outcome <> 'skip'").select("car_id", F.struct("scraped_at", *fields).alias("fresh"))
@@ -90,11 +98,9 @@ class Load(NamedTuple):
 def plan_load(store: Store, listings: DataFrame, makers: DataFrame, ties: Sequence[str]) -> Load:
     """Work out a load without publishing it. Unless the listings have a `model_name`, new cars get one by title."""
     cars, prices = store.read_or_empty("cars"), store.read_or_empty("prices")
-    vehicles = named = materialize(_with_car_ids(_match_vehicles(listings, cars, ties), store))
-    if "model_name" not in listings.columns:
-        new = with_model_names(vehicles.where("outcome = 'insert'"), known_models(cars), makers, fill_maker=False)
-        named = new.unionByName(vehicles.where("outcome <> 'insert'"), allowMissingColumns=True)
-    return Load(vehicles.select(*LOAD_REPORT.names), _upserted(cars, named), _new_prices(listings, vehicles, prices))
+    vehicles = materialize(_with_car_ids(_match_vehicles(listings, cars, ties), store))
+    steps = [lambda: _upserted(cars, _named(vehicles, cars, makers)), lambda: _new_prices(listings, vehicles, prices)]
+    return Load(vehicles.select(*LOAD_REPORT.names), *concurrently(store.spark, steps))
 
 
 def load_listings(store: Store, listings: DataFrame, makers: DataFrame, ties: Sequence[str]) -> tuple[Store, DataFrame]:
