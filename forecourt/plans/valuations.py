@@ -142,8 +142,7 @@ class _Stages:
 def _input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A digest of the names, sizes and times of the files that the job reads."""
     data = Store.open(spark, data_dir)
-    paths = [path for name in INPUT_TABLES if data.has(name) for path in data.paths(name)]
-    return files.listing(spark, paths).selectExpr("hex(bit_xor(xxhash64(*)))").first()[0] if paths else ""
+    return files.fingerprint(spark, [path for name in INPUT_TABLES if data.has(name) for path in data.paths(name)])
 
 
 def pages_to_valuations(

@@ -48,6 +48,11 @@ def listing(spark: SparkSession, paths: list[str]) -> DataFrame:
     return found.selectExpr("path", "length", "unix_millis(modificationTime) AS modified_ms")
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of the data files in some files and folders."""
+    return listing(spark, paths).selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0] if paths else ""
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON document."""
     file_system, location = _locate(spark, path)
