@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.cli import main
 from forecourt.llm import stages
+from forecourt.llm.runs import run_stages
 
 STAGES = [
     ("language", stages.keep_known_languages),
@@ -14,9 +15,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Filter, deduplicate, redact and pack the documents of a data folder."""
-    return stages.run_stages(spark, sf_dir, (stage for _, stage in STAGES))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Filter, deduplicate, redact and pack the documents of a data folder.
+
+    An output folder keeps the result of every stage, and a run that was cut short resumes from there.
+    """
+    return run_stages(spark, sf_dir, STAGES, out_dir)
 
 
 if __name__ == "__main__":

@@ -5,8 +5,6 @@ A stage takes a session, the documents that the stage before it kept, and the da
 called, and each turns an empty table into an empty table.
 """
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +17,10 @@ from forecourt.llm.secret_samples import labelled_tokens
 from forecourt.llm.secrets import find_secrets, fit_secret_model, redacted
 from forecourt.llm.toxicity import fit_toxicity, score_toxicity
 from forecourt.llm.vocabularies import vocabulary_path
-from forecourt.sources.workspace import materialize
 
 MIN_LANGUAGE_SCORE = 0.2
 MAX_TOXICITY = 0.5
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """`text` beside the whole row as `doc`, where the columns that an operator adds cannot replace any."""
@@ -82,11 +77,3 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     packed = pack_pieces(cut_into_pieces(for_python(docs), vocabulary_path(PACKING_VOCABULARY)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
-
-
-def run_stages(spark: SparkSession, data_dir: str, stages: Iterable[Stage]) -> DataFrame:
-    """Apply stages to the folder's `documents`. Each result is written to the shared folder and read from there."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    for stage in stages:
-        docs = materialize(stage(spark, docs, data_dir))
-    return docs
