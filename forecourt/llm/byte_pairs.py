@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.frames import plain_text, text_function, with_fields
 from forecourt.llm.vocabularies import broadcast_vocabulary
+from forecourt.llm.windows import windows
 
 # The split pattern of GPT-2 style vocabularies. Every match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,11 +31,7 @@ CHUNK_LENGTH = 1 << 16
 
 def safe_chunks(text: str, length: int) -> Iterator[str]:
     """Cut a text at the first safe boundary after every `length` characters. The cuts change no token."""
-    start = 0
-    while len(text) - start > length and (boundary := regex.search(_SAFE_BOUNDARY, text, pos=start + length - 1)):
-        yield text[start : boundary.end()]
-        start = boundary.end()
-    yield text[start:]
+    return windows(text, regex.compile(_SAFE_BOUNDARY), length)
 
 
 class _Codec:
