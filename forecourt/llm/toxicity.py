@@ -12,7 +12,7 @@ import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.arrays import let
 from forecourt.llm.frames import labelled_sample, plain_text, text_function, with_fields
 from forecourt.llm.shingles import shingle_set
+from forecourt.llm.windows import windows
 from forecourt.operators.ranking import keep_first
 from forecourt.sources.workspace import materialize
 
@@ -36,6 +37,7 @@ REPEAT_CONTEXT = 3  # tokens beside two equal passages that must agree too, for
 
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"  # kana and ideographs, of which each is a token
 _TOKEN = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
+_TOKEN_BOUNDARY = re.compile(rf"[\W{_UNSPACED}]")
 _SCAN = "n_tokens long, segments array<struct<start: long, end: long, score: double, is_repeat: boolean>>"
 
 
@@ -64,34 +66,39 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(each.first, each.end, float(each.total_after - each.total_before)) for each in found]
 
 
-def _tokens(text: str) -> list[str]:
-    return " ".join(_TOKEN.findall(text)).casefold().split()
+def _folded_windows(text: str) -> Iterator[str]:
+    return filter(None, (" ".join(_TOKEN.findall(window)).casefold() for window in windows(text, _TOKEN_BOUNDARY)))
+
+
+def _tokens(text: str) -> Iterator[str]:
+    return chain.from_iterable(map(str.split, _folded_windows(text)))
 
 
 def _tokens_and_stems(text: str) -> list[str]:
-    tokens = _tokens(text)
-    return list(dict.fromkeys(tokens + [f"{token[:STEM_LENGTH]}-" for token in tokens]))
+    tokens = dict.fromkeys(_tokens(text))
+    return list(tokens | dict.fromkeys(f"{token[:STEM_LENGTH]}-" for token in tokens))
+
+
+def _placed(text: str, n_tokens: int, segments: list[tuple]) -> Iterator[tuple[int, int, float, bool]]:
+    """Each segment in characters, and whether an earlier one had the same tokens and neighbours on either side."""
+    n_spans = min(segments[-1][1] + REPEAT_CONTEXT, n_tokens) if segments else 0
+    spans, seen = np.fromiter(map(re.Match.span, _TOKEN.finditer(text)), (int, 2), n_spans), set()
 
+    def wording(first: int, end: int) -> str:
+        return " ".join(_folded_windows(text[spans[max(first, 0), 0] : spans[min(end, n_spans) - 1, 1]]))
 
-def _marking_repeats(tokens: list[str], segments: list[tuple]) -> Iterator[tuple[int, int, float, bool]]:
-    """Each segment, and whether an earlier one had the same tokens with the same neighbours on either side."""
-    seen = set()
     for first, end, score in segments:
-        wordings = {tuple(tokens[max(first - REPEAT_CONTEXT, 0) : end]), tuple(tokens[first : end + REPEAT_CONTEXT])}
-        yield first, end, score, not seen.isdisjoint(wordings)
+        wordings = {wording(first - REPEAT_CONTEXT, end), wording(first, end + REPEAT_CONTEXT)}
+        yield spans[first, 0], spans[end - 1, 1], score, not seen.isdisjoint(wordings)
         seen |= wordings
 
 
 def _scan(text: str, log_odds: Mapping[str, float]) -> tuple[int, list[tuple[int, int, float, bool]]]:
     """The number of tokens, and the maximal segments with their places in characters. A stutter counts once."""
-    tokens = _tokens(text)
-    steps, find = pairwise(["", *tokens]), log_odds.get
-    own = [0 if token == last else find(token) or find(f"{token[:STEM_LENGTH]}-", 0) for last, token in steps]
-    scores = np.array(own, float) - TOKEN_COST
-    segments = maximal_segments(scores)
-    spans = np.fromiter(map(re.Match.span, _TOKEN.finditer(text)), (int, 2), segments[-1][1] if segments else 0)
-    marked = _marking_repeats(tokens, segments)
-    return len(scores), [(spans[first, 0], spans[end - 1, 1], *rating) for first, end, *rating in marked]
+    steps, find = pairwise(chain([""], _tokens(text))), log_odds.get
+    own = (0.0 if token == last else find(token) or find(f"{token[:STEM_LENGTH]}-", 0.0) for last, token in steps)
+    scores = np.fromiter(own, float) - TOKEN_COST
+    return len(scores), list(_placed(text, len(scores), maximal_segments(scores)))
 
 
 def _originals(segments: Column) -> Column:
