@@ -1,8 +1,14 @@
 """Word shingles of a text as 64-bit hashes."""
 
+import re
+from itertools import chain
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from forecourt.llm.windows import windows
+
+_WHITE_SPACE = re.compile(rb"\s")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
 
 
@@ -11,7 +17,8 @@ def shingle_set(text: bytes, n_words: int) -> np.ndarray:
 
     Words are separated by ASCII white space, and only A to Z are lower-cased.
     """
-    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
+    lower_cased = chain.from_iterable(window.lower().split() for window in windows(text, _WHITE_SPACE))
+    words = np.fromiter(map(xxh3_64_intdigest, lower_cased), np.uint64)
     width = min(n_words, len(words))
     shingles = words[: len(words) - width + 1]
     for position in range(1, width):
