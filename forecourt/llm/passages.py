@@ -1,6 +1,7 @@
 """Describing every passage of a text by a fixed number of frequencies."""
 
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -48,9 +49,13 @@ class PassageDescriber:
         self.classes = np.array([_character_class(chr(code)) for code in range(1 << 16)])
 
     def __call__(self, text: str) -> np.ndarray:
+        return np.concatenate([np.empty((0, N_FEATURES), np.float32), *self.by_window(text)])
+
+    def by_window(self, text: str) -> Iterator[np.ndarray]:
+        """The same descriptions, a bounded number at a time."""
         n_windows = -(-len(text) // WINDOW_LENGTH)
-        windows = (text[len(text) * n // n_windows : len(text) * (n + 1) // n_windows] for n in range(n_windows))
-        return np.concatenate([np.empty((0, N_FEATURES), np.float32), *map(self._describe, windows)])
+        for n in range(n_windows):
+            yield self._describe(text[len(text) * n // n_windows : len(text) * (n + 1) // n_windows])
 
     def _describe(self, text: str) -> np.ndarray:
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)

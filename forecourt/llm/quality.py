@@ -51,10 +51,12 @@ def initial_weights(random: np.random.Generator, n_features: int = N_FEATURES) -
     return weights | {"encoder_bias": np.zeros(N_HIDDEN), "output": np.zeros(N_HIDDEN), "output_bias": np.zeros(1)}
 
 
-def forward(weights: Weights, passages: np.ndarray, sizes: np.ndarray) -> Activations:
-    """Run the network on bags of `sizes` passages, which follow each other in `passages`."""
+def _encode(weights: Weights, passages: np.ndarray) -> np.ndarray:
+    return np.tanh(passages @ weights["encoder"] + weights["encoder_bias"])
+
+
+def _attend(weights: Weights, hidden: np.ndarray, sizes: np.ndarray) -> Activations:
     firsts = np.cumsum(sizes) - sizes
-    hidden = np.tanh(passages @ weights["encoder"] + weights["encoder_bias"])
     signal, gate = np.tanh(hidden @ weights["signal"]), _sigmoid(hidden @ weights["gate"])
     relevance = (signal * gate) @ weights["attention"]
     attention = np.exp(relevance - np.maximum.reduceat(relevance, firsts).repeat(sizes))
@@ -64,6 +66,11 @@ def forward(weights: Weights, passages: np.ndarray, sizes: np.ndarray) -> Activa
     return Activations(hidden, signal, gate, attention, pooled, probability)
 
 
+def forward(weights: Weights, passages: np.ndarray, sizes: np.ndarray) -> Activations:
+    """Run the network on bags of `sizes` passages, which follow each other in `passages`."""
+    return _attend(weights, _encode(weights, passages), sizes)
+
+
 def gradients(weights: Weights, passages: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Weights:
     """The gradient of the bags' mean cross-entropy."""
     hidden, signal, gate, attention, pooled, probability = forward(weights, passages, sizes)
@@ -159,8 +166,8 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text") -
         def score(value: str) -> tuple[float, list[float]]:
             if not value.strip():
                 return BLANK_SCORE, []
-            passages = describe(value)
-            result = forward(model.weights, passages, np.array([len(passages)]))
+            hidden = np.concatenate([_encode(model.weights, passages) for passages in describe.by_window(value)])
+            result = _attend(model.weights, hidden, np.array([len(hidden)]))
             return result.probability[0], result.attention.tolist()
 
         return score
