@@ -9,6 +9,7 @@ import numpy as np
 
 N_BINS = 32
 ROWS_PER_TREE = 20_000  # drawn by the size of their errors, and weighted to make up for it
+ROWS_AT_ONCE = 1024  # that walk down all trees together
 LEARNING_RATE = 0.35
 RIDGE = 5.0
 
@@ -26,6 +27,10 @@ class BoostedTrees:
 
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
         """For each row of features, the sum of the leaves that it reaches."""
+        strips = np.split(rows, range(ROWS_AT_ONCE, len(rows), ROWS_AT_ONCE))
+        return np.concatenate([self._walk(np.ascontiguousarray(strip)) for strip in strips])
+
+    def _walk(self, rows: np.ndarray) -> np.ndarray:
         n_trees, n_leaves = self.leaves.shape
         tree_starts, row_starts = np.arange(n_trees) * n_leaves, np.arange(len(rows))[:, None] * rows.shape[1]
         nodes = np.ones((len(rows), n_trees), int)

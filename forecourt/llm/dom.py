@@ -6,7 +6,7 @@ numbered in page order, so a subtree is a range of numbers, and sums over it are
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from enum import IntFlag, auto
 from typing import NamedTuple
 
@@ -210,6 +210,10 @@ class Trees:
 
 def node_features(trees: Trees) -> np.ndarray:
     """One row per node: density of its subtree, marks around it, depth, place in the page and sibling statistics."""
+    return np.fromiter(_feature_columns(trees), (np.float32, (len(trees.parents),))).T
+
+
+def _feature_columns(trees: Trees) -> Iterator[np.ndarray]:
     parents, ends, marks = map(np.array, (trees.parents, trees.ends, trees.marks))
     nodes = np.arange(len(parents))
     roots = np.repeat(trees.roots, ends[trees.roots] - trees.roots)
@@ -251,23 +255,19 @@ def node_features(trees: Trees) -> np.ndarray:
     preceding = np.full(len(nodes), -1)
     preceding[following[following >= 0]] = nodes[following >= 0]
     landmarks = [is_densest, *(marked(mark) & ~in_frame for mark in (Mark.MAIN_TAG, Mark.MAIN_WORD, Mark.HEADLINE))]
-    features = [
-        is_text,
-        in_frame,
-        trees.above(np.ones(len(nodes))),
-        ratio(stops, length),
-        ratio(length, ends - nodes),
-        ratio(before(own_length), length[roots]),
-        ratio(length[roots] - before(own_length) - length, length[roots]),
-        np.bincount(parents, is_child, len(nodes))[outer],
-        ratio(prose, greatest(prose * is_child, parents))[element],
-        *density,
-        *(values[outer] for values in density),
-        *(np.append(values, -1)[sibling[element]] for sibling in (preceding, following) for values in density[:2]),
-        *(marked(mark)[element] for mark in Mark),
-        *(trees.above(marked(mark)) for mark in Mark),
-    ]
+
+    yield from (is_text, in_frame, trees.above(np.ones(len(nodes))))
+    yield from (ratio(stops, length), ratio(length, ends - nodes))
+    yield ratio(before(own_length), length[roots])
+    yield ratio(length[roots] - before(own_length) - length, length[roots])
+    yield np.bincount(parents, is_child, len(nodes))[outer]
+    yield ratio(prose, greatest(prose * is_child, parents))[element]
+    yield from density
+    yield from (values[outer] for values in density)
+    for sibling in (preceding, following):
+        yield from (np.append(values, -1)[sibling[element]] for values in density[:2])
+    yield from (marked(mark)[element] for mark in Mark)
+    yield from (trees.above(marked(mark)) for mark in Mark)
     for landmark in landmarks:
         holds = trees.below(landmark)
-        features += [trees.above(landmark), holds, holds[outer], holds[roots], before(landmark.astype(int))]
-    return np.column_stack(features).astype(np.float32)
+        yield from (trees.above(landmark), holds, holds[outer], holds[roots], before(landmark.astype(int)))
