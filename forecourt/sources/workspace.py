@@ -4,7 +4,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,13 +51,26 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
 _scratch_folder = cache(files.make_temporary_folder)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there is removed when the application ends."""
+    return f"{_scratch_folder(spark, shared_dir(spark))}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and continue from that table.
 
     This cuts the lineage as a checkpoint does. In addition, later steps read only the columns they need,
     and Spark knows the table's true size when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_dir(spark))}/{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = scratch_path(rows.sparkSession)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """One table from one or more parts with the same columns. Each is written before the next is asked for."""
+    paths = []
+    for part in parts:
+        paths.append(scratch_path(part.sparkSession))
+        part.write.parquet(paths[-1])
+    return part.sparkSession.read.schema(part.schema).parquet(*paths)
