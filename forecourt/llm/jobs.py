@@ -1,7 +1,7 @@
 """The corpus operators, applied to the tables of a data folder.
 
 The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `pages` (page_id, url,
-html) and `embeddings` (vec_id, embedding), each as `<name>.parquet`. A job needs only the tables that it reads.
+html) and `embeddings` (vec_id, embedding, label), each as `<name>.parquet`. A job needs only the tables that it reads.
 Jobs that learn hold some documents out, so that their result shows how good they are.
 """
 
@@ -13,17 +13,21 @@ from forecourt.llm.extraction import extract_main_text, fit_extractor
 from forecourt.llm.language import fit_language_profiles, identify_languages
 from forecourt.llm.layouts import staged_pages
 from forecourt.llm.near_duplicates import group_near_duplicates
+from forecourt.llm.negatives import mine_hard_negatives
 from forecourt.llm.packing import pack_pieces
 from forecourt.llm.pieces import cut_into_pieces
 from forecourt.llm.quality import fit_quality, score_quality
+from forecourt.llm.repetitions import find_periodic_runs
 from forecourt.llm.search import top_inner_products
 from forecourt.llm.secret_samples import labelled_tokens
 from forecourt.llm.secrets import PATTERNS, find_secrets, fit_secret_model
 from forecourt.llm.similar_vectors import link_similar_vectors
+from forecourt.llm.token_files import read_token_files, write_token_files
 from forecourt.llm.toxicity import fit_toxicity, score_toxicity
 from forecourt.llm.vectors import is_finite
 from forecourt.llm.vocabularies import vocabulary_path
 from forecourt.sources.tables import spread
+from forecourt.sources.workspace import output_dir
 
 __all__ = [
     "toxicity_scores",
@@ -36,6 +40,9 @@ __all__ = [
     "near_duplicate_embeddings",
     "secret_spans",
     "token_round_trips",
+    "token_files",
+    "hard_negatives",
+    "collapsed_repetitions",
 ]
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
@@ -177,3 +184,29 @@ def token_round_trips(spark: SparkSession, data_dir: str, *, tokenizer_dir: str
     encoded = encode_texts(docs, vocabulary_path(ENCODING_VOCABULARY, tokenizer_dir), round_trip=True)
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
     return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def token_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tokenizer_dir: str | None = None, end_id: int = 2
+) -> DataFrame:
+    """Write the documents' token ids as compressed files in `tokens`, and list what reading them back gives."""
+    docs, path = for_python(read_corpus_table(spark, data_dir, "documents")), f"{output_dir(spark, out_dir)}/tokens"
+    write_token_files(docs, path, vocabulary_path(PACKING_VOCABULARY, tokenizer_dir), end_id=end_id)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def hard_negatives(
+    spark: SparkSession, data_dir: str, *, anchor_every: int = 100, n_positives: int = 5, n_negatives: int = 10
+) -> DataFrame:
+    """Mine triples of anchor, positive and hard negative for the embeddings whose id `anchor_every` divides."""
+    embeddings, is_anchor = read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0
+    return mine_hard_negatives(embeddings, is_anchor, n_positives=n_positives, n_negatives=n_negatives)
+
+
+def collapsed_repetitions(
+    spark: SparkSession, data_dir: str, *, min_length: int = 6, min_repeats: int = 4
+) -> DataFrame:
+    """List where each document says the same words over and over, and give its text with each of them once."""
+    docs = for_python(read_corpus_table(spark, data_dir, "documents"))
+    found = find_periodic_runs(docs, min_length=min_length, min_repeats=min_repeats)
+    return found.select("doc_id", "n_words", "runs", "collapsed")

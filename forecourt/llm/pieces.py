@@ -3,7 +3,7 @@
 import json
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 
@@ -126,26 +126,41 @@ def _require_byte_level(definition: dict) -> None:
         raise ValueError("packing needs a byte-level BPE tokenizer that leaves the text as it is")
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Tokenise every whole `text`, append `end_id`, and cut only the documents that exceed `capacity` ids.
-
-    Their pieces have exactly `capacity` ids, except that the first may be shorter. Returns `doc_id`, `piece`
-    (from 0), `start` (the document's ids before it), `length` and `ids` (little-endian unsigned 32-bit).
+def map_token_ids(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    convert: Callable[[pa.Array, np.ndarray, np.ndarray], pa.RecordBatch],
+    columns: str,
+) -> DataFrame:
+    """Tokenise every whole `text` where it is scanned, and append `end_id`.
 
-    A null or empty text is one piece that holds only `end_id`. The strings of special tokens are ordinary text.
-    Every row counts as a document, even if its id is null or repeated. Other columns are ignored, and an empty
-    table gives no pieces.
+    `convert` gets the `doc_id` of some documents, all their ids in a row and how many each has. It returns rows
+    of `doc_id` and the further `columns`.
     """
     definition = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
     _require_byte_level(json.loads(definition.value))
 
-    def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for parts in _gathered(batches):
             encoder = encoder or _WordEncoder(definition.value, end_id)
             for part, (ids, counts) in zip(parts, encoder.encode([part["text"] for part in parts]), strict=True):
-                yield _cut(part["doc_id"], ids, counts, capacity)
+                yield convert(part["doc_id"], ids, counts)
             pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", plain_text("text")).toDF("doc_id", "text")
-    return texts.mapInArrow(cut_batches, StructType([texts.schema["doc_id"], *StructType.fromDDL(PIECE_COLUMNS)]))
+    return texts.mapInArrow(convert_batches, StructType([texts.schema["doc_id"], *StructType.fromDDL(columns)]))
+
+
+def cut_into_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """Tokenise every whole `text`, append `end_id`, and cut only the documents that exceed `capacity` ids.
+
+    Their pieces have exactly `capacity` ids, except that the first may be shorter. Returns `doc_id`, `piece`
+    (from 0), `start` (the document's ids before it), `length` and `ids` (little-endian unsigned 32-bit).
+
+    A null or empty text is one piece that holds only `end_id`. The strings of special tokens are ordinary text.
+    Every row counts as a document, even if its id is null or repeated. Other columns are ignored, and an empty
+    table gives no pieces.
+    """
+    return map_token_ids(docs, tokenizer_path, end_id, partial(_cut, capacity=capacity), PIECE_COLUMNS)

@@ -1,7 +1,9 @@
 """Made-up texts for the tests, and the odd rows that every operator must survive."""
 
 import random
+import re
 
+import numpy as np
 from pyspark.sql.types import StructType
 
 from forecourt.session import small_table
@@ -74,3 +76,19 @@ def components_of(ids, links):
         low, high = sorted((root(a), root(b)))
         roots[high] = low
     return {each: root(each) for each in ids}
+
+
+def runs_by_brute_force(words, min_length=6):
+    """Start, length and smallest period of the runs of four periods or more, by trying every period."""
+    numbers, found = {}, {}
+    words = np.array([numbers.setdefault(word, len(numbers)) for word in words])
+    for period in range(1, len(words) // 4 + 1):
+        for echoes in re.finditer(b"\1+", (words[period:] == words[:-period]).tobytes()):
+            if (length := len(echoes[0]) + period) >= max(min_length, 4 * period):
+                found.setdefault((echoes.start(), length), period)
+    return sorted(((*place, period) for place, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed_by_brute_force(words, runs):
+    dropped = {n for start, length, period in runs for n in range(start + period, start + length)}
+    return b" ".join(word for n, word in enumerate(words) if n not in dropped)
