@@ -1 +1 @@
-"""Price models on Spark ML. All of them learn the log price, so a predicted price is always positive."""
+"""Price models, on Spark ML or boosted here. All learn the log price, so a predicted price is always positive."""

@@ -1,5 +1,12 @@
 """Models: train, compare and tune price models, and put prices on cars and quote requests."""
 
+from forecourt.plans.models.adaptive import adaptive_price_intervals, quote_adaptive_intervals
+from forecourt.plans.models.boosted import (
+    explain_valuations,
+    leafwise_boosting,
+    second_order_boosting,
+    tune_boosted_model,
+)
 from forecourt.plans.models.linear import (
     cross_validate_baseline,
     linear_baseline,
@@ -29,10 +36,16 @@ __all__ = [
     "forest_price_model",
     "boosted_price_model",
     "boosting_training_log",
+    "second_order_boosting",
+    "leafwise_boosting",
     "feature_importance",
+    "explain_valuations",
     "cross_validate_models",
     "tune_by_grid_search",
     "tune_by_random_search",
+    "tune_boosted_model",
+    "adaptive_price_intervals",
     "validate_quote_requests",
     "quote_prices",
+    "quote_adaptive_intervals",
 ]

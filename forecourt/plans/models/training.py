@@ -49,13 +49,17 @@ def train_model(cars: DataFrame, kind: str, seed: int, attributes: tuple[str, ..
         return fit_model(train, Preparation(train, attributes), make_estimator(kind, seed, **settings))
 
 
-def chosen_settings(spark: SparkSession, kind: str, given: Mapping | None, tuned_dir: str | None) -> dict:
-    """The usual settings of a kind of model, overruled by those that tuning saved in `tuned_dir`, then by `given`."""
+def tuned_settings(spark: SparkSession, kind: str, tuned_dir: str | None) -> dict:
+    """The best settings that tuning saved in `tuned_dir` for a kind of model; none if it tuned only others."""
     report = f"{tuned_dir}/reports/{kind}_best_settings.json"
     if tuned_dir and not files.exists(spark, f"{tuned_dir}/reports"):
         raise ValueError(f"{tuned_dir} is not the output folder of a tuning job")
-    tuned = files.read_json(spark, report)["settings"] if tuned_dir and files.exists(spark, report) else {}
-    return {**ESTIMATORS[kind][1], **tuned, **(given or {})}
+    return files.read_json(spark, report)["settings"] if tuned_dir and files.exists(spark, report) else {}
+
+
+def chosen_settings(spark: SparkSession, kind: str, given: Mapping | None, tuned_dir: str | None) -> dict:
+    """The usual settings of a kind of model, overruled by those that tuning saved in `tuned_dir`, then by `given`."""
+    return {**ESTIMATORS[kind][1], **tuned_settings(spark, kind, tuned_dir), **(given or {})}
 
 
 def split_errors(priced: DataFrame, actual: str, *keys: str) -> DataFrame:
