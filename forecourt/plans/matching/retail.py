@@ -1,5 +1,6 @@
 """Recognise one car in several retail records that are not plain duplicates."""
 
+import math
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import folded_words
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup
+from forecourt.operators.linkage import link_records
 from forecourt.operators.similarity import jaccard_join
 from forecourt.plans.cleaning.normalize import RECORD_KEY, with_key_fields, with_region
+from forecourt.sources import files
+from forecourt.sources.parquet import write_table
 from forecourt.sources.tables import RETAIL_SITES, read_records, read_table, site_rank
-from forecourt.sources.workspace import materialize
+from forecourt.sources.workspace import materialize, output_dir
 
 SAME_CAR_KEY = ["model_year", "mileage_km", "prefecture"]
 
@@ -77,3 +81,34 @@ def vehicle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(members, clusters, ["cluster"]).selectExpr(
         *RECORD_KEY, "first.site AS cluster_site", "first.record_id AS cluster_record_id", "cluster_size"
     )
+
+
+def link_retail_records(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_agreeing: int = 4,
+    n_iterations: int = 10,
+    min_probability: float = 0.5,
+) -> DataFrame:
+    """Link each market record to the portal record that is most likely the same car, by weights learned without labels.
+
+    Candidates agree in `min_agreeing` of title, year, mileage, price, inspection date and prefecture, so no single
+    missing or mistyped field prevents a match. The best one `is_link` from `min_probability` on. The rows go to
+    `links/retail`, and the prior and what each field's agreement is worth to `reports/linkage_weights.json`.
+    """
+    out_dir, fields = output_dir(spark, out_dir), STEADY_FIELDS + DRIFTING_FIELDS
+    records = _read_retail(spark, data_dir).withColumnRenamed("record_id", "id")
+    portal, market = (records.where(F.col("site") == site) for site in ("portal", "market"))
+    best, weights = link_records(portal, market, fields, min_agreeing, n_iterations)
+    best = best.toDF("market_record_id", "n_candidates", "portal_record_id", "match_probability")
+    is_link = F.coalesce(F.col("match_probability") >= min_probability, F.lit(False))
+    links = write_table(best.withColumn("is_link", is_link), f"{out_dir}/links/retail")
+
+    by_field = {
+        name: {"m": m, "u": u, "bits_if_agreeing": math.log2(m / u), "bits_if_differing": math.log2((1 - m) / (1 - u))}
+        for name, m, u in zip(fields, weights.m, weights.u)
+    }
+    files.write_json(spark, f"{out_dir}/reports/linkage_weights.json", {"prior": weights.prior, "fields": by_field})
+    return links
