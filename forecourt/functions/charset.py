@@ -12,6 +12,8 @@ REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 # The names under which a Content-Type header announces code page 932.
 CP932_NAMES = ("shift_jis", "cp932", "ms932")
 
+_ASCII = bytes(range(128))
+
 
 def charset_of(body: Column, content_type: Column) -> Column:
     """The charset that the header names; failing that UTF-8 if the bytes are valid in it, else cp932."""
@@ -23,6 +25,23 @@ def charset_of(body: Column, content_type: Column) -> Column:
     )
 
 
+def _is_far_from_utf8(bodies: pa.Array) -> pa.Array:
+    def judge(body: bytes) -> bool:
+        n_stray = len(body) - len(body.decode(UTF_8, "ignore").encode())
+        return 10 * n_stray > len(body.translate(None, _ASCII))
+
+    return pa.array([body is not None and judge(body) for body in bodies.to_pylist()], pa.bool_())
+
+
+def guessed_charset(body: Column) -> Column:
+    """Without a header: cp932 if over a tenth of the non-ASCII bytes are no part of valid UTF-8, else UTF-8.
+
+    So a few stray bytes do not garble a whole page. Valid UTF-8 never leaves the JVM for this.
+    """
+    doubtful = F.when(~F.is_valid_utf8(body.cast("string")), body)
+    return F.when(F.arrow_udf(_is_far_from_utf8, T.BooleanType())(doubtful), CP932).otherwise(UTF_8)
+
+
 def _decode_cp932(bodies: pa.Array) -> pa.Array:
     texts = [None if body is None else body.decode(CP932, "replace") for body in bodies.to_pylist()]
     return pa.array(texts, pa.string())

@@ -1,7 +1,8 @@
 """Many-to-one joins: by key, and by the longest name that starts a text."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from forecourt.session import small_table
 
 MAX_NAMES_IN_PATTERN = 1_000
 MAX_BROADCAST_KEYS = 1_000_000
+N_KEY_BUCKETS = 4096
+MAX_KEY_RANGES = 64
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
@@ -20,6 +23,25 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def narrowed_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps a table's rows whose integer key is in `keys`, one column that is cheap to read.
+
+    The keys are covered by a few ranges that leave out the widest gaps between them. Those reach the Parquet scan,
+    which skips the files and pages of other keys. The keys themselves are broadcast if they are few.
+    """
+    (name,) = keys.columns
+    n_keys, lowest, highest = keys.agg(F.count(name), F.min(name), F.max(name)).first()
+    if not n_keys:
+        return lambda rows: rows.limit(0)
+    bucket = F.shiftright(name, ((highest - lowest) // N_KEY_BUCKETS).bit_length())
+    spans = sorted(span[1:] for span in keys.dropna().groupBy(bucket).agg(F.min(name), F.max(name)).collect())
+    cuts = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])[: MAX_KEY_RANGES - 1]
+    ranges = pairwise([0, *sorted(n for n in cuts if spans[n][0] > spans[n - 1][1] + 1), len(spans)])
+    in_ranges = " OR ".join(f"`{name}` >= {spans[a][0]} AND `{name}` <= {spans[b - 1][1]}" for a, b in ranges)
+    exact = F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
+    return lambda rows: rows.where(in_ranges).join(exact, name, "left_semi").select(*rows.columns)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, however skewed, to a `table` with one row per key. A null key matches a null key.
 

@@ -40,12 +40,17 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
 
 
 def with_unused_ids(rows: DataFrame, name: str, identity: Sequence[str], used: Sequence[DataFrame]) -> DataFrame:
-    """Give each row its own id as `name`, above the highest value of that column in the `used` tables.
+    """Give each row its own id as `name`, above the highest value of that column in the `used` tables."""
+    highest = reduce(DataFrame.union, (table.select(name) for table in used)).agg(F.max(name)).first()[0] or 0
+    return with_ids_above(rows, name, identity, highest)
+
+
+def with_ids_above(rows: DataFrame, name: str, identity: Sequence[str], highest: int) -> DataFrame:
+    """Give each row its own id as `name`, above `highest`.
 
     Rows are dealt into lanes by the columns that tell them apart, and of n lanes each counts through
     every n-th number. That leaves a few gaps, but needs no global order and survives task retries.
     """
-    highest = reduce(DataFrame.union, (table.select(name) for table in used)).agg(F.max(name)).first()[0] or 0
     n_lanes = ID_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     lane = F.pmod(F.xxhash64(*identity), F.lit(n_lanes))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint") - 1

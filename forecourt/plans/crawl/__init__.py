@@ -1,5 +1,6 @@
 """Crawling: plan and fetch pages, extract their records, and watch how both are going."""
 
+from forecourt.plans.crawl.counters import ingest_with_counters
 from forecourt.plans.crawl.fetch import fetch_planned_pages
 from forecourt.plans.crawl.incremental import ingest_landed_until, ingest_new_pages
 from forecourt.plans.crawl.ingest import ingest_all_runs, ingest_auction_runs, ingest_market_runs, ingest_portal_runs
@@ -21,6 +22,8 @@ from forecourt.plans.crawl.pages import (
 )
 from forecourt.plans.crawl.recovery import recover_failed_pages
 from forecourt.plans.crawl.runs import page_manifest, pages_to_refetch
+from forecourt.plans.crawl.saved_files import ingest_saved_files
+from forecourt.plans.crawl.transcoding import detect_page_encodings
 
 __all__ = [
     "page_manifest",
@@ -28,6 +31,7 @@ __all__ = [
     "pages_to_refetch",
     "recover_failed_pages",
     "decode_pages",
+    "detect_page_encodings",
     "generic_page_fields",
     "portal_card_texts",
     "market_card_texts",
@@ -38,6 +42,8 @@ __all__ = [
     "ingest_market_runs",
     "ingest_auction_runs",
     "ingest_all_runs",
+    "ingest_with_counters",
+    "ingest_saved_files",
     "ingest_landed_until",
     "ingest_new_pages",
     "scrape_logs",

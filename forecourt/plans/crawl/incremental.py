@@ -1,28 +1,32 @@
 """Ingest pages as they land, call by call, with the same records as ingesting whole runs at the end.
 
-A retail page is only released once all lower pages of its run have landed well, so a page whose
-predecessor is late waits, already parsed, for a later call.
+A retail page is only released once all lower pages of its run have landed well. Until then it waits, already
+parsed, for a late predecessor, for an answer that replaces a failure, or for its run to be registered. A call looks
+only at the runs to which one of these things has happened.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import local_time
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, narrowed_to
 from forecourt.operators.ordered import running
+from forecourt.operators.ranking import keep_first
 from forecourt.plans.crawl.ingest import RAW_PARTITIONS
-from forecourt.plans.crawl.runs import is_retail, pages_planned
-from forecourt.session import concurrently
-from forecourt.sites.extract import PAGE_KEY, fetch_succeeded, page_records, page_vehicles
+from forecourt.plans.crawl.runs import is_before_stop, is_retail, run_extents
+from forecourt.session import concurrently, small_table
+from forecourt.sites.extract import PAGE_KEY, fetch_succeeded, page_records, with_vehicles
 from forecourt.sources import files
 from forecourt.sources.parquet import read_parquet, write_table
 from forecourt.sources.schemas import BIGINT, INT, LOCAL_TIME, STRING, TABLES, schema
 from forecourt.sources.store import Store
-from forecourt.sources.tables import link_raw_folder, read_table, spread
+from forecourt.sources.tables import RECOVERED_PAGES, REREAD_PAGES, link_raw_folder, read_table, spread
 from forecourt.sources.workspace import materialize, output_dir
 
 RELEASED_PAGES = schema(
@@ -30,54 +34,138 @@ RELEASED_PAGES = schema(
 )
 SEEN_PAGES = schema(run_id=BIGINT, page_no=INT, http_status=INT, fetched_at=LOCAL_TIME, landed_at=LOCAL_TIME)
 READ_FILES = schema(path=STRING, length=BIGINT, modified_ms=BIGINT, read_until=LOCAL_TIME)
+RUN_IDS = schema(run_id=BIGINT)
 DEFAULT_CUTOFFS = (datetime(2025, 12, 10), datetime(2025, 12, 20))
+FILES_PER_INCREMENT = 100_000  # a call with more new files makes several increments
 
+_FETCH = [*PAGE_KEY, "succeeded"]  # a page is seen at most twice: failed, and then answered
 
-def _decide(waiting: DataFrame, runs: DataFrame, released: DataFrame) -> DataFrame:
-    """For each waiting page that can ever be released: its run's `site`, `is_released` and `ready_at`.
 
-    A run's first failed page stays, to turn away pages that land after it. Pages of a run that is not
-    registered yet keep waiting.
-    """
-    done = released.groupBy("run_id").agg(F.count("*").alias("n_done"), F.max("ready_at").alias("done_at"))
-    extents = runs.select("run_id", "site", pages_planned().alias("pages_planned")).join(done, "run_id", "left")
-    planned = lookup(waiting, extents, ["run_id"]).where("site IS NULL OR page_no BETWEEN 1 AND pages_planned")
-
-    failed_page = F.when(is_retail() & ~fetch_succeeded(), F.col("page_no"))
-    tallies = {"n_waiting": F.lit(1), "latest_at": F.col("landed_at"), "stop_page": failed_page}
-    so_far = {"n_waiting": F.sum, "latest_at": F.max, "stop_page": F.min}
-    tallied = running(materialize(planned.withColumns(tallies)), ["run_id"], ["page_no"], so_far)
+class Call(NamedTuple):
+    """A call sees the pages landed before `until`. Without a `number`, it takes that of its first increment."""
 
-    # No lower page is missing if a page's number equals the count of its run's pages so far.
-    is_complete = F.expr("stop_page IS NULL AND page_no = coalesce(n_done, 0) + n_waiting")
-    return tallied.where("stop_page IS NULL OR stop_page = page_no").select(
-        *PAGE_KEY,
-        "site",
-        F.when(is_retail(), is_complete).otherwise(F.col("site").isNotNull()).alias("is_released"),
-        F.when(is_retail(), F.greatest("done_at", "latest_at")).otherwise(F.col("landed_at")).alias("ready_at"),
-    )
+    number: int | None = None
+    until: datetime = datetime.max
+    is_repair: bool = False
 
 
 def ingest_progress(spark: SparkSession, out_dir: str) -> Store:
-    """The tables `seen`, `waiting`, `released` and `read_files`. Version N goes with the records of increment N."""
+    """Version N goes with the records of increment N.
+
+    `seen`, `waiting` and `released` only grow. `touched_runs` are those that the increment looked at,
+    `unregistered_runs` those that have pages but no plan yet, and `read_files` says how far each file has been read.
+    """
     return Store.open(spark, f"{out_dir}/ingest_progress")
 
 
-def _unread(progress: Store, data_dir: str, until: datetime) -> tuple[list[DataFrame], DataFrame]:
-    """The pages landed before `until` that no call has read, and `read_files` as it is once they have been.
+def standing_fetches(fetches: DataFrame) -> DataFrame:
+    """One row per page: an answer in place of an earlier failure."""
+    return keep_first(fetches, PAGE_KEY, [~fetch_succeeded()])
+
+
+def releases(progress: Store) -> DataFrame:
+    """The released pages with their `http_status`. An auction page that was answered after failing is there twice."""
+    return progress.read_or_empty("released", StructType([*RELEASED_PAGES]).add("http_status", INT))
+
+
+def _marked(fetches: DataFrame) -> DataFrame:
+    return fetches.withColumn("succeeded", fetch_succeeded())
+
+
+def _unread(marks: DataFrame, until: datetime) -> tuple[DataFrame, DataFrame, bool]:
+    """Pages landed before `until` that no call has read, the files' marks once they have been, and if those are all.
 
     Progress is kept per file, so a page that appears late counts whatever time it carries. A file that was
     rewritten is read again.
     """
-    spark, file_key = progress.spark, READ_FILES.names[:-1]
-    listed = files.listing(spark, Store.open(spark, data_dir).paths("landed_pages"))
-    marks = materialize(listed.join(progress.read_or_empty("read_files", READ_FILES), file_key, "left"))
-    start = F.coalesce("read_until", local_time(datetime.min))
-    due = marks.where(start < local_time(until)).groupBy(start).agg(F.collect_list("path")).collect()
-    landed_at = F.col("landed_at")
-    scans = [(read_parquet(spark, TABLES["landed_pages"], *paths), local_time(since)) for since, paths in due]
+    spark, start = marks.sparkSession, F.coalesce("read_until", local_time(datetime.min))
+    due = marks.where(start < local_time(until)).orderBy("path").limit(FILES_PER_INCREMENT)
+    groups, landed_at = due.groupBy(start).agg(F.collect_list("path")).collect(), F.col("landed_at")
+    scans = [(read_parquet(spark, TABLES["landed_pages"], *paths), local_time(since)) for since, paths in groups]
     unread = [scan.where((landed_at >= since) & (landed_at < local_time(until))) for scan, since in scans]
-    return unread, marks.withColumn("read_until", F.greatest("read_until", local_time(until)))
+
+    taken = [path for _, paths in groups for path in paths]
+    read_until = F.greatest("read_until", F.when(F.col("path") <= max(taken, default=""), local_time(until)))
+    pages = reduce(DataFrame.union, unread) if unread else small_table(spark, [], TABLES["landed_pages"])
+    return pages, marks.withColumn("read_until", read_until), len(taken) < FILES_PER_INCREMENT
+
+
+def _unseen(pages: DataFrame, seen: DataFrame) -> DataFrame:
+    """Key, status and times of the pages that were not seen before, or only as a failure that they now answer."""
+    in_these_runs = F.col("run_id").between(*pages.agg(F.min("run_id"), F.max("run_id")).first())
+    known = seen.where(in_these_runs).select(*PAGE_KEY, F.explode(F.array(F.lit(False), fetch_succeeded())))
+    fetches = _marked(standing_fetches(pages.select(*SEEN_PAGES.names)))
+    return materialize(fetches.join(known.toDF(*_FETCH), _FETCH, "left_anti").select(*SEEN_PAGES.names))
+
+
+def _due(fetches: DataFrame, runs: DataFrame, released: DataFrame) -> DataFrame:
+    """Of all fetches of some runs, those to release now, with their run's `site` and `ready_at`."""
+    pages = standing_fetches(fetches)
+    planned = lookup(pages, run_extents(runs, pages), ["run_id"], "inner").where("page_no BETWEEN 1 AND pages_planned")
+    accepted = _marked(planned.where(is_before_stop())).selectExpr(*_FETCH, "site", "landed_at", "landed_at AS latest")
+    timed = running(materialize(accepted), ["run_id"], ["page_no"], {"latest": F.max})
+    ready_at = F.when(is_retail(), F.col("latest")).otherwise(F.col("landed_at")).alias("ready_at")
+    return materialize(timed.join(_marked(released), _FETCH, "left_anti").select(*_FETCH, "site", ready_at))
+
+
+def _save_records(released: DataFrame, earlier: DataFrame, increment: int, data_dir: str, out_dir: str) -> None:
+    """An auction page may have shown lots although it failed. Those of its answer take their place."""
+    spark = released.sparkSession
+    records = page_records(released.where("n_records > 0"))
+    write_table(records, f"{out_dir}/raw_increments/increment={increment}", RAW_PARTITIONS)
+    link_raw_folder(spark, data_dir, out_dir, "raw_increments")
+    reread = earlier.where(~fetch_succeeded() & (F.col("n_records") > 0)).join(released, PAGE_KEY, "left_semi")
+    if not reread.isEmpty():
+        marked = reread.selectExpr(*PAGE_KEY, f"{increment} AS since_increment")
+        Store.open(spark, out_dir).publish(append={REREAD_PAGES: marked})
+
+
+def _ingest(
+    progress: Store, runs: DataFrame, pages: DataFrame, call_no: int, data_dir: str, out_dir: str
+) -> tuple[dict, dict] | None:
+    """Write one increment's records, and return the tables that it replaces and appends to; None if nothing is new."""
+    spark, seen = progress.spark, progress.read_or_empty("seen", SEEN_PAGES)
+    new, unregistered = _unseen(pages, seen), progress.read_or_empty("unregistered_runs", RUN_IDS)
+    touched = materialize(new.select("run_id").union(unregistered.join(runs, "run_id", "left_semi")).distinct())
+    if touched.isEmpty():
+        return None
+
+    # What to release follows from the pages' keys and status alone, so it is decided while they are parsed.
+    of_touched_runs = narrowed_to(touched)
+    earlier, runs = of_touched_runs(releases(progress)), of_touched_runs(runs)
+    parsed = _marked(with_vehicles(spread(pages))).dropDuplicates(_FETCH).join(_marked(new), _FETCH, "left_semi")
+    steps = [lambda: materialize(parsed), lambda: _due(of_touched_runs(seen).union(new), runs, earlier)]
+    parsed, due = concurrently(spark, steps)
+    if new.isEmpty() and due.isEmpty():
+        return None
+
+    waiting = _marked(of_touched_runs(progress.read_or_empty("waiting", parsed.schema)))
+    released = parsed.unionByName(waiting).withColumnRenamed("site", "page_site").join(due, _FETCH)
+    counted = {"call_no": F.lit(call_no), "n_records": F.expr("if(page_site = site, n_records, 0)")}
+    released = released.withColumns(counted)
+    _save_records(released, earlier, progress.version + 1, data_dir, out_dir)
+
+    unregistered = unregistered.union(touched).distinct().join(runs, "run_id", "left_anti")
+    appended = {"seen": new, "waiting": parsed.join(due, _FETCH, "left_anti"), "released": released[earlier.columns]}
+    return {"touched_runs": touched, "unregistered_runs": unregistered}, appended
+
+
+def ingest_for_runs(runs: DataFrame, data_dir: str, out_dir: str, call: Call) -> Store:
+    """Ingest the folder's new pages, and those recovered into `out_dir`, by these runs' plans; return the progress."""
+    spark = runs.sparkSession
+    progress, folders = ingest_progress(spark, out_dir), [Store.open(spark, each) for each in (data_dir, out_dir)]
+    recovered = {path for each in folders if RECOVERED_PAGES in each.tables for path in each.paths(RECOVERED_PAGES)}
+    listed = files.listing(spark, [*folders[0].paths("landed_pages"), *recovered])
+    marks = listed.join(progress.read_or_empty("read_files", READ_FILES), READ_FILES.names[:-1], "left")
+
+    call_no, is_last = call.number or progress.version + 1, False
+    notes = {"call_no": call_no, "until": call.until.isoformat(), "is_repair": call.is_repair}
+    while not is_last:
+        pages, marks, is_last = _unread(materialize(marks), call.until)
+        if changes := _ingest(progress, runs, pages, call_no, data_dir, out_dir):
+            replaced, appended = changes
+            progress = progress.publish(replaced | {"read_files": marks}, appended, notes)
+    return progress
 
 
 def ingest_landed_until(
@@ -91,53 +179,13 @@ def ingest_landed_until(
     """One call: ingest the pages that are new and landed before `until`; return all released pages.
 
     The records go to `raw_increments/increment=N`. Progress is published after them, so a call that stops
-    midway is repeated under the same N and replaces its own records. A call that finds no new pages writes
-    nothing. Released pages are marked with `call_no`, by default N. Pages may become visible in any order,
-    and one that is delivered again counts once.
+    midway is repeated under the same N and replaces its own records. A call writes nothing unless it finds new pages,
+    or a run that has been registered since its pages landed. Released pages are marked with `call_no`, by default N.
+    Pages may become visible in any order. One that is delivered again counts once, unless it answers a failure.
     """
-    out_dir, until = output_dir(spark, out_dir), until or datetime.max
-    progress = ingest_progress(spark, out_dir)
-    released_before = progress.read_or_empty("released", RELEASED_PAGES)
-    unread, read_files = _unread(progress, data_dir, until)
-    if not unread:
-        return released_before
-    pages = reduce(DataFrame.union, unread)
-    in_these_runs = F.col("run_id").between(*pages.agg(F.min("run_id"), F.max("run_id")).first())
-    seen = progress.read_or_empty("seen", SEEN_PAGES).where(in_these_runs)
-    new = materialize(pages.select(*SEEN_PAGES.names).dropDuplicates(PAGE_KEY).join(seen, PAGE_KEY, "left_anti"))
-    if new.isEmpty():
-        return released_before
-
-    # What to release follows from the pages' keys and status alone, so it is decided while they are parsed.
-    parsed = page_vehicles(spread(pages)).join(new, PAGE_KEY, "left_semi")
-    held_back = progress.read_or_empty("waiting", parsed.schema)
-    arrivals = new.unionByName(held_back.select(*SEEN_PAGES.names))
     runs = read_table(spark, data_dir, "crawl_runs")
-    waiting, decided = concurrently(
-        spark,
-        [
-            lambda: materialize(parsed.unionByName(held_back)),
-            lambda: materialize(_decide(arrivals, runs, released_before)),
-        ],
-    )
-
-    increment = progress.version + 1
-    released = (
-        waiting.withColumnRenamed("site", "page_site")
-        .join(decided.where("is_released"), PAGE_KEY)
-        .withColumn("call_no", F.lit(call_no or increment))
-        .withColumn("n_records", F.expr("if(page_site = site, n_records, 0)"))
-    )
-    records = page_records(released.where("n_records > 0"))
-    write_table(records, f"{out_dir}/raw_increments/increment={increment}", RAW_PARTITIONS)
-    link_raw_folder(spark, data_dir, out_dir, "raw_increments")
-    still_waiting = waiting.join(decided.where("NOT is_released"), PAGE_KEY, "left_semi")
-    progress = progress.publish(
-        replace={"waiting": still_waiting, "read_files": read_files},
-        append={"released": released.select(*RELEASED_PAGES.names), "seen": new},
-        notes={"call_no": call_no or increment, "until": until.isoformat()},
-    )
-    return progress.read("released", RELEASED_PAGES)
+    progress = ingest_for_runs(runs, data_dir, output_dir(spark, out_dir), Call(call_no, until or datetime.max))
+    return standing_fetches(releases(progress)).select(*RELEASED_PAGES.names)
 
 
 def ingest_new_pages(

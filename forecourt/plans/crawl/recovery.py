@@ -1,5 +1,6 @@
 """Close the gaps in crawls: request failed and missing pages again, and ingest what they held back."""
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from typing import Literal
@@ -19,9 +20,11 @@ from forecourt.sources.http import PoliteClient
 from forecourt.sources.parquet import replace_rows
 from forecourt.sources.schemas import TABLES
 from forecourt.sources.store import Store
-from forecourt.sources.tables import link_raw_folder, read_table
+from forecourt.sources.tables import RECOVERED_PAGES, link_raw_folder, overlaid, read_table
 from forecourt.sources.workspace import materialize, output_dir
 
+AnswerSource = Literal["archive", "web"]
+
 
 def replay_archive(due: DataFrame, archive: DataFrame) -> DataFrame:
     """Answer each due page with the latest successful fetch of its address, by whichever run."""
@@ -33,8 +36,42 @@ def replay_archive(due: DataFrame, archive: DataFrame) -> DataFrame:
     return answers.withColumn("landed_at", local_time(datetime.now())).select(*archive.columns)
 
 
-def _overlaid(pages: DataFrame, answers: DataFrame) -> DataFrame:
-    return pages.join(broadcast_if_few(answers.select(*PAGE_KEY)), PAGE_KEY, "left_anti").unionByName(answers)
+@dataclass(frozen=True)
+class Recovery:
+    """The `given` pages of a data folder, and the answers that an output `folder` has collected for their gaps."""
+
+    given: DataFrame
+    folder: Store
+
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "Recovery":
+        """As far as earlier calls have come."""
+        return cls(read_table(spark, data_dir, "landed_pages"), Store.open(spark, out_dir, start_from=data_dir))
+
+    def recovered(self) -> DataFrame:
+        """The answers so far."""
+        return self.folder.read_or_empty(RECOVERED_PAGES, TABLES["landed_pages"])
+
+    def request(
+        self, runs: DataFrame, source: AnswerSource, client: PoliteClient | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The runs' pages that are still due, and the answers with status 200 that one more request for each gets."""
+        due = unfetched_pages(runs, overlaid(self.given, self.recovered()))
+        due = materialize(due.select(*PAGE_KEY, "site", "url"))
+        if source == "archive":
+            return due, materialize(replay_archive(due, self.given))
+        attempts = Store.open(runs.sparkSession, f"{self.folder.folder}/recovery")
+        fetched = land_pages(due, f"{attempts.folder}/requests-{attempts.version + 1}", client or PoliteClient())
+        return due, materialize(fetched.where(fetch_succeeded()).join(due, PAGE_KEY, "left_semi"))
+
+    def publish(self, answers: DataFrame, source: AnswerSource) -> None:
+        """Let every job that reads the output folder see the answers, and the next call ask the web afresh."""
+        spark = answers.sparkSession
+        if not answers.isEmpty():
+            latest = Store.open(spark, self.folder.folder)
+            (latest if latest.version else self.folder).publish(append={RECOVERED_PAGES: answers})
+        if source == "web":
+            Store.open(spark, f"{self.folder.folder}/recovery").link({})
 
 
 def _ingest_repaired(runs: DataFrame, pages: DataFrame, out_dir: str) -> DataFrame:
@@ -52,7 +89,7 @@ def recover_failed_pages(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    source: Literal["archive", "web"] = "archive",
+    source: AnswerSource = "archive",
     client: PoliteClient | None = None,
 ) -> DataFrame:
     """Request each failed or missing page once more, ingest the affected runs again, and say what each gained.
@@ -60,27 +97,22 @@ def recover_failed_pages(
     The `archive` answers from what any run has landed for the same address, without a request. The `web` is asked
     through `client`, three seconds apart per site. A page that gets no answer with status 200 stays due. Answers
     are recorded last, so a call that stops midway is simply repeated, and a recovered page is never asked for again.
+
+    The output folder is a data folder whose `landed_pages` are the repaired ones.
     """
-    out_dir, schema = output_dir(spark, out_dir), TABLES["landed_pages"]
-    runs, given = (read_table(spark, data_dir, name) for name in ("crawl_runs", "landed_pages"))
-    progress = Store.open(spark, f"{out_dir}/recovery")
-    recovered = progress.read_or_empty("answers", schema)
-    due = materialize(unfetched_pages(runs, _overlaid(given, recovered)).select(*PAGE_KEY, "site", "url"))
-    if source == "web":
-        fetched = land_pages(due, f"{progress.folder}/requests-{progress.version + 1}", client or PoliteClient())
-        answers = materialize(fetched.where(fetch_succeeded()))
-    else:
-        answers = materialize(replay_archive(due, given))
+    out_dir, runs = output_dir(spark, out_dir), read_table(spark, data_dir, "crawl_runs")
+    recovery = Recovery.open(spark, data_dir, out_dir)
+    (due, answers), given = recovery.request(runs, source, client), recovery.given
 
     runs = materialize(runs.join(due, "run_id", "left_semi"))
     pages = given.join(broadcast_if_few(runs.select("run_id")), "run_id", "left_semi")
-    repaired = _overlaid(pages, recovered.join(runs, "run_id", "left_semi").unionByName(answers))
+    repaired = overlaid(pages, recovery.recovered().join(runs, "run_id", "left_semi").unionByName(answers))
     after, before = concurrently(
         spark,
         [partial(_ingest_repaired, runs, repaired, out_dir), lambda: materialize(run_log(*parse_runs(runs, given)))],
     )
     link_raw_folder(spark, data_dir, out_dir, "raw")
-    progress.publish(append={"answers": answers})
+    recovery.publish(answers, source)
 
     answered = due.join(answers.select(*PAGE_KEY, "http_status"), PAGE_KEY, "left").groupBy("run_id")
     requests = answered.agg(F.count("*").alias("n_requested"), F.count("http_status").alias("n_recovered"))

@@ -3,13 +3,14 @@
 from forecourt.plans.store.changes import apply_car_changes
 from forecourt.plans.store.exports import export_cars_csv, export_cars_sql, export_prices_by_month, export_store_sql
 from forecourt.plans.store.history import price_change_history, price_summary_per_car
-from forecourt.plans.store.increments import new_pages_to_store
+from forecourt.plans.store.increments import backfill_store, new_pages_to_store
 from forecourt.plans.store.load import store_new_crawl
 from forecourt.plans.store.upkeep import merge_duplicate_cars, store_integrity
 
 __all__ = [
     "store_new_crawl",
     "new_pages_to_store",
+    "backfill_store",
     "apply_car_changes",
     "merge_duplicate_cars",
     "store_integrity",

@@ -1,4 +1,4 @@
-"""Keep the store current from pages as they land: extract, clean, name and load them, call by call."""
+"""Keep the store current from pages as they land or are recovered: extract, clean, name and load them, call by call."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,66 +9,104 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import local_time
+from forecourt.operators.joins import broadcast_if_few, narrowed_to
 from forecourt.plans.cleaning.listings import most_complete, valid_listings
 from forecourt.plans.cleaning.model_names import known_models, with_model_names
 from forecourt.plans.cleaning.validate import quarantine_invalid
 from forecourt.plans.crawl.incremental import (
     DEFAULT_CUTOFFS,
-    RELEASED_PAGES,
+    RUN_IDS,
     SEEN_PAGES,
-    ingest_landed_until,
-    ingest_progress,
+    Call,
+    ingest_for_runs,
+    releases,
+    standing_fetches,
 )
 from forecourt.plans.crawl.monitoring import run_log
+from forecourt.plans.crawl.recovery import AnswerSource, Recovery
 from forecourt.plans.crawl.runs import is_retail, run_extents
 from forecourt.plans.store.load import LOAD_REPORT, VEHICLE_KEY, plan_load
 from forecourt.session import concurrently
 from forecourt.sites.extract import PAGE_KEY
+from forecourt.sources.http import PoliteClient
 from forecourt.sources.parquet import read_parquet
-from forecourt.sources.schemas import INT, PAGE_RECORD
+from forecourt.sources.schemas import BOOLEAN, INT, PAGE_RECORD
 from forecourt.sources.store import Store
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import RECOVERED_PAGES, read_table
 from forecourt.sources.workspace import materialize, output_dir
 
 RECORD_PLACE = [*PAGE_KEY, "pos"]
-LOADED_VEHICLES = StructType([*LOAD_REPORT]).add("call_no", INT)
+LOADED_VEHICLES = StructType([*LOAD_REPORT]).add("call_no", INT).add("is_repair", BOOLEAN)
+_IDENTITY = ["title", "model_year", "mileage_km", "stored_car_id", "first_call_no"]
 
 
-def _current_log(store: Store, progress: Store, runs: DataFrame) -> DataFrame:
-    """The store's crawl log, with a fresh line for every run that had started or landed a page by then."""
-    seen = progress.read("seen", SEEN_PAGES)
-    extents = run_extents(runs, seen)
-    yields = progress.read("released", RELEASED_PAGES).select(*PAGE_KEY, "n_records")
+def _log_changes(store: Store, progress: Store, runs: DataFrame, touched: DataFrame, until: datetime) -> dict:
+    """The crawl log with a fresh line for every touched run, and every started one without a line; if there are any."""
+    crawl_log = store.read_or_empty("scrape_logs")
+    started = runs.where(F.col("started_at") < local_time(until)).select("run_id")
+    unlogged = started.subtract(crawl_log.select("run_id").join(broadcast_if_few(started), "run_id", "left_semi"))
+    outdated = materialize(touched.join(runs, "run_id", "left_semi").union(unlogged).distinct())
+    if outdated.isEmpty():
+        return {}
+
+    of_these_runs = narrowed_to(outdated)
+    seen = standing_fetches(of_these_runs(progress.read_or_empty("seen", SEEN_PAGES)))
+    yields = standing_fetches(of_these_runs(releases(progress))).select(*PAGE_KEY, "n_records")
+    extents = run_extents(of_these_runs(runs), seen)
     planned = seen.join(yields, PAGE_KEY, "left").join(extents, "run_id").where("page_no BETWEEN 1 AND pages_planned")
-    has_started = F.col("started_at") < local_time(datetime.fromisoformat(progress.notes["until"]))
-    lines = run_log(extents, planned).join(runs.select("run_id", "started_at"), "run_id")
-    lines = materialize(lines.where(has_started | (F.col("pages_landed") > 0)).drop("started_at"))
-    return store.read_or_empty("scrape_logs").join(lines, "run_id", "left_anti").unionByName(lines)
+    others = crawl_log.join(broadcast_if_few(outdated), "run_id", "left_anti")
+    return {"scrape_logs": others.unionByName(materialize(run_log(extents, planned)))}
 
 
-def _load_increment(store: Store, progress: Store, known: DataFrame, data_dir: str, out_dir: str) -> Store:
+def _load_increment(store: Store, progress: Store, runs: DataFrame, data_dir: str, out_dir: str) -> Store:
     """Publish, all at once, what the retail records of one version of the ingestion's progress change."""
     spark, increment = store.spark, f"increment={progress.version}"
     records = read_parquet(spark, PAGE_RECORD, f"{out_dir}/raw_increments/{increment}").where(is_retail())
     records = records.withColumnRenamed("fetched_at", "scraped_at").drop("fetch_date")
-    listings, crawl_log, _ = concurrently(
+    touched, until = progress.read("touched_runs", RUN_IDS), datetime.fromisoformat(progress.notes["until"])
+    listings, known, log_changes, _ = concurrently(
         spark,
         [
             lambda: materialize(most_complete(valid_listings(records, data_dir), RECORD_PLACE)),
-            partial(_current_log, store, progress, read_table(spark, data_dir, "crawl_runs")),
+            partial(known_models, Store.open(spark, data_dir).read_or_empty("cars")),
+            partial(_log_changes, store, progress, runs, touched, until),
             partial(quarantine_invalid, records, out_dir, f"new_records/{increment}"),
         ],
     )
     makers = read_table(spark, data_dir, "makers")
     load = plan_load(store, materialize(with_model_names(listings, known, makers)), makers, RECORD_PLACE)
-    vehicles = load.vehicles.withColumn("call_no", F.lit(progress.notes["call_no"]))
+    vehicles = load.vehicles.withColumns({name: F.lit(progress.notes[name]) for name in ("call_no", "is_repair")})
     return store.publish(
-        replace={"cars": load.cars, "scrape_logs": crawl_log},
+        replace={"cars": load.cars} | log_changes,
         append={"prices": load.prices, "loaded_vehicles": vehicles},
-        notes={"loaded_increment": progress.version},
+        notes=load.notes | {"loaded_increment": progress.version},
     )
 
 
+def load_landed_pages(runs: DataFrame, data_dir: str, out_dir: str, call: Call = Call()) -> Store:
+    """One call: ingest what the plans of these runs release, and load every increment that the store lacks."""
+    spark, progress = runs.sparkSession, ingest_for_runs(runs, data_dir, out_dir, call)
+    store = Store.open(spark, f"{out_dir}/store", start_from=data_dir)
+    lacking = range(store.notes.get("loaded_increment", 0) + 1, progress.version + 1)
+    for version in lacking:
+        store = _load_increment(store, Store.at_version(spark, progress.folder, version), runs, data_dir, out_dir)
+    if lacking:
+        return store
+    log_changes = _log_changes(store, progress, runs, runs.select("run_id").limit(0), call.until)
+    return store.publish(replace=log_changes) if log_changes else store
+
+
+def _loaded_vehicles(store: Store) -> DataFrame:
+    """Every vehicle that any call has loaded, with its car as it now is."""
+    vehicles = store.read_or_empty("loaded_vehicles", LOADED_VEHICLES).groupBy(*VEHICLE_KEY, "car_id").agg(
+        F.expr("if(every(outcome <> 'insert'), car_id, NULL) AS stored_car_id"),
+        F.min("call_no").alias("first_call_no"),
+        F.sum("n_prices").alias("n_new_prices"),
+        F.expr("sum(if(is_repair, n_prices, 0)) AS n_recovered_prices"),
+    )
+    return vehicles.join(store.read_or_empty("cars").drop(*VEHICLE_KEY), "car_id", "left")
+
+
 def new_pages_to_store(
     spark: SparkSession,
     data_dir: str,
@@ -83,21 +121,41 @@ def new_pages_to_store(
     them. A late page adds prices but never overwrites a newer car. The store notes the last increment that it
     holds, so a call that stopped or finished can be repeated.
     """
-    out_dir = output_dir(spark, out_dir)
-    store = Store.open(spark, f"{out_dir}/store", start_from=data_dir)
-    known = known_models(Store.open(spark, data_dir).read_or_empty("cars"))
-    for call_no, cutoff in enumerate([*sorted(cutoffs), None], start=1):
-        ingest_landed_until(spark, data_dir, out_dir, until=cutoff, call_no=call_no if cutoffs else None)
-        progress = ingest_progress(spark, out_dir)
-        for version in range(store.notes.get("loaded_increment", 0) + 1, progress.version + 1):
-            store = _load_increment(store, Store.at_version(spark, progress.folder, version), known, data_dir, out_dir)
-
-    loaded = store.read_or_empty("loaded_vehicles", LOADED_VEHICLES).groupBy(*VEHICLE_KEY, "car_id")
-    vehicles = loaded.agg(
-        F.expr("if(every(outcome <> 'insert'), car_id, NULL) AS stored_car_id"),
-        F.min("call_no").alias("first_call_no"),
-        F.sum("n_prices").alias("n_new_prices"),
-    )
-    shown = ["maker", "model_name", "total_price_yen", "updated_at"]
-    report = vehicles.join(store.read_or_empty("cars").select("car_id", *shown), "car_id", "left")
-    return report.select("title", "model_year", "mileage_km", "stored_car_id", "first_call_no", *shown, "n_new_prices")
+    out_dir, runs = output_dir(spark, out_dir), read_table(spark, data_dir, "crawl_runs")
+    for call_no, cutoff in enumerate([*sorted(cutoffs), datetime.max], start=1):
+        store = load_landed_pages(runs, data_dir, out_dir, Call(call_no if cutoffs else None, cutoff))
+    shown = ["maker", "model_name", "total_price_yen", "updated_at", "n_new_prices"]
+    return _loaded_vehicles(store).select(*_IDENTITY, *shown)
+
+
+def backfill_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    source: AnswerSource = "archive",
+    client: PoliteClient | None = None,
+    answered_at: datetime | None = None,
+    call_no: int | None = None,
+) -> DataFrame:
+    """Close the gaps in the crawls, and bring what they held back into the store, each page exactly once.
+
+    Failed and missing pages are requested from the `source` as in `recover_failed_pages`; one without an answer stays
+    due. The answers, dated `answered_at` if that is given, replace their failures for every job that reads the output
+    folder or its `store`. They are then loaded as in `new_pages_to_store`, whose output folder this job can share,
+    along with the good pages behind them, those of runs that were registered late, and any new ones. A call that
+    stopped or finished can be repeated. Every vehicle loaded so far is reported, and `n_recovered_prices` counts
+    the prices that calls of this job have added.
+    """
+    out_dir, runs = output_dir(spark, out_dir), read_table(spark, data_dir, "crawl_runs")
+    recovery = Recovery.open(spark, data_dir, out_dir)
+    _, answers = recovery.request(runs, source, client)
+    times = dict.fromkeys(["fetched_at", "landed_at"], local_time(answered_at)) if answered_at else {}
+    recovery.publish(answers.withColumns(times), source)
+    store = load_landed_pages(runs, data_dir, out_dir, Call(call_no, is_repair=True))
+
+    repaired = Store.open(spark, out_dir)
+    if RECOVERED_PAGES in repaired.tables and store.paths(RECOVERED_PAGES) != repaired.paths(RECOVERED_PAGES):
+        store = store.link({RECOVERED_PAGES: repaired.paths(RECOVERED_PAGES)})
+    shown = ["total_price_yen", "updated_at", "n_new_prices", "n_recovered_prices"]
+    return _loaded_vehicles(store).select(*_IDENTITY, *shown)

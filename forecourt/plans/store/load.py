@@ -1,7 +1,12 @@
-"""Load cleaned listings into the store: upsert their cars and append their prices."""
+"""Load cleaned listings into the store: upsert their cars and append their prices.
 
-from collections.abc import Sequence
+A load of up to a million listings shuffles only the cars and prices that it touches: its keys are broadcast, and
+all other cars are copied where they are scanned.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +14,12 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import local_time
 from forecourt.functions.text import tidy
-from forecourt.operators.joins import lookup
-from forecourt.operators.ranking import with_unused_ids
+from forecourt.operators.joins import MAX_BROADCAST_KEYS, lookup
+from forecourt.operators.ranking import with_ids_above
 from forecourt.plans.cleaning.listings import most_complete, valid_listings
 from forecourt.plans.cleaning.model_names import known_models, with_model_names
-from forecourt.session import concurrently
+from forecourt.session import concurrently, small_table
+from forecourt.sources.parquet import read_parquet
 from forecourt.sources.schemas import BIGINT, CAR_FIELDS, INT, LOCAL_TIME, STRING, TABLES, schema
 from forecourt.sources.store import Store
 from forecourt.sources.tables import RETAIL_SITES, read_records, read_table, site_rank
@@ -33,15 +39,20 @@ LOAD_REPORT = schema(
     n_prices=BIGINT,
     car_id=BIGINT,
 )
+_SUMMARISED = schema(car_id=BIGINT, price_id=BIGINT, observed_at=LOCAL_TIME)
+
+Hint = Callable[[DataFrame], DataFrame]
 
 
-def _match_vehicles(listings: DataFrame, cars: DataFrame, ties: Sequence[str]) -> DataFrame:
+def _match_vehicles(listings: DataFrame, cars: DataFrame, ties: Sequence[str], hint: Hint) -> DataFrame:
     """One row per vehicle: its latest listing, the stored car that it is, and what to do about it."""
     fields = [name for name in listings.columns if name in CAR_FIELDS and name not in VEHICLE_KEY]
     latest = F.max_by(F.struct("scraped_at", *fields), F.struct("scraped_at", -site_rank(), *ties))
     vehicles = listings.groupBy(*VEHICLE_KEY).agg(latest.alias("latest"), F.count("*").alias("n_prices"))
     lowest = F.expr("min(struct(car_id, total_price_yen, updated_at)) AS stored")
-    stored = cars.withColumn("title", tidy(F.col("title"))).groupBy(*VEHICLE_KEY).agg(lowest)
+    tidied, digest = cars.withColumn("title", tidy(F.col("title"))), F.xxhash64(*VEHICLE_KEY)
+    touched = tidied.join(hint(listings.select(digest.alias("digest"))), digest == F.col("digest"), "left_semi")
+    stored = touched.groupBy(*VEHICLE_KEY).agg(lowest)
     return vehicles.join(stored, VEHICLE_KEY, "left").selectExpr(
         *VEHICLE_KEY,
         "latest.*",
@@ -54,10 +65,34 @@ def _match_vehicles(listings: DataFrame, cars: DataFrame, ties: Sequence[str]) -
     )
 
 
-def _with_car_ids(vehicles: DataFrame, store: Store) -> DataFrame:
-    """The id of a removed car lives on in its history, so new cars avoid those too."""
-    used = [store.read_or_empty(name) for name in ("cars", "prices", "predictions")]
-    numbered = with_unused_ids(vehicles, "car_id", ["matched_car_id", *VEHICLE_KEY], used)  # new ones first
+def _history_summaries(store: Store) -> dict[str, dict]:
+    """Per folder of prices and predictions, its highest `car_id`, `price_id` and `observed_at`.
+
+    A published folder never changes and the store's notes keep the summaries, so each is read for this only once.
+    """
+
+    def summary(path: str) -> dict:
+        highest = ("max(car_id) AS car_id", "max(price_id) AS price_id", "string(max(observed_at)) AS observed_at")
+        return read_parquet(store.spark, _SUMMARISED, path).selectExpr(*highest).first().asDict()
+
+    known = store.notes.get("history", {})
+    paths = [path for name in filter(store.has, ("prices", "predictions")) for path in store.paths(name)]
+    unread = [path for path in paths if path not in known]
+    known = known | dict(zip(unread, concurrently(store.spark, [partial(summary, path) for path in unread])))
+    return {path: known[path] for path in paths}
+
+
+def _prices_between(store: Store, history: dict[str, dict], first: datetime | None, last: datetime | None) -> DataFrame:
+    """Folders that end before the period are not opened; Parquet filters could not skip by a time without a zone."""
+    ends = {path: datetime.fromisoformat(each["observed_at"]) for path, each in history.items() if each["observed_at"]}
+    if not (paths := [path for path, end in ends.items() if first and end >= first]):
+        return small_table(store.spark, [], TABLES["prices"])
+    prices = read_parquet(store.spark, TABLES["prices"], *paths)
+    return prices.where(F.col("observed_at").between(local_time(first), local_time(last)))
+
+
+def _with_car_ids(vehicles: DataFrame, highest: int) -> DataFrame:
+    numbered = with_ids_above(vehicles, "car_id", ["matched_car_id", *VEHICLE_KEY], highest)  # new ones first
     return numbered.withColumn("car_id", F.coalesce("matched_car_id", "car_id"))
 
 
@@ -68,39 +103,51 @@ def _named(vehicles: DataFrame, cars: DataFrame, makers: DataFrame) -> DataFrame
     return new.unionByName(vehicles.where("outcome <> 'insert'"), allowMissingColumns=True)
 
 
-def _upserted(cars: DataFrame, vehicles: DataFrame) -> DataFrame:
+def _upserted(cars: DataFrame, vehicles: DataFrame, hint: Hint) -> DataFrame:
     fields = [name for name in CAR_FIELDS if name in vehicles.columns]
     fresh = vehicles.where("outcome <> 'skip'").select("car_id", F.struct("scraped_at", *fields).alias("fresh"))
     merged = {name: F.coalesce(f"fresh.{name}", name) for name in fields}
     merged["updated_at"] = F.coalesce("fresh.scraped_at", "updated_at")
-    return cars.join(fresh, "car_id", "full").withColumns(merged).drop("fresh")
+    touched, others = (cars.join(hint(fresh.select("car_id")), "car_id", how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(touched.join(fresh, "car_id", "full").withColumns(merged).drop("fresh"))
 
 
-def _new_prices(listings: DataFrame, vehicles: DataFrame, prices: DataFrame) -> DataFrame:
-    """The listings' asking prices that the history lacks. Only the load's period of it is searched."""
+def _new_prices(listings: DataFrame, vehicles: DataFrame, known: DataFrame, highest: int) -> DataFrame:
+    """The listings' asking prices that are not among the `known` ones."""
     observed = lookup(listings, vehicles.select(*VEHICLE_KEY, "car_id"), VEHICLE_KEY)
     observed = observed.withColumnRenamed("scraped_at", "observed_at").dropna(subset=["total_price_yen"])
-    first, last = map(local_time, listings.agg(F.min("scraped_at"), F.max("scraped_at")).first())
-    known = prices.where(F.col("observed_at").between(first, last)).select(*OBSERVATION).distinct()
-    new = lookup(observed.select(*OBSERVATION), known, OBSERVATION, "left_anti")
-    numbered = with_unused_ids(new, "price_id", OBSERVATION, [prices])
+    new = lookup(observed.select(*OBSERVATION), known.select(*OBSERVATION).distinct(), OBSERVATION, "left_anti")
+    numbered = with_ids_above(new, "price_id", OBSERVATION, highest)
     return numbered.withColumn("recorded_at", local_time(datetime.now())).select(*TABLES["prices"].names)
 
 
 class Load(NamedTuple):
-    """What becomes of each vehicle, the whole cars table afterwards, and the prices to append."""
+    """What becomes of each vehicle, the whole cars table afterwards, the prices to append, and notes for the store."""
 
     vehicles: DataFrame
     cars: DataFrame
     prices: DataFrame
+    notes: dict
 
 
 def plan_load(store: Store, listings: DataFrame, makers: DataFrame, ties: Sequence[str]) -> Load:
     """Work out a load without publishing it. Unless the listings have a `model_name`, new cars get one by title."""
-    cars, prices = store.read_or_empty("cars"), store.read_or_empty("prices")
-    vehicles = materialize(_with_car_ids(_match_vehicles(listings, cars, ties), store))
-    steps = [lambda: _upserted(cars, _named(vehicles, cars, makers)), lambda: _new_prices(listings, vehicles, prices)]
-    return Load(vehicles.select(*LOAD_REPORT.names), *concurrently(store.spark, steps))
+    cars, extent = store.read_or_empty("cars"), listings.agg(F.count("*"), F.min("scraped_at"), F.max("scraped_at"))
+    steps = [extent.first, cars.agg(F.max("car_id")).first, partial(_history_summaries, store)]
+    (n_listings, *period), (last_car_id,), history = concurrently(store.spark, steps)
+    hint = F.broadcast if n_listings <= MAX_BROADCAST_KEYS else lambda keys: keys
+
+    # The id of a removed car lives on in its history, so new cars avoid those too.
+    last_car_id = max([last_car_id or 0, *(each["car_id"] or 0 for each in history.values())])
+    last_price_id = max([0, *(each["price_id"] or 0 for each in history.values())])
+    vehicles = materialize(_with_car_ids(_match_vehicles(listings, cars, ties, hint), last_car_id))
+    known = _prices_between(store, history, *period).join(hint(vehicles.select("car_id")), "car_id", "left_semi")
+    return Load(
+        vehicles.select(*LOAD_REPORT.names),
+        _upserted(cars, _named(vehicles, cars, makers), hint),
+        _new_prices(listings, vehicles, known, last_price_id),
+        {"history": history},
+    )
 
 
 def load_listings(store: Store, listings: DataFrame, makers: DataFrame, ties: Sequence[str]) -> tuple[Store, DataFrame]:
@@ -113,7 +160,7 @@ def load_listings(store: Store, listings: DataFrame, makers: DataFrame, ties: Se
     report = "loads/{}-{}".format(*fingerprint)
     if not store.has(report):
         load = plan_load(store, listings, makers, ties)
-        store = store.publish(replace={"cars": load.cars, report: load.vehicles}, append={"prices": load.prices})
+        store = store.publish({"cars": load.cars, report: load.vehicles}, {"prices": load.prices}, load.notes)
     return store, store.read(report, LOAD_REPORT)
 
 

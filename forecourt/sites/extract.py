@@ -13,10 +13,9 @@ from forecourt.functions.charset import charset_of
 from forecourt.operators.copies import drop_copies
 from forecourt.sites import auction, market, portal
 from forecourt.sources.schemas import RAW_FIELDS
-from forecourt.sources.tables import RETAIL_SITES, SITES
+from forecourt.sources.tables import PAGE_KEY, RETAIL_SITES, SITES
 
 LAYOUTS = {"portal": portal, "market": market, "auction": auction}
-PAGE_KEY = ["run_id", "page_no"]
 HTTP_OK = 200
 USUAL_MAX_LOTS = 100  # per auction page
 
@@ -47,8 +46,8 @@ def once_per_page(pages: DataFrame) -> DataFrame:
     return drop_copies(pages, PAGE_KEY)
 
 
-def page_vehicles(pages: DataFrame, sites: Sequence[str] = SITES, max_lots: int | None = USUAL_MAX_LOTS) -> DataFrame:
-    """Each landed page once, with `vehicles`, one entry per record, and their number `n_records` in place of its body.
+def with_vehicles(pages: DataFrame, sites: Sequence[str] = SITES, max_lots: int | None = USUAL_MAX_LOTS) -> DataFrame:
+    """Each page with `vehicles`, one entry per record, and their number `n_records` in place of its body.
 
     An auction page gives its first `max_lots` lots, or all if that is None. It also has `n_pairs`, the places for
     lots in its table (null without one), and `n_lots`, how many of these can be read.
@@ -63,7 +62,12 @@ def page_vehicles(pages: DataFrame, sites: Sequence[str] = SITES, max_lots: int
     else:
         listed = parsed.withColumns(vehicles)
     listed = listed.withColumn("vehicles", F.arrays_zip(*sites)).drop(*sites)
-    return once_per_page(listed.withColumn("n_records", F.array_size("vehicles").cast("bigint")))
+    return listed.withColumn("n_records", F.array_size("vehicles").cast("bigint"))
+
+
+def page_vehicles(pages: DataFrame, sites: Sequence[str] = SITES, max_lots: int | None = USUAL_MAX_LOTS) -> DataFrame:
+    """Each landed page once, `with_vehicles`."""
+    return once_per_page(with_vehicles(pages, sites, max_lots))
 
 
 def page_records(pages: DataFrame, sites: Sequence[str] = SITES, thousands: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,16 @@ def last_in_sequence(is_there: Callable[[int], bool]) -> int:
     return last
 
 
+def subfolders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders in a folder, one at a time; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            if (entry := entries.next()).isDirectory():
+                yield entry.getPath().toString()
+
+
 def listing(spark: SparkSession, paths: list[str]) -> DataFrame:
     """`path`, `length` and `modified_ms` of the data files in some files and folders, none of which is opened."""
     found = spark.read.format("binaryFile").load(paths)

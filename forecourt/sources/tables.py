@@ -4,17 +4,28 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.functions.rules import is_plausible_price, is_usable_car
 from forecourt.functions.splits import split_columns
+from forecourt.operators.copies import drop_copies_in_place
+from forecourt.operators.joins import broadcast_if_few, lookup
+from forecourt.operators.ordered import running
 from forecourt.sources import files
 from forecourt.sources.parquet import read_parquet
-from forecourt.sources.schemas import PAGE_RECORD, RAW_FIELDS, SITE_FIELDS, TABLES
+from forecourt.sources.schemas import BIGINT, INT, PAGE_RECORD, RAW_FIELDS, SITE_FIELDS, TABLES, schema
 from forecourt.sources.store import Store
+from forecourt.sources.workspace import materialize
 
 SITES = ("portal", "market", "auction")  # in the order in which their records are preferred
 RETAIL_SITES = ("portal", "market")
+PAGE_KEY = ["run_id", "page_no"]
+
+# What the output folders of ingestion and recovery hold beside the tables that they started from.
 RAW_FOLDERS = "raw_folders"
+RECOVERED_PAGES = "recovered_pages"  # answers that stand in place of the landed rows with their keys
+REREAD_PAGES = "reread_pages"  # pages whose records from before an increment no longer count
+REREAD_PAGE = schema(run_id=BIGINT, page_no=INT, since_increment=INT)
 
 
 def site_rank() -> Column:
@@ -22,9 +33,28 @@ def site_rank() -> Column:
     return F.expr(f"int(array_position(array{SITES}, site))")
 
 
+def overlaid(pages: DataFrame, answers: DataFrame) -> DataFrame:
+    """The landed pages, with each answer in place of the rows that have its key."""
+    return pages.join(broadcast_if_few(answers.select(*PAGE_KEY)), PAGE_KEY, "left_anti").unionByName(answers)
+
+
+def _repaired(store: Store, pages: DataFrame) -> DataFrame:
+    if RECOVERED_PAGES not in store.tables:
+        return pages
+    return overlaid(pages, store.read(RECOVERED_PAGES, TABLES["landed_pages"]))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    return Store.open(spark, data_dir).read(name)
+    """A table with its declared schema. Pages that were recovered into the folder replace their failures."""
+    store = Store.open(spark, data_dir)
+    return _repaired(store, store.read(name)) if name == "landed_pages" else store.read(name)
+
+
+def read_distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed page once, over all cores, without a shuffle of the bodies of a large table."""
+    store = Store.open(spark, data_dir)
+    landed = store.read("landed_pages")
+    return spread(_repaired(store, drop_copies_in_place(landed, PAGE_KEY)), sized_like=landed)
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -56,11 +86,24 @@ def link_raw_folder(spark: SparkSession, data_dir: str, out_dir: str, name: str)
 
 
 def _numbered_by_place(records: DataFrame) -> DataFrame:
-    """Ids rise with run, page and position. A place too large to fit into one number gets a negative hash."""
-    record_id = """if(shiftright(run_id, 35) = 0 AND page_no < 32768 AND pos < 8192,
-                      shiftleft(run_id, 28) + shiftleft(page_no, 13) + pos,
-                      xxhash64(run_id, page_no, pos) | shiftleft(1L, 63)) AS record_id"""
-    return records.selectExpr("site", record_id, "run_id AS file_id", "fetched_at AS scraped_at", *RAW_FIELDS)
+    """Ids rise with run, page and position. They pack all three or, if any is too large for that, count the records."""
+    if records.where("shiftright(run_id, 35) <> 0 OR shiftright(page_no, 15) <> 0 OR pos >= 8192").isEmpty():
+        placed = records.withColumn("before", F.expr("shiftleft(run_id, 28) + shiftleft(page_no, 13)"))
+    else:
+        order = [*PAGE_KEY, "site"]
+        pages = materialize(records.groupBy(*order).agg(F.max("pos").cast("bigint").alias("before")))
+        placed = lookup(records, running(pages, [], order, {"before": F.sum}, include_row=False), order)
+    record_id = "coalesce(before, 0) + pos AS record_id"
+    return placed.selectExpr("site", record_id, "run_id AS file_id", "fetched_at AS scraped_at", *RAW_FIELDS)
+
+
+def _ingested_records(store: Store) -> DataFrame:
+    columns = StructType([*PAGE_RECORD]).add("increment", INT)
+    records = reduce(DataFrame.union, (read_parquet(store.spark, columns, raw) for raw in store.paths(RAW_FOLDERS)))
+    if REREAD_PAGES not in store.tables:
+        return records
+    reread = store.read(REREAD_PAGES, REREAD_PAGE).groupBy(*PAGE_KEY).agg(F.max("since_increment").alias("since"))
+    return lookup(records, reread, PAGE_KEY).where("(increment < since) IS NOT TRUE")
 
 
 def read_records(spark: SparkSession, data_dir: str, sites: tuple[str, ...] = SITES) -> DataFrame:
@@ -70,8 +113,7 @@ def read_records(spark: SparkSession, data_dir: str, sites: tuple[str, ...] = SI
     """
     store = Store.open(spark, data_dir)
     if RAW_FOLDERS in store.tables and f"{sites[0]}_records" not in store.tables:
-        ingested = reduce(DataFrame.union, (read_parquet(spark, PAGE_RECORD, raw) for raw in store.paths(RAW_FOLDERS)))
-        return _numbered_by_place(ingested.where(F.col("site").isin(*sites)))
+        return _numbered_by_place(_ingested_records(store).where(F.col("site").isin(*sites)))
 
     def widened(site: str) -> DataFrame:
         fields = [

@@ -1,7 +1,8 @@
 """Price cuts and rises, detected as observations arrive and corrected when late ones come.
 
 A batch costs what it changes. An observation that is on time needs only its car's last one. A late one needs
-its own car's observations from that moment on, and files that end before its day are skipped.
+its own car's observations from that moment on. The tables are sorted by car, within days where they have them, so
+the Parquet pages of earlier days and of cars outside the batch's ranges of ids are skipped.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import local_time
 from forecourt.functions.rules import is_plausible_price
-from forecourt.operators.joins import broadcast_if_few, lookup
+from forecourt.operators.joins import broadcast_if_few, lookup, narrowed_to
 from forecourt.operators.ordered import running
 from forecourt.session import concurrently
 from forecourt.sources.parquet import write_table
@@ -59,9 +60,9 @@ class _History:
     def kept_in(cls, spark: SparkSession, out_dir: str) -> "_History":
         def by_day(name: str, **columns) -> RevisedTable:
             columns = schema(**_OBSERVATION, observed_on=DATE, **columns)
-            return RevisedTable(spark, f"{out_dir}/{name}", columns, ["price_id"], sort_by="observed_on")
+            return RevisedTable(spark, f"{out_dir}/{name}", columns, ["price_id"], sort_by=["observed_on", "car_id"])
 
-        last = RevisedTable(spark, f"{out_dir}/last_prices", schema(**_OBSERVATION), _SAME_CAR)
+        last = RevisedTable(spark, f"{out_dir}/last_prices", schema(**_OBSERVATION), _SAME_CAR, sort_by=_SAME_CAR)
         steps = by_day("price_steps", old_price_yen=BIGINT)
         return cls(by_day("price_observations"), last, steps, f"{out_dir}/_batches")
 
@@ -70,10 +71,10 @@ class _History:
         earliest = late.agg(F.min("since")).first()[0]
         if earliest is None:
             return []
-        late = broadcast_if_few(late)
+        of_late_cars, late = narrowed_to(late.select("car_id")), broadcast_if_few(late)
 
         def since(table: RevisedTable) -> DataFrame:
-            recent = table.revisions(batch_id).where(F.col("observed_on") >= earliest.date())
+            recent = of_late_cars(table.revisions(batch_id)).where(F.col("observed_on") >= earliest.date())
             return lookup(recent, late, _SAME_CAR, "inner").where("observed_at >= since")
 
         later = since(self.observations).select(*_OBSERVATION)
@@ -90,8 +91,8 @@ class _History:
 
     def _context(self, new: DataFrame, batch_id: int) -> DataFrame:
         """The earlier arrivals that the new observations can come right after or right before."""
-        starts = new.groupBy("car_id").agg(F.min("observed_at").alias("since"))
-        last = _last_per_car(self.last.revisions(batch_id).join(starts, "car_id", "left_semi"))
+        starts = write_table(new.groupBy("car_id").agg(F.min("observed_at").alias("since")), f"{self.scratch}/starts")
+        last = _last_per_car(narrowed_to(starts.select("car_id"))(self.last.revisions(batch_id)))
         cars = write_table(last.join(starts, "car_id"), f"{self.scratch}/priced_cars")
         on_time = cars.where("since > observed_at").select(*_OBSERVATION)
         overtaken = self._overtaken(cars.where("since <= observed_at").select("car_id", "since"), batch_id)

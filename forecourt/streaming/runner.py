@@ -12,7 +12,7 @@ from forecourt.sources import files
 from forecourt.sources.parquet import read_parquet
 from forecourt.sources.schemas import TABLES
 from forecourt.sources.store import Store
-from forecourt.sources.tables import RAW_FOLDERS, read_stream
+from forecourt.sources.tables import RAW_FOLDERS, RECOVERED_PAGES, REREAD_PAGES, read_stream
 
 FILES_PER_BATCH = 1_000
 TASKS_PER_PARTITION_WRITER = 8
@@ -74,7 +74,7 @@ def follow_table(
     is the folders that they append, so rows that were written but never published are never seen.
     """
     store = Store.open(spark, data_dir)
-    if store.tables.keys() <= {RAW_FOLDERS}:
+    if store.tables.keys() <= {RAW_FOLDERS, RECOVERED_PAGES, REREAD_PAGES}:
         return read_stream(spark, data_dir, name, files_per_batch).writeStream.foreachBatch(process)
 
     def process_versions(versions: DataFrame, batch_id: int) -> None:

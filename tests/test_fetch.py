@@ -121,7 +121,7 @@ def test_recovery_from_the_web_asks_only_for_what_is_still_due(spark, tmp_path,
     assert spark.read.parquet(f"{out_dir}/scrape_logs").select("n_records").collect() == [(3,)]
 
 
-def test_recovery_from_the_archive(spark, data_dir, tmp_path):
+def test_recovery_from_the_archive(spark, data_dir, tmp_path, out_dir):
     landed, latest = dict(plain_pages.landed(data_dir)), {}
     for page in sorted(landed.values(), key=lambda page: (page["fetched_at"], page["run_id"], page["page_no"])):
         if page["http_status"] == 200:
@@ -137,4 +137,5 @@ def test_recovery_from_the_archive(spark, data_dir, tmp_path):
         if answered := [page["url"] in latest for page in due if page["run_id"] == after["run_id"]]:
             counts = {"n_requested": len(answered), "n_recovered": sum(answered), "n_records": has}
             expected.append(pick(after, "run_id", "site", "stop_page") | counts | {"n_gained": has - had})
-    assert_same_rows(crawl.recover_failed_pages(spark, data_dir), expected)
+    assert_same_rows(crawl.recover_failed_pages(spark, data_dir, out_dir), expected)
+    assert_same_rows(crawl.pages_to_refetch(spark, out_dir), defined(repaired, "pages_to_refetch"))

@@ -17,6 +17,7 @@ from forecourt.sources.revisions import RevisedTable
 from forecourt.sources.tables import read_stream, read_table
 from tests.support import plain, plain_pages
 from tests.support.tables import assert_as_defined, assert_same_rows, pick, read_rows, write_rows, write_tables
+from tests.support.work import measured
 
 
 @pytest.fixture
@@ -172,3 +173,22 @@ def test_one_late_price_brings_back_only_its_own_cars_later_prices(spark, tmp_pa
         changes = streaming.stream_price_changes(spark, str(tmp_path), out_dir)
     assert sorted(changes.select("price_id", "old_price_yen").collect()) == [(23, 500), (24, 400)]
     assert spark.read.parquet(f"{out_dir}/_batches/price_context").count() == 99 + 3 + 1
+
+
+def test_a_batch_reads_no_more_when_there_are_ten_times_as_many_other_cars(spark, tmp_path):
+    def rows_read(n_cars):
+        folder, seen_at = tmp_path / str(n_cars), "TIMESTAMP_NTZ '2025-03-10' AS observed_at"
+        history = spark.range(0, n_cars, 1, 2).selectExpr("id price_id", "id car_id", seen_at, "500L total_price_yen")
+        history.write.parquet(f"{folder}/prices.parquet")
+        streaming.stream_price_changes(spark, str(folder), f"{folder}/out")
+        arrivals = [
+            {"price_id": -car_id, "car_id": car_id, "observed_at": datetime(2025, 3, day), "total_price_yen": 400}
+            for car_id, day in ((7, 11), (70, 9))
+        ]
+        write_rows(folder / "prices.parquet/arrivals.parquet", "prices", arrivals)
+        with measured(spark, folder / "events") as work:
+            changes = streaming.stream_price_changes(spark, str(folder), f"{folder}/out")
+        assert sorted(changes.select("price_id", "is_cut").collect()) == [(-7, True), (70, False)]
+        return work["rows_read"]
+
+    assert rows_read(1_500_000) < 1.5 * rows_read(150_000)
