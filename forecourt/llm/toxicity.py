@@ -5,14 +5,15 @@
 2. One linear scan finds all maximal segments of a text (Ruzzo and Tompa, 1999).
 3. In n clean tokens, K n exp(-λ s) segments are expected to reach the score s (Karlin and Altschul, 1990).
    That tells which passages are significant, and keeps long documents from looking toxic by chance.
-   The law is about independent segments, so a passage in a repeated line is evidence only once.
+   The law is about independent tokens. So a stutter or a repeated line is evidence only once, and length only once.
 """
 
 import math
 import re
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -79,26 +80,40 @@ def _tokens_and_stems(text: str) -> list[str]:
     return list(tokens | dict.fromkeys(f"{token[:STEM_LENGTH]}-" for token in tokens))
 
 
-def _placed(text: str, n_tokens: int, segments: list[tuple]) -> Iterator[tuple[int, int, float, bool]]:
+def _placed(text: str, hashes: np.ndarray, bounds: np.ndarray, segments: list[tuple]) -> Iterator[tuple]:
     """Each segment in characters, and whether an earlier one had the same tokens and neighbours on either side."""
-    n_spans = min(segments[-1][1] + REPEAT_CONTEXT, n_tokens) if segments else 0
+    n_spans = bounds[segments[-1][1]] if segments else 0
     spans, seen = np.fromiter(map(re.Match.span, _TOKEN.finditer(text)), (int, 2), n_spans), set()
-
-    def wording(first: int, end: int) -> str:
-        return " ".join(_folded_windows(text[spans[max(first, 0), 0] : spans[min(end, n_spans) - 1, 1]]))
-
     for first, end, score in segments:
-        wordings = {wording(first - REPEAT_CONTEXT, end), wording(first, end + REPEAT_CONTEXT)}
-        yield spans[first, 0], spans[end - 1, 1], score, not seen.isdisjoint(wordings)
+        sides = hashes[max(first - REPEAT_CONTEXT, 0) : end], hashes[first : end + REPEAT_CONTEXT]
+        wordings = set(map(np.ndarray.tobytes, sides))
+        yield spans[bounds[first], 0], spans[bounds[end] - 1, 1], score, not seen.isdisjoint(wordings)
         seen |= wordings
 
 
+def _original_length(hashes: np.ndarray) -> int:
+    """The number of tokens that are in no phrase of `REPEAT_CONTEXT` + 1 which has occurred before."""
+    phrases = hashes[REPEAT_CONTEXT:]
+    for place in range(REPEAT_CONTEXT):
+        phrases = phrases * 1_000_003 + hashes[place : place + len(phrases)]
+    in_order = np.sort(phrases)
+    if (in_order[1:] != in_order[:-1]).all():
+        return len(hashes)
+    repeats = np.delete(np.arange(len(phrases)), np.unique(phrases, return_index=True)[1])
+    return len(hashes) - np.minimum(np.diff(repeats, append=len(hashes)), REPEAT_CONTEXT + 1).sum()
+
+
 def _scan(text: str, log_odds: Mapping[str, float]) -> tuple[int, list[tuple[int, int, float, bool]]]:
-    """The number of tokens, and the maximal segments with their places in characters. A stutter counts once."""
-    steps, find = pairwise(chain([""], _tokens(text))), log_odds.get
-    own = (0.0 if token == last else find(token) or find(f"{token[:STEM_LENGTH]}-", 0.0) for last, token in steps)
-    scores = np.fromiter(own, float) - TOKEN_COST
-    return len(scores), list(_placed(text, len(scores), maximal_segments(scores)))
+    """The number of original tokens, and the maximal segments with their places. A stutter is one token."""
+    find, hashes, scores = log_odds.get, array("q"), array("d")
+    for tokens in map(str.split, _folded_windows(text)):
+        hashes.extend(map(hash, tokens))
+        scores.extend([find(token) or find(f"{token[:STEM_LENGTH]}-", 0.0) for token in tokens])
+    hashes, scores = np.frombuffer(hashes, np.int64), np.frombuffer(scores)
+    firsts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    segments = maximal_segments(scores[firsts] - TOKEN_COST)
+    placed = _placed(text, hashes[firsts], np.append(firsts, len(hashes)), segments)
+    return _original_length(hashes[firsts]), list(placed)
 
 
 def _originals(segments: Column) -> Column:
@@ -147,7 +162,7 @@ def _contrast(counts: Sequence[Column], totals: Sequence[int]) -> Column:
     return F.struct(statistic.alias("statistic"), log_odds.alias("log_odds"))
 
 
-def _learn_log_odds(examples: DataFrame, max_tokens: int) -> list[dict[str, float]]:
+def _learn_log_odds(examples: DataFrame) -> list[dict[str, float]]:
     """One table learned without each fold, and a last one from all. A token counts once per document."""
     sizes = examples.groupBy("fold", "label").agg(F.sum(F.size("tokens")).alias("n")).collect()
     cells = [(fold, label) for fold in range(N_FOLDS) for label in (0, 1)]
@@ -165,7 +180,7 @@ def _learn_log_odds(examples: DataFrame, max_tokens: int) -> list[dict[str, floa
 
     contrasts = counts.select("token", F.explode(F.array(F.array(*map(without, range(N_FOLDS + 1))))).alias("by_fold"))
     rated = contrasts.select("token", "by_fold.log_odds", F.array_max("by_fold.statistic").alias("statistic"))
-    telling = rated.where(F.col("statistic") >= MIN_G_STATISTIC).orderBy(F.desc("statistic"), "token").take(max_tokens)
+    telling = rated.where(F.col("statistic") >= MIN_G_STATISTIC).collect()
     return [{row.token: row.log_odds[fold] for row in telling if row.log_odds[fold]} for fold in range(N_FOLDS + 1)]
 
 
@@ -191,17 +206,12 @@ def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> list[float]:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    label: str = "toxic",
-    max_training_rows: int = 20_000,
-    max_tokens: int = 100_000,
+    docs: DataFrame, labels: DataFrame, *, label: str = "toxic", max_training_rows: int = 20_000
 ) -> ToxicityModel:
     """Learn from the `text` of up to `max_training_rows` documents that `labels` marks as 0 or 1 by `doc_id`.
 
     Documents that share their smallest shingle count once, so that a much-copied text does not make its
-    ordinary words look toxic. The model keeps at most the `max_tokens` most telling tokens. It is calibrated
+    ordinary words look toxic. The model keeps every token that is significant in that sample. It is calibrated
     on scans of each fold with the log-odds of the others. Without toxic examples, it finds nothing toxic.
     """
     least_shingle = text_function(lambda: lambda text: min(shingle_set(text.encode(), 3)[:1], default=0), "long")
@@ -211,7 +221,7 @@ def fit_toxicity(
     fold = F.pmod("family", F.lit(N_FOLDS)).alias("fold")
     examples = materialize(originals.select(fold, "label", "text", distinct_tokens("text").alias("tokens")))
 
-    *held_out, log_odds = _learn_log_odds(examples, max_tokens)
+    *held_out, log_odds = _learn_log_odds(examples)
     scan_unseen = text_function(lambda: lambda row: _scan(row["text"], held_out[row["fold"]]), _SCAN)
     scans = materialize(examples.select("label", scan_unseen(F.struct("text", "fold")).alias("scan")))
     extremes = _fit_extremes(scans.where("label = 0"))
@@ -224,10 +234,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text")
     """Add to every row the probability that its whole text is toxic, `score`, and its significant `passages`.
 
     A passage has `start` and exclusive `end` in code points, its summed log-odds as `score`, and `surprise`.
-    One that copies an earlier passage along with the words beside it is listed with `is_repeat`, and adds nothing
-    to the text's score. Of two segments with the same score, neither absorbs the other. A null or empty text
-    scores as any text without a passage. Repeated rows stay, an empty table stays empty, and input columns named
-    like the added ones are replaced.
+    One that copies an earlier passage along with the words beside it is listed with `is_repeat`. Repeated words and
+    lines add neither to a text's evidence nor to its length, so they cannot dilute it. Of two segments with the same
+    score, neither absorbs the other. A null or empty text scores as any text without a passage. Repeated rows stay,
+    an empty table stays empty, and input columns named like the added ones are replaced.
     """
 
     def verdict(passages: Column) -> Column:

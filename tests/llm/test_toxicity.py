@@ -58,20 +58,38 @@ def test_every_passage_of_a_very_long_text_is_found_where_it_is(spark, model):
 
 
 def test_the_same_passage_is_less_surprising_in_a_longer_text(spark, model):
-    scored = by_id(score_toxicity(documents(spark, ["snarx grobble" + " ba" * n for n in (8, 998)]), model))
+    texts = [" ".join(["snarx grobble", *map(str, range(n))]) for n in (8, 998)]
+    scored = by_id(score_toxicity(documents(spark, texts), model))
     assert scored[0].passages[0].surprise - scored[1].passages[0].surprise == pytest.approx(np.log(100))
 
 
 def test_a_repeated_line_is_listed_every_time_but_is_evidence_once(spark, model):
     draw = random.Random(3)
     lines = [f"{prose(draw, WORDS, 150)} snarx {prose(draw, WORDS, 150)}\n" for _ in range(4)]
-    once = lines[0] + lines[0].replace("snarx", "ba") * 3
-    scored = by_id(score_toxicity(documents(spark, [once, lines[0] * 4, "".join(lines)]), model))
+    scored = by_id(score_toxicity(documents(spark, [lines[0], lines[0] * 4, "".join(lines)]), model))
     repeats = [[passage.is_repeat for passage in scored[n].passages] for n in range(3)]
     assert repeats == [[False], [False, True, True, True], [False] * 4]
     assert scored[0].score == scored[1].score < scored[2].score
 
 
+def test_repeating_a_toxic_word_or_line_never_makes_it_look_cleaner(spark, model):
+    units = ["snarx ", "ba snarx! ", f"{prose(random.Random(4), WORDS, 200)} grobble snarx\n"]
+    texts = [unit * times for unit in units for times in (1, 2, 100, 10_000)]
+    scores = np.reshape([row.score for row in score_toxicity(documents(spark, texts), model).collect()], (3, 4))
+    assert (scores[:, 0] > 0.5).all() and (scores >= scores[:, :1]).all()
+
+
+def test_scores_follow_from_the_model_as_defined(spark, model):
+    draw = random.Random(5)
+    texts = [draw.sample(WORDS[:40] + INSULTS, 12) for _ in range(40)]
+    for tokens, row in zip(texts, score_toxicity(documents(spark, map(" ".join, texts)), model).collect()):
+        steps = [(model.log_odds.get(token) or model.log_odds.get(f"{token[:5]}-", 0)) - 0.1 for token in tokens]
+        rate, decay = np.exp(model.extremes.log_rate), model.extremes.decay
+        expected = [rate * len(tokens) * np.exp(-decay * score) for *_, score in segments_by_definition(steps)]
+        evidence = np.sqrt(sum(np.log(0.1 / n_by_chance) for n_by_chance in expected if n_by_chance < 0.1))
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.intercept - model.slope * evidence)))
+
+
 def test_copies_of_one_toxic_text_do_not_taint_its_other_words(model):
     assert set(INSULTS) <= set(model.log_odds) and "harmless" not in model.log_odds
 
