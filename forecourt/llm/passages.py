@@ -2,12 +2,13 @@
 
 import unicodedata
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 PASSAGE_LENGTH = 400  # characters, at most
-WINDOW_LENGTH = 500 * PASSAGE_LENGTH  # characters described at once; repetition is sought within a window
+WINDOW_LENGTH = 500 * PASSAGE_LENGTH  # characters described at once
 
 _LOWER, _UPPER, _OTHER_LETTER, _DIGIT, _PUNCTUATION, _SYMBOL, _SPACE, _LINE_BREAK = range(8)
 _N_CLASSES = 8
@@ -33,7 +34,7 @@ def _repeat_distances(items: np.ndarray) -> np.ndarray:
     """0 for an item's first occurrence; otherwise the number of bits of the distance to its last, capped."""
     order = np.argsort(items, kind="stable")
     repeats = items[order[1:]] == items[order[:-1]]
-    distances = np.zeros(len(items))
+    distances = np.zeros(len(items), np.float32)
     distances[order[1:][repeats]] = np.diff(order)[repeats]
     return np.minimum(np.frexp(distances)[1], _N_DISTANCES - 1)
 
@@ -52,12 +53,19 @@ class PassageDescriber:
         return np.concatenate([np.empty((0, N_FEATURES), np.float32), *self.by_window(text)])
 
     def by_window(self, text: str) -> Iterator[np.ndarray]:
-        """The same descriptions, a bounded number at a time."""
-        n_windows = -(-len(text) // WINDOW_LENGTH)
-        for n in range(n_windows):
-            yield self._describe(text[len(text) * n // n_windows : len(text) * (n + 1) // n_windows])
-
-    def _describe(self, text: str) -> np.ndarray:
+        """The same descriptions, a bounded number at a time. A word may repeat one of any earlier window."""
+        if not (n_windows := -(-len(text) // WINDOW_LENGTH)):
+            return
+        windows = [slice(*ends) for ends in pairwise(len(text) * n // n_windows for n in range(n_windows + 1))]
+        hashed = (map(xxh3_64_intdigest, map(str.encode, text[window].lower().split())) for window in windows)
+        words = [np.fromiter(each, np.uint64).view(np.int64) for each in hashed]
+        bounds, words = np.cumsum([0, *map(len, words)]).tolist(), np.concatenate(words)
+        of_words, of_triples = map(_repeat_distances, (words, words[2:] + 3 * words[1:-1] + 5 * words[:-2]))
+        for window, (first, end) in zip(windows, pairwise(bounds)):
+            ending_here = of_triples[max(first - 2, 0) : max(end - 2, 0)]
+            yield self._describe(text[window], words[first:end], of_words[first:end], ending_here)
+
+    def _describe(self, text: str, words: np.ndarray, of_words: np.ndarray, of_triples: np.ndarray) -> np.ndarray:
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         classes = self.classes.take(codes, mode="clip")
         n_passages = -(-len(codes) // PASSAGE_LENGTH)
@@ -65,8 +73,6 @@ class PassageDescriber:
 
         edges = np.flatnonzero(np.diff(classes < _SPACE, prepend=False, append=False))
         word_passages = passages[edges[::2]]
-        words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, text.lower().split())), np.uint64).view(np.int64)
-        triples = words[2:] + 3 * words[1:-1] + 5 * words[:-2]
 
         def shares(owners: np.ndarray, values: np.ndarray, n_values: int) -> np.ndarray:
             counts = np.bincount(owners * n_values + values, minlength=n_passages * n_values).reshape(n_passages, -1)
@@ -77,7 +83,7 @@ class PassageDescriber:
             shares(passages, np.where(codes < 128, codes, codes & 31), _N_CHARACTER_BUCKETS),
             shares(word_passages, words % _N_WORD_BUCKETS, _N_WORD_BUCKETS),
             shares(word_passages, np.minimum(edges[1::2] - edges[::2], _N_WORD_LENGTHS) - 1, _N_WORD_LENGTHS),
-            shares(word_passages, _repeat_distances(words), _N_DISTANCES),
-            shares(word_passages[2:], _repeat_distances(triples), _N_DISTANCES),
+            shares(word_passages, of_words, _N_DISTANCES),
+            shares(word_passages[len(words) - len(of_triples) :], of_triples, _N_DISTANCES),
         ]
         return np.sqrt(np.hstack(parts), dtype=np.float32)

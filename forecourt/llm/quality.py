@@ -155,9 +155,9 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text") -> DataFrame:
     """Add to every row the probability that its whole text is good, `score`, and the `attention` of its passages.
 
-    The passages are of even length and in order, and their attention adds up to 1. A null, empty or blank text
-    has no passages and scores 0. Repeated rows stay, an empty table stays empty, and input columns named like
-    the added ones are replaced.
+    The passages are of even length and in order, and their attention adds up to 1; equally described ones get equal
+    shares. A null, empty or blank text has no passages and scores 0. Repeated rows stay, an empty table stays empty,
+    and input columns named like the added ones are replaced.
     """
 
     def prepare():

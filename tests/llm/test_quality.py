@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from forecourt.llm import jobs
-from forecourt.llm.passages import PASSAGE_LENGTH, WINDOW_LENGTH
+from forecourt.llm.passages import PASSAGE_LENGTH, WINDOW_LENGTH, PassageDescriber
 from forecourt.llm.quality import fit_quality, forward, gradients, initial_weights, score_quality
 from tests.llm.support import assert_rows_pass_through, by_id, documents, odd_documents, prose, table, vocabulary
 from tests.support.tables import read_rows
@@ -55,6 +55,27 @@ def test_every_passage_of_a_very_long_text_counts(spark, model):
     assert scored.score < 0.5 and len(scored.attention) >= len(text) / PASSAGE_LENGTH
 
 
+def test_a_repeat_is_seen_across_the_edge_of_a_window():
+    window = "".join(f"w{n:08} " for n in range(WINDOW_LENGTH // 10))
+    first, second = np.split(PassageDescriber()(window * 2), 2)
+    assert (first[:, -1] == 0).all() and (second[1:, -1] == 1).all()
+
+
+def test_scores_follow_from_the_weights_passage_by_passage(spark, model):
+    texts, w = [prose(random.Random(n), WORDS, 300) + SPAM * n for n in range(3)] + ["ba " * 400], model.weights
+    for text, row in zip(texts, score_quality(documents(spark, texts), model).collect()):
+        hidden = [np.tanh(passage @ w["encoder"] + w["encoder_bias"]) for passage in PassageDescriber()(text)]
+        pulls = [np.exp(np.tanh(h @ w["signal"]) / (1 + np.exp(-h @ w["gate"])) @ w["attention"]) for h in hidden]
+        pooled = sum(pull * h for pull, h in zip(pulls, hidden)) / sum(pulls)
+        assert row.attention == pytest.approx(np.divide(pulls, sum(pulls)), abs=1e-5)
+        assert [row.score] == pytest.approx(1 / (1 + np.exp(-pooled @ w["output"] - w["output_bias"])), abs=1e-5)
+
+
+def test_equal_passages_get_equal_attention(spark, model):
+    attention = score_quality(documents(spark, ["some " * PASSAGE_LENGTH]), model).first().attention
+    assert attention[1:] == pytest.approx([attention[1]] * 4)
+
+
 def test_odd_rows(spark, model):
     rows = assert_rows_pass_through(lambda docs: score_quality(docs, model), spark, "score", "attention")
     assert [(row.score, row.attention) for row in rows[:3]] == [(0, [])] * 3
