@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import WHITE_SPACE
 from forecourt.llm.frames import plain_text, text_function, with_fields
 from forecourt.llm.vocabularies import broadcast_vocabulary
 from forecourt.llm.windows import windows
@@ -24,6 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Places where a match of the split pattern ends whatever follows: before white space, and after a run of
 # letters. Only letters and signs on which all Unicode versions agree are listed.
 _SAFE_BOUNDARY = r"\S(?=[ \t\r\n])|[A-Za-zぁ-ゔァ-ヺ一-龥](?=[!-@、。，])"
+_LONG_WHITE_SPACE = f"(?<![{WHITE_SPACE}])[{WHITE_SPACE}]{{1000,}}"
 
 ID_TYPE = "<u4"
 CHUNK_LENGTH = 1 << 16
@@ -53,8 +55,14 @@ class _Codec:
     def _encode_chunk(self, chunk: str) -> list[int]:
         if len(chunk) <= 2 * self.chunk_length:
             return self.splitting.encode_ordinary(chunk)
-        # A very long run of white space would overflow the stack of tiktoken's own matcher.
-        return [each for match in regex.findall(SPLIT_PATTERN, chunk) for each in self.unsplit.encode_ordinary(match)]
+        # A very long run of white space would overflow the stack of tiktoken's own matcher. It is one match,
+        # less its last character if anything follows, so it can be encoded apart.
+        ids, done = [], 0
+        for run in regex.finditer(_LONG_WHITE_SPACE, chunk):
+            ids += self.splitting.encode_ordinary(chunk[done : run.start()])
+            done = run.end() - (run.end() < len(chunk))
+            ids += self.unsplit.encode_ordinary(chunk[run.start() : done])
+        return ids + self.splitting.encode_ordinary(chunk[done:])
 
     def encode(self, text: str, round_trip: bool) -> dict:
         packed, decoded = [], []

@@ -49,6 +49,12 @@ def test_tiny_chunks_give_the_ids_of_whole_texts(spark, plain_ids):
     assert [(row.ids, row.decoded) for row in rows] == [(plain_ids(text), text.encode()) for text in texts]
 
 
+def test_long_texts_without_a_safe_boundary_get_the_ids_of_whole_texts(spark, plain_ids):
+    recent_letter, gaps = "\u0558", [" " * 140_000, "\u3000\n" * 70_000, "\n" * 140_000 + " "]
+    texts = [f"{recent_letter}'s" + "é1" * 70_000, *(f"{gap}{recent_letter}'s{gap}" for gap in gaps)]
+    assert [row.ids for row in encode_texts(documents(spark, texts), RANKS).collect()] == list(map(plain_ids, texts))
+
+
 def test_millions_of_spaces_come_back(spark):
     text = f"a{' ' * 2_000_000}b"
     assert encode_texts(documents(spark, [text]), RANKS, round_trip=True).first().decoded == text.encode()
