@@ -2,7 +2,7 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder, whose `documents` and
 `labels` its model learns from. All but the last return the columns that they were given, whatever these are
-called, and each turns an empty table into an empty table.
+called, and each turns an empty table into an empty table. Every text is read whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +30,9 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are far from every language of the corpus.
 
-    A document's own `lang` plays no part in that and stays as it is. Repeated rows share their fate. If the
-    corpus names no language at all, only the documents without a letter go.
+    A document's own `lang` plays no part in that and stays as it is. A very long text is judged by all its n-grams,
+    a score of exactly `MIN_LANGUAGE_SCORE` stays, and repeated rows share their fate. If the corpus names no
+    language at all, only the documents without a letter go.
     """
     profiles = fit_language_profiles(for_python(read_corpus_table(spark, data_dir, "documents")))
     if not profiles.languages:
@@ -41,7 +42,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not. Null and empty texts stay; repeated rows share their fate."""
+    """Drop documents that have a significant toxic passage and a score of `MAX_TOXICITY` or more.
+
+    A text without such a passage stays whatever its score, and so do null and empty texts. A very long text is
+    scanned to its end. Repeated rows share their fate.
+    """
     model = fit_toxicity(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
     scored = score_toxicity(_wrapped(for_python(docs)), model)
     return scored.where((F.col("score") < MAX_TOXICITY) | (F.size("passages") == 0)).select("doc.*")
@@ -50,7 +55,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the smallest `doc_id`, and of a repeated id one row.
 
-    Documents that are null or blank, or have no id, are nobody's duplicates and stay.
+    Documents that are null or blank, or have no id, are nobody's duplicates and stay. Very long texts are compared
+    by all their shingles, and a similarity of exactly 0.75 links.
     """
     return drop_near_duplicates(docs, group_near_duplicates(for_python(docs)))
 
@@ -58,7 +64,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret by a placeholder, and update `n_chars`, if there is such a column, where that happens.
 
-    All rows stay, and a text without secrets, be it null or empty, is left exactly as it is.
+    All rows stay, repeated ones too, and a text without secrets, be it null or empty, is left exactly as it is. A very
+    long text is scanned to its end. Secrets that overlap or touch share one placeholder.
     """
     model = fit_secret_model(labelled_tokens(read_corpus_table(spark, data_dir, "documents")))
     found = find_secrets(_wrapped(docs), model).withColumn("text", redacted(F.col("text"), F.col("secrets")))
@@ -72,7 +79,8 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Tokenise every row, null and empty texts too, and place its pieces in sequences of 2048 tokens.
 
     Returns per piece `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id`, `offset` and the `ids`
-    themselves. The vocabulary is taken from the folder that TOKENIZER_DIR names.
+    themselves. A very long text becomes as many pieces as it needs, repeated rows are each packed, and pieces of
+    equal length take their places in input order. The vocabulary is taken from the folder that TOKENIZER_DIR names.
     """
     packed = pack_pieces(cut_into_pieces(for_python(docs), vocabulary_path(PACKING_VOCABULARY)))
     checksum = F.crc32("ids").alias("ids_crc32")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from forecourt.llm import jobs
+from forecourt.llm import jobs, stages
+from forecourt.llm.toxicity import ExtremeValues, ToxicityModel
 from forecourt.llm.vocabularies import vocabulary_path
-from tests.llm.support import ODD_TEXTS, odd_documents, table
+from tests.llm.support import ODD_TEXTS, documents, odd_documents, table
 from tests.support.tables import read_rows
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -66,6 +67,13 @@ def test_a_stage_returns_odd_rows_as_they_came(spark, tiny_dir, name, kept):
     assert sorted(result.collect(), key=lambda row: str(row.doc_id)) == [given[doc_id] for doc_id in kept]
 
 
+def test_a_score_of_exactly_one_half_goes_only_with_a_passage(spark, tiny_dir, monkeypatch):
+    undecided = ToxicityModel({"snarx": 9.0}, ExtremeValues(decay=1.0, log_rate=0.0), intercept=0.0, slope=0.0)
+    monkeypatch.setattr(stages, "fit_toxicity", lambda docs, labels: undecided)
+    docs = documents(spark, ["you snarx", "you there"])  # an insult made up for the test
+    assert STAGES["toxicity"](spark, docs, tiny_dir).collect() == [(1, "you there")]
+
+
 def test_packing_takes_odd_rows(spark, tiny_dir):
     packed = STAGES["packing"](spark, odd_documents(spark, "ids", "offset"), tiny_dir)
     assert packed.where("piece = 0").count() == len(ODD_TEXTS) + 2
