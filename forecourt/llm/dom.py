@@ -1,13 +1,16 @@
 """Pages as trees of blocks and texts, and the features of their nodes.
 
-A node is a block element, an inline element whose attributes hint at its purpose, or a run of text. Nodes are
-numbered in page order, so a subtree is a range of numbers, and sums over it are differences of running totals.
+A node is a block element, a run of text, or an inline element between blocks whose attributes hint at its purpose.
+Within a sentence, inline elements share the fate of their block. Nodes are numbered in page order, so a subtree is a
+range of numbers, and sums over it are differences of running totals.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from enum import IntFlag, auto
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +35,11 @@ class Mark(IntFlag):
     CHROME_WORD = auto()
     HEADER_WORD = auto()
     COMMENT_WORD = auto()
+    # A word alone may mislead, as in "has-sidebar". These tell about whole names, of which an element has several.
+    MAIN_NAME = auto()  # one consists of main words
+    FRAME_NAME = auto()  # one consists of listed words, not all of them main ones
+    OTHER_NAME = auto()  # one has a word that is not listed
+    ANCHOR = auto()  # the only name is an id, as authors give to the sections of a text
 
 
 # HTML elements by their part in a page.
@@ -68,6 +76,9 @@ SILENT_TAGS = frozenset(
 # Besides an open paragraph, the open elements that the start of another one ends.
 IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
+_MARK_OF_WORD = {word: mark for mark, listed in WORD_MARKS.items() for word in listed.split()}
+_LISTED_WORD = int(sum(WORD_MARKS))
+_TEXT_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -82,15 +93,21 @@ class _Tag(NamedTuple):
     label: bool | None
 
 
+def _name_marks(name: str) -> Mark:
+    kinds = {_MARK_OF_WORD.get(word.lower(), Mark.OTHER_NAME) for word in _NAME_WORD.findall(name)} or {Mark.OTHER_NAME}
+    if Mark.OTHER_NAME not in kinds:
+        kinds.add(Mark.MAIN_NAME if kinds == {Mark.MAIN_WORD} else Mark.FRAME_NAME)
+    return Mark(sum(kinds))
+
+
 def _read_tag(markup: str) -> _Tag | None:
     if not (name := tag_name(markup)):
         return None
     values = attributes(markup)
     marks = sum(mark for mark, names in TAG_MARKS.items() if name in names.split())
     if name not in ("html", "body"):  # their classes describe the whole page
-        naming = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-        if words := {word.lower() for word in _NAME_WORD.findall(naming)}:
-            marks += sum(mark for mark, listed in WORD_MARKS.items() if not words.isdisjoint(listed.split()))
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+        marks = reduce(or_, map(_name_marks, names), marks | Mark.ANCHOR * (names == [values.get("id")]))
     is_hidden = name not in ("html", "body") and ("hidden" in values or _HIDING_STYLE.search(values.get("style", "")))
     return _Tag(
         name,
@@ -172,7 +189,7 @@ class Trees:
             self._close(self._open[-1].block_name)
         if not tag.is_empty:
             _, node, block_name, is_link, is_silent, label = self._open[-1]
-            if is_block or tag.marks:
+            if is_block or tag.marks & _LISTED_WORD and self._run is None and block_name not in _TEXT_BLOCKS:
                 node, self._run = self._add_node(node, tag.marks), None
             state = is_link or tag.is_link, is_silent or tag.is_silent, label if tag.label is None else tag.label
             self._open.append(_Open(tag.name, node, tag.name if is_block else block_name, *state))
@@ -243,7 +260,8 @@ def _feature_columns(trees: Trees) -> Iterator[np.ndarray]:
     outer = parents[element]
 
     # A marked element that holds the headline is more likely a wrapper of the page than a part of its frame.
-    framing = marked(Mark.CHROME_TAG | Mark.CHROME_WORD | Mark.COMMENT_WORD | Mark.FORM_TAG)
+    is_in_doubt = marked(Mark.MAIN_NAME | Mark.ANCHOR) & ~marked(Mark.FRAME_NAME)
+    framing = marked(Mark.CHROME_TAG | Mark.FORM_TAG) | marked(Mark.CHROME_WORD | Mark.COMMENT_WORD) & ~is_in_doubt
     in_frame = trees.above(framing & (trees.below(marked(Mark.HEADLINE)) == 0)) > 0
     free_prose = own_prose * ~in_frame
     held_prose = np.bincount(outer, free_prose, len(nodes))
@@ -262,6 +280,10 @@ def _feature_columns(trees: Trees) -> Iterator[np.ndarray]:
     yield ratio(length[roots] - before(own_length) - length, length[roots])
     yield np.bincount(parents, is_child, len(nodes))[outer]
     yield ratio(prose, greatest(prose * is_child, parents))[element]
+    kin = np.unique(parents << len(Mark) | marks, return_inverse=True)[1]  # siblings with the same marks
+    yield ratio(np.bincount(kin, prose * is_child)[kin], prose[parents])[element]
+    in_paragraphs = ratio(trees.below(own_length * (trees.above(marked(Mark.PARAGRAPH | Mark.ITEM)) > 0)), length)
+    yield from (in_paragraphs, in_paragraphs[outer], trees.below(marked(Mark.HEADING)))
     yield from density
     yield from (values[outer] for values in density)
     for sibling in (preceding, following):

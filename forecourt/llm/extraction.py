@@ -52,7 +52,7 @@ def fit_extractor(
     *,
     html: str = "html",
     max_training_nodes: int = 150_000,
-    n_trees: int = 50,
+    n_trees: int = 80,
     depth: int = 6,
     seed: int = 0,
 ) -> BoostedTrees:

@@ -1,7 +1,8 @@
 """Labelled training pages, made by setting real text into random page layouts.
 
 Since the layout is ours, it is known which text is the article. A page names its parts by semantic tags, by
-classes or not at all, so that a model learns to use such hints and also to do without them.
+classes or not at all, so that a model learns to use such hints and also to do without them. Some names are in no
+list, and some parts of an article carry words of the frame, so that no word becomes a rule by itself.
 """
 
 import random
@@ -14,6 +15,7 @@ from forecourt.llm.dom import LABEL_ATTRIBUTE, WORD_MARKS, Mark, Trees
 from forecourt.llm.frames import plain_text, text_function
 
 _FILLER = "Some plain words stand in, where a page has too few of its own.".split()
+_UNLISTED = "unlisted"  # all words that are in no list look alike to a model
 _MAIN, _NOT_MAIN = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 
 
@@ -23,7 +25,7 @@ class _Layout:
     def __init__(self, words: list[str], seed: int):
         self.words, self.random = words if len(words) >= len(_FILLER) else _FILLER, random.Random(seed)
         self.uses_tags, self.uses_names = self.random.choices([(1, 1), (1, 0), (0, 1), (0, 0)], [4, 1, 3, 2])[0]
-        self.in_article = False
+        self.in_article, self.is_styled = False, self.chance(0.3)
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -38,15 +40,29 @@ class _Layout:
         start, n_words = self.random.randrange(len(self.words)), round(least * (most / least) ** self.random.random())
         return escape(" ".join(self.words[(start + n) % len(self.words)][:40] for n in range(n_words)))
 
+    def word(self, *marks: Mark) -> str:
+        return self.random.choice(WORD_MARKS[self.random.choice(marks)].split())
+
+    def misleading(self) -> str:
+        """A name that only happens to hold a word of the frame."""
+        return f"{_UNLISTED}-{self.word(Mark.CHROME_WORD, Mark.CHROME_WORD, Mark.COMMENT_WORD, Mark.HEADER_WORD)}"
+
+    def anchor(self) -> str:
+        """At times an id, which is made from a heading and so may hold any word."""
+        return self.random.choice(["", "", f' id="{_UNLISTED}"', f' id="{self.misleading()}"']) * self.in_article
+
     def box(self, inner: str, mark: Mark | None = None, tag: str | None = None, label: str = "") -> str:
         """An element that shows its purpose in the manner of this page."""
         name = tag if tag and self.uses_tags and self.chance(0.9) else self.random.choice(["div"] * 4 + ["section"])
         is_named = mark and self.uses_names and (name != tag or self.chance(0.4))
-        is_telling = self.in_article or self.chance(0.85)  # otherwise the name is one that no list holds
-        words = [self.random.choice(WORD_MARKS[mark].split())] if is_named and is_telling else []
-        if words and self.chance(0.15):
-            words.append(self.random.choice(WORD_MARKS[Mark.MAIN_WORD].split()))
-        return f'<{name} class="{"-".join(words)}"{label}>{inner}</{name}>'
+        words = [self.word(mark) if self.in_article or self.chance(0.85) else _UNLISTED] if is_named else []
+        if words and self.chance(0.35):
+            words.append(self.random.choice([self.word(Mark.MAIN_WORD), _UNLISTED]))
+        names = ["-".join(words), _UNLISTED * (self.is_styled and self.chance(0.7))]
+        if mark == Mark.MAIN_WORD and words and self.chance(0.25):
+            names.append(self.misleading())
+        key = "id" if not any(names[1:]) and not self.in_article and self.chance(0.25) else "class"
+        return f'<{name} {key}="{" ".join(names).strip()}"{label}>{inner}</{name}>'
 
     def chrome(self, inner: str, tag: str | None = None) -> str:
         return self.box(inner, Mark.CHROME_WORD, tag, _NOT_MAIN)
@@ -64,7 +80,7 @@ class _Layout:
         return f"<p>{inner}</p>" if self.chance(0.5) else inner
 
     def heading(self) -> str:
-        return f"<h3>{self.text(1, 8)}</h3>"
+        return f"<h3{self.anchor()}>{self.text(1, 8)}</h3>"
 
     def menu(self) -> str:
         return self.chrome(self.links(), "nav")
@@ -72,6 +88,16 @@ class _Layout:
     def notice(self) -> str:
         return self.chrome(self.remark())
 
+    def advert(self) -> str:
+        """One that only its name gives away."""
+        tag = self.random.choice(["p", "span"])
+        return f'<{tag} class="{self.word(Mark.CHROME_WORD)}"{_NOT_MAIN}>{self.text(2, 40)}</{tag}>'
+
+    def stray_box(self) -> str:
+        """One that only its form gives away, among real paragraphs."""
+        inner, key = self.random.choice([self.text(2, 40), self.link(20)]), self.random.choice(["class", "class", "id"])
+        return f'<div {key}="{_UNLISTED}"{_NOT_MAIN}>{inner}</div>'
+
     def masthead(self) -> str:
         brand = self.random.choice(["<h1>{}</h1>", "<div>{}</div>", "<p>{}</p>", '<a href="/">{}</a>', "{}"])
         return self.box(brand.format(self.text(1, 6)) + self.some(self.menu, self.remark), Mark.HEADER_WORD, "header")
@@ -106,23 +132,32 @@ class _Layout:
             lambda: "<table>" + self.several(lambda: f"<tr><td>{self.text(1, 3)}<td>{cell()}", 1, 4) + "</table>",
             lambda: f"<blockquote>{self.remark()}</blockquote>",
             lambda: f"<figure><figcaption>{self.text(2, 15)}</figcaption></figure>",
+            lambda: f"<p>{self.link(20)}</p>",
+            lambda: f'<div class="{_UNLISTED}"><p>{self.paragraph()}</p></div>',
         ]
         return self.random.choice(kinds)()
 
-    def article(self) -> str:
+    def story(self, n_in_paragraphs: int = 10) -> str:
+        """Headline and text. That many stories use plain paragraphs for every three that do not."""
         self.in_article = True
-        pattern = self.random.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br><br>"])
-        intruders = (self.notice, self.sidebar, self.form) if self.uses_names else (self.form, self.menu)
+        style = f' class="{_UNLISTED}"' * self.is_styled
+        others = [f"<div{style}>{{}}</div>", f"<div{style}><p{style}>{{}}</p></div>", "{}<br><br>"]
+        pattern = self.random.choice([f"<p{style}>{{}}</p>"] * n_in_paragraphs + others)
+        intruders = [self.notice, self.sidebar, self.form, self.advert] if self.uses_names else [self.form, self.menu]
+        intruders += [] if pattern in others else [self.stray_box] * 4
 
         def block() -> str:
             extras = self.some(self.inset, probability=0.2) + self.some(*intruders, probability=0.03)
             return pattern.format(self.paragraph()) + extras
 
+        def section() -> str:
+            return f"<section{self.anchor()}>{self.heading()}{self.several(block, 1, 3)}</section>"
+
         body = self.several(block, 1, 2) if self.uses_names and self.chance(0.3) else self.several(block, 3, 10)
         if self.chance(0.06):
             body += self.several(lambda: pattern.format(self.paragraph()), 20, 120)
-        if self.chance(0.15):
-            body = self.box(body) + self.several(lambda: self.box(self.heading() + self.several(block, 1, 3)), 1, 3)
+        if self.chance(0.3):
+            body = self.random.choice([body, self.box(body)]) + self.several(section, 1, 3) + self.several(block, 0, 2)
         if self.chance(0.3):
             body = self.box(body, Mark.MAIN_WORD)
         title = self.random.choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>", ""]).format(self.text(2, 14))
@@ -130,9 +165,18 @@ class _Layout:
             title = self.box(title, Mark.HEADER_WORD, "header")
         closing = self.some(self.menu, self.footer, self.comments, probability=0.15 * self.uses_names)
         self.in_article = False
+        return title + body + closing
+
+    def article(self) -> str:
         if self.chance(0.06):  # a plain inline element is no node, so these blocks lie beside the frame
-            return f"<span{_MAIN}>{title}{body}{closing}</span>"
-        return self.box(title + body + closing, Mark.MAIN_WORD, "article", _MAIN)
+            return f"<span{_MAIN}>{self.story()}</span>"
+        return self.box(self.story(), Mark.MAIN_WORD, "article", _MAIN)
+
+    def grid(self) -> str:
+        """A page in the old manner, whose parts are the cells of a table."""
+        above, below = (self.some(lambda: f"<tr><td>{self.text(1, 15)}", probability=0.7) for _ in range(2))
+        beside = self.some(lambda: f"<td>{self.links(10)}", probability=0.3)
+        return f"<table>{above}<tr><td>{self.links()}<td{_MAIN}>{self.story(n_in_paragraphs=2)}{beside}{below}</table>"
 
     def fragment(self) -> str:
         """A page that is all text, or all frame."""
@@ -143,6 +187,8 @@ class _Layout:
     def page(self) -> str:
         if self.chance(0.1):
             return self.fragment()
+        if self.chance(0.05):
+            return self.grid()
         middle = self.some(self.menu, self.sidebar, probability=0.15) + self.article()
         middle += self.some(self.comments, self.sidebar, self.form, self.notice, probability=0.25)
         if self.chance(0.4):

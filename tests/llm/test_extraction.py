@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 
 from forecourt.llm import jobs
 from forecourt.llm.boosting import fit_boosted_trees
-from forecourt.llm.dom import Trees
+from forecourt.llm.dom import Trees, node_features
 from forecourt.llm.extraction import consistent_choice, extract_main_text, fit_extractor
 from forecourt.llm.layouts import staged_pages
+from tests.llm.hand_pages import MISLEADING, VARIED
 from tests.llm.support import by_id, table, with_clashes
 from tests.support.tables import read_rows
 
@@ -97,6 +98,23 @@ def test_the_story_is_found_in_layouts_of_every_style(spark, model):
     assert dict(zip(PAGES, found)) == dict.fromkeys(PAGES, " ".join([TITLE, *STORY]))
 
 
+@pytest.mark.parametrize("pages, n_allowed", [(MISLEADING, 0), (VARIED, 2)])
+def test_no_name_by_itself_decides_what_belongs_to_the_article(spark, model, pages, n_allowed):
+    found = extract_main_text(pages_of(spark, [html for html, _ in pages.values()]), model).collect()
+    wrong = [name for name, row in zip(pages, found) if row.text != " ".join(pages[name][1])]
+    assert len(wrong) <= n_allowed, wrong
+
+
+def test_the_text_is_that_of_the_best_of_all_consistent_choices(spark, model):
+    page = f"<nav><a href=/>Home</a></nav><div><h1>{TITLE}</h1><p>{STORY[0]}<p class=ad>{NOTICE}<p>{STORY[1]}</div>"
+    trees = Trees([page])
+    odds = model.log_odds(node_features(trees))
+    choices = (each for each in product([0, 1], repeat=len(odds)) if (np.take(each, trees.parents) >= each).all())
+    best = max(choices, key=odds.dot)
+    expected = " ".join(text.strip() for node, text, *_ in trees.pieces if best[node])
+    assert extract_main_text(pages_of(spark, [page]), model).first().text == expected != ""
+
+
 def test_references_white_space_inline_tags_and_hidden_parts(spark, model):
     inner = "<p> A&amp;B\n\t caf&eacute; <b>un</b>broken<br>&lt;p&gt;<!-- c --> "
     inner += "<i hidden>no</i><a href=/x/>end</a>.</p>"
