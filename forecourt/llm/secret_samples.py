@@ -18,9 +18,15 @@ PROGRAM_WORDS = """
     search server service session set size source status storage stream string system table test thread timeout
     token type update user utils value version view window worker write zone
 """.split()
+# Abbreviations that are common in paths and in the names of files and packages.
+SYSTEM_WORDS = """
+    amd api arm bin cfg cli cpp cpu css csv db dev dist doc etc gcc git gnu html http img java jdk js jvm lib linux mac
+    opt os pdf pkg png py sdk share sql src ssl std sys tmp txt usr utf var win www x xml
+""".split()
 
 _PLAIN_WORD = f"(?<!{TOKEN_CHARACTER})[A-Za-z][a-z]{{1,23}}(?!{TOKEN_CHARACTER})"
 _WORDS_PER_NAME = 3
+_VOWELS, _CONSONANTS = "aeiouy", "bcdfghjklmnpqrstvwxz"
 
 
 def _draw(seed: Column, purpose: str, n_choices: int) -> Column:
@@ -47,6 +53,34 @@ def _identifier(words: Column) -> Column:
     return F.concat(_one_of(words, "style", styles), _one_of(words, "ending", endings))
 
 
+def _path(words: Column) -> Column:
+    """The words among abbreviations and version numbers, with mixed separators, as in a path or a package's name."""
+
+    def part(word: Column, place: Column) -> Column:
+        seed = F.struct(words, place)
+        system = string_array(SYSTEM_WORDS)[_draw(seed, "system", len(SYSTEM_WORDS))]
+        number = _one_of(seed, "size", [_draw(seed, "number", limit).cast("string") for limit in (10, 10, 100, 3000)])
+        body = _one_of(seed, "body", [word, word, F.left(word, F.lit(3)), system, system, F.concat(system, number)])
+        separator = _one_of(seed, "separator", [F.lit(each) for each in ("/", "/", "-", "-", "_", "", "++")])
+        version = F.when(_draw(seed, "version", 5) == 0, F.concat(number, separator))
+        mixed_case = _one_of(seed, "case", [F.upper(body), F.initcap(body)])
+        style = _draw(words, "case", 5)
+        cased = F.when(style == 0, F.upper(body)).when(style == 1, mixed_case).otherwise(body)
+        return F.concat_ws("", cased, separator, version)
+
+    return F.array_join(F.transform(F.concat(words, words), part), "")
+
+
+def _foreign(words: Column) -> Column:
+    """The words with other vowels and consonants: they sound like a language, but not like that of the corpus."""
+
+    def shifted(by: int) -> Column:
+        letters = "".join(each[by % len(each) :] + each[: by % len(each)] for each in (_VOWELS, _CONSONANTS))
+        return F.translate(F.array_join(words, ""), _VOWELS + _CONSONANTS, letters)
+
+    return _one_of(words, "shift", [shifted(by) for by in range(1, len(_CONSONANTS))])
+
+
 def _random_string(seed: Column) -> Column:
     """A hash of the seed, written in one of the alphabets that keys and tokens use."""
     digest = F.sha2(F.array_join(seed, " "), 384)
@@ -70,6 +104,7 @@ def labelled_tokens(docs: DataFrame, *, max_documents: int = 300, n_program_name
 
     The identifiers are `n_program_names` made of `PROGRAM_WORDS`, and others made of the plain words of up to
     `max_documents` documents, drawn by a hash of `doc_id`. So the long words of a corpus count as ordinary.
+    Some are made into paths with version numbers, and some into words of no known language.
     """
     drawn = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")
@@ -84,5 +119,8 @@ def labelled_tokens(docs: DataFrame, *, max_documents: int = 300, n_program_name
     picks = (_draw(F.col("id"), f"word {n}", len(PROGRAM_WORDS)) for n in range(_WORDS_PER_NAME))
     program_words = F.array(*(string_array(PROGRAM_WORDS)[pick] for pick in picks))
     groups = from_corpus.union(docs.sparkSession.range(n_program_names).select(program_words))
-    both = F.stack(F.lit(2), _identifier(F.col("words")), F.lit(False), _random_string(F.col("words")), F.lit(True))
+    words = F.col("words")
+    kind = _draw(words, "kind", 10)
+    ordinary = F.when(kind < 7, _identifier(words)).when(kind < 9, _path(words)).otherwise(_foreign(words))
+    both = F.stack(F.lit(2), ordinary, F.lit(False), _random_string(words), F.lit(True))
     return groups.select(both.alias("token", "is_secret"))

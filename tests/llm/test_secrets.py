@@ -8,6 +8,8 @@ import math
 import random
 import re
 import string
+import sysconfig
+from pathlib import Path
 from statistics import fmean
 
 import pytest
@@ -85,6 +87,31 @@ def test_random_strings_are_found_and_identifiers_are_left_alone(spark, model):
     assert [name for n, name in enumerate(IDENTIFIERS, start=len(keys)) if found[n].secrets] == []
 
 
+def test_real_paths_versions_and_foreign_words_are_left_alone(spark, model):
+    hard = """/usr/lib/jvm/java-17-openjdk-amd64 libstdc++-v3/src/c++11 przyzwyczajeniach nejneobhospodarovavatelnejsi
+        numpy-2.1.0-cp313-cp313-manylinux_2_17_x86_64.manylinux2014_x86_64.whl lentokonesuihkuturbiinimoottori"""
+    assert find_secrets(documents(spark, [hard]), model).first().secrets == []
+    library = Path(sysconfig.get_path("purelib"))
+    paths = [str(path.relative_to(library)) for path in library.rglob("*") if path.suffix != ".pyc"]
+    paths = [path for path in paths if re.search("[A-Za-z0-9+/_-]{16}", path)]
+    assert find_secrets(documents(spark, paths), model).where("size(secrets) > 0").count() < 0.01 * len(paths)
+
+
+def test_random_spans_are_the_tokens_that_reach_the_ratio_outside_other_spans(spark, model):
+    def ratio(token):
+        return sum(model.log_ratios[128 * ord(a) + ord(b)] for a, b in zip(f"\0{token}", token))
+
+    n_random = 0
+    for row in find_secrets(documents(spark, tangled_texts()[:1000]), model).collect():
+        tokens = (each for each in re.finditer("[A-Za-z0-9+/_-]{16,}={0,2}", row.text) if ratio(each[0]) >= 10)
+        places = [token.span() for token in tokens if re.search("[A-Za-z]", token[0])]
+        others = plain_spans(row.text)
+        free = [(a, b) for a, b in places if not any(start <= a and b <= end for _, start, end in others)]
+        assert [span[1:] for span in row.secrets if span.kind == "random"] == free
+        n_random += len(free)
+    assert n_random > 100
+
+
 def test_odd_rows(spark, model):
     rows = assert_rows_pass_through(lambda docs: find_secrets(docs, model), spark, "secrets")
     assert [row.secrets for row in rows] == [[]] * len(rows)
