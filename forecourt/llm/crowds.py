@@ -3,7 +3,9 @@
 With shingles ordered from rare to common, two similar sets must share one of their first shingles, early enough
 in both (Xiao et al., 2008). Documents that share only boilerplate begin with shingles of their own and drop out
 at once. Near copies are first tried against the most typical document of their crowd, which connects nearly
-all of them; after that only pairs from different components remain to be looked at.
+all of them. Pairs from different components remain, and are looked at in *turns*: at each shingle a few documents
+meet all the others, and are done. Components merge between turns, and documents in the largest need no turn of their
+own. So pages from one template, which all share their shingles, stop meeting as soon as they are connected.
 """
 
 from collections.abc import Iterator
@@ -15,15 +17,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.forest import run_sizes, sorted_stretches
+from forecourt.llm.frames import text_function
 from forecourt.operators.joins import lookup
+from forecourt.session import shuffle_partitions
+
+PARITY_WORDS, FINE_PARITY_WORDS = 8, 32
+FIRST_QUOTA, QUOTA_GROWTH = 64, 8  # documents per shingle in the first turn, and how many times more in each further one
+TILE_SIDE = 1024  # postings on either side of the comparisons that go to one task together
+N_EARLIER = 16  # shingles before a posting's own, by which a pair knows that it meets elsewhere
 
-PARITY_WORDS = 8
 _VERY_COMMON = 1 << 20
 
 
-def parity_bits(shingles: np.ndarray) -> np.ndarray:
+def parity_bits(shingles: np.ndarray, n_words: int = PARITY_WORDS) -> np.ndarray:
     """One bit per hash bucket, set if it holds an odd number of shingles. Differing bits are differing shingles."""
-    n_buckets = 64 * PARITY_WORDS
+    n_buckets = 64 * n_words
     return np.packbits(np.bincount(shingles % n_buckets, minlength=n_buckets) & 1).view(np.int64)
 
 
@@ -60,9 +68,9 @@ def prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return placed.where(f"n_left * {q} >= n * {p}").select("shingle", "typicality", "id", "n", reach, "parity")
 
 
-def _may_link(threshold: Fraction) -> Column:
+def _may_link(threshold: Fraction, n_words: int = PARITY_WORDS) -> Column:
     """Neither the places of their common shingle nor their parity bits rule out the postings `x` and `y`."""
-    differing = " + ".join(f"bit_count(x.parity[{word}] ^ y.parity[{word}])" for word in range(PARITY_WORDS))
+    differing = " + ".join(f"bit_count(x.parity[{word}] ^ y.parity[{word}])" for word in range(n_words))
     p, q = threshold.numerator, threshold.denominator
     return F.expr(f"x.n <= y.reach AND y.n <= x.reach AND ({differing}) * {q + p}L <= (x.n + y.n) * {q - p}")
 
@@ -79,15 +87,62 @@ def pairs_with_leaders(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return hopeful.groupBy(F.col("x.id").alias("a")).agg(F.max(F.struct("y.typicality", "y.id"))["id"].alias("b"))
 
 
-def pairs_across_components(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs `a`, `b` that may be similar enough and do not have the same `component` yet.
+def undecided_postings(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """From postings with their `component`: those where several meet, with finer `parity` and `earlier` shingles.
+
+    Shingles that are held by the very same documents, as those of one phrase are, count as the first of them.
+    """
+    by_shingle = postings.groupBy("shingle").agg(
+        F.expr("struct(bit_xor(xxhash64(0, id)), bit_xor(xxhash64(1, id))) AS members"),
+        F.expr("min(component) <> max(component) AND max(reach - n) >= 0 AS is_contested"),
+        F.max("reach").alias("reach"),
+    )
+    firsts = by_shingle.where("is_contested").groupBy("members").agg(F.max_by("shingle", "reach").alias("shingle"))
+    places = F.sort_array(F.collect_list(F.struct("reach", "shingle")), asc=False).alias("places")  # within one prefix
+    documents = postings.join(firsts, "shingle", "left_semi").groupBy("id").agg(places).join(sets, "id")
+
+    fine_parity = text_function(lambda: lambda own: parity_bits(np.array(own), FINE_PARITY_WORDS), "array<long>")
+    earlier = f"slice(places, greatest(at - {N_EARLIER}, 0) + 1, least(at, {N_EARLIER})).shingle AS earlier"
+    posted = F.expr(f"inline(transform(places, (place, at) -> struct(place.shingle, place.reach, {earlier})))")
+    return documents.select("id", "n", "places", fine_parity("shingles").alias("parity")).select(
+        "id", "n", "parity", posted.alias("shingle", "reach", "earlier")
+    )
+
+
+def next_turn(undecided: DataFrame, quota: int) -> DataFrame:
+    """The postings, each with its `component`, of shingles that still have pairs. About `quota` of each are picked.
 
-    A posting first meets one summary per component of its shingle, and only then the members of those that
-    it could link with. The members of one component, however many, are never paired with each other.
+    Every such pair has a member outside the shingle's largest component, and one whose set can be the smaller. So it
+    is enough to pick from the fewer of these. Adds `is_picked`, and the shingle's `n_columns` and `n_rows` of tiles.
     """
-    smaller = postings.where("reach >= n").select("shingle", F.col("component").alias("other"), _posting("y"))
-    summaries = smaller.groupBy("shingle", "other").agg(F.min("y.n").alias("least"), F.max("y.reach").alias("most"))
-    larger = postings.select("shingle", "component", _posting("x")).join(summaries, "shingle")
-    hopeful = larger.where("component <> other AND least <= least(x.n, x.reach) AND x.n <= most")
-    met = hopeful.join(smaller, ["shingle", "other"]).where("y.n <= x.n").where(_may_link(threshold))
-    return met.selectExpr("x.id AS a", "y.id AS b")
+    sizes = F.count("*").alias("size"), F.expr("count_if(reach >= n) AS n_smaller")
+    shingles = undecided.groupBy("shingle", "component").agg(*sizes).groupBy("shingle").agg(
+        F.expr("max(struct(size, component)).component AS largest"),
+        F.expr("sum(size) - max(size) <= sum(n_smaller) AS picks_outsiders"),
+        F.expr("least(sum(size) - max(size), sum(n_smaller)) AS n_due"),
+        F.expr(f"ceil(sum(size) / {TILE_SIDE}) AS n_columns"),
+    )
+    is_drawn = f"pmod(xxhash64(id), {2**32}) / {2**32} * n_due < {quota}"
+    return lookup(undecided, shingles.where("n_due > 0"), ["shingle"], "inner").selectExpr(
+        *undecided.columns,
+        f"if(picks_outsiders, component <> largest, reach >= n) AND {is_drawn} AS is_picked",
+        "n_columns",
+        f"ceil(least(n_due, {quota}) / {TILE_SIDE}) AS n_rows",
+    )
+
+
+def pairs_of_turn(turn: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs `a`, `b` of a picked posting and one of another component that may link and share no earlier shingle.
+
+    A crowded shingle is small in bytes but large in comparisons, so its tiles are dealt to the tasks explicitly.
+    """
+    tile, n_tasks = ["shingle", "tile_row", "tile_column"], shuffle_partitions(turn.sparkSession)
+
+    def side(postings: DataFrame, own: str, other: str) -> DataFrame:
+        places = f"pmod(xxhash64(1, id), n_{own}s) AS tile_{own}", f"explode(sequence(0, n_{other}s - 1)) tile_{other}"
+        return postings.selectExpr("*", *places).repartition(n_tasks, *tile).hint("merge")
+
+    met = side(turn, "column", "row").alias("x").join(side(turn.where("is_picked"), "row", "column").alias("y"), tile)
+    apart = met.where("x.component <> y.component AND (NOT x.is_picked OR x.id < y.id)")
+    hopeful = apart.where(_may_link(threshold, FINE_PARITY_WORDS)).where("NOT arrays_overlap(x.earlier, y.earlier)")
+    return hopeful.selectExpr("x.id AS a", "y.id AS b")

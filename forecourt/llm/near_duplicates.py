@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from forecourt.llm.crowds import pairs_across_components, pairs_with_leaders, parity_bits, prefix_postings
+from forecourt.llm.crowds import (
+    FIRST_QUOTA,
+    QUOTA_GROWTH,
+    next_turn,
+    pairs_of_turn,
+    pairs_with_leaders,
+    parity_bits,
+    prefix_postings,
+    undecided_postings,
+)
 from forecourt.llm.forest import Forest
 from forecourt.llm.frames import by_ids, plain_text, smallest_reachable, text_function
 from forecourt.llm.shingles import shingle_set
@@ -42,6 +51,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     return materialize(once.where(similar).select("a", "b"))
 
 
+def _placed(postings: DataFrame, components: DataFrame) -> DataFrame:
+    found = lookup(postings, components.withColumnRenamed("node", "id"), ["id"])
+    return found.selectExpr(*postings.columns, "coalesce(component_id, id) AS component")
+
+
 def _components(texts: DataFrame, distinct: DataFrame, threshold: Fraction, n_words: int, forest: Forest) -> DataFrame:
     """`node` and `component_id` for those of the distinct sets that have a link."""
     proposed = materialize(forest.candidates(distinct, threshold))
@@ -52,10 +66,13 @@ def _components(texts: DataFrame, distinct: DataFrame, threshold: Fraction, n_wo
 
     links = _confirmed(proposed.union(pairs_with_leaders(postings, threshold)), sets, threshold)
     components = materialize(smallest_reachable(links))
-    placed = lookup(postings, components.withColumnRenamed("node", "id"), ["id"])
-    remaining = pairs_across_components(placed.withColumn("component", F.coalesce("component_id", "id")), threshold)
-    bridges = _confirmed(remaining, sets, threshold)
-    return components if bridges.isEmpty() else smallest_reachable(bridges.union(components))
+    undecided, quota = materialize(undecided_postings(_placed(postings, components), sets)), FIRST_QUOTA
+    while not (turn := materialize(next_turn(_placed(undecided, components), quota))).isEmpty():
+        bridges = _confirmed(pairs_of_turn(turn, threshold), sets, threshold)
+        if not bridges.isEmpty():
+            components = materialize(smallest_reachable(bridges.union(components)))
+        undecided, quota = turn.where("NOT is_picked").select(*undecided.columns), quota * QUOTA_GROWTH
+    return components
 
 
 def group_near_duplicates(

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from forecourt.llm import jobs
+from forecourt.llm import crowds, jobs, near_duplicates
 from forecourt.llm.forest import Forest
 from forecourt.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from forecourt.llm.shingles import shingle_set
@@ -76,6 +76,22 @@ def test_no_link_is_lost_in_crowded_regions_or_between_partitions(spark, n_parti
         assert grouped(documents(spark, texts)) == brute_force(enumerate(texts))
 
 
+def test_pages_from_one_template_meet_in_turns_and_tiles_and_hardly_any_pair_twice(spark, monkeypatch):
+    draw, proposed = random.Random(3), []
+    texts = [" ".join(WORDS[n + 1000 * (n % 10 == 5) * draw.randrange(2)] for n in range(400)) for _ in range(1000)]
+
+    def recorded(turn, threshold):
+        pairs = crowds.pairs_of_turn(turn, threshold)
+        proposed.append([frozenset(pair) for pair in pairs.collect()])
+        return pairs
+
+    monkeypatch.setattr(crowds, "TILE_SIDE", 100)
+    monkeypatch.setattr(near_duplicates, "pairs_of_turn", recorded)
+    assert grouped(documents(spark, texts)) == brute_force(enumerate(texts))
+    pairs = sum(proposed, [])
+    assert len(proposed) > 1 and len(pairs) < 1.05 * len(set(pairs)) < 5 * len(texts)
+
+
 def test_the_forest_proposes_sparse_pairs_and_only_a_few_per_crowded_document(spark):
     draw, forest = random.Random(2), Forest()
     originals = [prose(draw, WORDS, 104) for _ in range(200)]
