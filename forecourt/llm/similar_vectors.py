@@ -2,30 +2,38 @@
 
 A unit vector u is stored as int8 codes times a scale, which misses it by a known distance e(u). The product of
 two such copies is then within e(u) + e(v) + e(u) e(v) of the true cosine, so only pairs that this leaves in
-doubt are recomputed in double precision, and no link is lost. Every pair of blocks is one task, which reports
-counts and a spanning forest, never the pairs themselves.
+doubt are recomputed in double precision, and no link is lost. The vectors are written once, in blocks, to the
+shared folder. A task fetches the pairs of blocks that fall to it, and reports counts and a spanning forest, never
+the links themselves. So the arithmetic is quadratic, but neither the shuffle nor the disk space is.
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.frames import smallest_reachable
 from forecourt.llm.vectors import BLOCK_CELLS, as_matrix, block_of, every_block, is_finite, shape_of
 from forecourt.operators.joins import lookup
-from forecourt.sources.workspace import materialize
+from forecourt.sources import files
+from forecourt.sources.workspace import materialize, scratch_path
 
 TILE_SIZE = 1024  # vectors per side of one product
 RECHECKED_CELLS = 1 << 20  # components gathered at once for exact cosines
 ROUNDING_ALLOWANCE = 1e-6  # added to each error, for the single-precision arithmetic on the products
+MAX_TASKS = 100_000  # beyond that, each takes several pairs of blocks
 
 _MAX_CODE = 127
+_FOUND = "id long, n_links long, root long"
 
 
 @dataclass(frozen=True)
@@ -106,6 +114,40 @@ def _compare_blocks(low: int, high: int, rows: pa.Table, width: int, threshold:
     return pa.table({"id": ids, "n_links": n_links, "root": ids[roots]}).filter(n_links > 0)
 
 
+def _opened_by_arrow(folder: str) -> tuple[FileSystem, str] | None:
+    """Arrow opens mounted folders, HDFS and the usual object stores, if it has the libraries and rights for them."""
+    try:
+        file_system, root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+        file_system.get_file_info(root)
+    except (OSError, pa.ArrowException):
+        return None
+    return file_system, root
+
+
+def _all_pairs_of_blocks(dealt: DataFrame, n_blocks: int, compare: Callable[..., pa.Table]) -> DataFrame:
+    """What `compare` finds in each. If only Spark can read the shared folder, a shuffle brings the blocks together."""
+    spark = dealt.sparkSession
+    folder = files.qualified(spark, scratch_path(spark))
+    if not (opened := _opened_by_arrow(folder)):
+        paired = dealt.withColumn("partner", every_block(n_blocks))
+        tiles = paired.groupBy(F.least("block", "partner"), F.greatest("block", "partner"))
+        return tiles.applyInArrow(lambda key, rows: compare(key[0].as_py(), key[1].as_py(), rows), _FOUND)
+    dealt.withColumn("part", F.col("block")).repartitionById(n_blocks, "part").write.parquet(folder, partitionBy="part")
+
+    def compare_numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = opened
+        fetch = lru_cache(2)(lambda block: pq.read_table(f"{root}/part={block}", filesystem=file_system))
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            high = (math.isqrt(8 * number + 1) - 1) // 2
+            low = number - high * (high + 1) // 2
+            if low in filled and high in filled:
+                yield from compare(low, high, pa.concat_tables(map(fetch, {low, high}))).to_batches()
+
+    filled = {int(path.rpartition("=")[2]) for path in files.subfolders(spark, folder)}
+    n_pairs = n_blocks * (n_blocks + 1) // 2
+    return spark.range(0, n_pairs, 1, min(n_pairs, MAX_TASKS)).mapInArrow(compare_numbered, _FOUND)
+
+
 def link_similar_vectors(
     rows: DataFrame,
     threshold: float = 0.95,
@@ -138,13 +180,9 @@ def link_similar_vectors(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_blocks = math.ceil(max(n_vectors * width / block_cells, min(math.sqrt(2 * cores), n_vectors / TILE_SIZE), 1))
 
-    def compare(key: tuple[pa.Scalar, pa.Scalar], both_blocks: pa.Table) -> pa.Table:
-        return _compare_blocks(key[0].as_py(), key[1].as_py(), both_blocks, width, threshold)
-
     dealt = distinct.select("id", "copies", "vector", block_of(n_blocks).alias("block"))
-    paired = dealt.withColumn("partner", every_block(n_blocks))
-    tiles = paired.groupBy(F.least("block", "partner"), F.greatest("block", "partner"))
-    found = materialize(tiles.applyInArrow(compare, "id long, n_links long, root long"))
+    compare = partial(_compare_blocks, width=width, threshold=threshold)
+    found = materialize(_all_pairs_of_blocks(dealt, n_blocks, compare))
 
     components = smallest_reachable(found.selectExpr("id AS a", "root AS b")).withColumnRenamed("node", "id")
     linked = found.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(components, "id")
