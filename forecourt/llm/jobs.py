@@ -24,7 +24,6 @@ from forecourt.llm.secrets import PATTERNS, find_secrets, fit_secret_model
 from forecourt.llm.similar_vectors import link_similar_vectors
 from forecourt.llm.token_files import read_token_files, write_token_files
 from forecourt.llm.toxicity import fit_toxicity, score_toxicity
-from forecourt.llm.vectors import is_finite
 from forecourt.llm.vocabularies import vocabulary_path
 from forecourt.sources.tables import spread
 from forecourt.sources.workspace import output_dir
@@ -145,10 +144,8 @@ def nearest_embeddings(
     Each component x becomes floor(`scale` × x), so that scores are integers and the same on every machine.
     Vectors that are null or have a null or non-finite component take no part.
     """
-    embeddings = read_corpus_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
-    on_grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    vectors = embeddings.select("vec_id", on_grid.alias("embedding"))
-    return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return top_inner_products(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, k, scale=scale)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str, *, threshold: float = 0.95) -> DataFrame:

@@ -27,7 +27,7 @@ from forecourt.llm.scoring import (
     score_columns,
     search_in_waves,
 )
-from forecourt.llm.vectors import BLOCK_CELLS, as_matrix, is_finite, shape_of
+from forecourt.llm.vectors import BLOCK_CELLS, as_matrix, is_finite, shape_of, tables_of
 from forecourt.sources.workspace import materialize
 
 PROBES_AT_ONCE = 2 * LEAF_SIZE
@@ -36,21 +36,14 @@ PROBES_AT_ONCE = 2 * LEAF_SIZE
 def _stretches(batches: Iterator[pa.RecordBatch], name: str, max_rows: int) -> Iterator[pa.Table]:
     """Tables of up to `max_rows` consecutive rows that agree in the named column."""
 
-    def pieces() -> Iterator[pa.Table]:
+    def pieces() -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             values = batch[name].to_numpy(zero_copy_only=False)
             cuts = [0, *np.flatnonzero(values[1:] != values[:-1]) + 1, len(batch)]
-            yield from (pa.table(batch[first:end]) for first, end in pairwise(cuts))
+            yield from (batch[first:end] for first, end in pairwise(cuts))
 
     for _, alike in groupby(pieces(), lambda piece: piece[name][0].as_py()):
-        held = []
-        for piece in alike:
-            held.append(piece)
-            while sum(map(len, held)) > max_rows:
-                rows = pa.concat_tables(held)
-                held = [rows[max_rows:]]
-                yield rows[:max_rows]
-        yield pa.concat_tables(held)
+        yield from tables_of(alike, max_rows)
 
 
 def _in_packed_order(rows: pa.Table, width: int) -> pa.Table:

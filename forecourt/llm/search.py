@@ -1,29 +1,40 @@
 """Exact top-k inner product search by columnar branch and bound (after de Vries et al., SIGMOD 2002).
 
-Queries and candidates are dealt into blocks, and every pair of blocks is one task. There the vectors lie
-dimension by dimension. Scores grow one group of dimensions at a time, and a candidate is dropped as soon as
-the mass left in both vectors cannot lift it above the query's k-th best score.
+Each task takes its share of the candidates block by block, and lays the vectors out dimension by dimension. Scores
+grow one group of dimensions at a time, and a candidate is dropped as soon as the mass left in both vectors cannot
+lift it above the query's k-th best score, which is carried from block to block. The queries come in waves (`scoring`).
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from forecourt.llm.vectors import BLOCK_CELLS, as_matrix, block_of, every_block, shape_of
+from forecourt.llm.scoring import exact_matrix, is_huge, on_grid, reported, score_columns, search_in_waves
+from forecourt.llm.vectors import BLOCK_CELLS, is_finite, shape_of, tables_of
+from forecourt.sources.tables import spread
 from forecourt.sources.workspace import materialize
 
 N_DIMENSION_GROUPS = 8
 QUERIES_AT_ONCE = 64
 FIRST_STRIP, WIDEST_STRIP = 64, 2048  # candidates at once; strips widen as the scores to beat settle
 COMPACT_BELOW = 0.03  # share of surviving pairs below which only they are carried on
-MAX_SQUARED_NORM = 2.0**61  # keeps every score, and the difference of any two, within 64 bits
 
-_NO_SCORE = -(2**62)
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_BELOW_ALL_INTEGERS = -(2**2200)  # no two vectors of doubles score that low
+
+
+def _norms(masses: np.ndarray) -> np.ndarray:
+    """Square roots, rounded up so that they stay bounds."""
+    if masses.dtype == object:
+        return np.frompyfunc(lambda mass: mass and math.isqrt(mass) + 1, 1, 1)(masses)
+    return np.sqrt(masses) * (1 + 1e-9)
 
 
 @dataclass(frozen=True)
@@ -37,8 +48,8 @@ class Columns:
     def of(cls, matrix: np.ndarray, order: np.ndarray) -> "Columns":
         """Lay out the rows of a matrix, with its dimensions in the given order."""
         groups = np.array_split(np.ascontiguousarray(matrix.T[order]), min(N_DIMENSION_GROUPS, len(order)))
-        masses = [np.zeros(len(matrix)), *(np.square(group, dtype=float).sum(axis=0) for group in groups[:0:-1])]
-        return cls(groups, np.sqrt(np.cumsum(masses, axis=0)[::-1]) * (1 + 1e-9))  # rounded up, to stay a bound
+        masses = [np.zeros(len(matrix), matrix.dtype), *(np.square(group).sum(axis=0) for group in groups[:0:-1])]
+        return cls(groups, _norms(np.cumsum(masses, axis=0)[::-1]))
 
     def __getitem__(self, vectors: slice) -> "Columns":
         return Columns([group[:, vectors] for group in self.groups], self.remaining[:, vectors])
@@ -61,47 +72,55 @@ def pairs_above(queries: Columns, candidates: Columns, floors: np.ndarray) -> tu
     return rows, columns, scores
 
 
-def _best(queries: Columns, own: np.ndarray, candidates: Columns, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the scores and numbers of the k best candidates other than its `own`; earlier ones win ties."""
-    scores, numbers = np.full((len(own), k), _NO_SCORE, queries.groups[0].dtype), np.full((len(own), k), -1)
-    owners, start = np.arange(len(own)), 0
-    while start < candidates.remaining.shape[1]:
-        end = start + min(max(start, FIRST_STRIP), WIDEST_STRIP)
-        rows, columns, found = pairs_above(queries, candidates[start:end], scores[:, -1])
-        foreign = columns + start != own[rows]
-        rows = np.concatenate([owners.repeat(k), rows[foreign]])
-        scores = np.concatenate([scores.ravel(), found[foreign]])
-        numbers = np.concatenate([numbers.ravel(), columns[foreign] + start])
-        order = np.lexsort((numbers, -scores, rows))
+class _Leaders:
+    """Per query, the `scores` and `ids` of the best candidates so far. A free place holds `no_score`."""
+
+    def __init__(self, queries: pa.Table, width: int, k: int, any_huge: bool):
+        self.own_ids, self.vectors = queries["query_id"].to_numpy(), exact_matrix(queries["vector"], width, any_huge)
+        self.no_score = _BELOW_ALL_INTEGERS if any_huge else -math.inf
+        self.scores = np.full((len(queries), k), self.no_score, self.vectors.dtype)
+        self.ids = np.zeros((len(queries), k), np.int64)
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray, skip_own: bool) -> None:
+        """Take in a block of candidates, whose ids rise."""
+        heaviest_first = np.argsort(-np.square(self.vectors).sum(axis=0) * np.square(vectors).sum(axis=0))
+        asked, offered = Columns.of(self.vectors, heaviest_first), Columns.of(vectors, heaviest_first)
+        for first in range(0, len(self.own_ids), QUERIES_AT_ONCE):
+            some, start = slice(first, first + QUERIES_AT_ONCE), 0
+            while start < len(ids):
+                end = start + min(max(start, FIRST_STRIP), WIDEST_STRIP)
+                floors = self.scores[some, -1] - (ids[start] < self.ids[some, -1])  # a smaller id wins a tie
+                rows, columns, found = pairs_above(asked[some], offered[start:end], floors)
+                counts = (ids[columns + start] != self.own_ids[some][rows]) | (not skip_own)
+                self._merge(some, rows[counts], ids[columns[counts] + start], found[counts])
+                start = end
+
+    def _merge(self, some: slice, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        owners, k = np.arange(len(self.ids[some])), self.ids.shape[1]
+        rows, ids = np.append(owners.repeat(k), rows), np.append(self.ids[some], ids)
+        scores = np.append(self.scores[some], scores)
+        order = np.lexsort((ids, -scores, rows))
         leading = order[np.searchsorted(rows[order], owners)[:, None] + np.arange(k)]
-        scores, numbers, start = scores[leading], numbers[leading], end
-    return scores, numbers
-
+        self.scores[some], self.ids[some] = scores[leading], ids[leading]
 
-def _search_block(queries: pa.Table, candidates: pa.Table, width: int, k: int, skip_own: bool) -> pa.Table:
-    if not len(queries) or not len(candidates):
-        return _HITS.empty_table()
-    candidates = candidates.sort_by("id")
-    query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    own = np.where(np.isin(query_ids, ids) & skip_own, np.searchsorted(ids, query_ids), -1)
+    def hits(self) -> pa.RecordBatch:
+        """The places that are taken."""
+        is_hit = self.scores > self.no_score
+        found = {"query_id": self.own_ids[np.nonzero(is_hit)[0]], "id": self.ids[is_hit]}
+        return pa.record_batch(found | score_columns(self.scores[is_hit]))
 
-    sides = [as_matrix(side["vector"], width, np.int64) for side in (queries, candidates)]
-    squares = [np.square(side, dtype=float) for side in sides]
-    heaviest_first = np.argsort(-squares[0].sum(axis=0) * squares[1].sum(axis=0))
-    doubles_are_exact = max(each.sum(axis=1).max() for each in squares) < 2**51
-    asked, offered = (Columns.of(side.astype(float) if doubles_are_exact else side, heaviest_first) for side in sides)
 
-    strips = [slice(first, first + QUERIES_AT_ONCE) for first in range(0, len(queries), QUERIES_AT_ONCE)]
-    scores, numbers = map(np.concatenate, zip(*(_best(asked[strip], own[strip], offered, k) for strip in strips)))
-    hit = numbers >= 0
-    return pa.table([query_ids[np.nonzero(hit)[0]], ids[numbers[hit]], scores[hit].astype(np.int64)], schema=_HITS)
+def _by_size(rows: pa.Table) -> list[tuple[bool, pa.Table]]:
+    parts = ((are_huge, rows.filter(pc.equal(rows["is_huge"], are_huge))) for are_huge in (False, True))
+    return [(are_huge, part) for are_huge, part in parts if len(part)]
 
 
-def _searchable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
-    vectors = rows.select(F.col(id_column).cast("long"), F.col(vector).cast("array<long>")).toDF("id", "vector")
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = vectors.where(F.col("id").isNotNull() & (squared_norm < MAX_SQUARED_NORM))
-    return materialize(usable.groupBy("id").agg(F.max("vector").alias("vector")))
+def _searchable(rows: DataFrame, id_column: str, vector: str, scale: int) -> DataFrame:
+    is_integral = scale == 1 and isinstance(rows.schema[vector].dataType.elementType, IntegralType)
+    whole = F.col(vector).cast("array<long>") if is_integral else on_grid(F.col(vector), scale)
+    usable = rows.where(is_finite(F.col(vector))).select(F.col(id_column).cast("long"), whole).toDF("id", "vector")
+    once = usable.dropna(subset="id").groupBy("id").agg(F.max("vector").alias("vector"))
+    return materialize(once.withColumn("is_huge", is_huge(F.col("vector"))))
 
 
 def top_inner_products(
@@ -111,36 +130,39 @@ def top_inner_products(
     *,
     id_column: str = "vec_id",
     vector: str = "embedding",
+    scale: int = 1,
     skip_own: bool = True,
     block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """For every query, its `k` candidates with the highest inner product: `query_id`, `rank`, `vec_id`, `score`.
 
-    Vectors are arrays of integers, and scores are exact. Ranks count from 1, ties go to the smaller id, and a
-    query with fewer than `k` candidates gets them all. With `skip_own`, a query never finds its own id.
+    Each component x becomes floor(`scale` × x), and scores are exact. Ranks count from 1, ties go to the smaller id,
+    and a query with fewer than `k` candidates gets them all. With `skip_own`, a query never finds its own id.
 
-    A row takes no part if its id, its vector or a component is null, or if its norm is beyond 2**30.5, where
-    scores could overflow. A repeated id counts once, with its greatest vector. Shorter vectors are filled up
-    with zeros. Other columns are ignored, and an empty side gives no rows. Neither side is broadcast: a task
-    holds about `block_cells` components of each.
+    A row takes no part if its id, its vector or a component is null, or a component is not finite. No vector is too
+    large: the job fails only if a score that it must return is beyond 64 bits. A repeated id counts once, with its
+    greatest vector. Shorter vectors are filled up with zeros. Other columns are ignored, and an empty side gives no
+    rows. A block of candidates, and a broadcast wave of queries, each hold about `block_cells` components.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = (_searchable(side, id_column, vector) for side in (queries, candidates))
-    (n_queries, query_width), (n_candidates, candidate_width) = shape_of(queries), shape_of(candidates)
-    width = max(query_width, candidate_width)
-    n_blocks = math.ceil(n_candidates * width / block_cells) or 1
-    # Long runs of candidates prune best, so it is the queries that are split further to occupy all cores.
-    idle_cores = queries.sparkSession.sparkContext.defaultParallelism / n_blocks
-    n_query_blocks = math.ceil(max(n_queries * max(width, k) / block_cells, 2 * idle_cores))
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_block(asked, offered, width, k, skip_own)
-
-    tile = ["query_block", "block"]
-    asked = queries.select("*", block_of(n_query_blocks), every_block(n_blocks)).toDF("id", "vector", *tile)
-    offered = candidates.select("*", every_block(n_query_blocks), block_of(n_blocks)).toDF("id", "vector", *tile)
-    tiles = asked.groupBy(*tile).cogroup(offered.groupBy(*tile))
-    hits = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    queries, candidates = (_searchable(side, id_column, vector, scale) for side in (queries, candidates))
+    _, width = shape_of(queries.union(candidates))
+    block_size = math.ceil(block_cells / width)
+
+    def search(wave: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking, leaders = _by_size(wave), {}
+        for block in tables_of(batches, block_size):
+            for (huge_queries, asked), (huge_rows, offered) in product(asking, _by_size(block.sort_by("id"))):
+                any_huge = huge_queries or huge_rows
+                if (huge_queries, any_huge) not in leaders:
+                    leaders[huge_queries, any_huge] = _Leaders(asked, width, k, any_huge)
+                vectors = exact_matrix(offered["vector"], width, any_huge)
+                leaders[huge_queries, any_huge].meet(offered["id"].to_numpy(), vectors, skip_own)
+        yield from (each.hits() for each in leaders.values())
+
+    if (on_all_cores := spread(candidates)) is not candidates:
+        candidates = materialize(on_all_cores)
+    asked, wave_size = queries.withColumnRenamed("id", "query_id"), block_cells // max(width, k)
+    hits = search_in_waves(asked, ["query_id"], candidates, search, k, wave_size)
+    return hits.select("query_id", "rank", F.col("id").alias("vec_id"), reported("score", "excess").alias("score"))

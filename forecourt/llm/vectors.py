@@ -1,5 +1,7 @@
 """Embedding columns, and dealing them into blocks that fit into a task."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +32,20 @@ def every_block(n_blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 
+def tables_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The rows in their order, `n_rows` at a time."""
+    held, n_held = [], 0
+    for batch in batches:
+        while len(batch):
+            held.append(batch[: n_rows - n_held])
+            batch, n_held = batch[len(held[-1]) :], n_held + len(held[-1])
+            if n_held == n_rows:
+                yield pa.Table.from_batches(held)
+                held, n_held = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def as_matrix(vectors: pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
     """One row per vector; a shorter vector is filled up with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()

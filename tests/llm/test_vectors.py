@@ -4,12 +4,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from forecourt.llm import jobs
+from forecourt.llm import jobs, similar_vectors
 from forecourt.llm.search import top_inner_products
 from forecourt.llm.similar_vectors import Quantised, link_similar_vectors, possible_pairs
 from tests.llm.support import components_of, table, with_clashes
 from tests.support.tables import read_rows
+from tests.support.work import measured
 
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
 
@@ -44,8 +46,8 @@ def test_search_is_exact_with_ties_blocks_and_huge_scores(spark, largest, width,
 
 
 def test_search_on_odd_rows(spark):
-    usable = {1: [2, 1], 2: [-3], 3: [], 4: [0, 0, 5]}
-    unusable = [(5, None), (6, [1, None]), (7, [2**62]), (None, [1, 1])]
+    usable = {1: [2, 1], 2: [-3], 3: [], 4: [0, 0, 5], 7: [-(2**61) - 1]}
+    unusable = [(5, None), (6, [1, None]), (None, [1, 1])]
     rows = embeddings(spark, [*usable.items(), (1, [2, 1]), (1, [0, 9]), *unusable], "long")
     assert sorted(top_inner_products(rows, rows, 20).collect()) == list(best_by_brute_force(usable, usable, 20))
     assert top_inner_products(rows.where("vec_id = 1"), rows, 1, skip_own=False).collect() == [(1, 1, 1, 5)]
@@ -53,6 +55,31 @@ def test_search_on_odd_rows(spark):
     assert top_inner_products(rows.limit(0), rows, 3).collect() == []
 
 
+def test_no_vector_is_too_large_unless_a_returned_score_is(spark):
+    vectors = {0: [1, 0], 1: [3 * 10**7, 0], 2: [2, 0], 20: [3 * 10**7, 1], 3: [-(2**120), 0]}
+    rows = embeddings(spark, [(n, list(map(float, vector))) for n, vector in vectors.items()], "float")
+    queries, scaled = rows.where("vec_id % 20 = 0"), {n: [64 * x for x in vector] for n, vector in vectors.items()}
+    expected = list(best_by_brute_force(scaled, [0, 20], 3))
+    assert sorted(top_inner_products(queries, rows, 3, scale=64).collect()) == expected
+    with pytest.raises(PySparkException, match="64 bits"):
+        top_inner_products(queries, rows, 4, scale=64).collect()
+
+
+@pytest.mark.parametrize("compare", ["search", "link"])
+def test_the_shuffle_grows_with_the_table_and_not_with_its_square(spark, tmp_path, compare):
+    def bytes_shuffled(n_blocks):
+        matrix = np.random.default_rng(1).normal(0, 30, (200 * n_blocks, 64))
+        rows, options = embeddings(spark, enumerate(matrix.tolist()), "float"), {"block_cells": 200 * 64}
+        with measured(spark, tmp_path / str(n_blocks)) as work:
+            if compare == "search":
+                top_inner_products(rows.where("vec_id % 20 = 0"), rows, 20, **options).count()
+            else:
+                link_similar_vectors(rows, **options).count()
+        return work["bytes_shuffled"]
+
+    assert bytes_shuffled(32) < 4.4 * bytes_shuffled(8)
+
+
 def test_search_in_a_folder_floors_components_and_skips_unusable_vectors(spark, sample_dir, tmp_path):
     given = {row["vec_id"]: row["embedding"] for row in read_rows(sample_dir, "embeddings")}
     unusable = [(-20 * n, vector) for n, vector in enumerate(UNUSABLE, start=1)]
@@ -73,8 +100,10 @@ def test_the_error_bounds_hold_and_rule_out_most_pairs(width):
     assert (cosines[rows, columns][certain] >= 0.95).all() and (cosines[rows, columns] > 0.8).all()
 
 
-@pytest.mark.parametrize("block_cells", [8 * 300, 10**6])
-def test_links_are_exact_around_the_threshold_and_in_large_groups(spark, block_cells):
+@pytest.mark.parametrize("block_cells, by_shuffle", [(8 * 300, False), (8 * 300, True), (10**6, False)])
+def test_links_are_exact_around_the_threshold_and_in_large_groups(spark, monkeypatch, block_cells, by_shuffle):
+    if by_shuffle:
+        monkeypatch.setattr(similar_vectors.files, "qualified", lambda spark, path: f"only-for-spark://{path}")
     draw = np.random.default_rng(1)
     crowd = draw.normal(size=8) + draw.normal(0, 0.25, (400, 8))
     angles = np.cumsum([math.acos(0.95 + 1e-12 * side) for side in (1, 1, -1, 1, -1, -1, 1)])
