@@ -6,7 +6,7 @@ one address `page_count` times and never stops. That is all settled before a pag
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import MAX_BROADCAST_KEYS, lookup
@@ -93,12 +93,11 @@ def is_before_stop() -> Column:
     return F.expr("stop_page IS NULL OR page_no < stop_page")
 
 
-def _wanted_by_runs(pages: DataFrame, extents: DataFrame) -> DataFrame:
+def _wanted_by_runs(pages: DataFrame, extents: DataFrame, n_runs: int, lowest: int, highest: int) -> DataFrame:
     """Without moving a body: skip files of other runs, drop unplanned pages, and empty those behind a stop.
 
     With too many runs to broadcast, only their range of ids is used, and `within_runs` does the rest.
     """
-    n_runs, lowest, highest = extents.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
     pages = pages.where(F.col("run_id").between(lowest, highest))
     if n_runs > MAX_BROADCAST_KEYS:
         return spread(pages)
@@ -112,10 +111,11 @@ def parse_runs(
     runs: DataFrame, pages: DataFrame, sites: Sequence[str] = SITES, max_lots: int | None = USUAL_MAX_LOTS
 ) -> tuple[DataFrame, DataFrame]:
     """The runs' extents, and their planned pages with the vehicles of those before the stop. No other is parsed."""
-    extents = materialize(run_extents(runs, pages))
+    spanned, measures = Observation(), ("count(*) AS n_runs", "min(run_id) AS lowest", "max(run_id) AS highest")
+    extents = materialize(run_extents(runs, pages).observe(spanned, *map(F.expr, measures)))
     if set(sites) != set(SITES):
         pages = pages.where(F.col("site").isin(*sites))
-    return extents, within_runs(page_vehicles(_wanted_by_runs(pages, extents), sites, max_lots), extents)
+    return extents, within_runs(page_vehicles(_wanted_by_runs(pages, extents, **spanned.get), sites, max_lots), extents)
 
 
 def unfetched_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
