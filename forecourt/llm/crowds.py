@@ -8,6 +8,7 @@ meet all the others, and are done. Components merge between turns, and documents
 own. So pages from one template, which all share their shingles, stop meeting as soon as they are connected.
 """
 
+import sys
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.forest import run_sizes, sorted_stretches
 from forecourt.llm.frames import text_function
+from forecourt.llm.vectors import as_matrix, stretches
 from forecourt.operators.joins import lookup
 from forecourt.session import shuffle_partitions
 
@@ -68,9 +70,9 @@ def prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return placed.where(f"n_left * {q} >= n * {p}").select("shingle", "typicality", "id", "n", reach, "parity")
 
 
-def _may_link(threshold: Fraction, n_words: int = PARITY_WORDS) -> Column:
+def _may_link(threshold: Fraction) -> Column:
     """Neither the places of their common shingle nor their parity bits rule out the postings `x` and `y`."""
-    differing = " + ".join(f"bit_count(x.parity[{word}] ^ y.parity[{word}])" for word in range(n_words))
+    differing = " + ".join(f"bit_count(x.parity[{word}] ^ y.parity[{word}])" for word in range(PARITY_WORDS))
     p, q = threshold.numerator, threshold.denominator
     return F.expr(f"x.n <= y.reach AND y.n <= x.reach AND ({differing}) * {q + p}L <= (x.n + y.n) * {q - p}")
 
@@ -87,8 +89,8 @@ def pairs_with_leaders(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return hopeful.groupBy(F.col("x.id").alias("a")).agg(F.max(F.struct("y.typicality", "y.id"))["id"].alias("b"))
 
 
-def undecided_postings(postings: DataFrame, sets: DataFrame) -> DataFrame:
-    """From postings with their `component`: those where several meet, with finer `parity` and `earlier` shingles.
+def contested_places(postings: DataFrame) -> DataFrame:
+    """From postings with their `component`: per `id`, the `places` in its prefix where several components meet.
 
     Shingles that are held by the very same documents, as those of one phrase are, count as the first of them.
     """
@@ -99,8 +101,11 @@ def undecided_postings(postings: DataFrame, sets: DataFrame) -> DataFrame:
     )
     firsts = by_shingle.where("is_contested").groupBy("members").agg(F.max_by("shingle", "reach").alias("shingle"))
     places = F.sort_array(F.collect_list(F.struct("reach", "shingle")), asc=False).alias("places")  # within one prefix
-    documents = postings.join(firsts, "shingle", "left_semi").groupBy("id").agg(places).join(sets, "id")
+    return postings.join(firsts, "shingle", "left_semi").groupBy("id").agg(places)
 
+
+def undecided_postings(documents: DataFrame) -> DataFrame:
+    """From sets with their contested `places`: a posting for each, with a finer `parity` and the `earlier` shingles."""
     fine_parity = text_function(lambda: lambda own: parity_bits(np.array(own), FINE_PARITY_WORDS), "array<long>")
     earlier = f"slice(places, greatest(at - {N_EARLIER}, 0) + 1, least(at, {N_EARLIER})).shingle AS earlier"
     posted = F.expr(f"inline(transform(places, (place, at) -> struct(place.shingle, place.reach, {earlier})))")
@@ -131,18 +136,43 @@ def next_turn(undecided: DataFrame, quota: int) -> DataFrame:
     )
 
 
+def _pairs_in_tile(tile: pa.Table, threshold: Fraction) -> pa.RecordBatch:
+    """All pairs are tried by their parity folded to a few words, and those that pass by everything else."""
+    names = ("id", "n", "reach", "component", "is_picked", "has_turn")
+    ids, sizes, reaches, components, is_picked, has_turn = (tile[name].to_numpy() for name in names)
+    fine = as_matrix(tile["parity"], FINE_PARITY_WORDS, np.int64).view(np.uint64).T
+    p, q = threshold.numerator, threshold.denominator
+
+    def may_link(parity: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        differing = sum(np.bitwise_count(word[x] ^ word[y]).astype(np.int16) for word in parity)
+        return (components[x] != components[y]) & (differing * np.int64(q + p) <= (sizes[x] + sizes[y]) * (q - p))
+
+    x, y = np.flatnonzero(~has_turn), np.flatnonzero(has_turn)
+    rows, columns = np.nonzero(may_link(np.bitwise_xor.reduce(fine.reshape(-1, PARITY_WORDS, len(ids))), x[:, None], y))
+    x, y = x[rows], y[columns]
+    hopeful = (sizes[x] <= reaches[y]) & (sizes[y] <= reaches[x]) & (~is_picked[x] | (ids[x] < ids[y]))
+    x, y = np.compress(hopeful & may_link(fine, x, y), [x, y], axis=1)
+    earlier = as_matrix(tile["earlier"], N_EARLIER, np.int64)
+    for shingles in earlier.T:
+        x, y = np.compress((shingles[x] == 0) | (shingles[x, None] != earlier[y]).all(axis=1), [x, y], axis=1)
+    return pa.record_batch({"a": ids[x], "b": ids[y]})
+
+
 def pairs_of_turn(turn: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs `a`, `b` of a picked posting and one of another component that may link and share no earlier shingle.
 
     A crowded shingle is small in bytes but large in comparisons, so its tiles are dealt to the tasks explicitly.
     """
-    tile, n_tasks = ["shingle", "tile_row", "tile_column"], shuffle_partitions(turn.sparkSession)
 
-    def side(postings: DataFrame, own: str, other: str) -> DataFrame:
+    def side(postings: DataFrame, has_turn: bool, own: str, other: str) -> DataFrame:
         places = f"pmod(xxhash64(1, id), n_{own}s) AS tile_{own}", f"explode(sequence(0, n_{other}s - 1)) tile_{other}"
-        return postings.selectExpr("*", *places).repartition(n_tasks, *tile).hint("merge")
+        tiled = postings.selectExpr("*", *places).withColumn("tile", F.xxhash64("shingle", "tile_row", "tile_column"))
+        columns = "tile", "id", "n", "reach", "parity", "earlier", "component", "is_picked"
+        return tiled.select(*columns, F.lit(has_turn).alias("has_turn"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return filter(len, (_pairs_in_tile(tile, threshold) for tile in stretches(batches, "tile", sys.maxsize)))
 
-    met = side(turn, "column", "row").alias("x").join(side(turn.where("is_picked"), "row", "column").alias("y"), tile)
-    apart = met.where("x.component <> y.component AND (NOT x.is_picked OR x.id < y.id)")
-    hopeful = apart.where(_may_link(threshold, FINE_PARITY_WORDS)).where("NOT arrays_overlap(x.earlier, y.earlier)")
-    return hopeful.selectExpr("x.id AS a", "y.id AS b")
+    tiles = side(turn, False, "column", "row").union(side(turn.where("is_picked"), True, "row", "column"))
+    dealt = tiles.repartition(shuffle_partitions(turn.sparkSession), "tile").sortWithinPartitions("tile")
+    return dealt.mapInArrow(compare, "a long, b long")

@@ -14,6 +14,7 @@ from xxhash import xxh3_128_digest
 from forecourt.llm.crowds import (
     FIRST_QUOTA,
     QUOTA_GROWTH,
+    contested_places,
     next_turn,
     pairs_of_turn,
     pairs_with_leaders,
@@ -65,8 +66,16 @@ def _components(texts: DataFrame, distinct: DataFrame, threshold: Fraction, n_wo
     postings = materialize(prefix_postings(crowded, threshold))
 
     links = _confirmed(proposed.union(pairs_with_leaders(postings, threshold)), sets, threshold)
-    components = materialize(smallest_reachable(links))
-    undecided, quota = materialize(undecided_postings(_placed(postings, components), sets)), FIRST_QUOTA
+    return _completed(materialize(smallest_reachable(links)), postings, sets, threshold)
+
+
+def _completed(components: DataFrame, postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The components once every pair of postings from different ones has had its turn."""
+    places = materialize(contested_places(_placed(postings, components)))
+    if places.isEmpty():
+        return components
+    sets = materialize(by_ids(sets, places.select("id"), "left_semi").join(places, "id"))
+    undecided, quota = materialize(undecided_postings(sets)), FIRST_QUOTA
     while not (turn := materialize(next_turn(_placed(undecided, components), quota))).isEmpty():
         bridges = _confirmed(pairs_of_turn(turn, threshold), sets, threshold)
         if not bridges.isEmpty():

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +26,12 @@ from forecourt.llm.scoring import (
     score_columns,
     search_in_waves,
 )
-from forecourt.llm.vectors import BLOCK_CELLS, as_matrix, is_finite, shape_of, tables_of
+from forecourt.llm.vectors import BLOCK_CELLS, as_matrix, is_finite, shape_of, stretches
 from forecourt.sources.workspace import materialize
 
 PROBES_AT_ONCE = 2 * LEAF_SIZE
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], name: str, max_rows: int) -> Iterator[pa.Table]:
-    """Tables of up to `max_rows` consecutive rows that agree in the named column."""
-
-    def pieces() -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            values = batch[name].to_numpy(zero_copy_only=False)
-            cuts = [0, *np.flatnonzero(values[1:] != values[:-1]) + 1, len(batch)]
-            yield from (batch[first:end] for first, end in pairwise(cuts))
-
-    for _, alike in groupby(pieces(), lambda piece: piece[name][0].as_py()):
-        yield from tables_of(alike, max_rows)
-
-
 def _in_packed_order(rows: pa.Table, width: int) -> pa.Table:
     return rows.take(packed_order(rows["label"].to_numpy(), as_matrix(rows["vector"], width, float)))
 
@@ -64,7 +50,7 @@ class _Index:
         tree_size, cores = math.ceil(block_cells / width), vectors.sparkSession.sparkContext.defaultParallelism
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for slab in _stretches(batches, "is_huge", tree_size):
+            for slab in stretches(batches, "is_huge", tree_size):
                 tree = _in_packed_order(slab, width).append_column("tree", pa.repeat(slab["id"][0], len(slab)))
                 yield from tree.to_batches()
 
@@ -81,13 +67,13 @@ class _Index:
 
         def search_trees(wave: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             alike_together = _in_packed_order(wave, width).sort_by("is_huge").to_batches()
-            groups, searches = list(_stretches(alike_together, "is_huge", PROBES_AT_ONCE)), {}
+            groups, searches = list(stretches(alike_together, "is_huge", PROBES_AT_ONCE)), {}
 
             def arrays(rows: pa.Table, id_column: str, any_huge: bool) -> tuple[np.ndarray, ...]:
                 vectors = exact_matrix(rows["vector"], width, any_huge)
                 return rows[id_column].to_numpy(), rows["label"].to_numpy(), vectors
 
-            for rows in _stretches(batches, "tree", tree_size):
+            for rows in stretches(batches, "tree", tree_size):
                 tree = cache(lambda any_huge: RTree(*arrays(rows, "id", any_huge)))
                 for number, group in enumerate(groups):
                     any_huge = rows["is_huge"][0].as_py() or group["is_huge"][0].as_py()

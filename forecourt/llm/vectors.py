@@ -1,6 +1,7 @@
 """Embedding columns, and dealing them into blocks that fit into a task."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,19 @@ def tables_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def stretches(batches: Iterable[pa.RecordBatch], name: str, max_rows: int) -> Iterator[pa.Table]:
+    """Tables of up to `max_rows` consecutive rows that agree in the named column."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values = batch[name].to_numpy(zero_copy_only=False)
+            cuts = [0, *np.flatnonzero(values[1:] != values[:-1]) + 1, len(batch)]
+            yield from (batch[first:end] for first, end in pairwise(cuts))
+
+    for _, alike in groupby(pieces(), lambda piece: piece[name][0].as_py()):
+        yield from tables_of(alike, max_rows)
+
+
 def as_matrix(vectors: pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
     """One row per vector; a shorter vector is filled up with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()
