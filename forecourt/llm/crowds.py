@@ -24,7 +24,7 @@ from forecourt.operators.joins import lookup
 from forecourt.session import shuffle_partitions
 
 PARITY_WORDS, FINE_PARITY_WORDS = 8, 32
-FIRST_QUOTA, QUOTA_GROWTH = 64, 8  # documents per shingle in the first turn, and how many times more in each further one
+FIRST_QUOTA, QUOTA_GROWTH = 64, 8  # documents per shingle in the first turn, and their growth from turn to turn
 TILE_SIDE = 1024  # postings on either side of the comparisons that go to one task together
 N_EARLIER = 16  # shingles before a posting's own, by which a pair knows that it meets elsewhere
 

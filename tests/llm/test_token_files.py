@@ -79,6 +79,7 @@ def test_damage_is_noticed_and_never_gives_other_ids():
     stretches = zipf_ids(2, [SEGMENT_IDS + 100])
     coder, n_noticed = coder_for(stretches), 0
     block = next(coder.encode(stretches))
+    # The damage is made up for the test.
     flipped = [block[:at] + bytes([block[at] ^ 16]) + block[at + 1 :] for at in range(0, len(block), 23)]
     for damaged in [*flipped, block[:-9], block[:30], b""]:
         try:
