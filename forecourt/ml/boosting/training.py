@@ -126,11 +126,12 @@ def boost(examples: Examples, learners: Sequence[Learner]) -> list[Learner]:
     n_tasks = math.ceil(max(math.sqrt(work / MIN_ROWS_PER_TASK), work / MAX_ROWS_PER_TASK, 1))
     is_sampled = any(learner.settings.top_share < 1 for learner in learners)
 
-    rows = examples.errors(learners)
+    rows, cores = examples.errors(learners), examples.rows.sparkSession.sparkContext.defaultParallelism
     for first in range(n_grown, max(wanted), TREES_PER_TABLE):
         numbers = range(first + 1, min(first + TREES_PER_TABLE, max(wanted)) + 1)
         rows, lots = materialize(rows), {f"lot_{number}": sampling_lot(number) for number in numbers if is_sampled}
-        cached = rows.withColumns(lots).repartition(n_tasks, "id").cache()
+        leaves_cores_idle = rows.rdd.getNumPartitions() < min(n_tasks, cores)
+        cached = (rows.repartition(n_tasks, "id") if leaves_cores_idle else rows).withColumns(lots).cache()
         try:
             for number in numbers:
                 standings = _standings(learners, first)

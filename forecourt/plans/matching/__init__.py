@@ -1,6 +1,17 @@
 """Matching: recognise the same car across auctions, retail sites, retitling and repricing."""
 
 from forecourt.plans.matching.lots import match_lots_to_retail
-from forecourt.plans.matching.retail import link_retail_records, similar_title_matches, vehicle_clusters
+from forecourt.plans.matching.retail import (
+    link_retail_records,
+    merge_linked_records,
+    similar_title_matches,
+    vehicle_clusters,
+)
 
-__all__ = ["match_lots_to_retail", "similar_title_matches", "link_retail_records", "vehicle_clusters"]
+__all__ = [
+    "match_lots_to_retail",
+    "similar_title_matches",
+    "link_retail_records",
+    "merge_linked_records",
+    "vehicle_clusters",
+]

@@ -112,3 +112,39 @@ def link_retail_records(
     }
     files.write_json(spark, f"{out_dir}/reports/linkage_weights.json", {"prior": weights.prior, "fields": by_field})
     return links
+
+
+def merge_linked_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, links_dir: str | None = None
+) -> DataFrame:
+    """Fold every linked market record into its portal record, which takes from it the values that it lacks itself.
+
+    Of several market records, the likeliest that has the value gives it, the lowest id on ties. `filled` names those
+    fields, and `disputed` the ones in which the records state different values. Unlinked records of both sites stay
+    as they are. `links_dir` is the output folder of `link_retail_records`; without it, the records are linked first.
+    """
+    out_dir, fields = output_dir(spark, out_dir), STEADY_FIELDS + DRIFTING_FIELDS
+    if links_dir is None:
+        link_retail_records(spark, data_dir, links_dir := out_dir)
+    links = spark.read.parquet(f"{links_dir}/links/retail").where("is_link").selectExpr(
+        "'market' AS site", "market_record_id AS record_id", "portal_record_id", "match_probability"
+    )
+    records = _read_retail(spark, data_dir).select(*RECORD_KEY, *fields).dropDuplicates(RECORD_KEY)
+    members = records.join(links, RECORD_KEY, "left").selectExpr(
+        "if(portal_record_id IS NULL, site, 'portal') AS site",
+        "coalesce(portal_record_id, record_id) AS record_id",
+        "struct(portal_record_id IS NOT NULL AS is_linked, -match_probability, record_id) AS precedence",
+        *fields,
+    )
+
+    def fields_where(condition: str) -> str:
+        named = (f"if({condition.format(name)}, '{name}', NULL)" for name in fields)
+        return f"array_compact(array({', '.join(named)}))"
+
+    merged = members.groupBy(*RECORD_KEY).agg(
+        *(F.expr(f"min_by({name}, precedence) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in fields),
+        F.expr("count(*) - 1 AS n_linked"),
+        F.expr(fields_where("every(precedence.is_linked) FILTER (WHERE {} IS NOT NULL)")).alias("filled"),
+        F.expr(fields_where("min({0}) <> max({0})")).alias("disputed"),
+    )
+    return write_table(merged, f"{out_dir}/cleaned/linked_records")

@@ -15,6 +15,7 @@ from forecourt.plans.models.linear import (
     rescore_stale_cars,
 )
 from forecourt.plans.models.matrix_model import train_on_feature_matrix
+from forecourt.plans.models.publishing import store_model_valuations
 from forecourt.plans.models.quotes import quote_prices, validate_quote_requests
 from forecourt.plans.models.training import (
     boosted_price_model,
@@ -45,6 +46,7 @@ __all__ = [
     "tune_by_random_search",
     "tune_boosted_model",
     "adaptive_price_intervals",
+    "store_model_valuations",
     "validate_quote_requests",
     "quote_prices",
     "quote_adaptive_intervals",

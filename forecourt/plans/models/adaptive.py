@@ -33,6 +33,7 @@ from forecourt.sources.parquet import read_parquet, write_table
 from forecourt.sources.tables import read_usable_cars
 from forecourt.sources.workspace import materialize, output_dir, scratch_path
 
+MODEL_FOLDER = "models/adaptive_intervals"
 ANSWER = ("predicted_yen", "lower_yen", "upper_yen")
 BOUND_SETTINGS = Settings(n_trees=10, max_depth=3, learning_rate=0.3)
 MIN_CARS_BEYOND = 5  # a leaf must be large enough to expect that many cars beyond its bound
@@ -60,6 +61,8 @@ def _bound_learner(examples: Examples, level: float, settings: Settings) -> Lear
 class IntervalModel:
     """The `centre` of the log price, the distances of its two `bounds`, and the `margin` that is added to both."""
 
+    DOCUMENT = "intervals.json"
+
     centre: PipelineModel
     code_lists: DataFrame
     bounds: tuple[Ensemble, Ensemble]
@@ -112,12 +115,12 @@ class IntervalModel:
         self.code_lists.write.parquet(f"{model_dir}/{parts}/codes")
         saved = {"parts": parts, "coverage": self.coverage, "margin": self.margin}
         saved["bounds"] = [bound.to_json() for bound in self.bounds]
-        files.write_json(self.code_lists.sparkSession, f"{model_dir}/intervals.json", saved)
+        files.write_json(self.code_lists.sparkSession, f"{model_dir}/{self.DOCUMENT}", saved)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "IntervalModel":
         """The model that was saved in the folder."""
-        saved = files.read_json(spark, f"{model_dir}/intervals.json")
+        saved = files.read_json(spark, f"{model_dir}/{cls.DOCUMENT}")
         parts, bounds = f"{model_dir}/{saved['parts']}", tuple(map(Ensemble.from_json, saved["bounds"]))
         code_lists = read_parquet(spark, CODE_LISTS, f"{parts}/codes")
         return cls(PipelineModel.load(f"{parts}/centre"), code_lists, bounds, saved["coverage"], saved["margin"])
@@ -131,6 +134,15 @@ def _save_interval_model(cars: DataFrame, model_dir: str, estimator: EstimatorKi
     return True
 
 
+def require_interval_model(cars: DataFrame, out_dir: str) -> str:
+    """The folder of the output's interval model, which is trained on the usable cars if there is none yet."""
+    model_dir = f"{out_dir}/{MODEL_FOLDER}"
+    is_saved = files.exists(cars.sparkSession, f"{model_dir}/{IntervalModel.DOCUMENT}")
+    if not is_saved and not _save_interval_model(cars, model_dir, "linear", DEFAULT_COVERAGE, DEFAULT_SEED):
+        raise ValueError("intervals need train cars to learn from and validation cars to be calibrated on")
+    return model_dir
+
+
 def adaptive_price_intervals(
     spark: SparkSession,
     data_dir: str,
@@ -145,7 +157,7 @@ def adaptive_price_intervals(
     The model, with an `estimator` of that kind at its centre, is saved as `models/adaptive_intervals`, and the saved
     copy prices the cars. Without train or validation cars, prices and bounds are null.
     """
-    cars, model_dir = read_usable_cars(spark, data_dir), f"{output_dir(spark, out_dir)}/models/adaptive_intervals"
+    cars, model_dir = read_usable_cars(spark, data_dir), f"{output_dir(spark, out_dir)}/{MODEL_FOLDER}"
     test = cars.where(in_split("test"))
     if _save_interval_model(cars, model_dir, estimator, coverage, seed):
         priced = IntervalModel.load(spark, model_dir).predict(test)
@@ -165,13 +177,11 @@ def quote_adaptive_intervals(
     """Answer every valid quote request with an interval of its own width, and mark those too vague to send out.
 
     A quote `needs_review` if its upper bound is more than `max_width` times the lower, as when a request leaves out
-    what matters. `model_dir` names the model of `adaptive_price_intervals`; without it, one is trained first.
+    what matters. `model_dir` names a model of `adaptive_price_intervals`. Without it, that of the output folder is
+    used, and trained first if there is none.
     """
     out_dir = output_dir(spark, out_dir)
-    if model_dir is None:
-        cars, model_dir = read_usable_cars(spark, data_dir), f"{out_dir}/models/adaptive_quotes"
-        if not _save_interval_model(cars, model_dir, "linear", DEFAULT_COVERAGE, DEFAULT_SEED):
-            raise ValueError("intervals need train cars to learn from and validation cars to be calibrated on")
+    model_dir = model_dir or require_interval_model(read_usable_cars(spark, data_dir), out_dir)
     requests = validate_quote_requests(spark, data_dir, out_dir).where("verdict = 'ok'")
     needs_review = (F.col("upper_yen") > max_width * F.col("lower_yen")).alias("needs_review")
     answers = IntervalModel.load(spark, model_dir).predict(requests).select("request_id", *ANSWER, needs_review)

@@ -61,6 +61,8 @@ class BoostedPriceModel:
     It values any rows with those attributes, quote requests too. An unseen category counts as missing.
     """
 
+    DOCUMENT = "trees.json"
+
     ensemble: Ensemble
     code_lists: DataFrame
 
@@ -83,12 +85,12 @@ class BoostedPriceModel:
         codes = f"codes-{uuid.uuid4().hex}"
         self.code_lists.write.parquet(f"{model_dir}/{codes}")
         saved = {"features": list(TREE_FEATURES), "codes": codes, **self.ensemble.to_json()}
-        files.write_json(self.code_lists.sparkSession, f"{model_dir}/trees.json", saved)
+        files.write_json(self.code_lists.sparkSession, f"{model_dir}/{self.DOCUMENT}", saved)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "BoostedPriceModel":
         """The model that was saved in the folder."""
-        saved = files.read_json(spark, f"{model_dir}/trees.json")
+        saved = files.read_json(spark, f"{model_dir}/{cls.DOCUMENT}")
         return cls(Ensemble.from_json(saved), read_parquet(spark, CODE_LISTS, f"{model_dir}/{saved['codes']}"))
 
 

@@ -3,6 +3,7 @@
 import json
 import math
 from dataclasses import replace
+from datetime import datetime
 from itertools import product
 from pathlib import Path
 from statistics import fmean
@@ -15,8 +16,9 @@ from forecourt.ml.boosting.growth import Settings
 from forecourt.ml.boosting.shapley import shapley_matrix
 from forecourt.ml.boosting.tallies import OneSideSample, Standing, answer, find_cut
 from forecourt.ml.boosting.training import Examples, boost, sampling_lot
-from forecourt.ml.boosting.trees import Node, additions
+from forecourt.ml.boosting.trees import Ensemble, Node, additions
 from forecourt.plans import models
+from forecourt.plans.features.encode import CODE_LISTS
 from forecourt.plans.models.boosted import TREE_FEATURES, USUAL_SETTINGS, BoostedPriceModel
 from forecourt.session import small_table
 from forecourt.sources.schemas import BIGINT, DOUBLE, DOUBLES, schema
@@ -161,6 +163,23 @@ def test_the_leafwise_model_is_tuned_on_any_grid(spark, tiny_dir):
     assert last.fold_rmse == pytest.approx([Model.fit(seen, settings).rmse(unseen) for seen, unseen in folds])
 
 
+def test_a_model_files_each_car_once_until_it_is_saved_anew(spark, tmp_path, out_dir):
+    cars = [{"car_id": n, "model_year": year, "mileage_km": 0} for n, year in enumerate([2010, 2020, 9999])]
+    cars = [car | {"updated_at": datetime(2030, 1, 1)} for car in cars]
+    earlier = {"prediction_id": 50, "car_id": 0, "estimator": "by_year", "model_version": 4}
+    folder, no_codes = write_tables(tmp_path, cars=cars, predictions=[earlier]), small_table(spark, [], CODE_LISTS)
+
+    def filed():
+        rows = models.store_model_valuations(spark, folder, out_dir, model_dir=f"{tmp_path}/by_year").collect()
+        return sorted((row.car_id, row.model_version, row.predicted_yen, row.predicted_at.year) for row in rows)
+
+    for version, base in ((5, 100), (6, 300)):
+        newer_costs_double = [Node(0, 2, 1, 0, 2015, True), Node(0, 1), Node(math.log(2), 1)]
+        BoostedPriceModel(Ensemble(math.log(base), (newer_costs_double,)), no_codes).save(f"{tmp_path}/by_year")
+        assert filed() == [(0, version, base, 2030), (1, version, 2 * base, 2030)] and filed() == []
+    assert read_table(spark, f"{out_dir}/store", "predictions").select("prediction_id").distinct().count() == 5
+
+
 def test_without_train_cars_nothing_is_valued_or_tried(spark, tmp_path, out_dir):
     folder = write_tables(tmp_path, cars=[{"car_id": 7, "model_year": 2020, "mileage_km": 1, "total_price_yen": 5}])
     assert not len(Cars.read(folder).train().ids)

@@ -8,7 +8,7 @@ import pytest
 
 from forecourt.plans import models
 from forecourt.plans.models.adaptive import ANSWER, IntervalModel
-from forecourt.sources.tables import read_usable_cars
+from forecourt.sources.tables import read_table, read_usable_cars
 from tests.support import plain
 from tests.support.tables import assert_same_rows, read_rows, rows_of, write_tables
 
@@ -38,7 +38,7 @@ def test_intervals_hold_at_every_age_and_are_wide_where_errors_are_large(spark,
     assert round(coverage(held_out, "total_price_yen") * len(held_out)) == math.ceil(0.9 * (len(held_out) + 1))
 
 
-def test_test_prices_change_nothing_and_requests_are_answered_by_the_saved_model(spark, sample_dir, tmp_path, out_dir):
+def test_test_prices_change_nothing_and_the_saved_model_serves_quotes_and_store(spark, sample_dir, tmp_path, out_dir):
     intervals = models.adaptive_price_intervals(spark, sample_dir, out_dir).toArrow()
     assert 0.84 <= coverage(rows_of(intervals)) <= 0.96
     tested = set(intervals["car_id"].to_pylist())
@@ -53,6 +53,11 @@ def test_test_prices_change_nothing_and_requests_are_answered_by_the_saved_model
     assert are_in_order(quotes)
     assert all(row["needs_review"] == (row["upper_yen"] > 2 * row["lower_yen"]) for row in quotes)
 
+    models.store_model_valuations(spark, sample_dir, out_dir)
+    filed = read_table(spark, f"{out_dir}/store", "predictions").where("estimator = 'adaptive_intervals'")
+    in_whole_yen = [{name: round(row[name]) for name in ("car_id", *ANSWER)} for row in rows_of(intervals)]
+    assert_same_rows([row for row in rows_of(filed.select("car_id", *ANSWER)) if row["car_id"] in tested], in_whole_yen)
+
 
 @pytest.mark.parametrize("splits", [("train", "test"), ("validation", "test"), ("train", "validation", "test")])
 def test_one_bare_car_per_split_is_enough_and_a_missing_split_gives_nulls(spark, tiny_dir, tmp_path, splits):

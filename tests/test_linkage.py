@@ -10,7 +10,7 @@ import pytest
 from forecourt.operators.linkage import link_records
 from forecourt.plans import matching
 from forecourt.session import small_table
-from forecourt.sources.schemas import BIGINT, INT, schema
+from forecourt.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema
 from tests.support.tables import assert_same_rows, defined, read_rows, rows_of, write_tables
 from tests.support.work import measured
 
@@ -96,3 +96,23 @@ def test_a_hundred_million_candidates_in_one_block_are_counted_without_being_for
     assert sum(row["n_candidates"] for row in links) == 10_000**2 + 20_000
     assert all(row["left_id"] == row["right_id"] for row in links)
     assert work["rows_shuffled"] < 4 * 22 * 60_000  # each record is in 22 blocks, which a few shuffles move
+
+
+def test_linked_records_fill_the_gaps_of_their_portal_record(spark, tmp_path, out_dir):
+    portal = [{"record_id": 1, "title": "a", "total_price": 100.0}, {"record_id": 2, "title": "b"}]
+    market = [
+        {"record_id": 1, "title": "a", "mileage_km": 1000.0, "model_year": "2019年"},
+        {"record_id": 2, "title": "a", "mileage_km": 2000.0, "total_price": 90.0},
+        {"record_id": 3, "mileage_km": 3000.0},
+        {"record_id": 4, "title": "b"},
+    ]
+    folder = write_tables(tmp_path, portal_records=portal * 2, market_records=market * 2, prefectures=[])
+    columns = schema(market_record_id=BIGINT, portal_record_id=BIGINT, match_probability=DOUBLE, is_link=BOOLEAN)
+    links = [(1, 1, 0.6, True), (2, 1, 0.9, True), (3, 1, 0.9, True), (4, 2, 0.1, False)]
+    small_table(spark, links, columns).write.parquet(f"{out_dir}/links/retail")
+    merged = matching.merge_linked_records(spark, folder, links_dir=out_dir).drop("prefecture", "inspection_date")
+    assert sorted(merged.collect()) == [
+        ("market", 4, None, "b", None, None, 0, [], []),
+        ("portal", 1, 2019, "a", 1_000_000, 2000, 3, ["model_year", "mileage_km"], ["price_yen", "mileage_km"]),
+        ("portal", 2, None, "b", None, None, 0, [], []),
+    ]

@@ -54,6 +54,7 @@ def test_loose_files_give_the_records_of_the_same_pages_in_a_table(spark, sample
 
 def test_odd_files_never_fail_and_a_rerun_replaces_their_records(spark, tmp_path, out_dir):
     folder, lots = tmp_path / "saved pages", auction_table(lot_rows(price="1,050 ～ 1,100") * 120).encode("cp932")
+    # Made up for the test, and some deliberately damaged.
     bodies = {
         "portal/1/1.html": portal_card("アオバ", "1,280万円", []).encode() + b"\xff",
         "portal/1/3.html": portal_card("ミナモ", "90万円", []).encode("cp932"),
@@ -88,6 +89,7 @@ def test_unlabelled_pages_are_recognised_whole_damaged_or_in_scraps(sample_dir,
     draw = random.Random(1)
     texts = [each["text"] for each in intact_pages(sample_dir) if re.search("[ぁ-ヶ一-龠]{4}", each["text"])]
     whole = [text.encode(charset, "replace") for text in texts]
+    # The damage is made up for the test.
     damaged = [body[:at] + b"\xff\x81" + body[at + 1 :] for body in whole for at in [draw.randrange(len(body))]]
     scraps = [draw.choice(re.findall("[ぁ-ヶ一-龠]{4}", text)).encode(charset, "replace") for text in texts]
     for bodies in (whole, damaged, scraps):
