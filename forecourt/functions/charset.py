@@ -26,11 +26,11 @@ def charset_of(body: Column, content_type: Column) -> Column:
 
 
 def _is_far_from_utf8(bodies: pa.Array) -> pa.Array:
-    def judge(body: bytes) -> bool:
+    def is_far(body: bytes) -> bool:
         n_stray = len(body) - len(body.decode(UTF_8, "ignore").encode())
         return 10 * n_stray > len(body.translate(None, _ASCII))
 
-    return pa.array([body is not None and judge(body) for body in bodies.to_pylist()], pa.bool_())
+    return pa.array([body is not None and is_far(body) for body in bodies.to_pylist()], pa.bool_())
 
 
 def guessed_charset(body: Column) -> Column:

@@ -3,7 +3,7 @@
 An undeclared body is decoded in each of them, and the reading that is likeliest as text wins. Its likelihood comes
 from a Markov chain over kinds of character: most Japanese is kana and common kanji, and a kind tends to go on. Bytes
 read in a wrong encoding turn into rare kanji, half-width kana and errors. A few stray bytes cost every reading
-about the same, so damage does not change the verdict.
+about the same, so damage does not change the choice.
 """
 
 import math

@@ -238,7 +238,7 @@ def tune_boosted_model(
         files.write_json(spark, f"{out_dir}/reports/{kind}_best_settings.json", report)
 
     varied = {name: DOUBLE if isinstance(getattr(Settings, name), float) else INT for name in grid}
-    verdict = {"n_trees": INT, "n_cars": BIGINT, "fold_rmse": DOUBLES, "mean_rmse": DOUBLE, "stage_rank": INT}
+    outcome = {"n_trees": INT, "n_cars": BIGINT, "fold_rmse": DOUBLES, "mean_rmse": DOUBLE, "stage_rank": INT}
     rows = [(stage_no, *points[n].values(), n_trees, n_cars, *rest) for stage_no, n, n_trees, *rest in trials]
-    table = small_table(spark, rows, schema(stage_no=INT, **varied, **verdict))
+    table = small_table(spark, rows, schema(stage_no=INT, **varied, **outcome))
     return write_table(table, f"{out_dir}/reports/{kind}_trials")

@@ -108,7 +108,7 @@ def test_short_texts(text, charset):
 
 @settings(deadline=None)
 @given(st.lists(st.binary(max_size=4) | st.sampled_from([b"\x1b", b"\x1b$B", b"\x1b(J", b"\x1b$(", b"\x8e", b"\x8f"])))
-def test_any_bytes_get_a_verdict(parts):
+def test_any_bytes_get_an_encoding(parts):
     assert DETECTOR.detect(b"".join(parts)) in CHARSET_NAMES
 
 
