@@ -33,7 +33,7 @@ class RevisedTable:
     Like the carries of a counter, every 4th batch also takes in the last 4 batches, every 16th the last 16, and
     so on. So a reader opens at most 3 folders per digit, 30 after a million batches, and a row is rewritten
     once per digit. Folders are never changed; those that have been taken in are no longer read.
-    A folder is sorted by the `sort_by` columns across its files, so that a filter on these reads few pages of it.
+    Files, and merged folders as a whole, are sorted by `sort_by`, so that a filter on it reads few pages.
     """
 
     spark: SparkSession
@@ -71,7 +71,8 @@ class RevisedTable:
         rows = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
         if taken_in := list(self._folders_between(end - _span(end), batch_id)):
             rows = latest_revisions(rows.union(self._read(taken_in)), self.keys)
-        write_table(rows.orderBy(*self.sort_by) if self.sort_by else rows, self._folder(end))
+            rows = rows.repartitionByRange(*self.sort_by) if self.sort_by else rows
+        write_table(rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows, self._folder(end))
         files.write_json(self.spark, f"{self._folder(end)}/_complete.json", True)
 
     def revisions(self, before_batch: int | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from forecourt.streaming.runner import FILES_PER_BATCH, follow_table, run_stream
 
 _OBSERVATION = {"car_id": BIGINT, "observed_at": LOCAL_TIME, "price_id": BIGINT, "new_price_yen": BIGINT}
 _SAME_CAR = ["car_id"]
+_BY_DAY_AND_CAR = ["observed_on", "car_id", "price_id"]  # the id lets one car's day be spread over tasks
 
 
 def _last_per_car(observations: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ class _History:
     def kept_in(cls, spark: SparkSession, out_dir: str) -> "_History":
         def by_day(name: str, **columns) -> RevisedTable:
             columns = schema(**_OBSERVATION, observed_on=DATE, **columns)
-            return RevisedTable(spark, f"{out_dir}/{name}", columns, ["price_id"], sort_by=["observed_on", "car_id"])
+            return RevisedTable(spark, f"{out_dir}/{name}", columns, ["price_id"], sort_by=_BY_DAY_AND_CAR)
 
         last = RevisedTable(spark, f"{out_dir}/last_prices", schema(**_OBSERVATION), _SAME_CAR, sort_by=_SAME_CAR)
         steps = by_day("price_steps", old_price_yen=BIGINT)
@@ -106,10 +107,15 @@ class _History:
         timeline = new.withColumn("is_new", F.lit(True))
         if batch_id:
             timeline = timeline.union(self._context(new, batch_id).withColumn("is_new", F.lit(False)))
+
+        def save_steps() -> None:
+            steps = write_table(_dated(_revised_steps(timeline)), f"{self.scratch}/steps")
+            self.steps.revise(steps.repartitionByRange(*_BY_DAY_AND_CAR), batch_id)
+
         writes = [
             lambda: self.observations.revise(_dated(new), batch_id),
-            lambda: self.last.revise(_last_per_car(timeline), batch_id),
-            lambda: self.steps.revise(_dated(_revised_steps(timeline)), batch_id),
+            lambda: self.last.revise(_last_per_car(timeline).repartitionByRange(*_SAME_CAR), batch_id),
+            save_steps,
         ]
         concurrently(new.sparkSession, writes)
 
