@@ -1,10 +1,12 @@
 """Price cuts and rises, detected as observations arrive and corrected when late ones come.
 
-A batch costs what it changes. An observation that is on time needs only its car's last one. A late one needs
-its own car's observations from that moment on. The tables are sorted by car, within days where they have them, so
-the Parquet pages of earlier days and of cars outside the batch's ranges of ids are skipped.
+A batch costs what it changes. An observation that is on time needs only its car's last one, and a late one its own
+car's observations from that moment on. Spark's keyed state holds the last `RECENT_PRICES` of each car, which answers
+both without reading any table. Only an observation that is older than all of those goes back to the history. That is
+sorted by day and car, so the Parquet pages of earlier days and of cars outside the ranges of such ids are skipped.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -20,14 +22,29 @@ from forecourt.session import concurrently
 from forecourt.sources.parquet import write_table
 from forecourt.sources.revisions import RevisedTable, latest_revisions
 from forecourt.sources.schemas import BIGINT, DATE, LOCAL_TIME, schema
+from forecourt.sources.store import Store
+from forecourt.sources.tables import read_stream
 from forecourt.sources.workspace import output_dir
-from forecourt.streaming.runner import FILES_PER_BATCH, follow_table, run_streams
+from forecourt.streaming.recent import NEW, RECALLED, TOO_LATE, with_recent_rows
+from forecourt.streaming.runner import FILES_PER_BATCH, follow_table, publishes_versions, run_streams
+
+RECENT_PRICES = 16
 
 _OBSERVATION = {"car_id": BIGINT, "observed_at": LOCAL_TIME, "price_id": BIGINT, "new_price_yen": BIGINT}
 _SAME_CAR = ["car_id"]
 _BY_DAY_AND_CAR = ["observed_on", "car_id", "price_id"]  # the id lets one car's day be spread over tasks
 
 
+def _observations(prices: DataFrame) -> DataFrame:
+    plausible = prices.where(is_plausible_price(F.col("total_price_yen")))
+    return plausible.withColumnRenamed("total_price_yen", "new_price_yen").select(*_OBSERVATION).dropna()
+
+
+def _timeline(new: DataFrame, context: DataFrame | None) -> DataFrame:
+    timeline = new.withColumn("is_new", F.lit(True))
+    return timeline if context is None else timeline.union(context.withColumn("is_new", F.lit(False)))
+
+
 def _last_per_car(observations: DataFrame) -> DataFrame:
     last = F.max(F.struct("observed_at", "price_id", "new_price_yen")).alias("last")
     return observations.groupBy("car_id").agg(last).select("car_id", "last.*")
@@ -47,9 +64,10 @@ def _revised_steps(timeline: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _History:
-    """All `observations`, the `last` of each car, and the `steps`: each car's first price and every change.
+    """All `observations` and the `steps`: each car's first price and every change.
 
-    A step to the same price is a change that was withdrawn.
+    A step to the same price is a change that was withdrawn. A stream of a store's versions has no rows to key a state
+    by, so it keeps each car's `last` observation here too. Only earlier batches are consulted, so one can be run again.
     """
 
     observations: RevisedTable
@@ -90,34 +108,41 @@ class _History:
         )
         return [later, before.dropna(subset="new_price_yen").select(*_OBSERVATION)]
 
-    def _context(self, new: DataFrame, batch_id: int) -> DataFrame:
+    def _context(self, recalled: DataFrame, late: DataFrame, batch_id: int) -> DataFrame:
         """The earlier arrivals that the new observations can come right after or right before."""
-        starts = write_table(new.groupBy("car_id").agg(F.min("observed_at").alias("since")), f"{self.scratch}/starts")
-        last = _last_per_car(narrowed_to(starts.select("car_id"))(self.last.revisions(batch_id)))
-        cars = write_table(last.join(starts, "car_id"), f"{self.scratch}/priced_cars")
-        on_time = cars.where("since > observed_at").select(*_OBSERVATION)
-        overtaken = self._overtaken(cars.where("since <= observed_at").select("car_id", "since"), batch_id)
-        return write_table(reduce(DataFrame.union, overtaken, on_time), f"{self.scratch}/price_context")
-
-    def add(self, prices: DataFrame, batch_id: int) -> None:
-        """Take in a batch of the prices table. Only earlier batches are consulted, so it can be run again."""
-        prices = prices.where(is_plausible_price(F.col("total_price_yen")))
-        new = prices.withColumnRenamed("total_price_yen", "new_price_yen").select(*_OBSERVATION)
-        new = write_table(new, f"{self.scratch}/prices")
-        timeline = new.withColumn("is_new", F.lit(True))
-        if batch_id:
-            timeline = timeline.union(self._context(new, batch_id).withColumn("is_new", F.lit(False)))
+        parts = [recalled.select(*_OBSERVATION), *self._overtaken(late.select("car_id", "since"), batch_id)]
+        return write_table(reduce(DataFrame.union, parts), f"{self.scratch}/price_context")
 
+    def _writes(self, new: DataFrame, timeline: DataFrame, batch_id: int) -> list[Callable[[], None]]:
         def save_steps() -> None:
             steps = write_table(_dated(_revised_steps(timeline)), f"{self.scratch}/steps")
             self.steps.revise(steps.repartitionByRange(*_BY_DAY_AND_CAR), batch_id)
 
-        writes = [
-            lambda: self.observations.revise(_dated(new), batch_id),
-            lambda: self.last.revise(_last_per_car(timeline).repartitionByRange(*_SAME_CAR), batch_id),
-            save_steps,
-        ]
-        concurrently(new.sparkSession, writes)
+        return [lambda: self.observations.revise(_dated(new), batch_id), save_steps]
+
+    def add_arrivals(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Take in a batch of observations together with what the keyed state recalls of their cars."""
+        arrivals, context = write_table(arrivals, f"{self.scratch}/prices"), None
+        new, recalled, late = (arrivals.where(F.col("role") == role).drop("role") for role in (NEW, RECALLED, TOO_LATE))
+        if batch_id:
+            context = self._context(recalled, late.withColumnRenamed("observed_at", "since"), batch_id)
+        concurrently(new.sparkSession, self._writes(new, _timeline(new, context), batch_id))
+
+    def add_published(self, prices: DataFrame, batch_id: int) -> None:
+        """Take in the prices that some versions of a store have appended."""
+        new, context = write_table(_observations(prices), f"{self.scratch}/prices"), None
+        if batch_id:
+            starts = new.groupBy("car_id").agg(F.min("observed_at").alias("since"))
+            starts = write_table(starts, f"{self.scratch}/starts")
+            last = _last_per_car(narrowed_to(starts.select("car_id"))(self.last.revisions(batch_id)))
+            cars = write_table(last.join(starts, "car_id"), f"{self.scratch}/priced_cars")
+            context = self._context(cars.where("since > observed_at"), cars.where("since <= observed_at"), batch_id)
+        timeline = _timeline(new, context)
+
+        def save_last() -> None:
+            self.last.revise(_last_per_car(timeline).repartitionByRange(*_SAME_CAR), batch_id)
+
+        concurrently(new.sparkSession, [*self._writes(new, timeline, batch_id), save_last])
 
 
 def current_price_changes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -140,6 +165,11 @@ def stream_price_changes(
     The data folder may be a store, whose prices are then followed as they are published.
     """
     out_dir = output_dir(spark, out_dir)
-    writer = follow_table(spark, data_dir, "prices", files_per_batch, _History.kept_in(spark, out_dir).add)
+    history = _History.kept_in(spark, out_dir)
+    if publishes_versions(Store.open(spark, data_dir)):
+        writer = follow_table(spark, data_dir, "prices", files_per_batch, history.add_published)
+    else:
+        observations = _observations(read_stream(spark, data_dir, "prices", files_per_batch))
+        writer = with_recent_rows(observations, RECENT_PRICES).writeStream.foreachBatch(history.add_arrivals)
     run_streams(spark, {"price_changes": writer}, out_dir, every)
     return current_price_changes(spark, out_dir)

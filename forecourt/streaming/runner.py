@@ -65,6 +65,11 @@ def append_to(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
 
 
+def publishes_versions(store: Store) -> bool:
+    """The folder's tables grow by new versions, and not just by files that arrive in its origin."""
+    return not store.tables.keys() <= {RAW_FOLDERS, RECOVERED_PAGES, REREAD_PAGES}
+
+
 def follow_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int, process: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -74,7 +79,7 @@ def follow_table(
     is the folders that they append, so rows that were written but never published are never seen.
     """
     store = Store.open(spark, data_dir)
-    if store.tables.keys() <= {RAW_FOLDERS, RECOVERED_PAGES, REREAD_PAGES}:
+    if not publishes_versions(store):
         return read_stream(spark, data_dir, name, files_per_batch).writeStream.foreachBatch(process)
 
     def process_versions(versions: DataFrame, batch_id: int) -> None:

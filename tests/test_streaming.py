@@ -6,7 +6,7 @@ The single-batch results are held against their SQL definitions elsewhere.
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -15,6 +15,7 @@ from forecourt import streaming
 from forecourt.operators.copies import drop_copies
 from forecourt.sources.revisions import RevisedTable
 from forecourt.sources.tables import read_stream, read_table
+from forecourt.streaming.prices import RECENT_PRICES
 from tests.support import plain, plain_pages
 from tests.support.tables import assert_as_defined, assert_same_rows, pick, read_rows, write_rows, write_tables
 from tests.support.work import measured
@@ -192,3 +193,38 @@ def test_a_batch_reads_no_more_when_there_are_ten_times_as_many_other_cars(spark
         return work["rows_read"]
 
     assert rows_read(1_500_000) < 1.5 * rows_read(150_000)
+
+
+def test_scattered_cars_cost_the_same_among_ten_times_as_many_others(spark, tmp_path):
+    def rows_read(n_cars):
+        folder, seen_at = tmp_path / str(n_cars), "TIMESTAMP_NTZ '2025-03-10' AS observed_at"
+        history = spark.range(0, n_cars, 1, 2).selectExpr("id price_id", "id car_id", seen_at, "500L total_price_yen")
+        history.write.parquet(f"{folder}/prices.parquet")
+        streaming.stream_price_changes(spark, str(folder), f"{folder}/out")
+        days = {car_id: (9, 11)[n % 2] for n, car_id in enumerate(range(1, n_cars, n_cars // 500))}
+        arrivals = [
+            {"price_id": -car_id, "car_id": car_id, "observed_at": datetime(2025, 3, day), "total_price_yen": 400}
+            for car_id, day in days.items()
+        ]
+        write_rows(folder / "prices.parquet/arrivals.parquet", "prices", arrivals)
+        with measured(spark, folder / "events") as work:
+            changes = streaming.stream_price_changes(spark, str(folder), f"{folder}/out")
+        assert sorted(changes.select("car_id", "is_cut").collect()) == [(car, day == 11) for car, day in days.items()]
+        return work["rows_read"]
+
+    assert rows_read(100_000) < 1.2 * rows_read(10_000)
+
+
+def test_prices_older_than_all_that_are_remembered_are_placed_by_the_history(spark, tmp_path, out_dir):
+    def price(car_id, hour):
+        seen = {"observed_at": datetime(2025, 3, 9) + timedelta(hours=hour), "total_price_yen": draw.choice([400, 500])}
+        return {"price_id": 1000 * car_id + hour, "car_id": car_id} | seen
+
+    draw, n_cars, folder = random.Random(3), RECENT_PRICES + 4, write_tables(tmp_path / "data")
+    history = [price(car_id, 2 * step + 1) for car_id in range(n_cars) for step in range(n_cars - 1)]
+    for number, rows in enumerate([history, [price(car_id, 2 * car_id) for car_id in range(n_cars)]]):
+        write_rows(f"{folder}/prices.parquet/{number}.parquet", "prices", rows)
+        changes = streaming.stream_price_changes(spark, folder, out_dir)
+    seen = sorted(read_table(spark, folder, "prices").select("price_id", "car_id", "total_price_yen").collect())
+    expected = [(b[0], a[2], b[2]) for a, b in zip(seen, seen[1:]) if a[1] == b[1] and a[2] != b[2]]
+    assert sorted(changes.select("price_id", "old_price_yen", "new_price_yen").collect()) == expected
