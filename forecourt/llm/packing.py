@@ -1,7 +1,8 @@
 """Packing pieces into as few training sequences as possible, by best fit and a swap-based local search.
 
 Pieces are dealt at random into shards of bounded size, so every shard has the corpus's mix of lengths, and
-each shard is packed by one task. That costs at most about one part-filled sequence per shard.
+each shard is packed by one task. That costs at most about one part-filled sequence per shard. Pieces that carry
+their token ids are better packed with their neighbours, where those are mixed well enough: then nothing is shuffled.
 """
 
 from bisect import bisect_left, insort
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.vectors import tables_of
 from forecourt.sources.workspace import materialize
 
 Bin = list[int]  # the lengths of its pieces
@@ -134,16 +136,12 @@ def _places(lengths: np.ndarray, rows: np.ndarray, capacity: int) -> tuple[np.nd
     return places[:, 1], places[:, 2]
 
 
-def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, shard_size: int = 8192) -> DataFrame:
-    """Give every piece a `sequence_id` and its `offset` there; the pieces of a sequence are gapless from 0.
-
-    Only the column `length` is read, and no length may exceed `capacity`. A task holds about `shard_size`
-    lengths. Repeated rows are separate pieces; rows whose length is null or not positive hold nothing and are
-    left out; an empty table stays empty. Input columns named like the added ones are replaced. Equally good
-    packings are told apart by the order of the input.
-    """
+def _numbered(pieces: DataFrame) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset").where(F.col("length") > 0)
-    numbered = materialize(pieces.select(F.struct("*"), F.monotonically_increasing_id()).toDF("piece", "row"))
+    return materialize(pieces.select(F.struct("*"), F.monotonically_increasing_id()).toDF("piece", "row"))
+
+
+def _packed_in_random_shards(numbered: DataFrame, capacity: int, shard_size: int) -> DataFrame:
     n_shards = -(-numbered.count() // shard_size) or 1
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
@@ -155,6 +153,49 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, shard_size: int = 81
     return numbered.join(places.hint("shuffle_hash"), "row").select("piece.*", "sequence_id", "offset")
 
 
+def _packed_with_neighbours(numbered: DataFrame, capacity: int, shard_size: int) -> DataFrame:
+    """Every `shard_size` consecutive pieces of a task are a shard. Only their lengths and numbers reach Python."""
+
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for shard in tables_of((pa.record_batch(list(batch), ["length", "row"]) for batch in batches), shard_size):
+            rows = shard["row"].to_numpy()
+            bins, offsets = _places(shard["length"].to_numpy(), rows, capacity)
+            yield pa.StructArray.from_arrays([pa.array(rows[bins]), pa.array(offsets)], ["sequence_id", "offset"])
+
+    # A place depends on the other rows, so no later filter may be moved ahead of it.
+    place_of = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
+    return numbered.select("piece", place_of("piece.length", "row").alias("place")).select("piece.*", "place.*")
+
+
+def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, shard_size: int = 8192) -> DataFrame:
+    """Give every piece a `sequence_id` and its `offset` there; the pieces of a sequence are gapless from 0.
+
+    Only the column `length` is read, and no length may exceed `capacity`. A task holds about `shard_size`
+    lengths. Repeated rows are separate pieces; rows whose length is null or not positive hold nothing and are
+    left out; an empty table stays empty. Input columns named like the added ones are replaced. Equally good
+    packings are told apart by the order of the input.
+    """
+    return _packed_in_random_shards(_numbered(pieces), capacity, shard_size)
+
+
+def pack_pieces_in_place(
+    pieces: DataFrame, *, capacity: int = 2048, shard_size: int = 8192, max_excess: float = 0.001
+) -> DataFrame:
+    """As `pack_pieces`, also for odd rows, but pieces share sequences with their neighbours and are not shuffled.
+
+    A trial on the lengths alone counts the sequences. If they exceed the fewest that could hold all tokens by more
+    than the share `max_excess`, as in a corpus sorted by length, the pieces are dealt at random after all.
+    Each evaluation is a whole packing, but follows Spark's file splits: write the result before using it twice.
+    """
+    numbered = _numbered(pieces)
+    packed = _packed_with_neighbours(numbered, capacity, shard_size)
+    lengths = numbered.select(F.struct("piece.length").alias("piece"), "row")
+    trial = _packed_with_neighbours(lengths, capacity, shard_size)
+    n_sequences, n_tokens = trial.agg(F.count_if(F.col("offset") == 0), F.zeroifnull(F.sum("length"))).first()
+    is_tight = n_sequences <= (1 + max_excess) * -(-n_tokens // capacity)
+    return packed if is_tight else _packed_in_random_shards(numbered, capacity, shard_size)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids` in one value, its `length`, and the `offsets` at which its pieces start."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))

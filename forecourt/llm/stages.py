@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.jobs import PACKING_VOCABULARY, for_python, read_corpus_table
 from forecourt.llm.language import fit_language_profiles, identify_languages
 from forecourt.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from forecourt.llm.packing import pack_pieces
+from forecourt.llm.packing import pack_pieces_in_place
 from forecourt.llm.pieces import cut_into_pieces
 from forecourt.llm.secret_samples import labelled_tokens
 from forecourt.llm.secrets import find_secrets, fit_secret_model, redacted
@@ -82,6 +82,6 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     themselves. A very long text becomes as many pieces as it needs, repeated rows are each packed, and pieces of
     equal length take their places in input order. The vocabulary is taken from the folder that TOKENIZER_DIR names.
     """
-    packed = pack_pieces(cut_into_pieces(for_python(docs), vocabulary_path(PACKING_VOCABULARY)))
+    packed = pack_pieces_in_place(cut_into_pieces(for_python(docs), vocabulary_path(PACKING_VOCABULARY)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")

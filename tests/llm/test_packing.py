@@ -13,11 +13,18 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from forecourt.llm import jobs
-from forecourt.llm.packing import assemble_sequences, best_fit_decreasing, improve_by_swaps, pack_pieces
+from forecourt.llm.packing import (
+    assemble_sequences,
+    best_fit_decreasing,
+    improve_by_swaps,
+    pack_pieces,
+    pack_pieces_in_place,
+)
 from forecourt.llm.pieces import cut_into_pieces
 from forecourt.llm.vocabularies import vocabulary_path
 from tests.llm.support import documents, odd_documents, table, with_clashes
 from tests.support.tables import read_rows
+from tests.support.work import measured
 
 VOCABULARY = vocabulary_path(jobs.PACKING_VOCABULARY)
 
@@ -94,6 +101,32 @@ def test_identical_pieces_are_dealt_over_shards_and_keep_their_other_columns(spa
     assert len({row.sequence_id % 10 for row in rows}) == 10 and {row["a.b"] for row in rows} == {"extra"}
 
 
+def test_well_mixed_pieces_are_packed_tightly_without_a_shuffle(spark, tmp_path):
+    lengths = "pmod(xxhash64(id), 1500) + 1 AS length"
+    pieces = spark.range(0, 20_000, 1, 2).selectExpr("id", lengths, "sha2(string(id), 512) AS ids")
+    with measured(spark, tmp_path / "events") as work:
+        packed = pack_pieces_in_place(pieces)
+        rows = packed.collect()
+    assert sorted(row[:3] for row in rows) == sorted(pieces.collect()) and work["rows_shuffled"] < 10
+    assert count_gapless_sequences(rows, 2048) <= 1.001 * math.ceil(sum(row.length for row in rows) / 2048)
+    assert sorted(packed.where("id % 7 = 0").collect()) == sorted(row for row in rows if row.id % 7 == 0)
+
+
+def test_pieces_sorted_by_length_still_find_their_partners(spark):
+    pieces = spark.range(0, 400, 1, 2).selectExpr("if(id < 200, 7, 3) AS length")
+    assert count_gapless_sequences(pack_pieces_in_place(pieces, capacity=10).collect(), 10) == 200
+
+
+def test_odd_rows_and_empty_tables_are_packed_in_place(spark):
+    docs = odd_documents(spark)
+    pieces = with_clashes(cut_into_pieces(docs, VOCABULARY), "offset", "place")
+    rows = pack_pieces_in_place(pieces, shard_size=40, max_excess=100).collect()
+    expected = plain_pieces([row[:2] for row in docs.collect()], 2048)
+    assert sorted((row[:5] for row in rows), key=repr) == sorted(expected, key=repr)
+    assert count_gapless_sequences(rows, 2048) and {row.place for row in rows} == {"extra"}
+    assert pack_pieces_in_place(table(spark, [(None,), (0,)], "length int")).collect() == []
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         cut_into_pieces(documents(spark, []), vocabulary_path("word_bpe_49k.json"))
