@@ -157,7 +157,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report where each document holds secrets, without repeating them.
 
     `spans` lists all as kind:start:end. The counts and `base_sha256` cover those that the fixed patterns find,
-    which do not depend on the learned model.
+    which do not depend on the learned model. Each of those is a whole match: an assignment starts at its keyword.
     """
 
     def of_kinds(*kinds: str) -> Column:
@@ -167,7 +167,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     docs = read_corpus_table(spark, data_dir, "documents")
-    return find_secrets(docs, fit_secret_model(labelled_tokens(docs))).select(
+    return find_secrets(docs, fit_secret_model(labelled_tokens(docs)), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),

@@ -97,14 +97,19 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
     return let(numbers, strides)
 
 
-def _spans(text: Column, kind: str, pattern: str, group: int, accept: Callable[[Column], Column]) -> Column:
-    """`start`, kind number and `end` of the accepted secrets among the leftmost non-overlapping matches."""
+def _spans(
+    text: Column, kind: str, pattern: str, group: int, accept: Callable[[Column], Column], whole: bool = False
+) -> Column:
+    """`start`, kind number and `end` of the accepted secrets among the leftmost non-overlapping matches.
+
+    With `whole`, a span covers its secret's entire match.
+    """
 
     def secret(match: Column) -> Column:
         return F.regexp_extract(match, pattern, group) if group else match
 
     def measured(match: Column) -> Column:
-        own = F.when(accept(secret(match)), F.length(secret(match)))
+        own = F.when(accept(secret(match)), F.length(match if whole else secret(match)))
         return F.struct(F.length(match).alias("whole"), own.alias("own"))
 
     def span(match: Column, end: Column) -> Column:
@@ -128,7 +133,13 @@ def _reach_before(spans: Column, use: Callable[[Column, Column], Column]) -> Col
 
 
 def find_secrets(
-    docs: DataFrame, model: SecretModel, *, text: str = "text", min_length: int = 16, min_log_ratio: float = 10.0
+    docs: DataFrame,
+    model: SecretModel,
+    *,
+    text: str = "text",
+    min_length: int = 16,
+    min_log_ratio: float = 10.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add or replace `secrets`: `kind`, `start` and exclusive `end` in code points of all secrets in the whole text.
 
@@ -136,11 +147,16 @@ def find_secrets(
     kind `random` if it has `min_length` characters and a letter, reaches `min_log_ratio`, and lies within no
     other span. At the default, over 99 percent of random keys do, and under 1 percent of the paths on a Linux system.
     A null or empty text has no secrets. Repeated rows stay, and an empty table stays empty.
+
+    An `assign` span is the value alone, which is what redaction removes. With `whole_matches` it starts at the
+    keyword, as in `token = value`. Either way it is the value that must be long enough.
     """
 
     def by_pattern(value: Column, kind: str) -> Column:
         rule = PATTERNS[kind]
-        return _spans(value, kind, rule.pattern, rule.group, lambda secret: F.length(secret) >= rule.min_length)
+        return _spans(
+            value, kind, rule.pattern, rule.group, lambda secret: F.length(secret) >= rule.min_length, whole_matches
+        )
 
     def looks_random(token: Column) -> Column:
         return token.rlike("[A-Za-z]") & (model.log_likelihood_ratio(token) >= min_log_ratio)

@@ -31,9 +31,9 @@ IDENTIFIERS = """getElementsByTagName AbstractSingletonProxyFactoryBean MAX_CONN
     backup-archive-2024-11-30 4111-1111-1111-1111 ---------------------- onBeforeUnloadHandler""".split()
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -124,7 +124,19 @@ def test_a_corpus_is_scanned_without_python_or_a_shuffle(spark, sample_dir):
     assert not re.search("Python|Arrow|Exchange", final_plan(result))
     found = by_id(result)
     for doc in read_rows(sample_dir, "documents"):
-        spans = plain_spans(doc["text"])
+        spans = plain_spans(doc["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in RULES]
         assert found[doc["doc_id"]][1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_reported_assignments_start_at_their_keyword(spark, tmp_path):
+    texts = ["😀 Token: 'abcdef'", "password = short", *tangled_texts()[:1000]]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(jobs.secret_spans(spark, str(tmp_path)))
+    assert [found[0].spans, found[1].spans] == ["assign:2:16", ""]
+    for doc_id, text in enumerate(texts):
+        spans = plain_spans(text, whole_matches=True)
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        counts = [sum(span[0] == kind for span in spans) for kind, *_ in RULES]
+        assert found[doc_id][1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
