@@ -25,6 +25,7 @@ from forecourt.llm.similar_vectors import link_similar_vectors
 from forecourt.llm.token_files import read_token_files, write_token_files
 from forecourt.llm.toxicity import fit_toxicity, score_toxicity
 from forecourt.llm.vocabularies import vocabulary_path
+from forecourt.session import keep_arrow_batches_small
 from forecourt.sources.tables import spread
 from forecourt.sources.workspace import output_dir
 
@@ -46,7 +47,6 @@ __all__ = [
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,12 +55,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def for_python(texts: DataFrame) -> DataFrame:
-    """Spread a small table over all cores and, unless the session has its own limit, keep Arrow batches small.
-
-    Spark's usual 10,000 rows are tens of megabytes of text, of which every worker would hold several copies.
-    """
-    if not texts.sparkSession.conf.get(BATCH_BYTES_SETTING, None):
-        texts.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    """Spread a small table over all cores and, unless the session has its own limit, keep Arrow batches small."""
+    keep_arrow_batches_small(texts.sparkSession)
     return spread(texts)
 
 

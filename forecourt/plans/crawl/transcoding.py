@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.encodings import decode_any
+from forecourt.session import keep_arrow_batches_small
 from forecourt.sources.store import Store
 from forecourt.sources.tables import PAGE_KEY, RECOVERED_PAGES, read_distinct_pages, spread
 from forecourt.sources.workspace import output_dir
@@ -17,6 +18,7 @@ def transcode_pages(pages: DataFrame) -> DataFrame:
     `charset_used` is what the bytes were in, `is_declared` tells whether the header had said so, and `is_damaged`
     whether some could not be decoded.
     """
+    keep_arrow_batches_small(pages.sparkSession)
     decoded = pages.withColumn("_decoded", decode_any(F.col("page_bytes"), F.col("content_type")))
     findings = {name: F.col("_decoded")[name] for name in ("charset_used", "is_declared", "is_damaged")}
     as_utf8 = {"page_bytes": F.col("_decoded.text").cast("binary"), "content_type": F.lit(UTF_8_HTML)}
