@@ -3,22 +3,23 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.plans.crawl.ingest import RAW_PARTITIONS
 from forecourt.session import concurrently
 from forecourt.sites.extract import page_records, with_vehicles
 from forecourt.sources import files
 from forecourt.sources.parquet import replace_rows
-from forecourt.sources.saved_pages import FILE_KEY, RUNS_AT_ONCE, SavedPages, read_saved_pages
+from forecourt.sources.saved_pages import FILE_KEY, RUNS_AT_ONCE, read_saved_pages
 from forecourt.sources.tables import link_raw_folder
 from forecourt.sources.workspace import materialize_all, output_dir
 
 log = logging.getLogger(__name__)
 
 
-def _parsed(saved: SavedPages) -> DataFrame:
-    """One row per file. `n_records` is null if no byte of it could be read."""
-    return saved.listed.join(with_vehicles(saved.pages, max_lots=None).hint("merge"), FILE_KEY, "left")
+def _parsed(saved: DataFrame) -> DataFrame:
+    """One row per file. `has_bytes` tells whether any of it could be read."""
+    return with_vehicles(saved.withColumn("has_bytes", F.col("page_bytes").isNotNull()), max_lots=None)
 
 
 def ingest_saved_files(
@@ -40,8 +41,8 @@ def ingest_saved_files(
         raise FileNotFoundError(f"there is no folder {data_dir}")
     out_dir = output_dir(spark, out_dir)
     parsed = materialize_all(map(_parsed, read_saved_pages(spark, data_dir, runs_at_once)))
-    problem = "if(n_records IS NULL, 'empty_or_unreadable', 'no_vehicles') AS problem"
-    barren = parsed.where("coalesce(n_records, 0) = 0").selectExpr(*FILE_KEY, problem)
+    problem = "if(has_bytes, 'no_vehicles', 'empty_or_unreadable') AS problem"
+    barren = parsed.where("n_records = 0").selectExpr(*FILE_KEY, problem)
 
     owners, log_path = parsed.select(*FILE_KEY), f"{out_dir}/logs/files_without_records"
     records, n_barren = concurrently(

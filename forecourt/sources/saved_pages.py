@@ -1,29 +1,36 @@
-"""Pages that were saved as loose files, `SITE/RUN_ID/PAGE_NO.html`, without headers or a table of them."""
+"""Pages that were saved as loose files, `SITE/RUN_ID/PAGE_NO.html`, without headers or a table of them.
 
-from collections.abc import Iterator
+Spark's file reader keeps the list of files on the driver and gives a task only a few dozen, which is slow for millions
+of small ones. So tasks list and read them through Arrow, and that reader serves the file systems that Arrow lacks.
+"""
+
+import math
+import re
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import islice
-from typing import NamedTuple
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.charset import guessed_charset
-from forecourt.session import small_table
+from forecourt.session import BATCH_BYTES, keep_arrow_batches_small, small_table
 from forecourt.sources import files
-from forecourt.sources.schemas import STRING, schema
+from forecourt.sources.schemas import BIGINT, STRING, schema
 from forecourt.sources.tables import PAGE_KEY, SITES
+from forecourt.sources.workspace import materialize
 
 FILE_KEY = ["site", *PAGE_KEY]
-RUNS_AT_ONCE = 10_000  # Spark lists the files of a read on the driver, so a large folder is read in portions
+RUNS_AT_ONCE = 10_000  # where Spark lists the files on the driver, a large folder is read in portions
+MAX_FILES_PER_TASK = 10_000
 
 _PLACE = rf"/({'|'.join(SITES)})/(-?\d+)/(-?\d+)\.html$"
+_ENTRIES = schema(path=STRING, modified_ms=BIGINT)
 
-
-class SavedPages(NamedTuple):
-    """The `FILE_KEY` of all files `listed`, and as landed `pages` those that are neither empty nor unreadable."""
-
-    listed: DataFrame
-    pages: DataFrame
+Batches = Iterator[pa.RecordBatch]
 
 
 def _placed(found: DataFrame) -> DataFrame:
@@ -32,25 +39,103 @@ def _placed(found: DataFrame) -> DataFrame:
     return found.withColumns(key).dropna(subset=FILE_KEY).drop("path")
 
 
-def _read(spark: SparkSession, run_folders: list[str]) -> SavedPages:
-    options = {"pathGlobFilter": "*.html", "recursiveFileLookup": True, "ignoreCorruptFiles": True}
-    found = spark.read.load(run_folders, "binaryFile", ignoreMissingFiles=True, **options)
-    pages = _placed(found).select(
+def _as_pages(found: DataFrame) -> DataFrame:
+    return found.select(
         *FILE_KEY,
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.concat(F.lit("text/html; charset="), guessed_charset(F.col("content"))).alias("content_type"),
         F.col("content").alias("page_bytes"),
     )
-    return SavedPages(_placed(small_table(spark, zip(found.inputFiles()), schema(path=STRING))), pages)
 
 
-def read_saved_pages(spark: SparkSession, folder: str, runs_at_once: int = RUNS_AT_ONCE) -> Iterator[SavedPages]:
-    """The folder's pages in at least one portion. Executors read the files; those with other names are passed over.
+def _opened_by_arrow(spark: SparkSession, folder: str) -> tuple[FileSystem, str] | None:
+    """The folder as Arrow sees it, if Arrow has the libraries and rights for its file system."""
+    address = quote(re.sub("^s3[an]:", "s3:", files.qualified(spark, folder)), safe=":/@")
+    try:
+        file_system, root = FileSystem.from_uri(address)
+        return (file_system, root) if file_system.get_file_info(root).type == FileType.Directory else None
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _entries(found: Iterable[FileInfo]) -> Batches:
+    rows = ((each.path, (each.mtime_ns or 0) // 1_000_000) for each in found)
+    while some := list(islice(rows, MAX_FILES_PER_TASK)):
+        yield pa.record_batch(list(map(pa.array, zip(*some))), _ENTRIES.names)
+
+
+def _within(file_system: FileSystem, folders: Batches, recursive: bool) -> Iterator[FileInfo]:
+    for batch in folders:
+        for folder in batch["path"].to_pylist():
+            yield from file_system.get_file_info(FileSelector(folder, allow_not_found=True, recursive=recursive))
+
+
+def _has_readable_name(entry: FileInfo) -> bool:
+    try:
+        return bool(entry.path)
+    except UnicodeDecodeError:
+        return False
+
+
+def _list(file_system: FileSystem, kind: FileType, folders: Batches) -> Batches:
+    """The folders right within `folders`, or the files at any depth."""
+    found = _within(file_system, folders, recursive=kind == FileType.File)
+    return _entries(each for each in found if each.type == kind and _has_readable_name(each))
+
+
+def _content(file_system: FileSystem, path: str) -> bytes | None:
+    try:
+        with file_system.open_input_file(path) as file:
+            return file.read() or None
+    except OSError:
+        return None
+
+
+def _with_contents(file_system: FileSystem, listed: Batches) -> Batches:
+    """Batches end by their bytes, so a task holds little however many files it has."""
+    for batch in listed:
+        contents, n_bytes = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), start=1):
+            contents.append(_content(file_system, path))
+            n_bytes += len(contents[-1] or b"")
+            if n_bytes >= BATCH_BYTES or end == len(batch):
+                entries = batch[end - len(contents) : end].columns
+                yield pa.record_batch([*entries, pa.array(contents, pa.binary())], [*_ENTRIES.names, "content"])
+                contents, n_bytes = [], 0
+
+
+def _read_in_tasks(spark: SparkSession, file_system: FileSystem, root: str) -> DataFrame:
+    """Only names are shuffled: first those of the runs, and then those of the files, so a long run is shared too."""
+    cores = spark.sparkContext.defaultParallelism
+    sites = small_table(spark, [(f"{root}/{site}",) for site in SITES], schema(path=STRING))
+    runs = sites.mapInArrow(partial(_list, file_system, FileType.Directory), _ENTRIES).repartition(cores, "path")
+    found = runs.mapInArrow(partial(_list, file_system, FileType.File), _ENTRIES)
+    listed = materialize(found.where(F.col("path").rlike(_PLACE)))
+
+    dealt = listed.repartition(cores * math.ceil(listed.count() / MAX_FILES_PER_TASK / cores) or 1, "path")
+    read = dealt.mapInArrow(partial(_with_contents, file_system), "path string, modified_ms bigint, content binary")
+    return _placed(read.withColumn("modificationTime", F.timestamp_millis("modified_ms")))
+
+
+def _read_by_spark(spark: SparkSession, run_folders: list[str]) -> DataFrame:
+    """The reader passes over empty and unreadable files, so those are taken from its list."""
+    options = {"pathGlobFilter": "*.html", "recursiveFileLookup": True, "ignoreCorruptFiles": True}
+    found = spark.read.load(run_folders, "binaryFile", ignoreMissingFiles=True, **options)
+    listed = small_table(spark, zip(found.inputFiles()), schema(path=STRING))
+    return _placed(listed).join(_placed(found).hint("merge"), FILE_KEY, "left")
+
+
+def read_saved_pages(spark: SparkSession, folder: str, runs_at_once: int = RUNS_AT_ONCE) -> Iterator[DataFrame]:
+    """The folder's files as landed pages, in at least one portion. Those with other names are passed over.
 
-    A page counts as fetched when its file was last changed.
+    A page counts as fetched when its file was last changed. That of an empty or unreadable file has no bytes.
     """
+    keep_arrow_batches_small(spark)
+    if opened := _opened_by_arrow(spark, folder):
+        yield _as_pages(_read_in_tasks(spark, *opened))
+        return
     run_folders = (run for site in SITES for run in files.subfolders(spark, f"{folder}/{site}"))
-    yield _read(spark, list(islice(run_folders, runs_at_once)))
+    yield _as_pages(_read_by_spark(spark, list(islice(run_folders, runs_at_once))))
     while portion := list(islice(run_folders, runs_at_once)):
-        yield _read(spark, portion)
+        yield _as_pages(_read_by_spark(spark, portion))

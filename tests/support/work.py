@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 @contextmanager
 def measured(spark, folder):
-    """Once the block has ended, the counter holds `rows_read`, `rows_shuffled` and `bytes_shuffled`."""
+    """Once the block has ended, the counter holds `tasks`, `rows_read`, `rows_shuffled` and `bytes_shuffled`."""
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder.mkdir(parents=True)
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -25,6 +25,7 @@ def measured(spark, folder):
     with (folder / "events").open() as events:
         for task in (json.loads(line).get("Task Metrics") for line in events if "SparkListenerTaskEnd" in line[:40]):
             if task:
+                work["tasks"] += 1
                 work["rows_read"] += task["Input Metrics"]["Records Read"]
                 work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]

@@ -17,12 +17,14 @@ from forecourt.functions.encodings import CHARSET_NAMES, CharsetDetector, declar
 from forecourt.plans import cleaning, crawl
 from forecourt.plans.crawl.counters import observed_records
 from forecourt.plans.crawl.runs import parse_runs
+from forecourt.sources import saved_pages
 from forecourt.sources.schemas import SITE_FIELDS
 from forecourt.sources.tables import SITES, read_records, read_table
 from tests.support import plain_pages
 from tests.support.crawls import page, run, titles, valid_card
 from tests.support.markup import auction_table, lot_rows, market_card, portal_card
 from tests.support.tables import assert_same_rows, final_plan, pick, rows_of, write_tables
+from tests.support.work import measured
 
 DETECTOR = CharsetDetector()
 
@@ -84,6 +86,31 @@ def test_odd_files_never_fail_and_a_rerun_replaces_their_records(spark, tmp_path
     assert crawl.ingest_saved_files(spark, f"{folder}/other").collect() == []
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    for number in range(1_500):
+        save(tmp_path / "saved", f"portal/{number}/1.html", b"<p>%d" % number)
+    with measured(spark, tmp_path / "log") as work:
+        (pages,) = saved_pages.read_saved_pages(spark, f"{tmp_path}/saved")
+        found = sorted(pages.select("run_id", "page_bytes").collect())
+    assert found == [(number, b"<p>%d" % number) for number in range(1_500)]
+    assert work["tasks"] <= 5 + 5 * spark.sparkContext.defaultParallelism
+
+
+def test_a_file_system_that_only_spark_opens_gives_the_same_pages(spark, tmp_path, monkeypatch):
+    def read():
+        portions = saved_pages.read_saved_pages(spark, str(tmp_path), runs_at_once=2)
+        pages = [each for portion in portions for each in rows_of(portion)]
+        return [each if each["page_bytes"] else each | {"fetched_at": None} for each in pages]
+
+    bodies = {"portal/1/1.html": b"<p>", "portal/1/2.html": b"", "market/2/1.html": "ミナモ".encode("cp932")}
+    for name, body in (bodies | {"auction/3/1.html": b"lots", "auction/3/notes.txt": b"no page"}).items():
+        save(tmp_path, name, body)
+    through_arrow = read()
+    monkeypatch.setattr(saved_pages, "_opened_by_arrow", lambda *_: None)
+    assert len(through_arrow) == 4
+    assert_same_rows(read(), through_arrow)
+
+
 @pytest.mark.parametrize("charset", CHARSET_NAMES)
 def test_unlabelled_pages_are_recognised_whole_damaged_or_in_scraps(sample_dir, charset):
     draw = random.Random(1)
