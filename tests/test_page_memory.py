@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.batches import map_pages
 from forecourt.plans.crawl.transcoding import transcode_pages
 from forecourt.session import BATCH_BYTES, BATCH_BYTES_SETTING
+from forecourt.sites.extract import parse_pages
 
 
 def bulky_pages(session):
@@ -48,3 +49,7 @@ def test_a_large_batch_never_becomes_python_objects_at_once():
         tracemalloc.stop()
     assert texts == bodies.cast(pa.string()) and peak < bodies.nbytes / 5
     assert map_pages(bytes.decode, pa.string(), bodies[:0]) == pa.array([], pa.string())
+
+
+def test_pages_are_parsed_in_small_batches(spark):
+    assert largest_batch(parse_pages(bulky_pages(spark.newSession()), ["auction"]), "note") < 1.1 * BATCH_BYTES
