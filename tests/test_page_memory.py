@@ -3,11 +3,14 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.batches import map_pages
+from forecourt.plans import valuations
 from forecourt.plans.crawl.transcoding import transcode_pages
 from forecourt.session import BATCH_BYTES, BATCH_BYTES_SETTING
+from forecourt.sites import auction
 from forecourt.sites.extract import parse_pages
 
 
@@ -53,3 +56,21 @@ def test_a_large_batch_never_becomes_python_objects_at_once():
 
 def test_pages_are_parsed_in_small_batches(spark):
     assert largest_batch(parse_pages(bulky_pages(spark.newSession()), ["auction"]), "note") < 1.1 * BATCH_BYTES
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        valuations.pages_to_valuations,
+    ],
+)
+def test_a_job_has_small_batches_by_the_time_it_parses(spark, tiny_dir, job, monkeypatch):
+    def stop(body, charset):
+        raise InterruptedError
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    monkeypatch.setattr(auction, "read_page", stop)
+    with pytest.raises(InterruptedError):
+        job(session, tiny_dir)
+    assert largest_batch(bulky_pages(session), "page_bytes") < 1.1 * BATCH_BYTES
