@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.batches import map_pages
-from forecourt.plans import valuations
+from forecourt.plans import crawl, valuations
 from forecourt.plans.crawl.transcoding import transcode_pages
 from forecourt.session import BATCH_BYTES, BATCH_BYTES_SETTING
 from forecourt.sites import auction
@@ -62,6 +62,7 @@ def test_pages_are_parsed_in_small_batches(spark):
     "job",
     [
         valuations.pages_to_valuations,
+        crawl.ingest_auction_runs,
     ],
 )
 def test_a_job_has_small_batches_by_the_time_it_parses(spark, tiny_dir, job, monkeypatch):
