@@ -64,6 +64,7 @@ def test_pages_are_parsed_in_small_batches(spark):
         valuations.pages_to_valuations,
         crawl.ingest_auction_runs,
         crawl.page_health_by_day,
+        crawl.ingest_new_pages,
     ],
 )
 def test_a_job_has_small_batches_by_the_time_it_parses(spark, tiny_dir, job, monkeypatch):
