@@ -11,6 +11,7 @@ from urllib.error import HTTPError
 import pytest
 
 from forecourt.plans import crawl
+from forecourt.plans.crawl import fetch
 from forecourt.sources import http
 from tests.support import plain_pages
 from tests.support.markup import portal_card
@@ -46,6 +47,21 @@ def test_pages_land_spaced_per_site_and_are_not_fetched_twice(spark, tmp_path, o
     assert all((later - earlier).total_seconds() >= 0.2 for earlier, later in pairwise(times))
 
 
+def test_pages_of_unknown_hosts_take_no_turns_and_the_others_still_land(spark, tmp_path, out_dir, monkeypatch):
+    def counted(batch, client):
+        sizes.append(batch.count())
+        return http.fetch_pages(batch, client)
+
+    sizes, plans = [], [(1, "portal", "https://gone.example/a.html", 41), (2, "portal", "https://p.example/b.html", 4)]
+    monkeypatch.setattr(fetch, "fetch_pages", counted)
+    runs = [dict(zip(["run_id", "site", "base_url", "page_count"], plan)) for plan in plans]
+    folder, options = write_tables(tmp_path, crawl_runs=runs), {"pages_per_batch": 2, "client": made_up_web(pause=0)}
+    pages = sorted(crawl.fetch_planned_pages(spark, folder, out_dir, **options).collect())
+    assert [page.http_status for page in pages] == [None] * 40 + [200, 200, 404]
+    assert all(page.url and page.fetched_at <= page.landed_at for page in pages)
+    assert sizes == [2, 2, 1]
+
+
 def test_an_error_status_lands_with_its_body(monkeypatch):
     def answer(request, timeout):
         assert (request.full_url, timeout) == ("https://p.example/%E8%BB%8A?a=%20", 30)
