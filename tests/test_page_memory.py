@@ -66,6 +66,7 @@ def test_pages_are_parsed_in_small_batches(spark):
         crawl.page_health_by_day,
         crawl.ingest_new_pages,
         crawl.recover_failed_pages,
+        crawl.auction_table_rows,
     ],
 )
 def test_a_job_has_small_batches_by_the_time_it_parses(spark, tiny_dir, job, monkeypatch):
