@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt import streaming
 from forecourt.functions.batches import map_pages
 from forecourt.plans import crawl, valuations
 from forecourt.plans.crawl.transcoding import transcode_pages
@@ -67,6 +68,7 @@ def test_pages_are_parsed_in_small_batches(spark):
         crawl.ingest_new_pages,
         crawl.recover_failed_pages,
         crawl.auction_table_rows,
+        streaming.stream_ingest_pages,
     ],
 )
 def test_a_job_has_small_batches_by_the_time_it_parses(spark, tiny_dir, job, monkeypatch):
