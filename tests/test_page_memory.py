@@ -69,6 +69,7 @@ def test_pages_are_parsed_in_small_batches(spark):
         crawl.recover_failed_pages,
         crawl.auction_table_rows,
         streaming.stream_ingest_pages,
+        crawl.ingest_all_runs,
     ],
 )
 def test_a_job_has_small_batches_by_the_time_it_parses(spark, tiny_dir, job, monkeypatch):
