@@ -70,6 +70,7 @@ def test_pages_are_parsed_in_small_batches(spark):
         crawl.auction_table_rows,
         streaming.stream_ingest_pages,
         crawl.ingest_all_runs,
+        crawl.ingest_with_counters,
     ],
 )
 def test_a_job_has_small_batches_by_the_time_it_parses(spark, tiny_dir, job, monkeypatch):
