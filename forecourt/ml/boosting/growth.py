@@ -99,12 +99,17 @@ class _Branch:
     is_open: bool = True
     split: Split | None = None
     children: list["_Branch"] = field(default_factory=list)
+    cells: Cells | None = None  # kept until its children have been examined
 
     def examine(self, cells: Cells, settings: Settings) -> None:
         self.sums, self.split, self.is_open = _totals(cells), best_split(cells, settings), False
         for sums in self.split.sides if self.split else ():
             may_split = self.depth + 1 != settings.max_depth and sums[2] >= 2 * settings.min_leaf_size
             self.children.append(_Branch(sums, self.depth + 1, may_split))
+        self.cells = cells if any(child.is_open for child in self.children) else None
+
+    def smaller_child(self) -> "_Branch":
+        return min(self.children, key=lambda child: child.sums[2])
 
 
 def _best_first(root: _Branch, max_leaves: float) -> tuple[set[_Branch], set[_Branch]]:
@@ -134,15 +139,23 @@ def grow_tree(settings: Settings, ask: Callable[[Tree, list[int]], Question]) ->
     """Asks for the histograms of leaves until the tree is settled, and returns it.
 
     The leaf that gains most is split next, the leftmost of equal ones. All leaves that may yet get their turn are
-    examined in the same pass, so a tree takes about as many passes as it is deep, not one per leaf.
+    examined in the same pass, so a tree takes about as many passes as it is deep, not one per leaf. Of two siblings
+    only the one with fewer rows is tallied: the other's histograms are what is left of their parent's.
     """
     root = _Branch(np.ones(3))
-    chosen, in_doubt = set(), {root}
+    root.examine((yield ask(_as_tree(root, set(), settings)[0], [0])), settings)
+    chosen, in_doubt = _best_first(root, settings.max_leaves or math.inf)
     while in_doubt:
         tree, branches = _as_tree(root, chosen, settings)
-        leaves = [number for number, branch in enumerate(branches) if branch in in_doubt]
+        parents = {branch.smaller_child(): branch for branch in chosen if in_doubt.intersection(branch.children)}
+        leaves = [number for number, branch in enumerate(branches) if branch in parents]
         cells = yield ask(tree, leaves)
         for number in leaves:
-            branches[number].examine(cells.part(slice(*cells.nodes.searchsorted([number, number + 1]))), settings)
+            tallied = cells.part(slice(*cells.nodes.searchsorted([number, number + 1])))
+            parent = parents[branches[number]]
+            for child in parent.children:
+                if child.is_open:
+                    child.examine(tallied if child is branches[number] else parent.cells.without(tallied), settings)
+            parent.cells = None
         chosen, in_doubt = _best_first(root, settings.max_leaves or math.inf)
     return _as_tree(root, chosen, settings)[0]

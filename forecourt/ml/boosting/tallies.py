@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.ml.boosting.losses import Loss
 from forecourt.ml.boosting.trees import Tree, additions, as_arrays, rows_by_leaf
+from forecourt.session import keep_arrow_batches_small
 from forecourt.sources.schemas import BIGINT, DOUBLE, schema
 
 BATCHES_AT_ONCE = 8  # of 10,000 rows by default: the most that a task holds
@@ -37,9 +38,17 @@ class Cells(NamedTuple):
         """Some of the cells."""
         return Cells(*(column[rows] for column in self))
 
+    def without(self, some: "Cells") -> "Cells":
+        """One node's cells less those of `some` of its rows. Both are ordered by feature and value."""
+        sums = self.sums.copy()
+        for feature in np.unique(some.features):
+            own, theirs = (slice(*each.features.searchsorted([feature, feature + 1])) for each in (self, some))
+            sums[own.start + self.values[own].searchsorted(some.values[theirs])] -= some.sums[theirs]
+        return self._replace(sums=sums).part(sums[:, 2] > 0)
+
 
 class Chunk:
-    """Some examples in a task: `id`, `fold`, `features`, each model's error and, for sampling, a `lot`."""
+    """Some examples in a task: `id`, `fold`, `features`, each model's error and, for sampling, their lots."""
 
     def __init__(self, rows: pa.Table):
         self.rows, self.features = rows, as_arrays(rows["features"].flatten())
@@ -54,8 +63,30 @@ class Chunk:
         return [(each.dictionary.to_numpy(), each.indices.to_numpy()) for each in encoded]
 
 
+def in_blocks(examples: DataFrame) -> DataFrame:
+    """Each batch of examples as one `block`, so that a pass copies bytes instead of converting every value anew."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with pa.ipc.new_stream(sink := pa.BufferOutputStream(), batch.schema) as stream:
+                stream.write_batch(batch)
+            yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+    keep_arrow_batches_small(examples.sparkSession)
+    return examples.mapInArrow(pack, "block binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.column_names == ["block"]:
+            yield from (pa.ipc.open_stream(block.as_buffer()).read_next_batch() for block in batch["block"])
+        else:
+            yield batch
+
+
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
-    """A task's examples, a bounded number at a time."""
+    """A task's examples, which may come `in_blocks`, a bounded number at a time."""
+    batches = _unpacked(batches)
     while some := list(islice(batches, BATCHES_AT_ONCE)):
         yield Chunk(pa.Table.from_batches(some).combine_chunks())
 
@@ -72,6 +103,12 @@ class Standing:
         """Target less score, for all rows."""
         return chunk[self.column] - additions(self.new_trees, chunk.features)
 
+    def errors_of(self, chunk: Chunk, rows: np.ndarray) -> np.ndarray:
+        """Target less score for some rows. No other row is sent through the new trees."""
+        if not self.new_trees:
+            return chunk[self.column].take(rows)
+        return chunk[self.column].take(rows) - additions(self.new_trees, [each.take(rows) for each in chunk.features])
+
     def rows(self, chunk: Chunk) -> np.ndarray:
         """The numbers of the rows that it learns from."""
         return np.arange(len(chunk.rows)) if self.held_out is None else np.flatnonzero(chunk["fold"] != self.held_out)
@@ -127,21 +164,27 @@ class Histograms:
     sample: OneSideSample | None
     tree: Tree
     leaves: Sequence[int]
+    lot: str = "lot"  # the column by which the sample draws
 
     def cells(self, chunk: Chunk) -> Iterator[Cells]:
         """The cells that hold a row, feature by feature."""
-        errors, rows = self.standing.errors(chunk), self.standing.rows(chunk)
-        weights = self.sample.weights(errors, chunk["id"], chunk["lot"]) if self.sample else np.ones(len(errors))
-        by_leaf = rows_by_leaf(self.tree, chunk.features, rows[weights[rows] > 0])
+        by_leaf = rows_by_leaf(self.tree, chunk.features, self.standing.rows(chunk))
         rows = np.concatenate([by_leaf[leaf] for leaf in self.leaves])
         slots = np.arange(len(self.leaves)).repeat([len(by_leaf[leaf]) for leaf in self.leaves])
-        pulls, masses = (each * weights[rows] for each in self.loss.derivatives(errors[rows]))
+        errors, weights = self.standing.errors_of(chunk, rows), 1
+        if self.sample:
+            weights = self.sample.weights(errors, chunk["id"].take(rows), chunk[self.lot].take(rows))
+            rows, slots, errors, weights = [each[weights > 0] for each in (rows, slots, errors, weights)]
+        pulls, masses = (each * weights for each in self.loss.derivatives(errors))
+        is_unweighted = (masses == 1).all()
         for feature, (values, numbers) in enumerate(chunk.bins):
             places = slots * len(values) + numbers.take(rows)
-            sums = np.column_stack([np.bincount(places, each) for each in (pulls, masses, None)])
-            filled = np.flatnonzero(sums[:, 2])
+            counts = np.bincount(places)
+            sums = np.bincount(places, pulls), counts if is_unweighted else np.bincount(places, masses), counts
+            filled = np.flatnonzero(counts)
             slot, number = np.divmod(filled, len(values))
-            yield Cells(np.take(self.leaves, slot), np.full(len(filled), feature), values[number], sums[filled])
+            sums = np.column_stack([each.take(filled) for each in sums])
+            yield Cells(np.take(self.leaves, slot), np.full(len(filled), feature), values[number], sums)
 
 
 Question = RankCounts | Histograms

@@ -12,8 +12,19 @@ from pyspark.sql import functions as F
 
 from forecourt.ml.boosting.growth import Settings, grow_tree
 from forecourt.ml.boosting.losses import Loss, SquaredError
-from forecourt.ml.boosting.tallies import Cells, Histograms, OneSideSample, Question, Standing, answer, chunks, find_cut
+from forecourt.ml.boosting.tallies import (
+    Cells,
+    Histograms,
+    OneSideSample,
+    Question,
+    Standing,
+    answer,
+    chunks,
+    find_cut,
+    in_blocks,
+)
 from forecourt.ml.boosting.trees import Ensemble, Tree, feature_struct
+from forecourt.operators.balance import is_lopsided
 from forecourt.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -94,11 +105,11 @@ def sampling_lot(tree_no: int) -> Column:
     return F.expr(f"bigint(conv(substr(md5(id || ':{tree_no}'), 1, 8), 16, 10))")
 
 
-def _next_tree(learner: Learner, standing: Standing) -> Growing:
+def _next_tree(learner: Learner, standing: Standing, lot: str) -> Growing:
     settings, sample = learner.settings, None
     if settings.top_share < 1:
         sample = OneSideSample((yield from find_cut(standing, settings.top_share)), settings.one_in)
-    return (yield from grow_tree(settings, partial(Histograms, standing, learner.loss, sample)))
+    return (yield from grow_tree(settings, partial(Histograms, standing, learner.loss, sample, lot=lot)))
 
 
 def _grow_together(rows: DataFrame, growing: Mapping[int, Growing]) -> dict[int, Tree]:
@@ -114,6 +125,13 @@ def _grow_together(rows: DataFrame, growing: Mapping[int, Growing]) -> dict[int,
     return trees
 
 
+def _tasks_per_pass(work: int, cores: int) -> int:
+    """Each task sends cells of its own, so there are no more than fill the cores, in as few whole waves as will do."""
+    n_waves = math.ceil(work / MAX_ROWS_PER_TASK / cores)
+    worthwhile = math.ceil(max(math.sqrt(work / MIN_ROWS_PER_TASK), work / MAX_ROWS_PER_TASK, 1))
+    return n_waves * cores if n_waves > 1 else min(worthwhile, cores)
+
+
 def boost(examples: Examples, learners: Sequence[Learner]) -> list[Learner]:
     """The learners, each with as many trees as its settings ask for. They go on from the trees that they have.
 
@@ -122,22 +140,22 @@ def boost(examples: Examples, learners: Sequence[Learner]) -> list[Learner]:
     learners = list(learners)
     (n_grown,) = {len(learner.ensemble.trees) for learner in learners}
     wanted = [each.settings.n_trees if examples.count(each.held_out) else 0 for each in learners]
-    work = examples.count() * len(learners)
-    n_tasks = math.ceil(max(math.sqrt(work / MIN_ROWS_PER_TASK), work / MAX_ROWS_PER_TASK, 1))
+    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = _tasks_per_pass(examples.count() * len(learners), cores)
     is_sampled = any(learner.settings.top_share < 1 for learner in learners)
 
-    rows, cores = examples.errors(learners), examples.rows.sparkSession.sparkContext.defaultParallelism
+    rows = examples.errors(learners)
     for first in range(n_grown, max(wanted), TREES_PER_TABLE):
         numbers = range(first + 1, min(first + TREES_PER_TABLE, max(wanted)) + 1)
         rows, lots = materialize(rows), {f"lot_{number}": sampling_lot(number) for number in numbers if is_sampled}
-        leaves_cores_idle = rows.rdd.getNumPartitions() < min(n_tasks, cores)
-        cached = (rows.repartition(n_tasks, "id") if leaves_cores_idle else rows).withColumns(lots).cache()
+        leaves_cores_idle = n_tasks > 1 and is_lopsided(rows.coalesce(n_tasks), min(n_tasks, cores))
+        dealt = rows.repartition(n_tasks, "id") if leaves_cores_idle else rows.coalesce(n_tasks)
+        cached = in_blocks(dealt.withColumns(lots)).cache()
         try:
             for number in numbers:
-                standings = _standings(learners, first)
-                growing = {n: _next_tree(each, standings[n]) for n, each in enumerate(learners) if number <= wanted[n]}
-                asked = cached.withColumnRenamed(f"lot_{number}", "lot").drop(*lots) if lots else cached
-                for n, tree in _grow_together(asked.coalesce(n_tasks), growing).items():
+                standings, due = _standings(learners, first), [n for n, most in enumerate(wanted) if number <= most]
+                growing = {n: _next_tree(learners[n], standings[n], f"lot_{number}") for n in due}
+                for n, tree in _grow_together(cached, growing).items():
                     ensemble = learners[n].ensemble
                     learners[n] = replace(learners[n], ensemble=Ensemble(ensemble.start, (*ensemble.trees, tree)))
         finally:

@@ -4,17 +4,20 @@ import json
 import math
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from itertools import product
 from pathlib import Path
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.ml.boosting.growth import Settings
+from forecourt.ml.boosting.growth import Settings, grow_tree
+from forecourt.ml.boosting.losses import SquaredError
 from forecourt.ml.boosting.shapley import shapley_matrix
-from forecourt.ml.boosting.tallies import OneSideSample, Standing, answer, find_cut
+from forecourt.ml.boosting.tallies import Cells, Chunk, Histograms, OneSideSample, Standing, answer, find_cut
 from forecourt.ml.boosting.training import Examples, boost, sampling_lot
 from forecourt.ml.boosting.trees import Ensemble, Node, additions
 from forecourt.plans import models
@@ -121,6 +124,26 @@ def test_models_that_share_passes_over_many_tasks_equal_brute_force_despite_ties
         assert {node.feature for tree in learner.ensemble.trees for node in tree} <= {None, 1, 2, 3}
 
 
+def test_below_the_root_at_most_half_of_the_rows_are_tallied():
+    draw, n_rows, settings = np.random.default_rng(2), 2_000, Settings(n_trees=1, max_depth=5, min_leaf_size=20)
+    features = np.where(draw.random((n_rows, 3)) < 0.1, math.nan, draw.integers(12, size=(n_rows, 3)))
+    targets = np.nan_to_num(features) @ [1, -2, 0.5] + draw.normal(size=n_rows)
+    cars = Cars(np.arange(n_rows), features, targets, None)
+    packed = pa.StructArray.from_arrays(list(features.T), names=list("abc"))
+    chunk = Chunk(pa.table({"features": packed, "error": targets - targets.mean()}))
+
+    growing = grow_tree(settings, partial(Histograms, Standing("error", (), None), SquaredError(), None))
+    question, n_tallied = next(growing), []
+    with pytest.raises(StopIteration) as finished:
+        while True:
+            cells = Cells(*map(np.concatenate, zip(*question.cells(chunk))))
+            n_tallied.append(cells.sums[cells.features == 0, 2].sum())
+            question = growing.send(cells.part(np.lexsort((cells.values, cells.features, cells.nodes))))
+    assert len(n_tallied) == 5 and n_tallied[0] == n_rows and max(n_tallied[1:]) <= n_rows / 2
+    scores = targets.mean() + additions([finished.value.value], list(features.T))
+    assert scores == pytest.approx(Model.fit(cars, settings).scores(cars), abs=1e-9)
+
+
 def test_a_split_by_hand_sends_nulls_where_they_belong(spark):
     examples = examples_of(spark, range(4), [0, 0, 6, 6], [[1], [2], [3], [math.nan]])
     (learner,) = boost(examples, [examples.learner(Settings(n_trees=1, learning_rate=0.5))])
