@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators.balance import is_lopsided
+from forecourt.plans import store
 from forecourt.plans.crawl import incremental
 from forecourt.sources.tables import read_table
 from tests.support.crawls import page, run
@@ -34,3 +35,21 @@ def test_the_pages_of_one_file_among_many_are_parsed_on_all_cores(spark, tmp_pat
     released = incremental.ingest_landed_until(spark, folder, out_dir, until=datetime(2025, 12, 2))
     assert released.where("page_no = 1 AND n_records = 1").count() == sum(sizes) == 40 * cores
     assert len(sizes) == cores and max(sizes) < 80
+
+
+def test_a_backfill_shares_one_large_file_among_all_cores(spark, tmp_path, out_dir, monkeypatch):
+    def stop(pages):
+        sizes.extend(row["count"] for row in pages.groupBy(F.spark_partition_id()).count().collect())
+        raise InterruptedError
+
+    sizes, cores = [], spark.sparkContext.defaultParallelism
+    landed = [page(run_id, 1) for run_id in range(40 * cores)]
+    pages = read_table(spark, write_tables(tmp_path / "all", landed_pages=landed), "landed_pages")
+    folder = write_tables(tmp_path / "data", crawl_runs=[run(run_id, page_count=2) for run_id in range(40 * cores)])
+    for files in (pages.where(f"run_id >= {cores}").coalesce(1), pages.where(f"run_id < {cores}").repartition(cores)):
+        files.write.mode("append").parquet(f"{folder}/landed_pages.parquet")
+
+    monkeypatch.setattr(incremental, "with_vehicles", stop)
+    with pytest.raises(InterruptedError):
+        store.backfill_store(spark, folder, out_dir)
+    assert sum(sizes) == 40 * cores and max(sizes) < 80
